@@ -72,10 +72,16 @@ def rejected(readings: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def rename_station(rows: DataFrame, aliases: DataFrame, station: str, result: str) -> DataFrame:
-    """Add ``result``: the column ``station`` renamed once. Chains of renames are not followed."""
+    """Add ``result``: the column ``station`` renamed once. Chains of renames are not followed.
+
+    Looking a number up in a broadcast table is several times cheaper than looking text up, so the
+    join key is a hash. The text is compared with ``between`` to keep it out of that key.
+    """
     renames = broadcast_if_small(aliases.select("old_id", "new_id"))
-    return rows.join(renames, F.col(station) == F.col("old_id"), "left").select(
-        *rows.columns, F.coalesce("new_id", station).alias(result)
+    given, old = F.col(station), F.col("old_id")
+    is_renamed = (F.xxhash64(given) == F.xxhash64(old)) & given.between(old, old)
+    return rows.join(renames, is_renamed, "left").select(
+        *rows.columns, F.coalesce("new_id", given).alias(result)
     )
 
 
@@ -88,8 +94,8 @@ def _prepare(readings: DataFrame, aliases: DataFrame) -> DataFrame:
 def _conditions() -> dict[str, Column]:
     start, end, speed = F.col("current_start"), F.col("current_end"), F.col("speed")
     id_length = stations.STATION_LENGTH
-    same_road = stations.road_of(start) == stations.road_of(end)
-    same_direction = stations.direction_letter(start) == stations.direction_letter(end)
+    same_road = end.startswith(stations.road_of(start))
+    same_direction = end.endswith(stations.direction_letter(start))
     return {
         "time": F.col("reading_time").isNotNull(),
         "station_ids": (F.length(start) == id_length) & (F.length(end) == id_length),

@@ -39,6 +39,19 @@ def clean_readings(spark: SparkSession, data: Data, output: str | None = None) -
     return cleaning.clean(readings, aliases)
 
 
+def hourly_rollup(spark: SparkSession, data: Data) -> DataFrame:
+    """Total the volume and average the speed per hour, segment and vehicle type; nothing is saved."""
+    return views.hours(spark, data).select(
+        "obs_date", "hour", "segment", "direction", "vehicle_type", "volume", "speed"
+    )
+
+
+def segment_dictionary(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+    """Number all segments as the hourly features do, and save the codes as ``dictionary``."""
+    target = output_folder(spark, output, "segment_dictionary") / "dictionary"
+    return write_parquet(build_dictionary(views.cleaned(spark, data)), target)
+
+
 def hourly_features(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Turn raw readings into hourly volume and mean speed per segment, with calendar features.
 

@@ -56,6 +56,11 @@ def label_holiday_readings(spark: SparkSession, data: Data, output: str | None =
     return write_parquet(views.labelled_holidays(spark, data), target, _YEAR)
 
 
+def holiday_rollup(spark: SparkSession, data: Data) -> DataFrame:
+    """Total the volume and average the speed per hour of each holiday day; nothing is saved."""
+    return views.holiday_hours(spark, data)
+
+
 def holiday_features(
     spark: SparkSession, data: Data, output: str | None = None, *, staging: str | None = None
 ) -> DataFrame:

@@ -15,6 +15,15 @@ from roadpulse.sources.storage import output_folder
 from roadpulse.sources.tables import Data, read_table
 
 
+def listed_links(spark: SparkSession, data: Data) -> DataFrame:
+    """List every URL that the table cells of the directory pages link to, and how often.
+
+    This is what the manifest is picked from, so it shows what else is on offer or was passed over.
+    """
+    links = listings.cell_links(_pages(spark, data))
+    return links.groupBy("url").agg(F.count("*").alias("mentions"))
+
+
 def archive_manifest(
     spark: SparkSession, data: Data, output: str | None = None, *, year: int = DEFAULT_YEAR
 ) -> DataFrame:

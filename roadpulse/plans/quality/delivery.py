@@ -14,14 +14,29 @@ from roadpulse.operators.hourly import HOUR_KEY
 from roadpulse.operators.lookups import lookup_problems
 from roadpulse.operators.ranking import value_at_percent, value_histogram
 from roadpulse.plans import views
-from roadpulse.sources.tables import Data, read_table
+from roadpulse.sources.tables import Data, read_delivered, read_table
 
 READING_TABLES = ("readings", "holiday_readings", "pre_holiday_readings")
+LOOKUP_TABLES = ("day_calendar", "holiday_calendar", "climb_segments")
 
 _HOUR_SECONDS = 3600
 _DAY_SECONDS = 24 * _HOUR_SECONDS
 
 
+def table_shapes(spark: SparkSession, data: Data) -> DataFrame:
+    """Count the rows and columns of the readings and lookups as they were delivered."""
+    tables = {name: read_delivered(spark, data, name) for name in READING_TABLES + LOOKUP_TABLES}
+    shapes = [
+        table.agg(
+            F.lit(name).alias("source_table"),
+            F.count("*").alias("row_count"),
+            F.lit(len(table.columns)).alias("column_count"),
+        )
+        for name, table in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, shapes)
+
+
 def cleaning_funnel(spark: SparkSession, data: Data) -> DataFrame:
     """Count the rows and vehicles that each cleaning test leaves in each table of readings.
 
@@ -38,10 +53,14 @@ def cleaning_funnel(spark: SparkSession, data: Data) -> DataFrame:
     return reduce(DataFrame.unionByName, funnels)
 
 
+def rejected_readings(spark: SparkSession, data: Data) -> DataFrame:
+    """List the raw readings that cleaning drops, each with the first test that it fails."""
+    return cleaning.rejected(views.raw(spark, data), read_table(spark, data, "station_aliases"))
+
+
 def validate_lookups(spark: SparkSession, data: Data) -> DataFrame:
     """Find calendar and climb entries that are unusable or would multiply rows in a plain join."""
-    names = ("day_calendar", "holiday_calendar", "climb_segments")
-    return lookup_problems(*[read_table(spark, data, name) for name in names])
+    return lookup_problems(*[read_table(spark, data, name) for name in LOOKUP_TABLES])
 
 
 def late_arrival_profile(spark: SparkSession, data: Data) -> DataFrame:

@@ -71,7 +71,7 @@ def slot_file_lines(files: DataFrame) -> DataFrame:
         "file_path",
         "body",
         district_of(path).alias("district"),
-        computed_once(folder_date(path)).alias("archive_date"),
+        folder_date(path).alias("archive_date"),
     )
     lines = dated.where(F.col("archive_date").isNotNull()).select(
         "file_path",

@@ -121,13 +121,19 @@ def _is_parquet(source: Location) -> bool:
     return (source.first_data_file() or "").endswith(".parquet")
 
 
-def _read_files(reader: DataFrameReader | DataStreamReader, folder: Location, name: str) -> DataFrame:
-    """One row per file at any depth, with a ``file_path`` that starts at the folder's own name."""
+def _read_files(
+    reader: DataFrameReader | DataStreamReader, folder: Location, name: str
+) -> DataFrame:
+    """One row per file at any depth, with a ``file_path`` that starts at the folder's own name.
+
+    The path comes from the file's metadata, so a filter on it keeps files from being opened.
+    """
     files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     files = files.load(folder.path, recursiveFileLookup=True, pathGlobFilter=_FILE_PATTERNS[name])
+    full_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     folders_above = len([piece for piece in folder.uri().split("/") if piece]) - 1
     return files.select(
-        F.regexp_replace("path", rf"\A(?:[^/]+/+){{{folders_above}}}", "").alias("file_path"),
+        F.regexp_replace(full_path, rf"\A(?:[^/]+/+){{{folders_above}}}", "").alias("file_path"),
         F.col("modificationTime").alias("fetched_at"),
         F.col("content").alias("payload"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
