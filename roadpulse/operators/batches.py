@@ -1,31 +1,40 @@
-"""Cutting a stored table into the batches in which it arrived."""
+"""Cutting a stored table into batches."""
 
 from __future__ import annotations
 
-import datetime as dt
-from itertools import pairwise
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.functions.times import epoch_seconds
+from roadpulse.operators.distribution import size_in_bytes
 
-def arrival_periods(table: DataFrame, arrival: str, count: int) -> list[Column]:
-    """Conditions that cut the span of the time column ``arrival`` into ``count`` equal periods.
+MIN_BATCHES = 3
 
-    They are in order, every row meets exactly one, and each can be pushed down to a Parquet scan.
-    """
-    if count < 1:
-        raise ValueError(f"there must be at least one period, not {count}")
+_BATCH_BYTES_PER_CORE = 8 * 1024 * 1024
+
+
+def batch_count(table: DataFrame) -> int:
+    """Enough batches that the state which one of them builds up fits on the executors."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return max(MIN_BATCHES, math.ceil(size_in_bytes(table) / (cores * _BATCH_BYTES_PER_CORE)))
+
+
+def by_arrival(table: DataFrame, arrival: str, batches: int) -> Column:
+    """Each row's batch, from 0, when the span of the time ``arrival`` is cut into equal periods."""
     time = F.col(arrival)
-    first, last, unknown = table.agg(F.min(time), F.max(time), F.count_if(time.isNull())).first()
+    first, last, unknown = table.agg(
+        epoch_seconds(F.min(time)), epoch_seconds(F.max(time)), F.count_if(time.isNull())
+    ).first()
     if unknown:
         raise ValueError(f"{unknown} rows have no {arrival}, so their order of arrival is unknown")
     if first is None:
-        return [F.lit(True)]
-    starts = [first + (last - first) * number / count for number in range(count)]
-    bounds = [_wall_clock(bound) for bound in (*starts, last + dt.timedelta(microseconds=1))]
-    return [(time >= start) & (time < end) for start, end in pairwise(bounds)]
+        return F.lit(0)
+    period_seconds = (last - first) // batches + 1
+    return F.floor((epoch_seconds(time) - first) / period_seconds)
 
 
-def _wall_clock(time: dt.datetime) -> Column:
-    return F.lit(time.isoformat()).cast("timestamp_ntz")
+def by_hash(key: str, batches: int) -> Column:
+    """Each row's batch, from 0, in a table that does not say when its rows arrived."""
+    return F.pmod(F.xxhash64(key), F.lit(batches))

@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 
 
+def size_in_bytes(table: DataFrame) -> int:
+    """The planner's size of ``table``, which for a scan is the size of its files."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark ``lookup`` for broadcast if the files behind it are small.
 
     A larger one is left to a shuffle join, whose hot keys adaptive execution splits.
     """
-    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(lookup) if int(str(size)) <= limit_bytes else lookup
+    return F.broadcast(lookup) if size_in_bytes(lookup) <= limit_bytes else lookup
 
 
 def spread(scan: DataFrame, *keys: Column | str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +24,11 @@ _HOURLY_TOTALS = (
 )
 
 
-def latest_versions(readings: DataFrame) -> DataFrame:
+def latest_versions(readings: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """Per reading, the version received last; ties go to the greater speed, then volume."""
+    key = [*extra_keys, *READING_KEY]
     latest = F.max(F.struct("received_at", "speed", "volume")).alias("latest")
-    return readings.groupBy(*READING_KEY).agg(latest).select(*READING_KEY, "latest.*")
+    return readings.groupBy(key).agg(latest).select(*key, "latest.*")
 
 
 def add_totals(totals: DataFrame) -> DataFrame:

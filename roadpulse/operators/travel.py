@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable, Iterator
+from functools import reduce
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadpulse.functions.stations import carriageway_of, end_of, length_km, start_of
 from roadpulse.functions.times import epoch_seconds, from_epoch_seconds, hour_start
@@ -13,7 +18,21 @@ from roadpulse.operators.ranking import exact_quantiles
 from roadpulse.sources.sinks import materialize
 
 _BLOCK = ("carriageway", "day")
-_TRIP_RESULT = ("origin", "departure", "destination", "segments", "km", "minutes")
+_LAST_DAY = (dt.date.max - dt.date(1970, 1, 1)).days
+_TRIP = pa.schema(
+    {
+        "carriageway": pa.string(),
+        "day": pa.int64(),
+        "origin": pa.string(),
+        "departure": pa.int64(),
+        "destination": pa.string(),
+        "segments": pa.int32(),
+        "km": pa.float64(),
+        "minutes": pa.float64(),
+        "visited": pa.list_(pa.string()),
+    }
+)
+_TRIP_SCHEMA = from_arrow_schema(_TRIP)
 
 
 def with_length(rows: DataFrame) -> DataFrame:
@@ -55,26 +74,19 @@ def timed_trips(cars: DataFrame) -> DataFrame:
     speeds per station. A trip that is under way at midnight moves on to the next day's block.
     """
     legs = _onward_legs(cars)
-    trips = legs.select(
-        *_BLOCK,
-        F.col("station").alias("origin"),
-        F.col("hour").alias("departure"),
-        F.col("station").alias("destination"),
-        F.lit(0).alias("segments"),
-        F.lit(0.0).alias("km"),
-        F.lit(0.0).alias("minutes"),
-        F.array("station").alias("visited"),
-    )
-    trip_schema = trips.schema.toNullable()
-    finished = None
-    while finished is None or not trips.isEmpty():
-        needed = legs if finished is None else legs.join(trips, list(_BLOCK), "left_semi")
-        blocks = trips.groupBy(*_BLOCK).cogroup(needed.toDF(*needed.columns).groupBy(*_BLOCK))
-        driven = materialize(blocks.applyInArrow(_drive_block, trip_schema), "trips")
-        arrived = driven.where(F.col("visited").isNull()).select(*_TRIP_RESULT)
-        finished = arrived if finished is None else finished.unionByName(arrived)
-        trips = driven.where(F.col("visited").isNotNull())
-    return finished.withColumn("departure", from_epoch_seconds(F.col("departure") * 3600))
+    driven = legs.groupBy(*_BLOCK).applyInArrow(_start_trips, _TRIP_SCHEMA)
+    finished = []
+    while True:
+        driven = materialize(driven, "trips")
+        finished.append(driven.where(F.col("day").isNull()).drop(*_BLOCK, "visited"))
+        under_way = driven.where(F.col("day").isNotNull())
+        if under_way.isEmpty():
+            break
+        ahead = legs.join(under_way.select(*_BLOCK).distinct(), list(_BLOCK), "left_semi")
+        blocks = under_way.groupBy(*_BLOCK).cogroup(ahead.groupBy(*_BLOCK))
+        driven = blocks.applyInArrow(_resume_trips, _TRIP_SCHEMA)
+    trips = reduce(DataFrame.unionByName, finished)
+    return trips.withColumn("departure", from_epoch_seconds(F.col("departure") * 3600))
 
 
 def _onward_legs(cars: DataFrame) -> DataFrame:
@@ -104,25 +116,31 @@ def _onward_legs(cars: DataFrame) -> DataFrame:
     )
 
 
-def _drive_block(trips: pa.Table, legs: pa.Table) -> pa.Table:
-    onward = {(leg["station"], leg["hour"]): leg for leg in legs.to_pylist()}
-    driven = [_drive(trip, onward) for trip in trips.to_pylist()]
-    schema = pa.schema([(field.name, field.type) for field in trips.schema])
-    return pa.Table.from_pylist(driven, schema)
+def _start_trips(legs: pa.Table) -> pa.Table:
+    starts = _rows(legs, (*_BLOCK, "station", "hour"))
+    return _drive_block(((*start, start[2], 0, 0.0, 0.0, [start[2]]) for start in starts), legs)
 
 
-def _drive(trip: dict, onward: dict[tuple[str, int], dict]) -> dict:
-    """Drive on until the day ends, or until the trip does and ``visited`` is no longer needed."""
-    station, km, minutes = trip["destination"], trip["km"], trip["minutes"]
-    visited = set(trip["visited"])
-    while True:
-        hour = trip["departure"] + minutes // 60
-        leg = onward.get((station, hour))
-        if leg is None or leg["next_station"] in visited:
-            break
-        station, km, minutes = leg["next_station"], km + leg["km"], minutes + leg["minutes"]
-        visited.add(station)
-    progress = {"destination": station, "segments": len(visited) - 1, "km": km, "minutes": minutes}
-    if trip["day"] < hour // 24 < 2**31:
-        return trip | progress | {"day": int(hour // 24), "visited": sorted(visited)}
-    return trip | progress | {"visited": None}
+def _resume_trips(trips: pa.Table, legs: pa.Table) -> pa.Table:
+    return _drive_block(_rows(trips, _TRIP.names), legs)
+
+
+def _drive_block(trips: Iterable[tuple], legs: pa.Table) -> pa.Table:
+    """Drive each trip until it ends, which leaves its ``day`` null, or reaches a later day."""
+    ways = _rows(legs, ("next_station", "km", "minutes"))
+    onward = dict(zip(_rows(legs, ("station", "hour")), ways))
+    driven = []
+    for carriageway, day, origin, departure, station, segments, km, minutes, stops in trips:
+        visited = set(stops)
+        while (way := onward.get((station, departure + minutes // 60))) and way[0] not in visited:
+            station, segments, km, minutes = way[0], segments + 1, km + way[1], minutes + way[2]
+            visited.add(station)
+        day_reached = (departure + minutes // 60) // 24
+        goes_on = day < day_reached <= _LAST_DAY
+        day, stops = (int(day_reached), sorted(visited)) if goes_on else (None, None)
+        driven.append((carriageway, day, origin, departure, station, segments, km, minutes, stops))
+    return pa.table(list(zip(*driven)), schema=_TRIP)
+
+
+def _rows(table: pa.Table, columns: Iterable[str]) -> Iterator[tuple]:
+    return zip(*(table[name].to_numpy().tolist() for name in columns))

@@ -27,7 +27,7 @@ def training_set(spark: SparkSession, data: Data, output: str | None = None) ->
     climb = read_table(spark, data, "climb_segments")
     target = output_folder(spark, output, "training_set") / "repeated_climb_segments"
     steps = [
-        lambda: views.features(spark, data),
+        lambda: views.features(spark, data, cars_only=True),
         lambda: export_csv(repeated_keys(climb, "segment"), target),
     ]
     features, _ = run_together(spark, steps)

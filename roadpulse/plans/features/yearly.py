@@ -63,7 +63,7 @@ def hourly_features(spark: SparkSession, data: Data, output: str | None = None)
     readings = read_table(spark, data, "readings")
     calendar = read_table(spark, data, "day_calendar")
     clean = cleaning.clean(views.by_day(readings), read_table(spark, data, "station_aliases"))
-    totals = materialize(hourly.hourly_totals(clean), "hourly-totals")
+    totals = materialize(hourly.hourly_totals(clean.drop("received_at")), "hourly-totals")
     features = hourly.add_features(hourly.describe_hours(totals), calendar)
 
     def deliver() -> DataFrame:

@@ -83,7 +83,7 @@ def holiday_features(
             "labelled", lambda: holidays.label_holidays(views.by_day(readings), calendar), _YEAR
         )
         appended = stages.save(
-            "appended", lambda: holidays.append_extracts(labelled, extracts), _YEAR
+            "appended", lambda: holidays.append_extracts(labelled, views.by_day(extracts)), _YEAR
         )
         rolled_up = stages.save(
             "rolled_up", lambda: holidays.holiday_rollup(appended, aliases), _YEAR

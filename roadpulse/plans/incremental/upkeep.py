@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from roadpulse.functions.measures import is_finite
 from roadpulse.functions.times import month_start, quarter_start
 from roadpulse.operators import hourly
-from roadpulse.operators.batches import arrival_periods
+from roadpulse.operators.batches import MIN_BATCHES, by_arrival
 from roadpulse.operators.cleaning import clean
 from roadpulse.operators.dictionary import new_entries
-from roadpulse.operators.merging import hourly_table, versions_table
+from roadpulse.operators.merging import hourly_table, latest_versions, versions_table
 from roadpulse.plans import views
 from roadpulse.sources.sinks import materialize
 from roadpulse.sources.storage import output_folder
@@ -20,7 +20,7 @@ from roadpulse.sources.tables import Data, read_table
 
 
 def upsert_corrected_readings(
-    spark: SparkSession, data: Data, output: str | None = None, *, batches: int = 3
+    spark: SparkSession, data: Data, output: str | None = None, *, batches: int = MIN_BATCHES
 ) -> DataFrame:
     """Keep the latest version of each reading as resends, corrections and withdrawals arrive.
 
@@ -32,11 +32,15 @@ def upsert_corrected_readings(
     readings = read_table(spark, data, "readings")
     aliases = read_table(spark, data, "station_aliases")
     speed = F.col("speed")
-    versions = clean(views.by_day(readings), aliases, test_speed=False).withColumn(
-        "speed", F.when(is_finite(speed), speed).otherwise(0.0)
+    versions = clean(views.by_day(readings), aliases, test_speed=False).withColumns(
+        {
+            "speed": F.when(is_finite(speed), speed).otherwise(0.0),
+            "batch": by_arrival(readings, "received_at", batches),
+        }
     )
-    for in_period in arrival_periods(readings, "received_at", batches):
-        table.merge(versions.where(in_period))
+    waiting = materialize(latest_versions(versions, ["batch"]), "new-versions", ["batch"])
+    for batch in range(batches):
+        table.merge(waiting.where(F.col("batch") == batch))
     return table.read().where(speed != 0)
 
 

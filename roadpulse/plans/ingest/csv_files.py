@@ -12,7 +12,14 @@ from roadpulse.operators.cleaning import with_reading_time
 from roadpulse.plans import views
 from roadpulse.schemas import READING_COLUMNS, READING_SCHEMA
 from roadpulse.sources import lines
-from roadpulse.sources.sinks import export_csv, gather, materialize, read_export, write_parquet
+from roadpulse.sources.sinks import (
+    cached,
+    export_csv,
+    gather,
+    materialize,
+    read_export,
+    write_parquet,
+)
 from roadpulse.sources.storage import Location, output_folder
 from roadpulse.sources.tables import Data
 
@@ -92,19 +99,20 @@ def land(readings: DataFrame, table: Location, quarantine: Location) -> DataFram
     """
     time = F.col("reading_time")
     timed = with_reading_time(readings).withColumns({"year": F.year(time), "month": F.month(time)})
-    timed = materialize(gather(timed, _MONTH), "landing")
-    valid = timed.where(time.isNotNull()).drop("reading_time")
-    writes = [
-        lambda: write_parquet(valid, table, _MONTH, keep_others=True),
-        lambda: write_parquet(timed.where(time.isNull()).select(readings.columns), quarantine),
-    ]
-    run_together(table.spark, writes)
-    return timed.groupBy(*_MONTH).agg(
+    valid = gather(timed.where(time.isNotNull()).drop("reading_time"), _MONTH)
+    summary = timed.groupBy(*_MONTH).agg(
         F.count("*").alias("readings"),
         sum_or_zero("volume").alias("volume"),
         F.min(time).alias("first_time"),
         F.max(time).alias("last_time"),
     )
+    writes = [
+        lambda: write_parquet(valid, table, _MONTH, keep_others=True),
+        lambda: write_parquet(timed.where(time.isNull()).select(readings.columns), quarantine),
+        lambda: materialize(summary, "landed-months"),
+    ]
+    with cached(timed):
+        return run_together(table.spark, writes)[-1]
 
 
 def _one_task_per_file(readings: DataFrame, summary: DataFrame, rows_per_file: int) -> DataFrame:

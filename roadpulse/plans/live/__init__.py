@@ -1,5 +1,6 @@
 """Jobs that run the live-feed consumers.
 
 With ``feed``, a job consumes whatever is new in that folder and stops; run it on a schedule with the
-same ``output``. Without, it backfills by replaying the stored table in ``batches`` deliveries.
+same ``output``. Without, it backfills from the stored table, in three ``batches`` or as many more as
+the table's size calls for.
 """

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import partial
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,17 +12,19 @@ from roadpulse.functions.measures import sum_or_zero
 from roadpulse.models.classifier import SpeedClassifier, fit_classifier
 from roadpulse.models.encoding import class_cells
 from roadpulse.models.settings import FEATURES, SHORT_RUN, BoostSettings
+from roadpulse.operators.batches import batch_count, by_arrival, by_hash
 from roadpulse.operators.calendar import with_holiday_code
 from roadpulse.operators.cleaning import clean
+from roadpulse.operators.distribution import spread
 from roadpulse.operators.hourly import FEATURE_COLUMNS, HOUR_KEY
 from roadpulse.plans import views
 from roadpulse.plans.forecasting.evaluation import HISTORY_END
 from roadpulse.sources.sinks import materialize
 from roadpulse.sources.storage import Location, output_folder
-from roadpulse.sources.tables import Data, read_feed, read_table
+from roadpulse.sources.tables import Data, is_parquet, locate, read_feed, read_table, stream_table
 from roadpulse.streaming.consumer import Consumer
 from roadpulse.streaming.loading import ArchiveLoader, ResendFilter
-from roadpulse.streaming.replay import BATCHES, in_any_order, in_arrival_order, replay
+from roadpulse.streaming.replay import deliveries
 from roadpulse.streaming.rollups import HourlyRollup, SlidingSpeed, SlotFileRollup
 from roadpulse.streaming.scoring import ModelMonitor
 from roadpulse.streaming.watching import JamAlerts, QueueTailWarnings, StatusBoard
@@ -34,17 +36,12 @@ def stream_ingest_archives(
     output: str | None = None,
     *,
     feed: str | None = None,
-    batches: int = BATCHES,
+    batches: int | None = None,
 ) -> DataFrame:
     """Load each daily archive exactly once as it is downloaded; returns what is stored per date."""
     loader = ArchiveLoader(output_folder(spark, output, "stream_ingest_archives"))
-    if feed:
-        loader.catch_up(read_feed(Location(spark, feed), "daily_archives"))
-    else:
-        archives = views.files(spark, data, "daily_archives")
-        replay(archives, in_arrival_order(archives, "fetched_at", batches), loader)
     return (
-        loader.result()
+        _consume(spark, data, "daily_archives", loader, feed, batches)
         .groupBy("archive_date")
         .agg(
             F.count_distinct("file_path").alias("archives"),
@@ -60,17 +57,13 @@ def stream_slot_files(
     output: str | None = None,
     *,
     feed: str | None = None,
-    batches: int = BATCHES,
+    batches: int | None = None,
 ) -> DataFrame:
     """Turn five-minute CSV files into up-to-date hourly speed and volume as they appear."""
     aliases = read_table(spark, data, "station_aliases")
     rollup = SlotFileRollup(output_folder(spark, output, "stream_slot_files"), aliases)
-    if feed:
-        rollup.catch_up(read_feed(Location(spark, feed), "unpacked_files"))
-    else:
-        files = read_table(spark, data, "unpacked_files")
-        replay(files, in_any_order("file_path", batches), rollup)
-    return rollup.result().select(*HOUR_KEY, "readings", "volume", "speed")
+    hours = _consume(spark, data, "unpacked_files", rollup, feed, batches)
+    return hours.select(*HOUR_KEY, "readings", "volume", "speed")
 
 
 def stream_hourly_features(
@@ -79,11 +72,11 @@ def stream_hourly_features(
     output: str | None = None,
     *,
     feed: str | None = None,
-    batches: int = BATCHES,
+    batches: int | None = None,
 ) -> DataFrame:
     """Keep hourly speed, volume and kind of day current, correcting hours as late readings come."""
     rollup = HourlyRollup(output_folder(spark, output, "stream_hourly_features"))
-    hours = _consume_readings(spark, data, rollup, feed, batches)
+    hours = _consume(spark, data, "readings", rollup, feed, batches)
     features = with_holiday_code(hours, read_table(spark, data, "day_calendar"))
     return features.select([name for name in FEATURE_COLUMNS if name != "segment_code"])
 
@@ -94,11 +87,11 @@ def stream_drop_resends(
     output: str | None = None,
     *,
     feed: str | None = None,
-    batches: int = BATCHES,
+    batches: int | None = None,
 ) -> DataFrame:
     """Pass each reading of the feed on once, however often it is sent."""
     resends = ResendFilter(output_folder(spark, output, "stream_drop_resends"))
-    return _consume_readings(spark, data, resends, feed, batches)
+    return _consume(spark, data, "readings", resends, feed, batches)
 
 
 def stream_segment_status(
@@ -107,11 +100,11 @@ def stream_segment_status(
     output: str | None = None,
     *,
     feed: str | None = None,
-    batches: int = BATCHES,
+    batches: int | None = None,
 ) -> DataFrame:
     """Keep a board of each segment's most recent car speed and when it was last congested."""
     board = StatusBoard(output_folder(spark, output, "stream_segment_status"))
-    return _consume_readings(spark, data, board, feed, batches)
+    return _consume(spark, data, "readings", board, feed, batches)
 
 
 def stream_sliding_speed(
@@ -120,11 +113,11 @@ def stream_sliding_speed(
     output: str | None = None,
     *,
     feed: str | None = None,
-    batches: int = BATCHES,
+    batches: int | None = None,
 ) -> DataFrame:
     """Publish each segment's 15-minute car speed every five minutes, setting late readings aside."""
     windows = SlidingSpeed(output_folder(spark, output, "stream_sliding_speed"))
-    return _consume_readings(spark, data, windows, feed, batches)
+    return _consume(spark, data, "readings", windows, feed, batches)
 
 
 def stream_congestion_alerts(
@@ -133,11 +126,11 @@ def stream_congestion_alerts(
     output: str | None = None,
     *,
     feed: str | None = None,
-    batches: int = BATCHES,
+    batches: int | None = None,
 ) -> DataFrame:
     """Raise one alert per jam that lasts ten minutes or more, those still going on included."""
     alerts = JamAlerts(output_folder(spark, output, "stream_congestion_alerts"))
-    return _consume_readings(spark, data, alerts, feed, batches)
+    return _consume(spark, data, "readings", alerts, feed, batches)
 
 
 def stream_queue_tail_warnings(
@@ -146,11 +139,11 @@ def stream_queue_tail_warnings(
     output: str | None = None,
     *,
     feed: str | None = None,
-    batches: int = BATCHES,
+    batches: int | None = None,
 ) -> DataFrame:
     """Warn where freely flowing cars run into a congested segment directly ahead."""
     warnings = QueueTailWarnings(output_folder(spark, output, "stream_queue_tail_warnings"))
-    return _consume_readings(spark, data, warnings, feed, batches)
+    return _consume(spark, data, "readings", warnings, feed, batches)
 
 
 def stream_model_monitor(
@@ -159,7 +152,7 @@ def stream_model_monitor(
     output: str | None = None,
     *,
     cutoff: dt.date = HISTORY_END,
-    batches: int = BATCHES,
+    batches: int | None = None,
     settings: BoostSettings = SHORT_RUN,
 ) -> DataFrame:
     """Score the hours from ``cutoff`` on as they finish, and track the accuracy day by day.
@@ -176,18 +169,47 @@ def stream_model_monitor(
         if fitted is not None:
             fitted.save(saved)
     model = SpeedClassifier.load(saved) if SpeedClassifier.is_saved(saved) else None
-    finished_at = F.col("obs_date").cast("timestamp_ntz") + (F.col("hour") + 1).cast("interval hour")
-    hours = rows.where(~is_history).withColumn("finished_at", finished_at)
-    return replay(hours, in_arrival_order(hours, "finished_at", batches), ModelMonitor(folder, model))
+    monitor = ModelMonitor(folder, model)
+    start = F.col("obs_date").cast("timestamp_ntz") + F.col("hour").cast("interval hour")
+    hours = rows.where(~is_history).withColumn("hour_start", start)
+    batch = by_arrival(hours, "hour_start", batches or batch_count(hours))
+    for stream in deliveries(hours, batch, folder / "feed"):
+        monitor.catch_up(stream)
+    return monitor.result()
 
 
-def _consume_readings(
-    spark: SparkSession, data: Data, consumer: Consumer, feed: str | None, batches: int
+def _consume(
+    spark: SparkSession,
+    data: Data,
+    table: str,
+    consumer: Consumer,
+    feed: str | None,
+    batches: int | None,
 ) -> DataFrame:
-    cleaned = partial(clean, aliases=read_table(spark, data, "station_aliases"))
+    """Let ``consumer`` catch up with ``feed``, or else with the stored ``table``."""
     if feed:
-        consumer.catch_up(cleaned(read_feed(Location(spark, feed), "readings")))
-        return consumer.result()
-    readings = read_table(spark, data, "readings")
-    batch = in_arrival_order(readings, "received_at", batches)
-    return replay(views.by_day(readings), batch, consumer, cleaned)
+        streams = [read_feed(Location(spark, feed), table)]
+    else:
+        streams = _backfill(spark, data, table, consumer, batches)
+    aliases = read_table(spark, data, "station_aliases") if table == "readings" else None
+    for stream in streams:
+        consumer.catch_up(stream if aliases is None else clean(stream, aliases))
+    return consumer.result()
+
+
+def _backfill(
+    spark: SparkSession, data: Data, name: str, consumer: Consumer, batches: int | None
+) -> Iterable[DataFrame]:
+    """Stream a table's own files if they can serve as batches; else replay a copy cut to order."""
+    table = read_table(spark, data, name)
+    batches = batches or batch_count(table)
+    source = locate(spark, data, name)
+    feed = consumer.folder / "feed"
+    can_stream_files = not (consumer.needs_arrival_order or feed.exists()) and is_parquet(source)
+    if can_stream_files and source.file_count() > batches:
+        return [stream_table(source, name, source.file_count() // batches)]
+    if name == "readings":
+        return deliveries(views.by_day(table), by_arrival(table, "received_at", batches), feed)
+    if name == "daily_archives":
+        return deliveries(spread(table, "file_path"), by_arrival(table, "fetched_at", batches), feed)
+    return deliveries(table, by_hash("file_path", batches), feed)

@@ -55,18 +55,27 @@ def car_hours(spark: SparkSession, data: Data) -> DataFrame:
     return with_holiday_code(rollup, read_table(spark, data, "day_calendar"))
 
 
-def features(spark: SparkSession, data: Data) -> DataFrame:
+def features(spark: SparkSession, data: Data, *, cars_only: bool = False) -> DataFrame:
     """The hourly feature table: the saved one if ``data`` gives its path, else built afresh."""
     if isinstance(data, Inputs) and "hourly_features" in data.paths:
-        return read_table(spark, data, "hourly_features")
-    totals = materialize(hourly.hourly_totals(cleaned(spark, data)), "hourly-totals")
-    calendar = read_table(spark, data, "day_calendar")
-    return hourly.add_features(hourly.describe_hours(totals), calendar)
+        table = read_table(spark, data, "hourly_features")
+    else:
+        readings = cleaned(spark, data)
+        if cars_only:
+            # Other vehicles still give their segment a code, but their hours need not be told apart.
+            any_time = F.lit("2000-01-01").cast("timestamp_ntz")
+            time = F.when(is_car(), F.col("reading_time")).otherwise(any_time)
+            readings = readings.withColumn("reading_time", time)
+        totals = materialize(hourly.hourly_totals(readings.drop("received_at")), "hourly-totals")
+        calendar = read_table(spark, data, "day_calendar")
+        table = hourly.add_features(hourly.describe_hours(totals), calendar)
+    return table.where(is_car()) if cars_only else table
 
 
 def training(spark: SparkSession, data: Data) -> DataFrame:
     """The labelled car rows that the whole-year models learn from."""
-    return training_rows(features(spark, data), read_table(spark, data, "climb_segments"))
+    climb = read_table(spark, data, "climb_segments")
+    return training_rows(features(spark, data, cars_only=True), climb)
 
 
 def labelled_holidays(spark: SparkSession, data: Data) -> DataFrame:

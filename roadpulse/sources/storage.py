@@ -52,6 +52,11 @@ class Location:
                     return found
         return None
 
+    def file_count(self) -> int:
+        """The number of files at or below the path, markers included."""
+        files, path = self._open()
+        return files.getContentSummary(path).getFileCount()
+
     def fingerprint(self) -> str:
         """Text that changes when files are added below the path, or it is written anew."""
         files, path = self._open()

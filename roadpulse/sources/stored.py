@@ -91,9 +91,10 @@ class MergeTable(_BatchedTable):
         self._part = part
 
     def merge(self, rows: DataFrame, batch: int | None = None, **notes: Any) -> None:
-        """Merge ``rows`` as batch number ``batch``, by default the next one.
+        """Merge ``rows``, one per key, as batch number ``batch``, by default the next one.
 
-        ``notes`` are committed with the batch and returned by ``last_commit``.
+        Parts that the table does not have yet are used as they arrive. ``notes`` are committed with
+        the batch and returned by ``last_commit``.
         """
         last = self.last_commit()
         batch = last["batch"] + 1 if batch is None else batch
@@ -105,7 +106,7 @@ class MergeTable(_BatchedTable):
         merged = {}
         if touched:
             both = [current[part] for part in touched] + [arrived[part] for part in touched]
-            merged = self._write(self._read(both), f"batch-{batch}/merged")
+            merged = self._write(self._combine(self._read(both)), f"batch-{batch}/merged")
         self._commit(batch, parts=current | arrived | merged, **notes)
 
     def read(self) -> DataFrame:
@@ -119,9 +120,9 @@ class MergeTable(_BatchedTable):
         return self.folder.spark.read.schema(self.schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, name: str) -> dict[str, str]:
-        """Combine and write ``rows``; return the folder of each part, relative to the table."""
+        """Write ``rows`` and return the folder of each part, relative to the table."""
         target = self.folder / name
-        combined = self._combine(rows).select(*self.schema.names, self._part.alias("part"))
-        writer = combined.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        parted = rows.select(*self.schema.names, self._part.alias("part"))
+        writer = parted.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy("part").parquet(target.path)
         return {part: f"{name}/{part}" for part in target.names("part=*")}

@@ -66,7 +66,7 @@ def read_delivered(spark: SparkSession, data: Data, name: str) -> DataFrame:
     the others CSV with a header.
     """
     source = locate(spark, data, name)
-    if _is_parquet(source):
+    if is_parquet(source):
         return spark.read.parquet(source.path)
     if name in _FILE_PATTERNS:
         return _read_files(spark.read, source, name)
@@ -87,6 +87,19 @@ def read_feed(folder: Location, name: str) -> DataFrame:
     return reader.schema(LAYOUTS[name].ddl).parquet(folder.path, recursiveFileLookup=True)
 
 
+def stream_table(folder: Location, name: str, files_per_batch: int) -> DataFrame:
+    """The Parquet table ``name`` as a stream that takes its files a few at a time."""
+    reader = folder.spark.readStream.schema(folder.spark.read.parquet(folder.path).schema)
+    return conform(reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder.path), name)
+
+
+def is_parquet(source: Location) -> bool:
+    """Whether ``source`` is a Parquet file or a folder of them."""
+    if source.path.rstrip("/").endswith(".parquet"):
+        return True
+    return (source.first_data_file() or "").endswith(".parquet")
+
+
 def conform(table: DataFrame, name: str) -> DataFrame:
     """Rename, cast and prune ``table`` to the layout ``name``; refuse it if columns are missing.
 
@@ -115,12 +128,6 @@ def _as_type(name: str, found: str | None, wanted: str) -> Column | str:
     return value.try_cast(wanted).alias(name)
 
 
-def _is_parquet(source: Location) -> bool:
-    if source.path.rstrip("/").endswith(".parquet"):
-        return True
-    return (source.first_data_file() or "").endswith(".parquet")
-
-
 def _read_files(
     reader: DataFrameReader | DataStreamReader, folder: Location, name: str
 ) -> DataFrame:

@@ -19,6 +19,9 @@ TOLERANCE_MINUTES = 60
 class Consumer(ABC):
     """Turns a stream into tables under ``folder``."""
 
+    needs_arrival_order = False
+    """Whether no batch may hold a row that was received before a row of an earlier batch."""
+
     def __init__(self, folder: Location) -> None:
         self.folder = folder
 

@@ -2,56 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from roadpulse.operators.batches import arrival_periods
-from roadpulse.sources.sinks import write_parquet
-from roadpulse.streaming.consumer import Consumer
+from roadpulse.sources.storage import Location
 
-BATCHES = 3
+# Readings compress so well that a row group of the usual size would keep one task busy for minutes.
+_ROWS_PER_ROW_GROUP = 100_000
 
 
-def in_arrival_order(table: DataFrame, arrival: str, batches: int = BATCHES) -> Column:
-    """The batch of each row of ``table`` when it is cut into equal periods of ``arrival``."""
-    periods = arrival_periods(table, arrival, batches)
-    return F.coalesce(*[F.when(period, number) for number, period in enumerate(periods)])
+def deliveries(table: DataFrame, batch: Column, feed: Location) -> Iterator[DataFrame]:
+    """Deliver all of ``table`` to the folder ``feed``, and yield its stream after each ``batch``.
 
-
-def in_any_order(key: str, batches: int = BATCHES) -> Column:
-    """The batch of each row of a table that does not say when its rows arrived."""
-    return F.pmod(F.xxhash64(key), F.lit(batches))
-
-
-def replay(
-    table: DataFrame,
-    batch: Column,
-    consumer: Consumer,
-    prepare: Callable[[DataFrame], DataFrame] = lambda stream: stream,
-) -> DataFrame:
-    """Deliver all of ``table`` to ``consumer``, one ``batch`` after another, and return its result.
-
-    The batches are written once, to a folder that the stream does not see, and are then published
-    one at a time. The consumer is started afresh from its checkpoint for each. A replay that was
-    stopped continues with the batches that are still waiting.
-
-    Args:
-        prepare: applied to the stream of ``table``'s rows before the consumer gets it.
+    The batches are written once, to a place that the stream does not see, and are then published
+    in order. The caller catches up with each before the next appears, so no batch is seen in part.
+    A replay that was stopped continues with the batches that are still waiting.
     """
-    feed = consumer.folder / "feed"
     waiting = feed / "_waiting"
     is_new = not (waiting / "_READY").exists()
     if is_new:
-        write_parquet(table.withColumn("batch", batch), waiting, ["batch"])
+        writer = table.withColumn("batch", batch).write.mode("overwrite").partitionBy("batch")
+        writer.option("parquet.block.row.count.limit", _ROWS_PER_ROW_GROUP).parquet(waiting.path)
         (waiting / "_READY").publish_json({})
-    reader = table.sparkSession.readStream.schema(table.schema)
-    stream = prepare(reader.parquet(feed.path, recursiveFileLookup=True))
+    stream = feed.spark.readStream.schema(table.schema).parquet(feed.path, recursiveFileLookup=True)
     numbers = sorted(int(name.removeprefix("batch=")) for name in waiting.names("batch=*"))
     if not (is_new and numbers):
-        consumer.catch_up(stream)
+        yield stream
     for number in numbers:
         (waiting / f"batch={number}").publish_as(feed / f"delivery-{number}")
-        consumer.catch_up(stream)
-    return consumer.result()
+        yield stream

@@ -51,9 +51,11 @@ class SlidingSpeed(Consumer):
     """Publishes each segment's 15-minute car speed every five minutes to ``windows``.
 
     A window is published as soon as it has a reading and replaced as it gets more. Clean car
-    readings that are not timely go to ``set_aside``. The feed must be in order of arrival.
+    readings that are not timely go to ``set_aside``.
     """
 
+    needs_arrival_order = True
+
     LENGTH = "15 minutes"
     STEP = "5 minutes"
 

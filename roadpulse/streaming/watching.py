@@ -31,22 +31,27 @@ class StatusBoard(Consumer):
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
         congested_at = F.when(is_congested(), F.col("reading_time"))
         cars = stream.where(is_car()).withColumn("last_congested_at", congested_at)
-        return [self._by_batch(cars.select(self._table.schema.names), "status", self._table.merge)]
+        return [self._by_batch(cars, "status", self._store)]
 
     def result(self) -> DataFrame:
         current_class = speed_class(F.col("speed")).alias("speed_class")
         board = self._table.read()
         return board.select("segment", "reading_time", "speed", current_class, "last_congested_at")
 
+    def _store(self, cars: DataFrame, batch: int) -> None:
+        self._table.merge(_most_recent(cars), batch)
+
 
 class JamAlerts(Consumer):
-    """Raises one alert per lasting jam on a segment. The feed must be in order of arrival.
+    """Raises one alert per lasting jam on a segment.
 
     Timely congested car readings form one jam as long as they are at most ``GAP_MINUTES`` apart. A
     jam is appended to ``alerts`` when no timely reading can change it any more. The jams that are
     still open after catching up are kept in ``ongoing``, and may go on when the feed does.
     """
 
+    needs_arrival_order = True
+
     GAP_MINUTES = 10
     LASTING_MINUTES = 10
 
@@ -96,13 +101,15 @@ class JamAlerts(Consumer):
 
 
 class QueueTailWarnings(Consumer):
-    """Warns where fast cars run into a congested segment. The feed must be in order of arrival.
+    """Warns where fast cars run into a congested segment directly ahead.
 
     A join of two streams would pair every fast row with every slow one. Here each batch is first
     reduced to one cell per segment and time, together with the earlier cells that a timely reading
     can still meet. So a warning is out with the batch that completes it, and is updated in place.
     """
 
+    needs_arrival_order = True
+
     def __init__(self, folder: Location) -> None:
         super().__init__(folder)
         self._cells = AppendTable(

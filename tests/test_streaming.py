@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from roadpulse.plans.live import feeds
+from roadpulse.sources.tables import Inputs
 from tests.support import (
     A,
     B,
@@ -58,6 +59,17 @@ def test_a_stop_around_a_commit_loses_and_doubles_nothing(
     assert_same_rows(resumed, expected(job.__name__, awkward_data))
 
 
+@pytest.mark.parametrize("job", [feeds.stream_drop_resends, feeds.stream_congestion_alerts])
+def test_a_table_of_many_files_is_copied_only_if_the_order_matters(spark, awkward_data, tmp_path, job):
+    spark.read.parquet(f"{awkward_data}/readings.parquet").repartition(6).write.parquet(
+        str(tmp_path / "readings")
+    )
+    data = Inputs(awkward_data, {"readings": str(tmp_path / "readings")})
+    assert_same_rows(job(spark, data, str(tmp_path)), expected(job.__name__, awkward_data))
+    assert (tmp_path / "feed").exists() == (job is feeds.stream_congestion_alerts)
+    assert len(list(tmp_path.glob("checkpoints/*/commits/[0-9]*"))) >= 3
+
+
 def test_a_delayed_reading_joins_two_jams_into_one_alert(spark, deliver, tmp_path):
     def slow(time, delay=5):
         return reading(f"2020/03/08 {time}", speed=30.0, delay=delay)
