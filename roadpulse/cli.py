@@ -20,7 +20,6 @@ from roadpulse.models.settings import BoostSettings
 from roadpulse.plans.catalog import JOBS, Job
 from roadpulse.schemas import LAYOUTS
 from roadpulse.session import build_session
-from roadpulse.sources.sinks import write_parquet
 from roadpulse.sources.storage import Location
 from roadpulse.sources.tables import Inputs
 
@@ -43,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     }
     result = job(spark, Inputs(arguments.data, dict(arguments.table)), **options)
     if arguments.save:
-        write_parquet(result, Location(spark, arguments.save))
+        result.write.parquet(arguments.save)
     else:
         result.show(truncate=False)
 
@@ -69,7 +68,7 @@ def build_parser() -> argparse.ArgumentParser:
             default=[],
             help="an input table that lies elsewhere; may be repeated",
         )
-        command.add_argument("--save", metavar="PATH", help="write the result there as Parquet")
+        command.add_argument("--save", metavar="PATH", help="new folder for the result, as Parquet")
         for option in _options(job):
             _add_option(command, option)
     return parser

@@ -27,6 +27,9 @@ HOLIDAY_EXTRACTS = {
 }
 PRE_HOLIDAY_ORDER = -1
 
+# Renamed stations, old id to new; these apply where no table of aliases is given.
+STATION_RENAMES = {"01F0509S": "01F0511S", "01F0509N": "01F0511N"}
+
 # Segments that no model is trained on: this one ends on a ramp.
 EXCLUDED_SEGMENTS = ("05F0438N-05FR143N",)
 

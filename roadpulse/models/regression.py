@@ -15,7 +15,11 @@ from roadpulse.sources.sinks import materialize
 
 
 def predict_speed(
-    fit_rows: DataFrame, rows: DataFrame, features: Sequence[str], settings: BoostSettings, seed: int
+    fit_rows: DataFrame,
+    rows: DataFrame,
+    features: Sequence[str],
+    settings: BoostSettings,
+    seed: int,
 ) -> DataFrame:
     """Fit boosted trees on ``fit_rows`` and add their ``predicted_speed`` to ``rows``.
 
@@ -23,11 +27,11 @@ def predict_speed(
     solution unchanged. With nothing to fit on, the prediction is the limit of free flow.
     """
     cells = fit_rows.groupBy(*features).agg(
-        F.avg("speed").alias("label"), F.count("*").alias("weight")
+        F.avg("speed").alias("speed"), F.count("*").alias("weight")
     )
-    prepared = prepare(materialize(cells, "speed-cells"), features, "label")
-    if prepared is None:
+    examples = prepare(materialize(cells, "speed-cells"), features, "speed")
+    if examples is None:
         return rows.withColumn("predicted_speed", F.lit(FREE_ABOVE))
-    encoder, points = prepared
-    trees = GBTRegressor(predictionCol="predicted_speed", **settings.as_mllib(seed)).fit(points)
-    return trees.transform(encoder.encode(rows)).select(*rows.columns, "predicted_speed")
+    trees = GBTRegressor(labelCol="target", **settings.as_mllib(seed)).fit(examples.points)
+    predictions = trees.transform(examples.encoder.encode(rows))
+    return predictions.select(*rows.columns, F.col("prediction").alias("predicted_speed"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.operators.ranking import with_running_count
 
+DICTIONARY_SCHEMA = "segment string, segment_code int"
 UNKNOWN_SEGMENT = -1
 
 # Segments that agree in road, kind and the first digit of their position are numbered together.

@@ -15,11 +15,7 @@ from roadpulse.sources.sinks import materialize
 
 
 def cheapest_routes(
-    links: DataFrame,
-    keys: Sequence[str],
-    origins: DataFrame | None = None,
-    *,
-    list_stops: bool = False,
+    links: DataFrame, keys: Sequence[str], origins: DataFrame | None = None
 ) -> DataFrame:
     """The least ``cost`` from each ``origin`` to each other ``destination`` that it can reach.
 
@@ -27,27 +23,21 @@ def cheapest_routes(
     route is thus put together in one way only, and the work stays in proportion to the result.
 
     Args:
-        links: one row per ``keys``, ``origin`` and ``destination``, with a positive ``cost``.
+        links: one row per ``keys``, ``origin`` and ``destination``, with a positive ``cost``. If
+            links have an array ``via``, each route gets those of its links, joined in order.
         keys: columns that tell separate networks apart, such as the hour.
-        origins: if given, the ``keys`` and ``origin`` of the only routes that are wanted.
-        list_stops: add ``stops``, the route's nodes after its origin.
+        origins: if given, the ``origin`` of the only routes that are wanted, with any of ``keys``.
     """
-    ends = [*keys, "origin", "destination"]
-    measures = ["cost", "hops", *(["stops"] if list_stops else [])]
-    first = links.where(F.col("origin") != F.col("destination")).withColumns(
-        {"hops": F.lit(1), "stops": F.array("destination")}
-    )
-    routes = materialize(_mark_wanted(first, keys, origins).select(*ends, "wanted", *measures), "routes")
+    ends = [*keys, "origin", "destination", "wanted"]
+    measures = ["cost", "hops", "via"] if "via" in links.columns else ["cost", "hops"]
+    single = links.where(F.col("origin") != F.col("destination")).withColumn("hops", F.lit(1))
+    routes = materialize(_mark_wanted(single, keys, origins).select(*ends, *measures), "routes")
     span = 1
     while not routes.where(F.col("wanted") & (F.col("hops") == span)).isEmpty():
-        longer = _extend(routes, routes.where(F.col("hops") == span), keys, list_stops)
-        best = (
-            routes.where("wanted")
-            .unionByName(longer)
-            .groupBy(*ends, "wanted")
-            .agg(F.min(F.struct(*measures)).alias("best"))
-        )
-        routes = materialize(best.select(*ends, "wanted", "best.*"), "routes")
+        longer = _extend(routes, routes.where(F.col("hops") == span), keys)
+        candidates = routes.where("wanted").unionByName(longer)
+        best = candidates.groupBy(ends).agg(F.min(F.struct(*measures)).alias("best"))
+        routes = materialize(best.select(*ends, "best.*"), "routes")
         span *= 2
     return routes.where("wanted").drop("wanted")
 
@@ -86,18 +76,19 @@ def resolve_chains(aliases: DataFrame) -> DataFrame:
 def _mark_wanted(routes: DataFrame, keys: Sequence[str], origins: DataFrame | None) -> DataFrame:
     if origins is None:
         return routes.withColumn("wanted", F.lit(True))
-    wanted = origins.select(*keys, "origin").distinct().withColumn("wanted", F.lit(True))
-    return routes.join(wanted, [*keys, "origin"], "left").fillna({"wanted": False})
+    key = [name for name in (*keys, "origin") if name in origins.columns]
+    wanted = origins.select(key).distinct().withColumn("wanted", F.lit(True))
+    return routes.join(wanted, key, "left").fillna({"wanted": False})
 
 
-def _extend(routes: DataFrame, tails: DataFrame, keys: Sequence[str], list_stops: bool) -> DataFrame:
+def _extend(routes: DataFrame, tails: DataFrame, keys: Sequence[str]) -> DataFrame:
     onward = tails.select(*keys, F.col("origin").alias("destination"), F.struct("*").alias("tail"))
     extended = {
         "destination": F.col("tail.destination"),
         "cost": F.col("cost") + F.col("tail.cost"),
         "hops": F.col("hops") + F.col("tail.hops"),
     }
-    if list_stops:
-        extended["stops"] = F.concat("stops", "tail.stops")
+    if "via" in routes.columns:
+        extended["via"] = F.concat("via", "tail.via")
     joined = routes.join(onward, [*keys, "destination"]).withColumns(extended).drop("tail")
     return joined.where(F.col("origin") != F.col("destination"))

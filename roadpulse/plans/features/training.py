@@ -15,7 +15,7 @@ from roadpulse.sources import archives
 from roadpulse.sources.sinks import export_csv, materialize, write_report
 from roadpulse.sources.stages import Stages
 from roadpulse.sources.storage import output_folder
-from roadpulse.sources.tables import Data, locate, read_table
+from roadpulse.sources.tables import Data, find, read_table
 
 
 def training_set(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
@@ -50,7 +50,7 @@ def archives_to_training_set(
     """
     folder = output_folder(spark, output, "archives_to_training_set")
     inputs = ("daily_archives", "station_aliases", "day_calendar", "climb_segments")
-    stages = Stages(folder, [locate(spark, data, name) for name in inputs])
+    stages = Stages(folder, [find(spark, data, name) for name in inputs])
 
     def land() -> DataFrame:
         return archives.landing_rows(views.files(spark, data, "daily_archives"))

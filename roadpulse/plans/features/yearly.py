@@ -11,21 +11,24 @@ from roadpulse.concurrency import run_together
 from roadpulse.functions.measures import sum_or_zero
 from roadpulse.functions.times import date_of, hour_start
 from roadpulse.operators import cleaning, hourly
-from roadpulse.operators.dictionary import build_dictionary, encode_segments
+from roadpulse.operators.dictionary import DICTIONARY_SCHEMA, build_dictionary, encode_segments
 from roadpulse.operators.lookups import repeated_keys
 from roadpulse.plans import views
 from roadpulse.sources.sinks import (
     export_csv,
     materialize,
+    read_parquet,
     table_shape,
     write_parquet,
     write_report,
 )
-from roadpulse.sources.storage import output_folder
+from roadpulse.sources.storage import Location, output_folder
 from roadpulse.sources.tables import Data, read_table
 
 DICTIONARY_CUTOFF = dt.date(2020, 7, 1)
 
+_FEATURE_INPUTS = ("readings", "station_aliases", "day_calendar")
+
 
 def clean_readings(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Validate raw readings and give them their time, segment and direction.
@@ -52,19 +55,24 @@ def segment_dictionary(spark: SparkSession, data: Data, output: str | None = Non
     return write_parquet(build_dictionary(views.cleaned(spark, data)), target)
 
 
-def hourly_features(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+def hourly_features(
+    spark: SparkSession, data: Data, output: str | None = None, *, dictionary: str | None = None
+) -> DataFrame:
     """Turn raw readings into hourly volume and mean speed per segment, with calendar features.
 
     Writes ``features`` (Parquet, sorted by date, segment code and hour), its export
     ``features_csv``, the calendar dates that are listed twice, and a report of table sizes and
     dropped rows. The readings are parsed once; all later steps read their hourly totals.
+
+    Segments are numbered afresh unless ``dictionary`` is the path of saved codes.
     """
     folder = output_folder(spark, output, "hourly_features")
-    readings = read_table(spark, data, "readings")
-    calendar = read_table(spark, data, "day_calendar")
-    clean = cleaning.clean(views.by_day(readings), read_table(spark, data, "station_aliases"))
-    totals = materialize(hourly.hourly_totals(clean.drop("received_at")), "hourly-totals")
-    features = hourly.add_features(hourly.describe_hours(totals), calendar)
+    inputs = {name: read_table(spark, data, name) for name in _FEATURE_INPUTS}
+    readings, aliases, calendar = inputs.values()
+    codes = read_parquet(Location(spark, dictionary), DICTIONARY_SCHEMA) if dictionary else None
+    clean = cleaning.clean(views.by_day(readings.drop("received_at")), aliases)
+    totals = materialize(hourly.hourly_totals(clean), "hourly-totals")
+    features = hourly.add_features(hourly.describe_hours(totals), calendar, codes)
 
     def deliver() -> DataFrame:
         saved = write_parquet(features.orderBy(*hourly.DELIVERY_ORDER), folder / "features")
@@ -74,13 +82,11 @@ def hourly_features(spark: SparkSession, data: Data, output: str | None = None)
     def measure() -> dict:
         repeated_dates = repeated_keys(calendar, "date_start")
         export_csv(repeated_dates, folder / "repeated_calendar_dates")
-        shape = table_shape(readings)
+        shapes = {name: table_shape(table) for name, table in inputs.items()}
         kept, hours = totals.agg(sum_or_zero("readings"), F.count("*")).first()
-        return {
-            "readings": shape,
-            "day_calendar": table_shape(calendar),
+        return shapes | {
             "features": {"rows": hours, "columns": len(features.columns)},
-            "dropped_readings": shape["rows"] - kept,
+            "dropped_readings": shapes["readings"]["rows"] - kept,
             "repeated_calendar_dates": repeated_dates.count(),
         }
 

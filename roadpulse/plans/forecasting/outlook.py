@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.domain import LONG_HOLIDAY
@@ -11,7 +11,7 @@ from roadpulse.models.classifier import SpeedClassifier, predict_or_null
 from roadpulse.models.settings import FEATURES, SHORT_RUN, BoostSettings
 from roadpulse.models.splitting import SEED
 from roadpulse.operators.calendar import with_date_parts, with_holiday_code
-from roadpulse.operators.dictionary import encode_segments
+from roadpulse.operators.dictionary import DICTIONARY_SCHEMA, encode_segments
 from roadpulse.operators.labelling import ROW_KEY
 from roadpulse.operators.routes import cheapest_routes
 from roadpulse.operators.travel import with_length
@@ -51,19 +51,24 @@ def departure_time_advice(
     data: Data,
     output: str | None = None,
     *,
-    model: str | None = None,
-    days: int = 14,
+    origin: str | None = None,
+    destination: str | None = None,
     first_hour: int = 6,
     last_hour: int = 21,
+    model: str | None = None,
+    days: int = 14,
     settings: BoostSettings = SHORT_RUN,
 ) -> DataFrame:
-    """Recommend when to leave and which way to drive between connected stations on coming days.
+    """Recommend when to leave and which way to drive between two stations on coming days.
+
+    Without ``origin`` and ``destination``, all journeys that the network allows are covered. For
+    each date the result gives the quickest departure from ``first_hour`` to ``last_hour``, the
+    slowest one, and the minutes between the two; ties go to the earlier hour. ``route`` names the
+    journey's ends and the station to head for at each fork.
 
-    A segment's forecast class (see ``forecast_coming_days``) stands for the mean speed that cars had
-    there in that class, and a trip is timed at the speeds of the hour in which it leaves. Per date,
-    ``origin`` and ``destination`` the result gives the quickest departure from ``first_hour`` to
-    ``last_hour`` with its ``route`` of stations, the slowest one, and the minutes between the two.
-    Ties go to the earlier hour. Long holidays have no forecast and so no advice.
+    A segment's forecast class (see ``forecast_coming_days``) stands for the mean speed that cars
+    had there in that class, and a journey is timed at the speeds of the hour in which it starts.
+    Long holidays have no forecast and so no advice.
     """
     folder = output_folder(spark, output, "departure_time_advice")
     history, forecast = _forecast(spark, data, folder, model, days, settings)
@@ -71,11 +76,15 @@ def departure_time_advice(
         F.col("hour").between(first_hour, last_hour)
     )
     links = _forecast_links(forecast, history)
-    routes = cheapest_routes(links, [*_KIND_OF_DAY, "hour"], list_stops=True)
+    origins = links.where(F.col("origin") == origin).select("origin") if origin else None
+    routes = cheapest_routes(links, [*_KIND_OF_DAY, "hour"], origins)
+    if destination:
+        routes = routes.where(F.col("destination") == destination)
     choices = routes.groupBy(*_KIND_OF_DAY, "origin", "destination").agg(
-        F.min(F.struct("cost", "hour", "stops")).alias("best"),
+        F.min(F.struct("cost", "hour", "via")).alias("best"),
         F.max(F.struct("cost", (-F.col("hour")).alias("earliness"))).alias("worst"),
     )
+    via = F.array_except("best.via", F.array("destination"))
     dates = forecast.select("obs_date", *_KIND_OF_DAY).distinct()
     return choices.join(dates, list(_KIND_OF_DAY)).select(
         "obs_date",
@@ -83,7 +92,7 @@ def departure_time_advice(
         "destination",
         F.col("best.hour").alias("best_hour"),
         (F.col("best.cost") / 60).alias("best_minutes"),
-        F.concat_ws(" > ", "origin", "best.stops").alias("route"),
+        F.concat_ws(" > ", "origin", via, "destination").alias("route"),
         (-F.col("worst.earliness")).alias("worst_hour"),
         (F.col("worst.cost") / 60).alias("worst_minutes"),
         ((F.col("worst.cost") - F.col("best.cost")) / 60).alias("minutes_saved"),
@@ -108,7 +117,7 @@ def _forecast(
         history, saved = fitting.saved_split(spark, data, SEED), Location(spark, model)
     hours = _coming_hours(history, read_table(spark, data, "day_calendar"), days)
     if saved:
-        codes = read_parquet(saved / fitting.SEGMENT_CODES, "segment string, segment_code int")
+        codes = read_parquet(saved / fitting.SEGMENT_CODES, DICTIONARY_SCHEMA)
         hours = encode_segments(hours.drop("segment_code"), codes)
     is_known = F.col("holiday_code") != LONG_HOLIDAY
     forecast = predict_or_null(saved and SpeedClassifier.load(saved), hours).select(
@@ -140,6 +149,7 @@ def _forecast_links(forecast: DataFrame, history: DataFrame) -> DataFrame:
     )
     speed = F.coalesce("speed", F.lit(list(NOMINAL_SPEEDS))[F.col("predicted_class")])
     situations = forecast.select(*_KIND_OF_DAY, "hour", "segment", "predicted_class").distinct()
+    is_fork = F.count("*").over(Window.partitionBy(*_KIND_OF_DAY, "hour", start_of("segment"))) > 1
     return (
         with_length(situations)
         .join(class_speeds, ["segment", "predicted_class"], "left")
@@ -149,5 +159,6 @@ def _forecast_links(forecast: DataFrame, history: DataFrame) -> DataFrame:
             start_of("segment").alias("origin"),
             end_of("segment").alias("destination"),
             F.ceil(3600 * F.col("length_km") / speed).alias("cost"),
+            F.array_repeat(end_of("segment"), is_fork.cast("int")).alias("via"),
         )
     )

@@ -24,7 +24,7 @@ from roadpulse.sources.sinks import (
 )
 from roadpulse.sources.stages import Stages
 from roadpulse.sources.storage import Location, output_folder
-from roadpulse.sources.tables import Data, locate, read_table
+from roadpulse.sources.tables import Data, find, read_table
 
 _INPUTS = ("holiday_readings", "pre_holiday_readings", "holiday_calendar", "station_aliases")
 _YEAR = ("year",)
@@ -75,7 +75,7 @@ def holiday_features(
     readings, extracts, calendar, aliases = inputs.values()
     stages = Stages(
         Location(spark, staging) if staging else folder / "staging",
-        [locate(spark, data, name) for name in _INPUTS],
+        [find(spark, data, name) for name in _INPUTS],
     )
 
     def build() -> DataFrame:

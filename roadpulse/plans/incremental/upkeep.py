@@ -10,7 +10,7 @@ from roadpulse.functions.times import month_start, quarter_start
 from roadpulse.operators import hourly
 from roadpulse.operators.batches import MIN_BATCHES, by_arrival
 from roadpulse.operators.cleaning import clean
-from roadpulse.operators.dictionary import new_entries
+from roadpulse.operators.dictionary import DICTIONARY_SCHEMA, new_entries
 from roadpulse.operators.merging import hourly_table, latest_versions, versions_table
 from roadpulse.plans import views
 from roadpulse.sources.sinks import materialize
@@ -48,7 +48,7 @@ def refresh_hourly_table(spark: SparkSession, data: Data, output: str | None = N
     """Bring the stored hourly roll-up ``hourly`` up to date without rebuilding it.
 
     Readings are merged in one batch per quarter of arrival, and a batch rewrites only the months
-    that it has readings for. Each commit notes the last arrival that it covers. A later run reads
+    that it has readings for. Each commit notes the last arrival that it covers. A later run takes
     only what arrived after that, so no reading counts twice, wherever an earlier run stopped.
     """
     table = hourly_table(output_folder(spark, output, "refresh_hourly_table") / "hourly")
@@ -80,7 +80,7 @@ def extend_segment_dictionary(
     and the newest month then extends the saved copy.
     """
     folder = output_folder(spark, output, "extend_segment_dictionary") / "dictionary"
-    dictionary = AppendTable(folder, "segment string, segment_code int, first_month date")
+    dictionary = AppendTable(folder, f"{DICTIONARY_SCHEMA}, first_month date")
     first_seen = views.cleaned(spark, data).groupBy("segment").agg(F.min("received_at").alias("at"))
     sightings = first_seen.select("segment", month_start("at").alias("first_month"))
     sightings = materialize(sightings, "sightings")

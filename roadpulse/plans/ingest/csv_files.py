@@ -21,7 +21,7 @@ from roadpulse.sources.sinks import (
     write_parquet,
 )
 from roadpulse.sources.storage import Location, output_folder
-from roadpulse.sources.tables import Data
+from roadpulse.sources.tables import Data, Inputs, read_table
 
 ROWS_PER_DAILY_FILE = 5_000_000
 
@@ -81,15 +81,24 @@ def consolidate_year_csv(
 
 
 def land_readings(
-    spark: SparkSession, data: Data, output: str | None = None, *, year: int = DEFAULT_YEAR
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    *,
+    year: int = DEFAULT_YEAR,
+    yearly_csv: str | None = None,
 ) -> DataFrame:
-    """Consolidate a year's CSV files and store the readings as Parquet by year and month.
+    """Convert a year's CSV table to the Parquet table ``readings``, in year and month folders.
 
-    Returns what was stored for each month; the row without a month describes the quarantine.
+    Without ``yearly_csv`` the daily files are consolidated first. Rows without a valid time go to
+    ``quarantine_<year>``. Returns what was stored for each month, and with a null month for those.
     """
     folder = output_folder(spark, output, "land_readings")
-    yearly = consolidate_year_csv(spark, data, (folder / "csv").path, year=year)
-    return land(yearly, folder / "readings", folder / f"quarantine_{year}")
+    if yearly_csv:
+        yearly = read_table(spark, Inputs(paths={"readings": yearly_csv}), "readings")
+    else:
+        yearly = consolidate_year_csv(spark, data, (folder / "csv").path, year=year)
+    return land(yearly.select(*READING_COLUMNS), folder / "readings", folder / f"quarantine_{year}")
 
 
 def land(readings: DataFrame, table: Location, quarantine: Location) -> DataFrame:

@@ -25,9 +25,9 @@ class Stages:
     redone or after inputs that have changed.
     """
 
-    def __init__(self, folder: Location, inputs: Iterable[Location]) -> None:
+    def __init__(self, folder: Location, inputs: Iterable[Location | None]) -> None:
         self._folder = folder
-        self._built_on = "\n".join(source.fingerprint() for source in inputs)
+        self._built_on = "\n".join(source.fingerprint() for source in inputs if source)
 
     def save(
         self, name: str, build: Callable[[], DataFrame], folders: Sequence[str] = ()

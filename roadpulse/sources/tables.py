@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from roadpulse.domain import STATION_RENAMES
 from roadpulse.functions.paths import ARCHIVE_SUFFIX
 from roadpulse.functions.times import parse_compact_date
 from roadpulse.schemas import LAYOUTS, require_columns
 from roadpulse.sources.sinks import CSV_DIALECT
 from roadpulse.sources.storage import Location
 
+log = logging.getLogger(__name__)
+
 # The tables that hold one file per row, and what those files are called in a folder.
 _FILE_PATTERNS = {
     "daily_archives": f"*{ARCHIVE_SUFFIX}",
@@ -41,21 +46,33 @@ Data = Inputs | str
 """The inputs of a job; plain text stands for ``Inputs(folder=...)``."""
 
 
-def locate(spark: SparkSession, data: Data, name: str) -> Location:
-    """The file or folder that holds the table ``name``."""
+def find(spark: SparkSession, data: Data, name: str) -> Location | None:
+    """The file or folder that holds the table ``name``, if ``data`` has one."""
     inputs = data if isinstance(data, Inputs) else Inputs(str(data))
     if name in inputs.paths:
         return Location(spark, str(inputs.paths[name]))
     if inputs.folder is not None:
         for suffix in (".parquet", ".csv", ""):
-            candidate = Location(spark, inputs.folder) / f"{name}{suffix}"
+            candidate = Location(spark, str(inputs.folder)) / f"{name}{suffix}"
             if candidate.exists():
                 return candidate
-    raise FileNotFoundError(f"no table {name} in {inputs}")
+    return None
+
+
+def locate(spark: SparkSession, data: Data, name: str) -> Location:
+    """The file or folder that holds the table ``name``, which must exist."""
+    source = find(spark, data, name)
+    if source is None or not source.exists():
+        raise FileNotFoundError(f"there is no table {name} in {data}")
+    return source
 
 
 def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
     """The input table ``name`` with the columns and types declared for it."""
+    if name == "station_aliases" and find(spark, data, name) is None:
+        log.warning("there is no table %s in %s; renaming only %s", name, data, STATION_RENAMES)
+        renames = {"old_id": list(STATION_RENAMES), "new_id": list(STATION_RENAMES.values())}
+        return spark.createDataFrame(pa.table(renames))
     return conform(read_delivered(spark, data, name), name)
 
 

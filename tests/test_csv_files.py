@@ -89,8 +89,8 @@ def test_landing_a_month_again_replaces_only_that_month(spark, make_data, tmp_pa
     first = daily(line(1, "2020/03/31 23:55"), line(2, "2020/04/01 00:00"), line(4, "never"))
     land_readings(spark, make_data(daily_files=[("days/d1/20200331.csv", first)]), str(tmp_path))
     assert rows_of(spark.read.parquet(str(tmp_path / "quarantine_2020")), "volume") == [(4,)]
-    again = daily(line(8, "2020/04/02 00:00"))
-    data = make_data(daily_files=[("days/d1/20200402.csv", again)])
-    assert rows_of(land_readings(spark, data, str(tmp_path)), "month", "readings") == [(4, 1)]
+    write_files(tmp_path, {"2020.csv": daily(line(8, "2020/04/02 00:00"))})
+    landed = land_readings(spark, Inputs(), str(tmp_path), yearly_csv=str(tmp_path / "2020.csv"))
+    assert rows_of(landed, "month", "readings") == [(4, 1)]
     stored = spark.read.parquet(str(tmp_path / "readings"))
     assert rows_of(stored, "year", "month", "volume") == [(2020, 3, 1), (2020, 4, 8)]

@@ -10,7 +10,11 @@ import pytest
 
 from roadpulse.operators.hourly import DELIVERY_ORDER
 from roadpulse.plans.features.training import training_set
-from roadpulse.plans.features.yearly import encode_with_saved_dictionary, hourly_features
+from roadpulse.plans.features.yearly import (
+    encode_with_saved_dictionary,
+    hourly_features,
+    segment_dictionary,
+)
 from roadpulse.plans.quality.delivery import table_shapes
 from roadpulse.sources.tables import Inputs
 from tests.support import (
@@ -71,6 +75,7 @@ def test_hourly_features_are_saved_and_reported(spark, data, tmp_path):
     assert rows_of(hourly_features(spark, data, str(tmp_path))) == FEATURES
     assert json.loads((tmp_path / "report.json").read_text()) == {
         "readings": {"rows": 14, "columns": 7},
+        "station_aliases": {"rows": 2, "columns": 2},
         "day_calendar": {"rows": 3, "columns": 2},
         "features": {"rows": 7, "columns": 12},
         "dropped_readings": 6,
@@ -92,14 +97,21 @@ def test_saved_features_are_sorted_and_their_export_gives_the_same_training_set(
     assert_same_rows(training_set(spark, exported), expected("training_set", small_data))
 
 
-def test_month_folders_and_a_csv_calendar_give_the_same_features(spark, data, tmp_path):
+def test_month_folders_a_csv_calendar_and_the_built_in_renames_will_do(spark, tmp_path):
     for month, rows in ((1, READINGS[:5]), (12, READINGS[5:])):
         folder = tmp_path / "landed" / f"month={month}"
         folder.mkdir(parents=True)
         pq.write_table(arrow_table("readings", rows).drop_columns("received_at"), folder / "a.parquet")
     write_files(tmp_path, {"days.csv": ",Date Start,Holiday\r\n0,20200125,2.0\r\n1,20200215,0\r\n"})
     paths = {"readings": str(tmp_path / "landed"), "day_calendar": str(tmp_path / "days.csv")}
-    assert rows_of(hourly_features(spark, Inputs(data, paths))) == FEATURES
+    assert rows_of(hourly_features(spark, Inputs(paths=paths))) == FEATURES
+
+
+def test_features_can_be_coded_with_a_saved_dictionary(spark, make_data, tmp_path):
+    segment_dictionary(spark, make_data(readings=[reading(start=B, end=C)]), str(tmp_path))
+    grown = make_data(readings=[reading(start=A, end=B), reading(start=B, end=C)])
+    features = hourly_features(spark, grown, dictionary=str(tmp_path / "dictionary"))
+    assert rows_of(features, "segment", "segment_code") == [(f"{A}-{B}", -1), (f"{B}-{C}", 0)]
 
 
 def test_training_set_keeps_gaps_in_the_codes_and_reports_repeated_climbs(spark, data, tmp_path):

@@ -51,13 +51,14 @@ def test_components_do_not_depend_on_how_edges_are_chunked(spark, chunk_edges):
 def test_cheapest_routes_match_brute_force_and_list_their_stops(spark):
     nodes, links = tangled_links()
     rows = [(0, *pair, cost) for pair, cost in links.items()] + [(1, "n39", "n00", 1)]
-    routes = cheapest_routes(spark.createDataFrame(rows, LINKS), ["net"], list_stops=True).collect()
+    table = spark.createDataFrame(rows, LINKS).selectExpr("*", "array(destination) AS via")
+    routes = cheapest_routes(table, ["net"]).collect()
     first_net = [route for route in routes if route.net == 0]
     assert {(r.origin, r.destination): r.cost for r in first_net} == least_costs(nodes, links)
     assert len(routes) == len(first_net) + 1
     for route in first_net:
-        assert route.stops[-1] == route.destination
-        assert sum(links[pair] for pair in pairwise([route.origin, *route.stops])) == route.cost
+        assert route.via[-1] == route.destination
+        assert sum(links[pair] for pair in pairwise([route.origin, *route.via])) == route.cost
 
 
 def test_routes_can_be_limited_to_some_origins(spark):
