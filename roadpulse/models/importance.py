@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions.measures import share_of
 from roadpulse.models.classifier import SCORES, SpeedClassifier
 from roadpulse.models.metrics import is_right
+from roadpulse.operators.distribution import shuffle_tasks
 from roadpulse.operators.labelling import ROW_KEY
 
 IMPORTANCE_SCHEMA = (
@@ -73,6 +74,6 @@ def _with_donor(rows: DataFrame, features: tuple[str, ...], seed: int) -> DataFr
     draw = F.xxhash64(F.lit("donor"), F.lit(seed), *ROW_KEY)
     deck = Window.partitionBy("deck").orderBy(draw, *ROW_KEY)
     own = F.struct(*features)
-    tasks = min(decks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(decks, shuffle_tasks(rows.sparkSession))
     dealt = rows.withColumn("deck", F.pmod(draw, F.lit(decks))).repartition(tasks, "deck")
     return dealt.withColumn("donor", F.coalesce(F.lead(own).over(deck), F.first(own).over(deck)))

@@ -8,17 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.times import epoch_seconds
-from roadpulse.operators.distribution import size_in_bytes
+from roadpulse.operators.distribution import shuffle_tasks, size_in_bytes
 
 MIN_BATCHES = 3
 
-_BATCH_BYTES_PER_CORE = 8 * 1024 * 1024
+# Stored bytes per task and batch. Readings compress so well that this is about two million rows.
+TASK_BYTES = 8 * 1024 * 1024
 
 
 def batch_count(table: DataFrame) -> int:
     """Enough batches that the state which one of them builds up fits on the executors."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return max(MIN_BATCHES, math.ceil(size_in_bytes(table) / (cores * _BATCH_BYTES_PER_CORE)))
+    batch_bytes = shuffle_tasks(table.sparkSession) * TASK_BYTES
+    return max(MIN_BATCHES, math.ceil(size_in_bytes(table) / batch_bytes))
 
 
 def by_arrival(table: DataFrame, arrival: str, batches: int) -> Column:

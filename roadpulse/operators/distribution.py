@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that the session deals a shuffle to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def size_in_bytes(table: DataFrame) -> int:
     """The planner's size of ``table``, which for a scan is the size of its files."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

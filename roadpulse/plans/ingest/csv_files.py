@@ -9,6 +9,7 @@ from roadpulse.concurrency import run_together
 from roadpulse.domain import DEFAULT_YEAR
 from roadpulse.functions.measures import sum_or_zero
 from roadpulse.operators.cleaning import with_reading_time
+from roadpulse.operators.distribution import shuffle_tasks
 from roadpulse.plans import views
 from roadpulse.schemas import READING_COLUMNS, READING_SCHEMA
 from roadpulse.sources import lines
@@ -128,9 +129,8 @@ def _one_task_per_file(readings: DataFrame, summary: DataFrame, rows_per_file: i
     shares = F.ceil(F.col("readings") / rows_per_file).alias("shares")
     large_days = summary.where(F.col("readings") > rows_per_file).select(*_DAY, shares)
     share = F.pmod(F.xxhash64("file_path", "line_no"), "shares")
-    tasks = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         readings.join(large_days, list(_DAY), "left")
-        .repartition(tasks, *_DAY, share)
+        .repartition(shuffle_tasks(readings.sparkSession), *_DAY, share)
         .select(*_DAY, *READING_COLUMNS)
     )

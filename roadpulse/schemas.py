@@ -26,7 +26,7 @@ class Layout:
 
     Attributes:
         types: SQL type of each column, in order.
-        optional: columns that a delivery may leave out; they are then null.
+        optional: columns that a delivery may leave out; only the jobs that use them then fail.
         headers: other names under which columns are delivered, mapped to ours.
     """
 

@@ -128,15 +128,14 @@ def conform(table: DataFrame, name: str) -> DataFrame:
         table = table.toDF(*names)
     require_columns(table, layout.required, name)
     found = dict(table.dtypes)
-    return table.select(
-        [_as_type(column, found.get(column), wanted) for column, wanted in layout.types.items()]
-    )
+    kept = {column: wanted for column, wanted in layout.types.items() if column in found}
+    return table.select([_as_type(column, found[column], wanted) for column, wanted in kept.items()])
 
 
-def _as_type(name: str, found: str | None, wanted: str) -> Column | str:
+def _as_type(name: str, found: str, wanted: str) -> Column | str:
     if found == wanted:
         return name
-    value = F.lit(None) if found is None else F.col(name)
+    value = F.col(name)
     if wanted == "date":
         value = F.coalesce(parse_compact_date(value), value.cast("string").try_cast("date"))
     elif found == "string" and wanted in ("int", "bigint"):

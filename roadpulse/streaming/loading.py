@@ -53,8 +53,15 @@ class ResendFilter(Consumer):
         return self._table.read().select(*self.IDENTITY)
 
     def _store(self, readings: DataFrame, batch: int) -> None:
-        with cached(readings.distinct().withColumn("month", month_start("reading_time"))) as fresh:
-            months = [row["month"] for row in fresh.select("month").distinct().collect()]
+        month = month_start("reading_time").alias("month")
+        with cached(readings):
+            months = [row["month"] for row in readings.select(month).distinct().collect()]
             known = self._table.read().where(F.col("month").isin(months))
-            same = [fresh[name].eqNullSafe(known[name]) for name in self.IDENTITY]
-            self._table.append(fresh.join(known, same, "left_anti"), batch)
+            # Only stored rows have a month, so a reading whose copies all lack one is new.
+            unseen = (
+                known.unionByName(readings, allowMissingColumns=True)
+                .groupBy(*self.IDENTITY)
+                .agg(F.count("month").alias("stored_copies"))
+                .where(F.col("stored_copies") == 0)
+            )
+            self._table.append(unseen.select(*self.IDENTITY, month), batch)

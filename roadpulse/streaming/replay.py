@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from roadpulse.operators.batches import TASK_BYTES
+from roadpulse.operators.distribution import shuffle_tasks, size_in_bytes
 from roadpulse.sources.storage import Location
 
 # Readings compress so well that a row group of the usual size would keep one task busy for minutes.
@@ -25,10 +28,27 @@ def deliveries(table: DataFrame, batch: Column, feed: Location) -> Iterator[Data
         writer = table.withColumn("batch", batch).write.mode("overwrite").partitionBy("batch")
         writer.option("parquet.block.row.count.limit", _ROWS_PER_ROW_GROUP).parquet(waiting.path)
         (waiting / "_READY").publish_json({})
-    stream = feed.spark.readStream.schema(table.schema).parquet(feed.path, recursiveFileLookup=True)
     numbers = sorted(int(name.removeprefix("batch=")) for name in waiting.names("batch=*"))
+    spark = _replay_session(feed.spark, size_in_bytes(table) / max(1, len(numbers)))
+    stream = spark.readStream.schema(table.schema).parquet(feed.path, recursiveFileLookup=True)
     if not (is_new and numbers):
         yield stream
     for number in numbers:
         (waiting / f"batch={number}").publish_as(feed / f"delivery-{number}")
         yield stream
+
+
+def _replay_session(spark: SparkSession, batch_bytes: float) -> SparkSession:
+    """A copy of the session that suits a replay, so that the caller's own stays as it is.
+
+    Spark never merges the partitions of a stream's state, so they are fitted to the batches here.
+    Empty batches that only move the watermark are not needed when the next delivery follows at once.
+    """
+    copy = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if copy.conf.isModifiable(name):
+            copy.conf.set(name, value)
+    needed = max(spark.sparkContext.defaultParallelism, math.ceil(batch_bytes / TASK_BYTES))
+    copy.conf.set("spark.sql.shuffle.partitions", min(shuffle_tasks(spark), needed))
+    copy.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", False)
+    return copy

@@ -47,7 +47,7 @@ class JamAlerts(Consumer):
 
     Timely congested car readings form one jam as long as they are at most ``GAP_MINUTES`` apart. A
     jam is appended to ``alerts`` when no timely reading can change it any more. The jams that are
-    still open after catching up are kept in ``ongoing``, and may go on when the feed does.
+    still open are listed in ``ongoing``, and may go on when the feed does.
     """
 
     needs_arrival_order = True
@@ -75,25 +75,23 @@ class JamAlerts(Consumer):
         )
         return [self._to_files(self._lasting(jams), "alerts")]
 
-    def catch_up(self, stream: DataFrame) -> None:
-        super().catch_up(stream)
-        checkpoint = self.checkpoint("alerts")
-        if (checkpoint / "state").exists():
-            # A state value holds the grouping columns and then the aggregates, in their order.
-            state = self.folder.spark.read.format("statestore").load(checkpoint.path)
-            layout = f"struct<session_window struct<start timestamp, end timestamp>, {self._SCHEMA}>"
-            jams = state.select(F.col("value").cast(layout).alias("jam")).select("jam.*")
-            write_parquet(self._lasting(jams), self.folder / "ongoing")
-
     def closed(self) -> DataFrame:
         """The alerts of the jams that are over."""
         return read_parquet(self.folder / "alerts", self._SCHEMA)
 
+    def ongoing(self) -> DataFrame:
+        """Save and return the alerts of the jams that were still open after the last batch."""
+        checkpoint = self.checkpoint("alerts")
+        if not (checkpoint / "state").exists():
+            return self.closed().where(F.lit(False))
+        state = self.folder.spark.read.format("statestore").load(checkpoint.path)
+        # A state value holds the grouping columns and then the aggregates, in their order.
+        layout = f"struct<session_window struct<start timestamp, end timestamp>, {self._SCHEMA}>"
+        jams = state.select(F.col("value").cast(layout).alias("jam")).select("jam.*")
+        return write_parquet(self._lasting(jams), self.folder / "ongoing")
+
     def result(self) -> DataFrame:
-        ongoing = self.folder / "ongoing"
-        if not ongoing.exists():
-            return self.closed()
-        return self.closed().unionByName(read_parquet(ongoing, self._SCHEMA))
+        return self.closed().unionByName(self.ongoing())
 
     def _lasting(self, jams: DataFrame) -> DataFrame:
         duration = F.col("last_time") - F.col("first_time")
