@@ -16,7 +16,7 @@ _MAX_STARTS = 10
 
 
 def daily_profiles(cars: DataFrame) -> DataFrame:
-    """Each segment's ``profile``: its mean speed in each hour, or its overall mean if it has none."""
+    """Each segment's ``profile``: its mean speed per hour, or its overall mean in silent hours."""
     by_hour = cars.groupBy("segment", F.hour("reading_time").alias("hour")).agg(
         F.count("*").alias("rows"), F.sum("speed").alias("speed_sum")
     )

@@ -45,9 +45,9 @@ def new_entries(dictionary: DataFrame, sightings: DataFrame) -> DataFrame:
 def encode_segments(rows: DataFrame, dictionary: DataFrame | None = None) -> DataFrame:
     """Add ``segment_code``, -1 for a segment that ``dictionary`` lacks.
 
-    Without a dictionary the rows' own segments are numbered. That reads ``rows`` twice, so it should
-    be a saved table. The dictionary grows with the network and therefore has no broadcast hint:
-    Spark broadcasts it if its measured size allows.
+    Without a dictionary the rows' own segments are numbered. That reads ``rows`` twice, so it
+    should be a saved table. The dictionary grows with the network and therefore has no broadcast
+    hint: Spark broadcasts it if its measured size allows.
     """
     if dictionary is None:
         dictionary = build_dictionary(rows)

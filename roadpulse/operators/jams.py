@@ -1,7 +1,8 @@
 """Congestion that reaches over several segments.
 
 Both operators take cells: one row per congested ``segment`` and ``slot``, with its ``speed``. They
-meet at stations rather than pairing cells up, so a busy junction adds no more work than it has cells.
+meet at stations rather than pairing cells up, so a busy junction adds no more work than it has
+cells.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from roadpulse.sources.sinks import materialize
 def jams(cells: DataFrame) -> DataFrame:
     """One row per set of cells that touch in time or at a station, through chains of any length.
 
-    Cells that follow each other on one segment are first merged into an episode. An episode is named
-    by its first slot and its segment, so the smallest name in a jam tells where the jam began.
+    Cells that follow each other on one segment are first merged into an episode. An episode is
+    named by its first slot and its segment, so the smallest name in a jam tells where the jam
+    began.
     """
     episode = F.concat(F.col("first_slot").cast("string"), "segment")
     cells = with_first_slot(cells).select("segment", "slot", "speed", episode.alias("node"))
@@ -42,7 +44,7 @@ def jams(cells: DataFrame) -> DataFrame:
 
 
 def queues(cells: DataFrame) -> DataFrame:
-    """Per slot, each cell with no other cell ahead of it, and the queue that reaches back from it."""
+    """Per slot, each cell with no other cell ahead of it, and the queue behind it."""
     cells = materialize(cells.select("slot", "segment", "speed"), "queue-cells").withColumns(
         {"start": start_of("segment"), "end": end_of("segment")}
     )
@@ -79,7 +81,7 @@ def queues(cells: DataFrame) -> DataFrame:
 
 
 def _touching_episodes(cells: DataFrame) -> DataFrame:
-    """Where cells both reach and leave a station in one slot, link all their episodes to the first."""
+    """Where cells both reach and leave a station in one slot, link their episodes to the first."""
     ends = F.create_map(F.lit(True), end_of("segment"), F.lit(False), start_of("segment"))
     junction = Window.partitionBy("slot", "station")
     is_through = F.max("arrives").over(junction) & ~F.min("arrives").over(junction)

@@ -42,8 +42,8 @@ def with_running_count(
 def value_at_percent(value: str, percent: int) -> Column:
     """Aggregate: the ``value`` at position ceil(percent * total / 100), counted from 1.
 
-    The rows carry ``running``, their last position in ascending order, and ``total``. The comparison
-    is in whole numbers, so no rounding can move the position.
+    The rows carry ``running``, their last position in ascending order, and ``total``. The
+    comparison is in whole numbers, so no rounding can move the position.
     """
     return F.min(F.when(100 * F.col("running") >= percent * F.col("total"), F.col(value)))
 

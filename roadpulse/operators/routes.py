@@ -1,7 +1,8 @@
 """Following chains of links of any length.
 
 Each pass doubles the length of the chains that are known, so a chain of n links takes about log2(n)
-joins. Every pass is saved to the shared folder, which keeps plans short and survives lost executors.
+joins. Every pass is saved to the shared folder, which keeps plans short and survives lost
+executors.
 """
 
 from __future__ import annotations

@@ -39,7 +39,7 @@ def with_first_slot(slots: DataFrame, keys: Sequence[str] = ("segment",)) -> Dat
 
 
 def runs(slots: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per run of slots, with ``first_slot``, ``last_slot``, ``slots`` and ``aggregates``."""
+    """One row per run, with its ``first_slot``, ``last_slot``, ``slots`` and ``aggregates``."""
     return (
         with_first_slot(slots, keys)
         .groupBy(*keys, "first_slot")

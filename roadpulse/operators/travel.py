@@ -90,7 +90,7 @@ def timed_trips(cars: DataFrame) -> DataFrame:
 
 
 def _onward_legs(cars: DataFrame) -> DataFrame:
-    """Per station and hour since 1970, the way along its most used segment and the time it takes."""
+    """Per station and hour since 1970, its most used segment and the time that this takes."""
     speeds = (
         cars.where(F.col("speed") > 0)
         .groupBy("segment", hour_start("reading_time").alias("hour_start"))

@@ -43,7 +43,7 @@ def clean_readings(spark: SparkSession, data: Data, output: str | None = None) -
 
 
 def hourly_rollup(spark: SparkSession, data: Data) -> DataFrame:
-    """Total the volume and average the speed per hour, segment and vehicle type; nothing is saved."""
+    """Total the volume and average the speed per hour, segment and vehicle type."""
     return views.hours(spark, data).select(
         "obs_date", "hour", "segment", "direction", "vehicle_type", "volume", "speed"
     )

@@ -38,9 +38,9 @@ def forecast_coming_days(
 ) -> DataFrame:
     """Forecast every segment's speed class for each hour of the ``days`` after the latest data.
 
-    ``model`` is the folder of a model that ``congestion_model`` saved; without it one is fitted with
-    ``settings`` and saved first. Writes ``forecast``. Long holidays get no class, because the model
-    has never seen one.
+    ``model`` is the folder of a model that ``congestion_model`` saved; without it one is fitted
+    with ``settings`` and saved first. Writes ``forecast``. Long holidays get no class, because the
+    model has never seen one.
     """
     folder = output_folder(spark, output, "forecast_coming_days")
     return _forecast(spark, data, folder, model, days, settings)[1]

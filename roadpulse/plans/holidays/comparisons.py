@@ -123,7 +123,7 @@ def holiday_direction_balance(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def abnormal_speed_impact(spark: SparkSession, data: Data) -> DataFrame:
-    """Measure how much slower cars are in readings marked abnormal than in the same hour's others."""
+    """Measure how much slower cars are in readings marked abnormal than in the hour's others."""
     mark, speed = F.col("abnormal"), F.col("speed")
     pairs = (
         views.holiday_hours(spark, data, ["abnormal"])

@@ -25,8 +25,8 @@ def upsert_corrected_readings(
     """Keep the latest version of each reading as resends, corrections and withdrawals arrive.
 
     The readings are merged into the table ``versions`` in ``batches`` periods of arrival. A version
-    without a measured speed withdraws its reading. It stays in the table, hidden from the result, so
-    that an older version that comes later cannot bring the reading back.
+    without a measured speed withdraws its reading. It stays in the table, hidden from the result,
+    so that an older version that comes later cannot bring the reading back.
     """
     table = versions_table(output_folder(spark, output, "upsert_corrected_readings") / "versions")
     readings = read_table(spark, data, "readings")

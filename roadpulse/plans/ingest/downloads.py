@@ -68,9 +68,9 @@ def archive_audit(spark: SparkSession, data: Data) -> DataFrame:
 def ingest_archives(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Load downloaded archives into one table of readings.
 
-    The readings go to ``landed/outcome=accepted`` in folders by the year and month of their archive;
-    bad lines and unusable archives go to ``landed/outcome=quarantined`` with their path. One write
-    replaces both, so a run that was stopped is simply started again.
+    The readings go to ``landed/outcome=accepted`` in folders by the year and month of their
+    archive; bad lines and unusable archives go to ``landed/outcome=quarantined`` with their path.
+    One write replaces both, so a run that was stopped is simply started again.
     """
     target = output_folder(spark, output, "ingest_archives") / "landed"
     rows = archives.landing_rows(views.files(spark, data, "daily_archives"))

@@ -115,7 +115,7 @@ def stream_sliding_speed(
     feed: str | None = None,
     batches: int | None = None,
 ) -> DataFrame:
-    """Publish each segment's 15-minute car speed every five minutes, setting late readings aside."""
+    """Publish each segment's 15-minute car speed every five minutes; set late readings aside."""
     windows = SlidingSpeed(output_folder(spark, output, "stream_sliding_speed"))
     return _consume(spark, data, "readings", windows, feed, batches)
 
@@ -211,5 +211,6 @@ def _backfill(
     if name == "readings":
         return deliveries(views.by_day(table), by_arrival(table, "received_at", batches), feed)
     if name == "daily_archives":
-        return deliveries(spread(table, "file_path"), by_arrival(table, "fetched_at", batches), feed)
+        batch = by_arrival(table, "fetched_at", batches)
+        return deliveries(spread(table, "file_path"), batch, feed)
     return deliveries(table, by_hash("file_path", batches), feed)

@@ -1,6 +1,7 @@
 -- uses: travel_time_reliability
 WITH RECURSIVE links AS (
-  SELECT hour, left(segment, 8) AS origin, right(segment, 8) AS destination, median_minutes AS minutes
+  SELECT hour, left(segment, 8) AS origin, right(segment, 8) AS destination,
+         median_minutes AS minutes
   FROM travel_time_reliability
 ), walks AS (
   SELECT *, 1 AS hops FROM links

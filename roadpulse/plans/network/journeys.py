@@ -33,6 +33,7 @@ def timed_trip_times(spark: SparkSession, data: Data) -> DataFrame:
     """Work out how long a trip down the road really took, from each station at each full hour.
 
     The trip follows each station's most used segment at that segment's speed in the hour when it is
-    entered. It ends where the road does, where no speed is known, or before it would go in a circle.
+    entered. It ends where the road does, where no speed is known, or before it would go in a
+    circle.
     """
     return timed_trips(views.cars(spark, data))

@@ -138,8 +138,8 @@ def approx_heavy_station_pairs(
 ) -> DataFrame:
     """Find the raw station pairs that each hold more than ``above_percent`` of all rows.
 
-    Each task reduces its rows to one count per pair, which costs no more than a sketch would, so the
-    estimates are in fact exact. The total comes from the Parquet footers.
+    Each task reduces its rows to one count per pair, which costs no more than a sketch would, so
+    the estimates are in fact exact. The total comes from the Parquet footers.
     """
     pair = ["start_station", "end_station"]
     readings = read_table(spark, data, "readings")

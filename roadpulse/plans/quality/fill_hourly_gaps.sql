@@ -9,5 +9,6 @@ WITH observed AS (
 )
 SELECT *, false AS filled FROM observed
 UNION ALL
-SELECT segment, hour_start + to_hours(step), (speed * (apart - step) + next_speed * step) / apart, true
+SELECT segment, hour_start + to_hours(step),
+       (speed * (apart - step) + next_speed * step) / apart, true
 FROM (SELECT *, unnest(range(1, apart)) AS step FROM gaps WHERE apart BETWEEN 2 AND 4)

@@ -69,7 +69,7 @@ def reporting_gaps(spark: SparkSession, data: Data, *, over_minutes: int = 60) -
 
 
 def stuck_sensor_runs(spark: SparkSession, data: Data, *, min_slots: int = 6) -> DataFrame:
-    """Find the runs of ``min_slots`` or more in which a segment reported one and the same car speed."""
+    """Find runs of ``min_slots`` or more in which a segment reported the very same car speed."""
     steady = (
         views.cars(spark, data)
         .groupBy("segment", slot_start("reading_time").alias("slot"))
@@ -133,8 +133,8 @@ def approx_distinct_coverage(
 ) -> DataFrame:
     """Estimate how many different segment slots each road delivered, per month and overall.
 
-    One HyperLogLog sketch per road and month of arrival is saved as ``summaries``. The totals, whose
-    ``month_start`` is null, are unions of the saved sketches and never touch the readings.
+    One HyperLogLog sketch per road and month of arrival is saved as ``summaries``. The totals,
+    whose ``month_start`` is null, are unions of the saved sketches and never touch the readings.
     """
     segment_slot = F.xxhash64("segment", slot_start("reading_time")).alias("segment_slot")
     summaries = (

@@ -8,7 +8,8 @@ WITH entries AS (
   SELECT 'climb_segments', segment, NULL, climb FROM climb_segments
 ), keys AS (
   SELECT lookup_table, lookup_key, count(*) AS variants, sum(n)::BIGINT AS entries,
-         CASE WHEN lookup_table = 'climb_segments' THEN length(lookup_key) = 17 AND lookup_key[9] = '-'
+         CASE WHEN lookup_table = 'climb_segments'
+              THEN length(lookup_key) = 17 AND lookup_key[9] = '-'
               ELSE length(lookup_key) = 8 AND try_strptime(lookup_key, '%Y%m%d') IS NOT NULL
          END AS valid
   FROM (SELECT *, count(*) AS n FROM entries GROUP BY ALL)

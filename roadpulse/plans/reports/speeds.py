@@ -50,7 +50,7 @@ def speed_anomalies(
 
 
 def weighted_speed_bias(spark: SparkSession, data: Data) -> DataFrame:
-    """Compare the plain mean speed with the volume-weighted one, and count hours that change class."""
+    """Compare the plain mean speed with the volume-weighted one; count hours that change class."""
     plain_class = speed_class(F.col("speed_sum") / F.col("rows"))
     weighted_class = speed_class(F.col("weighted_sum") / F.col("volume"))
     return (

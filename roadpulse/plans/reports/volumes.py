@@ -90,7 +90,7 @@ def vehicle_mix(spark: SparkSession, data: Data) -> DataFrame:
 def vehicle_delay_hours(
     spark: SparkSession, data: Data, *, free_speed: float = FREE_ABOVE
 ) -> DataFrame:
-    """Total the km driven, the hours spent and the hours lost below ``free_speed`` per road and day.
+    """Total the km driven, hours spent and hours lost below ``free_speed`` per road and day.
 
     Segments without a known length are left out. Lengths are applied to each segment's daily sums
     rather than to every reading.

@@ -1,7 +1,7 @@
 """The DuckDB statements that say, independently of Spark, what the jobs should return.
 
-Each ``.sql`` file beside a job reads the input tables by name. A line ``-- uses: a, b`` lets it also
-read the results of the files ``a.sql`` and ``b.sql``.
+Each ``.sql`` file beside a job reads the input tables by name. A line ``-- uses: a, b`` lets it
+also read the results of the files ``a.sql`` and ``b.sql``.
 """
 
 from __future__ import annotations

@@ -62,7 +62,7 @@ def features(spark: SparkSession, data: Data, *, cars_only: bool = False) -> Dat
     else:
         readings = cleaned(spark, data)
         if cars_only:
-            # Other vehicles still give their segment a code, but their hours need not be told apart.
+            # Other vehicles still give their segment a code, but their hours can be lumped.
             any_time = F.lit("2000-01-01").cast("timestamp_ntz")
             time = F.when(is_car(), F.col("reading_time")).otherwise(any_time)
             readings = readings.withColumn("reading_time", time)

@@ -75,7 +75,12 @@ LAYOUTS = {
         headers=READING_HEADERS,
     ),
     "daily_archives": Layout(
-        {"file_path": "string", "url": "string", "fetched_at": "timestamp_ntz", "payload": "binary"},
+        {
+            "file_path": "string",
+            "url": "string",
+            "fetched_at": "timestamp_ntz",
+            "payload": "binary",
+        },
         optional=("url", "fetched_at"),
     ),
     "unpacked_files": Layout({"file_path": "string", "body": "string"}),

@@ -36,7 +36,10 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line")
     fields = F.when(line.rlike(_SIX_FIELDS), F.split(line, ","))
-    texts = {name: F.nullif(F.get("fields", at), F.lit("")) for at, name in enumerate(READING_TYPES)}
+    texts = {
+        name: F.nullif(F.get("fields", place), F.lit(""))
+        for place, name in enumerate(READING_TYPES)
+    }
     values = {name: texts[name].try_cast(sql_type) for name, sql_type in READING_TYPES.items()}
     checks = [
         F.col("fields").isNotNull(),

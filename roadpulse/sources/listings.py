@@ -23,7 +23,7 @@ _URL_PUNCTUATION = "!#$%&'()*+,/:;=?@[]|"
 
 
 def cell_links(pages: DataFrame) -> DataFrame:
-    """One ``url`` per link that stands directly in a table cell, made absolute by its page's URL."""
+    """The absolute ``url`` of each link that stands directly in a table cell."""
     readable = pages.where(F.col("html").isNotNull()).select("url", "html")
     return readable.mapInArrow(_link_batches, "url string")
 

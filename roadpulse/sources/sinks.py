@@ -76,7 +76,7 @@ def materialize(table: DataFrame, purpose: str, folders: Sequence[str] = ()) ->
 
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``table`` on the executors while several actions use it. Lost parts are computed anew."""
+    """Keep ``table`` on the executors while several actions use it; lost parts are recomputed."""
     try:
         yield table.persist()
     finally:

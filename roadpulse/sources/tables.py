@@ -129,7 +129,7 @@ def conform(table: DataFrame, name: str) -> DataFrame:
     require_columns(table, layout.required, name)
     found = dict(table.dtypes)
     kept = {column: wanted for column, wanted in layout.types.items() if column in found}
-    return table.select([_as_type(column, found[column], wanted) for column, wanted in kept.items()])
+    return table.select([_as_type(column, found[column], kept[column]) for column in kept])
 
 
 def _as_type(name: str, found: str, wanted: str) -> Column | str:

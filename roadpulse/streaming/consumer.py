@@ -27,7 +27,7 @@ class Consumer(ABC):
 
     @abstractmethod
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        """The queries that consume ``stream``. Give them a trigger and start them to run for good."""
+        """The queries that consume ``stream``. Start them with a trigger to run for good."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -49,7 +49,9 @@ class Consumer(ABC):
         """Where the query that fills the table ``name`` keeps its progress and state."""
         return self.folder / "checkpoints" / name
 
-    def _to_files(self, rows: DataFrame, name: str, folders: Sequence[str] = ()) -> DataStreamWriter:
+    def _to_files(
+        self, rows: DataFrame, name: str, folders: Sequence[str] = ()
+    ) -> DataStreamWriter:
         """Append ``rows`` to the Parquet table ``name`` through Spark's exactly-once file sink."""
         writer = self._writer(rows, name).format("parquet").partitionBy(*folders)
         return writer.option("path", (self.folder / name).path)

@@ -42,7 +42,8 @@ def _replay_session(spark: SparkSession, batch_bytes: float) -> SparkSession:
     """A copy of the session that suits a replay, so that the caller's own stays as it is.
 
     Spark never merges the partitions of a stream's state, so they are fitted to the batches here.
-    Empty batches that only move the watermark are not needed when the next delivery follows at once.
+    Empty batches that only move the watermark are not needed when the next delivery follows at
+    once.
     """
     copy = spark.newSession()
     for name, value in spark.conf.getAll.items():

@@ -1,4 +1,4 @@
-"""Small, dense and deliberately corrupted input tables. Everything here is made up for the tests."""
+"""Small, dense and deliberately corrupted input tables, all made up for the tests."""
 
 from __future__ import annotations
 

@@ -133,7 +133,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table)
     assert actual.schema.types == wanted.schema.types, (actual.schema, wanted.schema)
     assert actual.num_rows == wanted.num_rows, (actual.num_rows, wanted.num_rows)
     fractions = {field.name for field in actual.schema if pa.types.is_floating(field.type)}
-    order = [(name, "ascending") for name in sorted(actual.column_names, key=fractions.__contains__)]
+    exact_first = sorted(actual.column_names, key=lambda name: name in fractions)
+    order = [(name, "ascending") for name in exact_first]
     actual, wanted = actual.sort_by(order), wanted.sort_by(order)
     for name in actual.column_names:
         if name in fractions:

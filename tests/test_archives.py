@@ -54,7 +54,7 @@ def read_plainly(data):
             audit.append((path, day, "unreadable", None, None, None, None))
             continue
         files = [member for member in tar if member.isfile()]
-        used = [member for member in files if re.search(rf"(^|/){day:%Y%m%d}/.*\.csv$", member.name)]
+        used = [file for file in files if re.search(rf"(^|/){day:%Y%m%d}/.*\.csv$", file.name)]
         texts = [tar.extractfile(member).read().decode("utf-8-sig") for member in used]
         lines = [parse_line(line) for text in texts for line in re.split(r"\r?\n", text) if line]
         readings += [(path, day, *line) for line in lines if line]
@@ -138,7 +138,8 @@ def test_the_whole_chain_redoes_only_a_half_written_stage_and_what_follows(
 ):
     lookups = ("station_aliases", "day_calendar", "climb_segments")
     readings = [row[2:] for row in read_plainly(medium_data)[0]]
-    unpacked = make_data(readings=readings, **{name: table_rows(medium_data, name) for name in lookups})
+    same_lookups = {name: table_rows(medium_data, name) for name in lookups}
+    unpacked = make_data(readings=readings, **same_lookups)
     wanted = expected("training_set", unpacked)
     assert_same_rows(archives_to_training_set(spark, medium_data, str(tmp_path)), wanted)
 

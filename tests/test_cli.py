@@ -35,6 +35,7 @@ def test_a_fit_can_start_from_the_best_settings_of_a_search(spark, make_data, tm
     candidates.write.parquet(str(tmp_path / "candidates"))
     data = make_data(readings=[reading(f"2020/03/09 {hour:02d}:00") for hour in range(24)])
     folder = str(tmp_path)
-    main(["congestion_model", "--data", data, "--output", folder, "--tuned", folder, "--rounds", "2"])
+    paths = ["--data", data, "--output", folder, "--tuned", folder]
+    main(["congestion_model", *paths, "--rounds", "2"])
     report = json.loads((tmp_path / "report.json").read_text())
     assert (report["rounds"], report["max_depth"], report["learning_rate"]) == (2, 4, 0.2)

@@ -37,7 +37,7 @@ def test_numbers_must_fit_their_column(spark):
     ]
 
 
-def test_a_tree_is_compacted_to_one_file_per_day_and_a_rerun_replaces_only_its_days(spark, tmp_path):
+def test_a_tree_becomes_one_file_per_day_and_a_rerun_replaces_only_its_days(spark, tmp_path):
     write_files(
         tmp_path,
         {
@@ -59,7 +59,10 @@ def test_a_tree_is_compacted_to_one_file_per_day_and_a_rerun_replaces_only_its_d
         assert header == ",".join(READING_COLUMNS) + "\n"
         return sorted(lines)
 
-    assert compact("first") == [("d1", date(2020, 3, 9), 2, 2, 3, 1), ("d1", date(2020, 3, 10), 1, 1, 4, 0)]
+    assert compact("first") == [
+        ("d1", date(2020, 3, 9), 2, 2, 3, 1),
+        ("d1", date(2020, 3, 10), 1, 1, 4, 0),
+    ]
     quarantine = spark.read.parquet(str(tmp_path / "out/quarantine"))
     assert rows_of(quarantine) == [("first/d1/20200309/07/a.csv", "oops")]
     compact("second")
@@ -77,12 +80,14 @@ def test_an_oversized_day_is_shared_between_files(spark, make_data, tmp_path):
 
 def test_consolidating_loses_no_reading_and_never_reads_its_own_output(spark, tmp_path):
     ten = daily(*map(line, range(10)))
-    write_files(tmp_path, {"d1/20200309.csv": ten, "d1/20200310.csv": ten + "10,oops\n", "2020.csv": ten})
+    files = {"d1/20200309.csv": ten, "d1/20200310.csv": ten + "10,oops\n", "2020.csv": ten}
+    write_files(tmp_path, files)
     data = Inputs(paths={"daily_files": str(tmp_path)})
     for _ in range(2):
         yearly = consolidate_year_csv(spark, data, str(tmp_path / "a-year"))
         assert rows_of(yearly, "volume") == sorted([(volume,) for volume in range(10)] * 2)
-    assert rows_of(spark.read.parquet(str(tmp_path / "a-year/quarantine_2020")), "line") == [("oops",)]
+    quarantine = spark.read.parquet(str(tmp_path / "a-year/quarantine_2020"))
+    assert rows_of(quarantine, "line") == [("oops",)]
 
 
 def test_landing_a_month_again_replaces_only_that_month(spark, make_data, tmp_path):

@@ -101,7 +101,8 @@ def test_month_folders_a_csv_calendar_and_the_built_in_renames_will_do(spark, tm
     for month, rows in ((1, READINGS[:5]), (12, READINGS[5:])):
         folder = tmp_path / "landed" / f"month={month}"
         folder.mkdir(parents=True)
-        pq.write_table(arrow_table("readings", rows).drop_columns("received_at"), folder / "a.parquet")
+        six_columns = arrow_table("readings", rows).drop_columns("received_at")
+        pq.write_table(six_columns, folder / "a.parquet")
     write_files(tmp_path, {"days.csv": ",Date Start,Holiday\r\n0,20200125,2.0\r\n1,20200215,0\r\n"})
     paths = {"readings": str(tmp_path / "landed"), "day_calendar": str(tmp_path / "days.csv")}
     assert rows_of(hourly_features(spark, Inputs(paths=paths))) == FEATURES
@@ -125,14 +126,16 @@ def test_training_set_accepts_csv_with_an_index_and_the_delivered_headers(spark,
         tmp_path,
         {
             "features.csv": (
-                ",Hour,Date_Start,Segment,Direction,V-Type,Count,Speed,Year,Month,Wday,Seg_cat,Holiday\n"
+                ",Hour,Date_Start,Segment,Direction,V-Type,Count,Speed,"
+                "Year,Month,Wday,Seg_cat,Holiday\n"
                 "0,8,20200229,05F0528N-05F0438N,1,31,13,49.0,2020,2,6,5,1\n"
             ),
             "climb_segments.csv": ",Segment1,Climb\n0,05F0528N-05F0438N,1\n",
         },
     )
     data = Inputs(str(tmp_path), {"hourly_features": str(tmp_path / "features.csv")})
-    assert rows_of(training_set(spark, data), "obs_date", *LABELS) == [(date(2020, 2, 29), *TRAINING[3])]
+    labelled = training_set(spark, data)
+    assert rows_of(labelled, "obs_date", *LABELS) == [(date(2020, 2, 29), *TRAINING[3])]
 
 
 def test_segments_without_cars_still_take_a_code(spark, make_data):

@@ -43,7 +43,7 @@ def test_components_do_not_depend_on_how_edges_are_chunked(spark, chunk_edges):
         *pairwise(ring + ring),
         (loner[0], loner[0]),
     ]
-    found = connected_components(spark.createDataFrame(edges, "node string, other string"), chunk_edges)
+    found = connected_components(spark.createDataFrame(edges, ["node", "other"]), chunk_edges)
     wanted = [(node, min(group)) for group in (chain, star, ring, loner) for node in group]
     assert rows_of(found) == sorted(wanted)
 
@@ -75,7 +75,8 @@ def test_renames_are_followed_to_any_length_and_cycles_give_null(spark):
     endless = [("into", "x"), ("x", "y"), ("y", "z"), ("z", "x"), ("self", "self")]
     aliases = spark.createDataFrame([*pairwise(chain), *endless], "old_id string, new_id string")
     wanted = [(old, chain[-1], len(chain) - 1 - place) for place, old in enumerate(chain[:-1])]
-    assert rows_of(resolve_chains(aliases)) == wanted + sorted((old, None, None) for old, _ in endless)
+    wanted += sorted((old, None, None) for old, _ in endless)
+    assert rows_of(resolve_chains(aliases)) == wanted
 
 
 def test_a_trip_takes_each_segment_at_the_speed_of_the_hour_it_enters_it(spark, make_data):
@@ -93,6 +94,6 @@ def test_a_trip_takes_each_segment_at_the_speed_of_the_hour_it_enters_it(spark,
 
 def test_a_segment_behind_a_fork_is_in_both_queues(spark, make_data):
     ends = {(A, B): 10.0, (B, C): 20.0, (B, D): 30.0, (D, D): 40.0}
-    data = make_data(readings=[reading(start=a, end=b, speed=speed) for (a, b), speed in ends.items()])
+    data = make_data(readings=[reading(start=a, end=b, speed=kmh) for (a, b), kmh in ends.items()])
     queues = rows_of(queue_lengths(spark, data).drop("slot"))
     assert queues == [(f"{B}-{C}", 2, 1, 10.0), (f"{D}-{D}", 3, 2, 10.0)]

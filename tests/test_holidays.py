@@ -22,8 +22,14 @@ def data(tmp_path_factory):
             reading("2020/10/10 08:05", speed=30.0, volume=2, abnormal=1),
             reading("2020/10/12 08:00"),
         ],
-        pre_holiday_readings=[reading("2020/12/31 08:00", volume=31, extract_name="prior_new_year")],
-        holiday_calendar=[(20201010, "national", 2), (20201010, "moon", 1), (20210101, "New Year", 1)],
+        pre_holiday_readings=[
+            reading("2020/12/31 08:00", volume=31, extract_name="prior_new_year"),
+        ],
+        holiday_calendar=[
+            (20201010, "national", 2),
+            (20201010, "moon", 1),
+            (20210101, "New Year", 1),
+        ],
     )
 
 

@@ -7,7 +7,6 @@ import json
 import math
 import random
 import statistics
-from itertools import pairwise
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -128,7 +127,10 @@ def test_the_confusion_report_counts_the_held_out_rows(fitted):
 def test_auc_equals_the_share_of_pairs_won(spark):
     chance = random.Random(4)
     scores = [0.0, 0.25, 0.25001, 0.25002, 0.9, 1.0]
-    rows = [(chance.randint(0, 1), 1, chance.randint(1, 3), *chance.choices(scores, k=3)) for _ in range(80)]
+    rows = [
+        (chance.randint(0, 1), 1, chance.randint(1, 3), *chance.choices(scores, k=3))
+        for _ in range(80)
+    ]
     table = spark.createDataFrame(rows, ["speed_class", "predicted_class", "weight", *SCORES])
     single = [row for row in rows for _ in range(row[2])]
     areas = [
@@ -180,7 +182,8 @@ def test_the_regression_beats_the_mean(spark, data, training):
 
 
 def test_each_holiday_gets_a_model_of_its_own(spark, medium_data, tmp_path):
-    result = fitting.holiday_congestion_models(spark, medium_data, str(tmp_path), settings=FEW_ROUNDS)
+    output = str(tmp_path)
+    result = fitting.holiday_congestion_models(spark, medium_data, output, settings=FEW_ROUNDS)
     rows = result.toPandas()
     features = expected("holiday_features", medium_data).to_pandas()
     assert len(rows) == len(features.query("vehicle_type == 31 and segment != '05F0438N-05FR143N'"))
@@ -194,8 +197,8 @@ def test_each_holiday_gets_a_model_of_its_own(spark, medium_data, tmp_path):
 
 
 def test_the_backtest_knows_only_the_past(spark, make_data):
-    speeds = {"03/02": 100.0, "04/06": 20.0, "04/13": 20.0, "04/20": 20.0, "10/05": 20.0, "10/12": 60.0}
-    data = make_data(readings=[reading(f"2020/{day} 07:00", speed=kmh) for day, kmh in speeds.items()])
+    speeds = {"03/02": 100, "04/06": 20, "04/13": 20, "04/20": 20, "10/05": 20, "10/12": 60}
+    data = make_data(readings=[reading(f"2020/{day} 07:00", speed=speeds[day]) for day in speeds])
     assert rows_of(evaluation.quarterly_backtest(spark, data, settings=ONE_FULL_TREE)) == [
         (dt.date(2020, 4, 1), 1, 3, 0.0, 0, 0.0),
         (dt.date(2020, 10, 1), 4, 2, 0.5, 1, 0.5),
@@ -217,7 +220,7 @@ def test_importance_finds_the_one_feature_that_matters(spark, make_data):
         assert (row.accuracy_drop > 0) == (row.importance_rank == 1) == (row.feature == "hour")
 
 
-def test_the_forecast_covers_every_hour_with_the_saved_models_classes(spark, data, fitted, training):
+def test_the_forecast_gives_the_saved_models_class_for_every_hour(spark, data, fitted, training):
     folder = str(fitted[0] / "model")
     forecast = outlook.forecast_coming_days(spark, data, model=folder)
     scored = SpeedClassifier.load(Location(spark, folder)).predict(
@@ -251,7 +254,8 @@ def test_advice_avoids_the_slow_hours_and_takes_the_faster_road(spark, make_data
 
 def test_the_monitor_counts_what_scoring_at_once_does(spark, data, training, tmp_path):
     monitored = stream_model_monitor(spark, data, str(tmp_path), settings=FEW_ROUNDS)
-    later = spark.createDataFrame(training[training.obs_date >= evaluation.HISTORY_END].drop(columns="volume"))
+    later = training[training.obs_date >= evaluation.HISTORY_END]
+    later = spark.createDataFrame(later.drop(columns="volume"))
     rows = SpeedClassifier.load(Location(spark, str(tmp_path / "model"))).predict(later).toPandas()
     wanted = []
     for day, hours in rows.groupby("obs_date"):

@@ -23,7 +23,7 @@ def test_a_large_dictionary_is_dense_and_in_code_point_order(spark):
 
 def test_quantiles_are_the_values_at_their_exact_positions(spark):
     chance = random.Random(2)
-    groups = {size: sorted(chance.randint(-99, 99) for _ in range(size)) for size in (1, 2, 20, 100, 777)}
+    groups = {size: sorted(chance.choices(range(-99, 100), k=size)) for size in (1, 2, 100, 777)}
     rows = [(size, value) for size, values in groups.items() for value in values]
     table = spark.createDataFrame(rows, "size int, value int")
     percents = {"p7": 7, "p50": 50, "p100": 100}

@@ -50,7 +50,7 @@ def test_a_stopped_batch_is_invisible_and_a_replayed_one_counts_once(spark, tmp_
 
 
 def test_an_older_version_never_revives_a_withdrawn_reading(spark, make_data, tmp_path):
-    newer = make_data(readings=[reading(speed=0.0, delay=90), reading(kind=5, speed=70.0, delay=90)])
+    newer = make_data(readings=[reading(speed=0, delay=90), reading(kind=5, speed=70, delay=90)])
     older = make_data(readings=[reading(speed=95.0), reading(kind=5, speed=95.0)])
     for data in (newer, older, older):
         table = upkeep.upsert_corrected_readings(spark, data, str(tmp_path))
@@ -59,7 +59,7 @@ def test_an_older_version_never_revives_a_withdrawn_reading(spark, make_data, tm
 
 def test_a_refresh_counts_every_reading_once_across_stops_and_reruns(spark, make_data, tmp_path):
     day = 24 * 60
-    early = [reading(speed=30.0), reading(speed=30.0, delay=20), reading(speed=90.0, delay=40 * day)]
+    early = [reading(speed=30), reading(speed=30, delay=20), reading(speed=90, delay=40 * day)]
     with stopping_at_commit(1):
         upkeep.refresh_hourly_table(spark, make_data(readings=early), str(tmp_path))
     table = upkeep.refresh_hourly_table(spark, make_data(readings=early), str(tmp_path))

@@ -60,7 +60,7 @@ def test_a_stop_around_a_commit_loses_and_doubles_nothing(
 
 
 @pytest.mark.parametrize("job", [feeds.stream_drop_resends, feeds.stream_congestion_alerts])
-def test_a_table_of_many_files_is_copied_only_if_the_order_matters(spark, awkward_data, tmp_path, job):
+def test_a_table_of_many_files_is_copied_only_if_order_matters(spark, awkward_data, tmp_path, job):
     spark.read.parquet(f"{awkward_data}/readings.parquet").repartition(6).write.parquet(
         str(tmp_path / "readings")
     )
@@ -116,5 +116,5 @@ def test_archives_are_loaded_once_as_they_appear(spark, empty_data, tmp_path):
     write_files(tmp_path, {"in/d0/20200309.tar.gz": payload[:30]})
     for number in (1, 2):
         write_files(tmp_path, {f"in/d{number}/20200309.tar.gz": payload})
-        days = feeds.stream_ingest_archives(spark, empty_data, str(tmp_path), feed=str(tmp_path / "in"))
+        days = feeds.stream_ingest_archives(spark, empty_data, str(tmp_path), feed=f"{tmp_path}/in")
         assert rows_of(days, "archives", "readings") == [(number, number)]
