@@ -29,6 +29,12 @@ def end_of(segment: Column | str) -> Column:
     return F.substring(segment, STATION_LENGTH + 2, STATION_LENGTH)
 
 
+def both_ends(segment: Column | str) -> Column:
+    """A generator of two rows: each end's ``station``, and whether traffic ``arrives`` there."""
+    ends = F.create_map(F.lit(True), end_of(segment), F.lit(False), start_of(segment))
+    return F.explode(ends).alias("arrives", "station")
+
+
 def is_segment_name(text: Column | str) -> Column:
     """Whether ``text`` has the shape of a segment name."""
     return (F.length(text) == SEGMENT_LENGTH) & (F.substring(text, STATION_LENGTH + 1, 1) == "-")
@@ -39,6 +45,11 @@ def road_of(place: Column | str) -> Column:
     return F.substring(place, 1, 2)
 
 
+def kind_of(station: Column | str) -> Column:
+    """The letter for the kind of road that a station is on."""
+    return F.substring(station, 3, 1)
+
+
 def direction_letter(place: Column | str) -> Column:
     """The direction letter of a station or segment."""
     return F.substring(place, STATION_LENGTH, 1)
@@ -56,7 +67,7 @@ def carriageway_of(place: Column | str) -> Column:
 
 def high_flag(segment: Column | str) -> Column:
     """1 if either end of a segment is on an elevated road, else 0."""
-    return (_is_elevated(start_of(segment)) | _is_elevated(end_of(segment))).cast("int")
+    return ((kind_of(start_of(segment)) == "H") | (kind_of(end_of(segment)) == "H")).cast("int")
 
 
 def length_km(segment: Column | str) -> Column:
@@ -64,10 +75,6 @@ def length_km(segment: Column | str) -> Column:
     return F.abs(_position(end_of(segment)) - _position(start_of(segment))) / 10.0
 
 
-def _is_elevated(station: Column) -> Column:
-    return F.substring(station, 3, 1) == "H"
-
-
 def _position(station: Column) -> Column:
     digits = F.substring(station, 4, 4)
     return F.when(digits.rlike(r"\A\d{4}\z"), digits.try_cast("int"))

@@ -7,11 +7,16 @@ applies them to a time.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from roadpulse.domain import SLOT_MINUTES
 
+# Every way in which the date of a valid reading time can be written.
+DATE_SPELLINGS = tuple(map("".join, product(["yyyy"], "/-", ["M", "MM"], "/-", ["d", "dd"])))
+
 _READING_TIME = r"\A(?!0000)\d\d\d\d[/-]\d\d?+[/-]\d\d?+ \d\d?+:\d\d(?:\z|:\d\d\z)"
 _COMPACT_DATE = r"\A(?!0000)\d{8}\z"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"

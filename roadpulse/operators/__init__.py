@@ -1 +1 @@
-"""DataFrame-to-DataFrame transformations that know nothing about where tables are kept."""
+"""The steps that jobs are made of. They take DataFrames and do not care where these come from."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.domain import HOLIDAY_EXTRACTS, PRE_HOLIDAY_ORDER
-from roadpulse.functions.times import date_of
+from roadpulse.functions.times import DATE_SPELLINGS, date_of
 from roadpulse.operators.calendar import dated_entries
 from roadpulse.operators.cleaning import clean, with_reading_time
 from roadpulse.operators.distribution import broadcast_if_small
@@ -27,6 +27,22 @@ def holiday_days(calendar: DataFrame, names: Collection[str] = HOLIDAY_NAMES) ->
     return named.select("obs_date", *HOLIDAY_KEY).distinct()
 
 
+def holiday_eves(
+    calendar: DataFrame, days_before: int = 1, names: Collection[str] = HOLIDAY_NAMES
+) -> DataFrame:
+    """Entries like those of ``holiday_days`` for the days before each holiday's first day."""
+    if days_before < 1:
+        raise ValueError(f"days_before must be at least 1, not {days_before}")
+    look_back = F.sequence(F.date_sub("obs_date", days_before), F.date_sub("obs_date", 1))
+    return (
+        holiday_days(calendar, names)
+        .where(F.col("holiday_order") == 1)
+        .select(F.explode(look_back).alias("obs_date"), "holiday_name")
+        .distinct()
+        .withColumn("holiday_order", F.lit(PRE_HOLIDAY_ORDER))
+    )
+
+
 def label_holidays(
     readings: DataFrame, calendar: DataFrame, names: Collection[str] = HOLIDAY_NAMES
 ) -> DataFrame:
@@ -40,18 +56,16 @@ def before_holidays(
     days_before: int = 1,
     names: Collection[str] = HOLIDAY_NAMES,
 ) -> DataFrame:
-    """The readings of the ``days_before`` days before the first day of each holiday."""
-    if days_before < 1:
-        raise ValueError(f"days_before must be at least 1, not {days_before}")
-    look_back = F.sequence(F.date_sub("obs_date", days_before), F.date_sub("obs_date", 1))
-    eves = (
-        holiday_days(calendar, names)
-        .where(F.col("holiday_order") == 1)
-        .select(F.explode(look_back).alias("obs_date"), "holiday_name")
-        .distinct()
-        .withColumn("holiday_order", F.lit(PRE_HOLIDAY_ORDER))
-    )
-    return _on_days(readings.select(*READING_COLUMNS), eves)
+    """The readings of the ``days_before`` days before the first day of each holiday.
+
+    These are a few days in a year, so rows are picked by the text of their date, in any spelling,
+    and only the picked ones have their time parsed.
+    """
+    eves = holiday_eves(calendar, days_before, names)
+    spelled = F.array([F.date_format("obs_date", pattern) for pattern in DATE_SPELLINGS])
+    spellings = broadcast_if_small(eves.select(F.explode(spelled).alias("spelling")))
+    is_eve = F.xxhash64(F.substring_index("time_text", " ", 1)) == F.xxhash64("spelling")
+    return _on_days(readings.select(*READING_COLUMNS).join(spellings, is_eve, "left_semi"), eves)
 
 
 def tag_extracts(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.measures import sum_or_zero
-from roadpulse.functions.stations import SEGMENT_LENGTH, end_of, start_of
+from roadpulse.functions.stations import SEGMENT_LENGTH, both_ends, end_of, start_of
 from roadpulse.operators.components import connected_components
 from roadpulse.operators.routes import cheapest_routes
 from roadpulse.operators.slots import with_first_slot
@@ -82,11 +82,10 @@ def queues(cells: DataFrame) -> DataFrame:
 
 def _touching_episodes(cells: DataFrame) -> DataFrame:
     """Where cells both reach and leave a station in one slot, link their episodes to the first."""
-    ends = F.create_map(F.lit(True), end_of("segment"), F.lit(False), start_of("segment"))
     junction = Window.partitionBy("slot", "station")
     is_through = F.max("arrives").over(junction) & ~F.min("arrives").over(junction)
     return (
-        cells.select("slot", "node", F.explode(ends).alias("arrives", "station"))
+        cells.select("slot", "node", both_ends("segment"))
         .select("node", F.when(is_through, F.min("node").over(junction)).alias("other"))
         .where(F.col("node") != F.col("other"))
     )

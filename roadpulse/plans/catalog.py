@@ -60,6 +60,7 @@ JOBS: dict[str, Job] = {
         evaluation.feature_importance,
         evaluation.quarterly_backtest,
         outlook.forecast_coming_days,
+        outlook.forecast_holidays,
         outlook.departure_time_advice,
         upkeep.upsert_corrected_readings,
         upkeep.refresh_hourly_table,
@@ -92,6 +93,7 @@ JOBS: dict[str, Job] = {
         congestion.congestion_episodes,
         congestion.congestion_spillback,
         layout.resolve_station_renames,
+        layout.suggest_station_aliases,
         layout.road_corridors,
         journeys.travel_time_reliability,
         journeys.fastest_route_times,

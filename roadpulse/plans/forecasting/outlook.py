@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadpulse.concurrency import run_together
 from roadpulse.domain import LONG_HOLIDAY
-from roadpulse.functions.stations import end_of, start_of
+from roadpulse.functions.stations import direction_flag, end_of, start_of
 from roadpulse.models.classifier import SpeedClassifier, predict_or_null
 from roadpulse.models.settings import FEATURES, SHORT_RUN, BoostSettings
 from roadpulse.models.splitting import SEED
 from roadpulse.operators.calendar import with_date_parts, with_holiday_code
-from roadpulse.operators.dictionary import DICTIONARY_SCHEMA, encode_segments
-from roadpulse.operators.labelling import ROW_KEY
+from roadpulse.operators.dictionary import encode_segments
+from roadpulse.operators.holidays import HOLIDAY_KEY, HOLIDAY_NAMES, holiday_days, holiday_eves
+from roadpulse.operators.labelling import ROW_KEY, with_road_attributes
 from roadpulse.operators.routes import cheapest_routes
 from roadpulse.operators.travel import with_length
 from roadpulse.plans.forecasting import fitting
-from roadpulse.sources.sinks import read_parquet, write_parquet
+from roadpulse.sources.sinks import no_rows, write_parquet
 from roadpulse.sources.storage import Location, output_folder
 from roadpulse.sources.tables import Data, read_table
 
@@ -25,6 +29,10 @@ NOMINAL_SPEEDS = (35.0, 65.0, 95.0)
 
 # Days that agree in these columns have the same forecast.
 _KIND_OF_DAY = ("month", "wday", "holiday_code")
+_HOLIDAY_FORECAST = (
+    "holiday_name string, holiday_order int, obs_date date, hour int, segment string,"
+    " predicted_class int"
+)
 
 
 def forecast_coming_days(
@@ -46,6 +54,46 @@ def forecast_coming_days(
     return _forecast(spark, data, folder, model, days, settings)[1]
 
 
+def forecast_holidays(
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    *,
+    models: str | None = None,
+    year: int | None = None,
+    settings: BoostSettings = SHORT_RUN,
+) -> DataFrame:
+    """Forecast every segment's speed class for each hour of a year's holidays and their eves.
+
+    ``year`` defaults to the last one in the holiday calendar. ``models`` is the folder that
+    ``holiday_congestion_models`` saved its models in; without it they are fitted first. Writes
+    ``forecast``. A holiday that has no model is left out.
+    """
+    folder = output_folder(spark, output, "forecast_holidays")
+    if models is None:
+        fitting.holiday_congestion_models(spark, data, folder.path, settings=settings)
+    saved = Location(spark, models) if models else folder / "models"
+    calendar = read_table(spark, data, "holiday_calendar")
+    climb = read_table(spark, data, "climb_segments")
+    listed = holiday_days(calendar).unionByName(holiday_eves(calendar)).dropna()
+    year = year or listed.agg(F.year(F.max("obs_date"))).first()[0]
+    days = listed.where(F.year("obs_date") == year).collect()
+
+    def forecast(holiday: str) -> DataFrame:
+        own = fitting.holiday_model_folder(saved, holiday)
+        dates = [_as_struct(day) for day in days if day["holiday_name"] == holiday]
+        if not (dates and SpeedClassifier.is_saved(own)):
+            return no_rows(spark, _HOLIDAY_FORECAST)
+        segments = with_road_attributes(fitting.saved_codes(own), climb)
+        dated = segments.select("*", F.inline(F.array(dates)))
+        hours = _every_hour(dated.withColumn("direction", direction_flag("segment")))
+        predictions = SpeedClassifier.load(own).predict(hours)
+        return predictions.select(*HOLIDAY_KEY, *ROW_KEY, "predicted_class")
+
+    per_holiday = run_together(spark, [partial(forecast, name) for name in HOLIDAY_NAMES])
+    return write_parquet(reduce(DataFrame.unionByName, per_holiday), folder / "forecast")
+
+
 def departure_time_advice(
     spark: SparkSession,
     data: Data,
@@ -117,8 +165,7 @@ def _forecast(
         history, saved = fitting.saved_split(spark, data, SEED), Location(spark, model)
     hours = _coming_hours(history, read_table(spark, data, "day_calendar"), days)
     if saved:
-        codes = read_parquet(saved / fitting.SEGMENT_CODES, DICTIONARY_SCHEMA)
-        hours = encode_segments(hours.drop("segment_code"), codes)
+        hours = encode_segments(hours.drop("segment_code"), fitting.saved_codes(saved))
     is_known = F.col("holiday_code") != LONG_HOLIDAY
     forecast = predict_or_null(saved and SpeedClassifier.load(saved), hours).select(
         *ROW_KEY,
@@ -135,9 +182,16 @@ def _coming_hours(history: DataFrame, day_calendar: DataFrame, days: int) -> Dat
     last_day = F.lit(history.agg(F.max("obs_date")).first()[0]).cast("date")
     dates = F.sequence(F.date_add(last_day, 1), F.date_add(last_day, days))
     segments = history.select("segment", "direction", "segment_code", "climb", "high").distinct()
-    dated = with_date_parts(segments.withColumn("obs_date", F.explode(dates)))
-    hours = F.explode(F.sequence(F.lit(0), F.lit(23)))
-    return with_holiday_code(dated, day_calendar).withColumn("hour", hours)
+    dated = segments.withColumn("obs_date", F.explode(dates))
+    return _every_hour(with_holiday_code(dated, day_calendar))
+
+
+def _every_hour(days: DataFrame) -> DataFrame:
+    return with_date_parts(days).withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+
+
+def _as_struct(row: Row) -> Column:
+    return F.struct([F.lit(value).alias(name) for name, value in row.asDict().items()])
 
 
 def _forecast_links(forecast: DataFrame, history: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def select_pre_holiday(
     ``pre_holiday_readings``.
     """
     calendar = read_table(spark, data, "holiday_calendar")
-    eves = holidays.before_holidays(views.raw(spark, data), calendar, days_before)
+    eves = holidays.before_holidays(read_table(spark, data, "readings"), calendar, days_before)
     eves = materialize(gather(eves, ["holiday_name"]), "holiday-eves")
     extracts = eves.select(*READING_COLUMNS, F.col("holiday_name").alias("extract_name"))
     target = output_folder(spark, output, "select_pre_holiday") / "extracts"

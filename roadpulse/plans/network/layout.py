@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.measures import sum_or_zero
+from roadpulse.functions.stations import (
+    both_ends,
+    end_of,
+    kind_of,
+    length_km,
+    segment_name,
+    start_of,
+)
 from roadpulse.operators.components import connected_components
 from roadpulse.operators.routes import resolve_chains
 from roadpulse.plans import views
@@ -35,6 +43,39 @@ def resolve_station_renames(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+def suggest_station_aliases(
+    spark: SparkSession, data: Data, *, within_km: float = 1.0
+) -> DataFrame:
+    """Find stations that seem to have changed their id in a way that the aliases do not undo.
+
+    Such a change splits the history of two segments. It shows as an id that falls silent for good
+    before another of the same kind, at most ``within_km`` away, appears beside the same neighbour.
+    """
+    lifetime = Window.partitionBy("station")
+    neighbour = F.when(F.col("arrives"), start_of("segment")).otherwise(end_of("segment"))
+    place = Window.partitionBy(neighbour, "arrives", kind_of("station"))
+    in_turn = place.orderBy("first_seen", "station")
+    successor = F.lead(F.struct("station", "first_seen")).over(in_turn)
+    distance = length_km(segment_name("station", "successor.station"))
+    return (
+        views.cleaned(spark, data)
+        .groupBy("segment")
+        .agg(F.min("reading_time").alias("first_seen"), F.max("reading_time").alias("last_seen"))
+        .select("*", both_ends("segment"))
+        .withColumn("first_seen", F.min("first_seen").over(lifetime))
+        .withColumn("last_seen", F.max("last_seen").over(lifetime))
+        .withColumn("successor", successor)
+        .where((F.col("successor.first_seen") > F.col("last_seen")) & (distance <= within_km))
+        .groupBy(
+            F.col("station").alias("old_id"),
+            F.col("successor.station").alias("new_id"),
+            F.col("last_seen").alias("old_last_seen"),
+            F.col("successor.first_seen").alias("new_first_seen"),
+        )
+        .agg(F.count("*").alias("shared_neighbours"))
+    )
+
+
 def road_corridors(spark: SparkSession, data: Data) -> DataFrame:
     """Group the stations into corridors that segments connect, each named by its first station."""
     segments = views.cleaned(spark, data).select("start_station", "end_station").distinct()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.domain import SLOT_MINUTES, SLOTS_PER_DAY
 from roadpulse.functions.measures import sum_or_zero
-from roadpulse.functions.stations import end_of, road_of, start_of
+from roadpulse.functions.stations import both_ends, road_of
 from roadpulse.functions.times import date_of, hour_start, month_start, seconds_between, slot_start
 from roadpulse.operators.hourly import hourly_rollup
 from roadpulse.operators.slots import runs
@@ -116,9 +116,8 @@ def station_flow_balance(spark: SparkSession, data: Data) -> DataFrame:
         .groupBy("segment", date_of("reading_time").alias("obs_date"))
         .agg(sum_or_zero("volume").alias("volume"))
     )
-    ends = F.create_map(F.lit(True), end_of("segment"), F.lit(False), start_of("segment"))
     return (
-        daily.select("obs_date", "volume", F.explode(ends).alias("arrives", "station"))
+        daily.select("obs_date", "volume", both_ends("segment"))
         .groupBy("station", "obs_date")
         .agg(
             F.sum(F.when(F.col("arrives"), F.col("volume"))).alias("volume_in"),

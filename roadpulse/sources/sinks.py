@@ -8,7 +8,8 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadpulse.sources.storage import Location, scratch_folder
@@ -30,6 +31,13 @@ def read_parquet(source: Location, schema: StructType | str) -> DataFrame:
     return source.spark.read.schema(declared).parquet(source.path).select(*declared.names)
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in declared]
+    return spark.range(1).select(nulls).where(F.lit(False))
+
+
 def write_parquet(
     table: DataFrame, target: Location, folders: Sequence[str] = (), *, keep_others: bool = False
 ) -> DataFrame:

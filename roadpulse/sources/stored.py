@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from roadpulse.sources.sinks import read_parquet, write_parquet
+from roadpulse.sources.sinks import no_rows, read_parquet, write_parquet
 from roadpulse.sources.storage import Location
 
 
@@ -32,10 +32,6 @@ class _BatchedTable:
     def _commit(self, batch: int, **record: Any) -> None:
         (self._commits / f"{batch:012d}.json").publish_json({"batch": batch, **record})
 
-    def _no_rows(self) -> DataFrame:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.folder.spark.range(1).select(nulls).where(F.lit(False))
-
 
 class AppendTable(_BatchedTable):
     """A table that only grows. ``folders`` names columns by which readers can skip files."""
@@ -59,14 +55,14 @@ class AppendTable(_BatchedTable):
         """The rows of all committed batches."""
         last = self.last_commit()["batch"]
         if last < 0:
-            return self._no_rows()
+            return no_rows(self.folder.spark, self.schema)
         numbered = StructType([*self.schema, StructField("batch", LongType())])
         return read_parquet(self.folder, numbered).where(F.col("batch") <= last).drop("batch")
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch added; none if it is not committed."""
         if not 0 <= batch <= self.last_commit()["batch"]:
-            return self._no_rows()
+            return no_rows(self.folder.spark, self.schema)
         return read_parquet(self.folder / f"batch={batch}", self.schema)
 
 
@@ -113,10 +109,22 @@ class MergeTable(_BatchedTable):
         """The table as of its last commit."""
         return self._read(self.last_commit().get("parts", {}).values())
 
+    def superseded(self) -> list[str]:
+        """The folders of committed batches that the table no longer reads, for a retention job."""
+        last = self.last_commit()
+        written = (
+            f"{batch}/{step}/{part}"
+            for batch in self.folder.names("batch-*")
+            if int(batch.removeprefix("batch-")) <= last["batch"]
+            for step in (self.folder / batch).names("*")
+            for part in (self.folder / batch / step).names("part=*")
+        )
+        return [(self.folder / name).path for name in written if name not in last["parts"].values()]
+
     def _read(self, parts: Iterable[str]) -> DataFrame:
         paths = [(self.folder / part).path for part in parts]
         if not paths:
-            return self._no_rows()
+            return no_rows(self.folder.spark, self.schema)
         return self.folder.spark.read.schema(self.schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, name: str) -> dict[str, str]:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from roadpulse.functions.measures import is_car, is_congested, is_free, speed_class
 from roadpulse.functions.stations import end_of, start_of
 from roadpulse.functions.times import minutes, month_start
-from roadpulse.sources.sinks import read_parquet, write_parquet
+from roadpulse.sources.sinks import no_rows, read_parquet, write_parquet
 from roadpulse.sources.storage import Location
 from roadpulse.sources.stored import AppendTable, MergeTable
 from roadpulse.streaming.consumer import TOLERANCE_MINUTES, Consumer, is_timely, with_watermark
@@ -83,7 +83,7 @@ class JamAlerts(Consumer):
         """Save and return the alerts of the jams that were still open after the last batch."""
         checkpoint = self.checkpoint("alerts")
         if not (checkpoint / "state").exists():
-            return self.closed().where(F.lit(False))
+            return no_rows(self.folder.spark, self._SCHEMA)
         state = self.folder.spark.read.format("statestore").load(checkpoint.path)
         # A state value holds the grouping columns and then the aggregates, in their order.
         layout = f"struct<session_window struct<start timestamp, end timestamp>, {self._SCHEMA}>"

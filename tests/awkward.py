@@ -159,7 +159,8 @@ def _readings(chance: random.Random) -> list[dict]:
     for burst, first_slot in enumerate(BURSTS):
         standstill = burst == 2
         for slot in range(16):
-            for start, end in PAIRS:
+            # One station changes its id halfway, which no alias records.
+            for start, end in [*PAIRS, ("04F0100S", "04F0150S" if burst < 5 else "04F0152S")]:
                 for _ in range(2 if standstill else chance.choice([0, 1, 1, 3])):
                     seconds = 300 * slot + chance.choice([0, 0, 0, 0, 1, 120])
                     time = at(first_slot) + dt.timedelta(seconds=seconds)

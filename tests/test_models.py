@@ -181,6 +181,29 @@ def test_the_regression_beats_the_mean(spark, data, training):
     assert rmse < 0.9 * held_out.speed.std(ddof=0)
 
 
+def test_the_holiday_forecast_uses_each_holidays_own_model(spark, make_data):
+    speeds = {"2019/06/07": 20, "2019/09/13": 100}
+    data = make_data(
+        holiday_readings=[
+            reading(f"{day} {hour}:00", speed=speeds[day]) for day in speeds for hour in range(24)
+        ],
+        holiday_calendar=[
+            (20190607, "dragon", 1),
+            (20190913, "moon", 1),
+            (20200625, "dragon", 1),
+            (20201001, "moon", 2),
+            (20201010, "national", 1),
+        ],
+    )
+    forecast = outlook.forecast_holidays(spark, data, settings=ONE_FULL_TREE)
+    per_day = forecast.groupBy("holiday_name", "holiday_order", "obs_date", "predicted_class")
+    assert rows_of(per_day.agg(F.count_distinct("hour"))) == [
+        ("dragon", -1, dt.date(2020, 6, 24), 0, 24),
+        ("dragon", 1, dt.date(2020, 6, 25), 0, 24),
+        ("moon", 2, dt.date(2020, 10, 1), 2, 24),
+    ]
+
+
 def test_each_holiday_gets_a_model_of_its_own(spark, medium_data, tmp_path):
     output = str(tmp_path)
     result = fitting.holiday_congestion_models(spark, medium_data, output, settings=FEW_ROUNDS)

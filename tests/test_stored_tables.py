@@ -28,6 +28,7 @@ def test_a_merge_rewrites_only_the_parts_that_it_touches(spark, tmp_path):
     table.merge(spark.createDataFrame([(1, 5), (21, 1)], SCHEMA))
     assert rows_of(table.read()) == [(1, 6), (2, 1), (11, 1), (21, 1)]
     assert not list(tmp_path.glob("batch-1/*/part=1"))
+    assert table.superseded() == [f"{tmp_path}/batch-{batch}/arrived/part=0" for batch in (0, 1)]
 
 
 @pytest.mark.parametrize("kind", ["merge", "append"])
