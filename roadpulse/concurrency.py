@@ -17,8 +17,12 @@ def run_together(
 ) -> list[T]:
     """Run ``actions``, ``at_most`` at a time, and return their results in order.
 
-    The threads inherit the caller's job group and tags, so cancelling the caller cancels them.
+    If one fails, those that have not started are dropped. The threads inherit the caller's job
+    group and tags, so cancelling the caller cancels them too.
     """
-    with ThreadPoolExecutor(at_most) as pool:
+    pool = ThreadPoolExecutor(at_most)
+    try:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -26,7 +26,7 @@ _HOURLY_TOTALS = (
 
 def latest_versions(readings: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """Per reading, the version received last; ties go to the greater speed, then volume."""
-    key = [*extra_keys, *READING_KEY]
+    key = [*READING_KEY, *extra_keys]
     latest = F.max(F.struct("received_at", "speed", "volume")).alias("latest")
     return readings.groupBy(key).agg(latest).select(*key, "latest.*")
 

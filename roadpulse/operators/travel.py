@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadpulse.functions.stations import carriageway_of, end_of, length_km, start_of
 from roadpulse.functions.times import epoch_seconds, from_epoch_seconds, hour_start
-from roadpulse.operators.distribution import computed_once
+from roadpulse.operators.distribution import computed_once, shuffle_tasks
 from roadpulse.operators.ranking import exact_quantiles
 from roadpulse.sources.sinks import materialize
 
@@ -74,7 +74,9 @@ def timed_trips(cars: DataFrame) -> DataFrame:
     speeds per station. A trip that is under way at midnight moves on to the next day's block.
     """
     legs = _onward_legs(cars)
-    driven = legs.groupBy(*_BLOCK).applyInArrow(_start_trips, _TRIP_SCHEMA)
+    # Driving is much work for few bytes, so the tasks must not be merged by their size.
+    dealt = legs.repartition(shuffle_tasks(cars.sparkSession), *_BLOCK)
+    driven = dealt.groupBy(*_BLOCK).applyInArrow(_start_trips, _TRIP_SCHEMA)
     finished = []
     while True:
         driven = materialize(driven, "trips")

@@ -1,4 +1,4 @@
-"""Applying the saved classifier to the coming days."""
+"""Applying saved classifiers to days that lie ahead."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from roadpulse.models.settings import FEATURES, SHORT_RUN, BoostSettings
 from roadpulse.models.splitting import SEED
 from roadpulse.operators.calendar import with_date_parts, with_holiday_code
 from roadpulse.operators.dictionary import encode_segments
+from roadpulse.operators.distribution import spread
 from roadpulse.operators.holidays import HOLIDAY_KEY, HOLIDAY_NAMES, holiday_days, holiday_eves
 from roadpulse.operators.labelling import ROW_KEY, with_road_attributes
 from roadpulse.operators.routes import cheapest_routes
@@ -84,7 +85,7 @@ def forecast_holidays(
         dates = [_as_struct(day) for day in days if day["holiday_name"] == holiday]
         if not (dates and SpeedClassifier.is_saved(own)):
             return no_rows(spark, _HOLIDAY_FORECAST)
-        segments = with_road_attributes(fitting.saved_codes(own), climb)
+        segments = with_road_attributes(spread(fitting.saved_codes(own), "segment"), climb)
         dated = segments.select("*", F.inline(F.array(dates)))
         hours = _every_hour(dated.withColumn("direction", direction_flag("segment")))
         predictions = SpeedClassifier.load(own).predict(hours)
@@ -156,18 +157,20 @@ def _forecast(
     settings: BoostSettings,
 ) -> tuple[DataFrame, DataFrame]:
     """The training rows, and the saved forecast for the days after them."""
-    if model is None:
+    saved = Location(spark, model) if model else folder / "model"
+    if model:
+        history, has_model = fitting.saved_split(spark, data, SEED), True
+    else:
         history, fitted = fitting.fit_with_hold_out(spark, data, settings, SEED)
-        saved = folder / "model" if fitted else None
-        if saved:
+        if has_model := fitted is not None:
             fitting.save_with_codes(fitted, history, saved)
-    else:
-        history, saved = fitting.saved_split(spark, data, SEED), Location(spark, model)
     hours = _coming_hours(history, read_table(spark, data, "day_calendar"), days)
-    if saved:
+    classifier = None
+    if has_model:
+        classifier = SpeedClassifier.load(saved)
         hours = encode_segments(hours.drop("segment_code"), fitting.saved_codes(saved))
     is_known = F.col("holiday_code") != LONG_HOLIDAY
-    forecast = predict_or_null(saved and SpeedClassifier.load(saved), hours).select(
+    forecast = predict_or_null(classifier, hours).select(
         *ROW_KEY,
         *[name for name in FEATURES if name not in ROW_KEY],
         F.when(is_known, F.col("predicted_class")).alias("predicted_class"),
@@ -182,7 +185,9 @@ def _coming_hours(history: DataFrame, day_calendar: DataFrame, days: int) -> Dat
     last_day = F.lit(history.agg(F.max("obs_date")).first()[0]).cast("date")
     dates = F.sequence(F.date_add(last_day, 1), F.date_add(last_day, days))
     segments = history.select("segment", "direction", "segment_code", "climb", "high").distinct()
-    dated = segments.withColumn("obs_date", F.explode(dates))
+    # Each segment becomes hundreds of rows to score, so the tasks must not be merged by their size.
+    cores = history.sparkSession.sparkContext.defaultParallelism
+    dated = segments.repartition(cores, "segment").withColumn("obs_date", F.explode(dates))
     return _every_hour(with_holiday_code(dated, day_calendar))
 
 

@@ -87,7 +87,7 @@ def read_delivered(spark: SparkSession, data: Data, name: str) -> DataFrame:
         return spark.read.parquet(source.path)
     if name in _FILE_PATTERNS:
         return _read_files(spark.read, source, name)
-    table = spark.read.options(**CSV_DIALECT).csv(source.path, enforceSchema=True)
+    table = spark.read.options(**CSV_DIALECT).csv(source.path)
     if name == "pre_holiday_readings" and "extract_name" not in table.columns:
         return table.withColumn("extract_name", F.substring_index("_metadata.file_name", ".", 1))
     return table
@@ -149,7 +149,8 @@ def _read_files(
 ) -> DataFrame:
     """One row per file at any depth, with a ``file_path`` that starts at the folder's own name.
 
-    The path comes from the file's metadata, so a filter on it keeps files from being opened.
+    The path comes from the file's metadata, so a filter on it keeps files from being opened. Spark
+    does not list files of zero bytes.
     """
     files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     files = files.load(folder.path, recursiveFileLookup=True, pathGlobFilter=_FILE_PATTERNS[name])

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from datetime import date
 
 from roadpulse.plans.ingest.csv_files import compact_daily_csv, consolidate_year_csv, land_readings
@@ -37,6 +38,21 @@ def test_numbers_must_fit_their_column(spark):
     ]
 
 
+def test_any_text_survives_the_yearly_csv(spark, make_data):
+    chance = random.Random(6)
+    # Made-up text from the characters that CSV libraries treat specially.
+    special = ["a", " ", "\t", '"', "'", "\\", "#", "\r", "\0", "\x85", "\N{BYTE ORDER MARK}", "站"]
+    texts = [
+        tuple("".join(chance.choices(special, k=chance.randint(0, 4))) for _ in range(3))
+        for _ in range(3000)
+    ]
+    body = daily(*(f"{','.join(fields)},,,{number}\n" for number, fields in enumerate(texts)))
+    yearly = consolidate_year_csv(spark, make_data(daily_files=[("days/d1/20200309.csv", body)]))
+    assert rows_of(yearly, "volume", *READING_COLUMNS[:3]) == [
+        (number, *(field or None for field in fields)) for number, fields in enumerate(texts)
+    ]
+
+
 def test_a_tree_becomes_one_file_per_day_and_a_rerun_replaces_only_its_days(spark, tmp_path):
     write_files(
         tmp_path,

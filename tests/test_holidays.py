@@ -2,8 +2,10 @@ from __future__ import annotations
 
 import json
 
+import pandas as pd
 import pytest
 
+from roadpulse.operators.hourly import DELIVERY_ORDER
 from roadpulse.plans.holidays import datasets
 from roadpulse.sources.stages import MARKER
 from roadpulse.sources.tables import Inputs
@@ -52,6 +54,16 @@ def test_each_holiday_gets_its_own_data_set(spark, data, tmp_path):
     assert json.loads((tmp_path / "report.json").read_text())["holiday_readings"]["rows"] == 3
 
 
+def test_every_delivered_file_is_in_delivery_order(spark, medium_data, tmp_path):
+    datasets.holiday_features(spark, medium_data, str(tmp_path))
+    parquet = [*tmp_path.glob("staging/final/*/*.parquet"), *tmp_path.glob("by_*/*/*/*.parquet")]
+    tables = [*map(pd.read_parquet, parquet), *map(pd.read_csv, tmp_path.glob("by_*/*/*.csv"))]
+    assert len(tables) > 20
+    for table in tables:
+        order = table[list(DELIVERY_ORDER)].values.tolist()
+        assert order == sorted(order)
+
+
 def test_abnormal_readings_are_kept_apart_and_extracts_survive(spark, data):
     features = datasets.holiday_features_abnormal(spark, data).where("holiday_name <> 'moon'")
     assert rows_of(features, "abnormal", "volume") == [(None, 31), (0, 1), (1, 2)]
