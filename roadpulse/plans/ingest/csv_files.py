@@ -16,6 +16,7 @@ from roadpulse.sources import lines
 from roadpulse.sources.sinks import (
     cached,
     export_csv,
+    export_headers,
     gather,
     materialize,
     read_export,
@@ -39,7 +40,7 @@ def compact_daily_csv(
 ) -> DataFrame:
     """Compact a tree of small five-minute files into one CSV per district and day.
 
-    Writes ``days/district=.../archive_date=...``, replacing only the days that it has readings for,
+    Writes ``days/district=.../archive_date=...``, replacing only the days that it has files for,
     and the bad lines as ``quarantine``. A day of more than ``rows_per_file`` readings is shared
     between several tasks and files. Returns the counts of files and lines per district and day.
     """
@@ -53,12 +54,15 @@ def compact_daily_csv(
         sum_or_zero("volume").alias("volume"),
         F.count_if(~F.col("good")).alias("bad_lines"),
     )
+    summary = materialize(summary, "day-counts")
     days = _one_task_per_file(lines.good_lines(judged), summary, rows_per_file)
+    empty_days = summary.where(F.col("readings") == 0).select(*_DAY)
     writes = [
         lambda: export_csv(days, folder / "days", _DAY, keep_others=True),
         lambda: write_parquet(lines.bad_lines(judged), folder / "quarantine"),
     ]
     run_together(spark, writes)
+    export_headers(empty_days, READING_COLUMNS, folder / "days")
     return summary
 
 

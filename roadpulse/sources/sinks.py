@@ -16,10 +16,11 @@ from roadpulse.sources.storage import Location, scratch_folder
 
 log = logging.getLogger(__name__)
 
-# Standard CSV. Spark's writer would otherwise trim text and escape quotes with a backslash.
+# Standard CSV. Spark's writer would otherwise trim text, escape with backslashes or lose NULs.
 CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -58,6 +59,12 @@ def export_csv(
     _writer(table, folders, keep_others).options(**CSV_DIALECT).csv(target.path, lineSep="\n")
 
 
+def export_headers(folders: DataFrame, columns: Sequence[str], target: Location) -> None:
+    """Replace the folder of each row of ``folders`` by a CSV file with only a header."""
+    headers = folders.select("*", *[F.lit(name).alias(name) for name in columns])
+    _writer(headers, folders.columns, keep_others=True).csv(target.path, lineSep="\n")
+
+
 def read_export(source: Location, schema: StructType | str) -> DataFrame:
     """Read back what ``export_csv`` wrote. A wrong header or a damaged line fails the job."""
     reader = source.spark.read.schema(schema).options(**CSV_DIALECT)

@@ -52,6 +52,11 @@ class Location:
                     return found
         return None
 
+    def size(self) -> int:
+        """The bytes in the files at or below the path."""
+        files, path = self._open()
+        return files.getContentSummary(path).getLength()
+
     def file_count(self) -> int:
         """The number of files at or below the path, markers included."""
         files, path = self._open()

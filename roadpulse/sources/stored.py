@@ -17,6 +17,11 @@ from pyspark.sql.types import LongType, StructField, StructType
 from roadpulse.sources.sinks import no_rows, read_parquet, write_parquet
 from roadpulse.sources.storage import Location
 
+# A touched part is rewritten if it is small, or if this much has been waiting to get into it.
+SMALL_PART_BYTES = 256 * 1024 * 1024
+MAX_WAITING_SHARE = 0.1
+MAX_WAITING_BATCHES = 50
+
 
 class _BatchedTable:
     def __init__(self, folder: Location, schema: StructType | str) -> None:
@@ -69,6 +74,9 @@ class AppendTable(_BatchedTable):
 class MergeTable(_BatchedTable):
     """A table with one row per key, of which a batch rewrites only the parts that it touches.
 
+    A large part is not rewritten for a few rows. They wait beside it, and are combined with it when
+    it is read, until enough have gathered. So a live feed does not copy a month every five minutes.
+
     Args:
         combine: reduces any rows of the table's schema to one per key. Combining in steps must give
             the same result as combining all at once.
@@ -96,22 +104,27 @@ class MergeTable(_BatchedTable):
         batch = last["batch"] + 1 if batch is None else batch
         if batch <= last["batch"]:
             return
-        current = last.get("parts", {})
+        parts = last.get("parts", {})
         arrived = self._write(rows, f"batch-{batch}/arrived")
-        touched = [part for part in arrived if part in current]
-        merged = {}
-        if touched:
-            both = [current[part] for part in touched] + [arrived[part] for part in touched]
-            merged = self._write(self._combine(self._read(both)), f"batch-{batch}/merged")
-        self._commit(batch, parts=current | arrived | merged, **notes)
+        for part, name in arrived.items():
+            parts.setdefault(part, []).append(name)
+        due = [name for part in arrived if self._is_due(parts[part]) for name in parts[part]]
+        if due:
+            merged = self._write(self._combine(self._read(due)), f"batch-{batch}/merged")
+            parts |= {part: [name] for part, name in merged.items()}
+        self._commit(batch, parts=parts, **notes)
 
     def read(self) -> DataFrame:
         """The table as of its last commit."""
-        return self._read(self.last_commit().get("parts", {}).values())
+        parts = self.last_commit().get("parts", {}).values()
+        settled = self._read(names[0] for names in parts if len(names) == 1)
+        unsettled = [name for names in parts if len(names) > 1 for name in names]
+        return settled.unionByName(self._combine(self._read(unsettled))) if unsettled else settled
 
     def superseded(self) -> list[str]:
         """The folders of committed batches that the table no longer reads, for a retention job."""
         last = self.last_commit()
+        in_use = {name for names in last.get("parts", {}).values() for name in names}
         written = (
             f"{batch}/{step}/{part}"
             for batch in self.folder.names("batch-*")
@@ -119,10 +132,21 @@ class MergeTable(_BatchedTable):
             for step in (self.folder / batch).names("*")
             for part in (self.folder / batch / step).names("part=*")
         )
-        return [(self.folder / name).path for name in written if name not in last["parts"].values()]
+        return [(self.folder / name).path for name in written if name not in in_use]
+
+    def _is_due(self, names: Sequence[str]) -> bool:
+        """Whether it is time to rewrite a part that is spread over the folders ``names``."""
+        if len(names) == 1:
+            return False
+        stored, *waiting = ((self.folder / name).size() for name in names)
+        return (
+            stored <= SMALL_PART_BYTES
+            or sum(waiting) >= MAX_WAITING_SHARE * stored
+            or len(waiting) >= MAX_WAITING_BATCHES
+        )
 
-    def _read(self, parts: Iterable[str]) -> DataFrame:
-        paths = [(self.folder / part).path for part in parts]
+    def _read(self, names: Iterable[str]) -> DataFrame:
+        paths = [(self.folder / name).path for name in names]
         if not paths:
             return no_rows(self.folder.spark, self.schema)
         return self.folder.spark.read.schema(self.schema).parquet(*paths)

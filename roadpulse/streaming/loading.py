@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from roadpulse.functions.times import month_start
+from roadpulse.operators.distribution import BROADCAST_LIMIT_BYTES, size_in_bytes
+from roadpulse.operators.merging import READING_KEY
 from roadpulse.sources import archives
 from roadpulse.sources.sinks import cached, read_parquet
 from roadpulse.sources.storage import Location
@@ -32,7 +34,8 @@ class ResendFilter(Consumer):
     """Appends each distinct clean reading to ``readings`` once, however far apart its copies come.
 
     ``dropDuplicates`` would have to hold every reading ever seen as state. Instead, a batch is
-    compared with the stored rows of just the months that it has readings for.
+    compared with the stored rows of just the months that it has readings for. A small batch picks
+    its counterparts out of these during the scan, so that they need not be shuffled.
     """
 
     IDENTITY = ("reading_time", "segment", "vehicle_type", "speed", "volume")
@@ -57,6 +60,9 @@ class ResendFilter(Consumer):
         with cached(readings):
             months = [row["month"] for row in readings.select(month).distinct().collect()]
             known = self._table.read().where(F.col("month").isin(months))
+            if size_in_bytes(readings) <= BROADCAST_LIMIT_BYTES:
+                key = list(READING_KEY)
+                known = known.join(F.broadcast(readings.select(key)), key, "left_semi")
             # Only stored rows have a month, so a reading whose copies all lack one is new.
             unseen = (
                 known.unionByName(readings, allowMissingColumns=True)

@@ -62,6 +62,7 @@ def test_a_tree_becomes_one_file_per_day_and_a_rerun_replaces_only_its_days(spar
             "first/d1/20200310/a.csv": line(4),
             "first/d1/20200310/a.csv.tmp": line(8),
             "second/d1/20200310/a.csv": line(16),
+            "third/d1/20200310/a.csv": "oops",
         },
     )
 
@@ -82,8 +83,10 @@ def test_a_tree_becomes_one_file_per_day_and_a_rerun_replaces_only_its_days(spar
     quarantine = spark.read.parquet(str(tmp_path / "out/quarantine"))
     assert rows_of(quarantine) == [("first/d1/20200309/07/a.csv", "oops")]
     compact("second")
-    assert saved("2020-03-09") == [line(1), line(2)]
     assert saved("2020-03-10") == [line(16)]
+    compact("third")
+    assert saved("2020-03-10") == []
+    assert saved("2020-03-09") == [line(1), line(2)]
 
 
 def test_an_oversized_day_is_shared_between_files(spark, make_data, tmp_path):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.plans.incremental import upkeep
+from roadpulse.sources import stored
 from roadpulse.sources.sinks import materialize
 from roadpulse.sources.stages import Stages
 from roadpulse.sources.storage import Location, shared_folder
@@ -31,6 +32,16 @@ def test_a_merge_rewrites_only_the_parts_that_it_touches(spark, tmp_path):
     assert table.superseded() == [f"{tmp_path}/batch-{batch}/arrived/part=0" for batch in (0, 1)]
 
 
+def test_a_large_part_is_rewritten_only_when_enough_is_waiting(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "SMALL_PART_BYTES", 0)
+    monkeypatch.setattr(stored, "MAX_WAITING_SHARE", 2.5)
+    table = sums_table(spark, tmp_path)
+    for total in range(1, 6):
+        table.merge(spark.createDataFrame([(1, 1), (10 * total, 1)], SCHEMA))
+        assert rows_of(table.read())[0] == (1, total) and table.read().count() == 1 + total
+    assert [folder.parent.name for folder in tmp_path.glob("*/merged")] == ["batch-3"]
+
+
 @pytest.mark.parametrize("kind", ["merge", "append"])
 def test_a_stopped_batch_is_invisible_and_a_replayed_one_counts_once(spark, tmp_path, kind):
     appended = AppendTable(Location(spark, str(tmp_path)), SCHEMA)
