@@ -45,21 +45,16 @@ def jams(cells: DataFrame) -> DataFrame:
 
 def queues(cells: DataFrame) -> DataFrame:
     """Per slot, each cell with no other cell ahead of it, and the queue behind it."""
-    cells = materialize(cells.select("slot", "segment", "speed"), "queue-cells").withColumns(
-        {"start": start_of("segment"), "end": end_of("segment")}
-    )
-    leaving = cells.groupBy("slot", F.col("start").alias("end")).agg(F.count("*").alias("leaving"))
-    is_loop = F.col("start") == F.col("end")
-    is_head = F.coalesce("leaving", F.lit(0)) == is_loop.cast("int")
-    placed = cells.join(leaving, ["slot", "end"], "left")
-    heads = placed.where(is_head).withColumnRenamed("start", "origin")
-    feeders = (
-        placed.where(~is_head)
-        .groupBy("slot", F.col("end").alias("destination"))
-        .agg(F.count("*").alias("cells"), F.min("speed").alias("speed"))
+    placed = materialize(_mark_heads(cells), "queue-cells")
+    heads = placed.where("is_head").withColumnRenamed("start", "origin")
+    behind = placed.where(~F.col("is_head"))
+    feeders = behind.groupBy("slot", F.col("end").alias("destination")).agg(
+        F.count("*").alias("cells"), F.min("speed").alias("speed")
     )
 
-    backwards = cells.selectExpr("slot", "end AS origin", "start AS destination", "1 AS cost")
+    # The search goes back from station to station, and only to those that further cells lead to.
+    backwards = behind.selectExpr("slot", "end AS origin", "start AS destination", "1 AS cost")
+    backwards = backwards.join(feeders, ["slot", "destination"], "left_semi")
     at_head = heads.selectExpr("slot", "origin", "origin AS destination", "0 AS cost").distinct()
     stations_behind = cheapest_routes(backwards, ["slot"], heads).drop("hops").unionByName(at_head)
     tails = (
@@ -80,6 +75,18 @@ def queues(cells: DataFrame) -> DataFrame:
     )
 
 
+def _mark_heads(cells: DataFrame) -> DataFrame:
+    """Add each cell's ``start``, ``end`` and ``is_head``: no other cell leaves where it ends."""
+    start, end = start_of("segment"), end_of("segment")
+    leaving = F.count_if(~F.col("arrives")).over(Window.partitionBy("slot", "station"))
+    return (
+        cells.select("slot", "segment", "speed", both_ends("segment"))
+        .withColumn("is_head", leaving == (start == end).cast("int"))
+        .where("arrives")
+        .select("slot", "segment", "speed", start.alias("start"), end.alias("end"), "is_head")
+    )
+
+
 def _touching_episodes(cells: DataFrame) -> DataFrame:
     """Where cells both reach and leave a station in one slot, link their episodes to the first."""
     junction = Window.partitionBy("slot", "station")

@@ -210,7 +210,8 @@ def _backfill(
         return [stream_table(source, name, source.file_count() // batches)]
     if name == "readings":
         return deliveries(views.by_day(table), by_arrival(table, "received_at", batches), feed)
-    if name == "daily_archives":
+    if "fetched_at" in table.columns:
         batch = by_arrival(table, "fetched_at", batches)
-        return deliveries(spread(table, "file_path"), batch, feed)
-    return deliveries(table, by_hash("file_path", batches), feed)
+    else:
+        batch = by_hash("file_path", batches)
+    return deliveries(spread(table, "file_path"), batch, feed)

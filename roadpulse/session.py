@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
+    # Readings compress so well that even a file of a few MB is worth sharing between tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -47,10 +47,13 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         texts["speed"].isNull() | is_finite(values["speed"]),
         texts["volume"].isNull() | values["volume"].isNotNull(),
     ]
-    good = F.when(line != "", reduce(operator.and_, checks))
-    judged = lines.withColumn("fields", computed_once(fields)).withColumns({**values, "good": good})
-    kept_if_good = [F.when(F.col("good"), F.col(name)).alias(name) for name in READING_TYPES]
-    return judged.select(*lines.columns, *kept_if_good, "good")
+    typed = F.struct([value.alias(name) for name, value in values.items()])
+    good = F.when(line != "", F.col("reading").isNotNull())
+    return (
+        lines.withColumn("fields", computed_once(fields))
+        .withColumn("reading", computed_once(F.when(reduce(operator.and_, checks), typed)))
+        .select(*lines.columns, "reading.*", good.alias("good"))
+    )
 
 
 def good_lines(judged: DataFrame) -> DataFrame:
