@@ -14,7 +14,6 @@ from roadpulse.models.classifier import SpeedClassifier, predict_or_null
 from roadpulse.models.settings import FEATURES, SHORT_RUN, BoostSettings
 from roadpulse.models.splitting import SEED
 from roadpulse.operators.calendar import with_date_parts, with_holiday_code
-from roadpulse.operators.dictionary import encode_segments
 from roadpulse.operators.distribution import spread
 from roadpulse.operators.holidays import HOLIDAY_KEY, HOLIDAY_NAMES, holiday_days, holiday_eves
 from roadpulse.operators.labelling import ROW_KEY, with_road_attributes
@@ -157,18 +156,11 @@ def _forecast(
     settings: BoostSettings,
 ) -> tuple[DataFrame, DataFrame]:
     """The training rows, and the saved forecast for the days after them."""
-    saved = Location(spark, model) if model else folder / "model"
-    if model:
-        history, has_model = fitting.saved_split(spark, data, SEED), True
-    else:
-        history, fitted = fitting.fit_with_hold_out(spark, data, settings, SEED)
-        if has_model := fitted is not None:
-            fitting.save_with_codes(fitted, history, saved)
+    history, classifier = fitting.load_or_fit(spark, data, model, settings, SEED)
+    if model is None and classifier is not None:
+        fitting.save_with_codes(classifier, history, folder / "model")
+        history, classifier = fitting.load_with_codes(folder / "model", history)
     hours = _coming_hours(history, read_table(spark, data, "day_calendar"), days)
-    classifier = None
-    if has_model:
-        classifier = SpeedClassifier.load(saved)
-        hours = encode_segments(hours.drop("segment_code"), fitting.saved_codes(saved))
     is_known = F.col("holiday_code") != LONG_HOLIDAY
     forecast = predict_or_null(classifier, hours).select(
         *ROW_KEY,

@@ -2,5 +2,6 @@
 
 With ``feed``, a job consumes whatever is new in that folder and stops; run it on a schedule with
 the same ``output``. Without, it backfills from the stored table, in three ``batches`` or as many
-more as the table's size calls for.
+more as the table's size calls for. An ``output`` is backfilled once: a second run only finishes
+what the first left undone.
 """

@@ -35,7 +35,16 @@ PIECE_BYTES = 1 << 20
 # An archive with more text than this is unpacked a second time instead of being held in memory.
 BUFFER_BYTES = 64 << 20
 
-_READ_ERRORS = (tarfile.TarError, zlib.error, EOFError, OSError, ValueError)
+# Damaged headers do not always make tarfile raise an error of its own.
+_READ_ERRORS = (
+    tarfile.TarError,
+    zlib.error,
+    EOFError,
+    OSError,
+    ValueError,
+    OverflowError,
+    IndexError,
+)
 _UNPACKED = pa.schema(
     {
         "file_path": pa.string(),
@@ -191,6 +200,8 @@ def _regular_members(payload: bytes) -> Iterator[tuple[tarfile.TarInfo, IO[bytes
     with gzip.GzipFile(fileobj=io.BytesIO(payload)) as stream:
         with tarfile.open(fileobj=stream, mode="r:", errors="replace") as archive:
             for member in archive:
+                if member.size < 0:
+                    raise tarfile.ReadError("member of negative size")
                 if member.isfile():
                     yield member, archive.extractfile(member)
             stream.seek(archive.offset)

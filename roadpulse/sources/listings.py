@@ -45,7 +45,9 @@ def _link_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _page_links(page_url: str, html: str) -> Iterator[str]:
     finder = _CellLinkFinder()
-    finder.feed(html)
+    # The parser gives up on "<![" and on endless character codes, where a browser sees a comment
+    # and an unknown character.
+    finder.feed(re.sub(r"&#\d{100,}", "&#0", html.replace("<![", "<!?[")))
     base = _resolve(page_url, finder.base or "") or page_url
     return filter(None, (_resolve(base, href) for href in finder.hrefs))
 

@@ -90,6 +90,11 @@ def test_streamed_archives_are_stored_once(request, spark, tables):
 
 
 def test_an_archive_counts_only_if_it_is_readable_to_its_end(spark, make_data):
+    def header(kind, size):
+        member = tarfile.TarInfo("notes.txt")
+        member.type, member.size = kind, size
+        return member.tobuf(tarfile.GNU_FORMAT)
+
     tar = gzip.decompress(WHOLE)
     damaged = {
         "cut-in-checksum": WHOLE[:-6],
@@ -97,6 +102,8 @@ def test_an_archive_counts_only_if_it_is_readable_to_its_end(spark, make_data):
         "cut-in-member": gzip.compress(tar[:1540]),
         "cut-in-header": gzip.compress(tar[:1100]),
         "garbled-header": gzip.compress(tar[:1024] + b"x" * 512 + tar[1536:]),
+        "negative-size": gzip.compress(tar[:1024] + header(tarfile.REGTYPE, -512)),
+        "endless-name": gzip.compress(header(tarfile.GNUTYPE_LONGNAME, 2**70)),
         "not-gzipped": tar,
         "not-a-tar": gzip.compress(b"hello"),
     }

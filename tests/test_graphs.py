@@ -92,6 +92,13 @@ def test_a_trip_takes_each_segment_at_the_speed_of_the_hour_it_enters_it(spark,
     assert rows_of(trip) == [(A, at("2020-03-09 23:00"), D, 3, 15.0, 75.0 + 2400.0 + 6.0)]
 
 
+def test_a_busy_junction_is_not_searched_pair_by_pair(spark, make_data):
+    hub, spokes = "01F5000S", range(3000)
+    ends = [(f"01F{n:04d}S", hub) for n in spokes] + [(hub, f"01H{n:04d}S") for n in spokes]
+    data = make_data(readings=[reading(start=start, end=end, speed=30) for start, end in ends])
+    assert rows_of(queue_lengths(spark, data), "segments", "depth") == [(3001, 1)] * 3000
+
+
 def test_a_segment_behind_a_fork_is_in_both_queues(spark, make_data):
     ends = {(A, B): 10.0, (B, C): 20.0, (B, D): 30.0, (D, D): 40.0}
     data = make_data(readings=[reading(start=a, end=b, speed=kmh) for (a, b), kmh in ends.items()])

@@ -7,6 +7,7 @@ import json
 import math
 import random
 import statistics
+from functools import partial
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -17,8 +18,7 @@ from roadpulse.models import tuning
 from roadpulse.models.classifier import SCORES, SpeedClassifier, fit_classifier
 from roadpulse.models.clustering import cluster_profiles
 from roadpulse.models.encoding import class_cells
-from roadpulse.models.importance import permutation_importance
-from roadpulse.models.metrics import class_auc, confusion
+from roadpulse.models.metrics import class_auc, macro_auc
 from roadpulse.models.settings import FEATURES, BoostSettings
 from roadpulse.models.splitting import with_split
 from roadpulse.operators.labelling import ROW_KEY
@@ -27,7 +27,9 @@ from roadpulse.plans.forecasting import evaluation, fitting, outlook
 from roadpulse.plans.live.feeds import stream_model_monitor
 from roadpulse.sources.storage import Location
 from roadpulse.sources.tables import Inputs
-from tests.support import A, B, C, assert_same_rows, expected, reading, rows_of
+from roadpulse.streaming.consumer import Consumer
+from roadpulse.streaming.scoring import ModelMonitor
+from tests.support import A, B, C, D, assert_same_rows, expected, reading, rows_of
 
 FEW_ROUNDS = BoostSettings(rounds=3)
 ONE_FULL_TREE = BoostSettings(rounds=1, row_share=1.0, feature_share=1.0)
@@ -113,10 +115,11 @@ def test_a_model_that_has_seen_one_class_predicts_it(spark, make_data, speed, sp
     assert rows_of(predictions, "predicted_class") == [(speed_class,)] * 8
 
 
-def test_the_confusion_report_counts_the_held_out_rows(fitted):
+def test_the_confusion_report_counts_the_held_out_rows_of_the_saved_model(spark, data, fitted):
+    report = evaluation.model_confusion_report(spark, data, model=str(fitted[0] / "model"))
     rows = fitted[1].toPandas()
     held_out = rows[rows.held_out]
-    for k, class_rows, tested, *predicted, recall, precision in rows_of(confusion(fitted[1])):
+    for k, class_rows, tested, *predicted, recall, precision in rows_of(report):
         own = held_out[held_out.speed_class == k]
         assert (class_rows, tested) == ((rows.speed_class == k).sum(), len(own))
         assert predicted == [(own.predicted_class == other).sum() for other in range(3)]
@@ -145,6 +148,7 @@ def test_auc_equals_the_share_of_pairs_won(spark):
     found = class_auc(table).orderBy("speed_class").collect()
     assert [row.auc for row in found] == [*map(pytest.approx, areas), None]
     assert found[2].macro_auc == pytest.approx(statistics.fmean(areas))
+    assert macro_auc(table, []).first().macro_auc == pytest.approx(statistics.fmean(areas))
     assert found[2].accuracy == pytest.approx(statistics.fmean(row[0] for row in single))
 
 
@@ -235,8 +239,8 @@ def test_importance_finds_the_one_feature_that_matters(spark, make_data):
         for hour in range(24)
         for ends in ((A, B), (B, C))
     ]
-    split, model = fitting.fit_with_hold_out(spark, make_data(readings=readings), ONE_FULL_TREE, 20)
-    found = permutation_importance(model, split, 20).collect()
+    data = make_data(readings=readings)
+    found = evaluation.feature_importance(spark, data, settings=ONE_FULL_TREE).collect()
     assert len(found) == 3 * len(FEATURES)
     for row in found:
         assert row.importance == pytest.approx(float(row.feature == "hour"))
@@ -258,7 +262,21 @@ def test_the_forecast_gives_the_saved_models_class_for_every_hour(spark, data, f
     assert set(map(tuple, rows[attributes].values)) == set(map(tuple, training[attributes].values))
 
 
-def test_advice_avoids_the_slow_hours_and_takes_the_faster_road(spark, make_data):
+def test_a_saved_model_keeps_its_codes_when_a_segment_is_added(spark, make_data, tmp_path):
+    def day_on(start, end, speed):
+        return [reading(f"2020/03/09 {hour}:00", start, end, speed=speed) for hour in range(24)]
+
+    known = day_on(B, C, 20) + day_on(C, D, 100)
+    data = make_data(readings=known)
+    fitting.congestion_model(spark, data, str(tmp_path), settings=ONE_FULL_TREE)
+    grown = make_data(readings=known + day_on(A, B, 60))
+    forecast = outlook.forecast_coming_days(spark, grown, model=str(tmp_path / "model"), days=1)
+    new, *old = rows_of(forecast.select("segment", "segment_code", "predicted_class").distinct())
+    assert new[:2] == (f"{A}-{B}", -1)
+    assert old == [(f"{B}-{C}", 0, 0), (f"{C}-{D}", 1, 2)]
+
+
+def test_advice_avoids_the_slow_hours_and_takes_the_faster_road(spark, make_data, tmp_path):
     bypass = "01H0150S"
     speeds = {(A, B): 60.0, (B, C): 60.0, (A, bypass): 100.0, (bypass, C): 100.0}
     readings = [
@@ -268,14 +286,23 @@ def test_advice_avoids_the_slow_hours_and_takes_the_faster_road(spark, make_data
         for ends, speed in speeds.items()
     ]
     data = make_data(readings=readings, day_calendar=[(20200309, 2)])
-    advice = outlook.departure_time_advice(spark, data, days=2, settings=ONE_FULL_TREE)
-    assert advice.count() == 5
-    assert rows_of(advice.where((F.col("origin") == A) & (F.col("destination") == C))) == [
+    advise = partial(outlook.departure_time_advice, spark, data, days=2)
+    assert advise(str(tmp_path), settings=ONE_FULL_TREE).count() == 5
+    assert rows_of(advise(model=str(tmp_path / "model"), origin=A, destination=C)) == [
         (dt.date(2020, 3, 8), A, C, 10, 6.0, f"{A} > {bypass} > {C}", 6, 24.0, 18.0)
     ]
 
 
-def test_the_monitor_counts_what_scoring_at_once_does(spark, data, training, tmp_path):
+def test_a_resumed_monitor_counts_what_scoring_at_once_does(
+    spark, data, training, tmp_path, monkeypatch
+):
+    def stop_after_one_batch(monitor, stream):
+        Consumer.catch_up(monitor, stream)
+        raise OSError("stopped on purpose")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped on purpose"):
+        patch.setattr(ModelMonitor, "catch_up", stop_after_one_batch)
+        stream_model_monitor(spark, data, str(tmp_path), settings=FEW_ROUNDS)
     monitored = stream_model_monitor(spark, data, str(tmp_path), settings=FEW_ROUNDS)
     later = training[training.obs_date >= evaluation.HISTORY_END]
     later = spark.createDataFrame(later.drop(columns="volume"))
