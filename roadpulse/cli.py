@@ -25,6 +25,10 @@ from roadpulse.sources.tables import Inputs
 
 # Where the Python default is a short trial, the command line defaults to the full run.
 _FULL_RUN = {"candidates": tuning.CANDIDATES, "max_rounds": None}
+_HELP = {
+    "output": "folder for what the job stores; default: a new one under spark.checkpoint.dir",
+    "feed": "folder to take new files from; default: backfill from the stored table",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -93,7 +97,7 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
         _flag(option.name),
         type=dt.date.fromisoformat if kind is dt.date else kind,
         default=_FULL_RUN.get(option.name, option.default),
-        help="default: %(default)s",
+        help=_HELP.get(option.name, "default: %(default)s"),
     )
 
 

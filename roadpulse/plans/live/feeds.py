@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ from roadpulse.sources.storage import Location, output_folder
 from roadpulse.sources.tables import Data, is_parquet, locate, read_feed, read_table, stream_table
 from roadpulse.streaming.consumer import Consumer
 from roadpulse.streaming.loading import ArchiveLoader, ResendFilter
-from roadpulse.streaming.replay import deliveries
+from roadpulse.streaming.replay import replay
 from roadpulse.streaming.rollups import HourlyRollup, SlidingSpeed, SlotFileRollup
 from roadpulse.streaming.scoring import ModelMonitor
 from roadpulse.streaming.watching import JamAlerts, QueueTailWarnings, StatusBoard
@@ -172,46 +171,44 @@ def stream_model_monitor(
     monitor = ModelMonitor(folder, model)
     start = F.col("obs_date").cast("timestamp_ntz") + F.col("hour").cast("interval hour")
     hours = rows.where(~is_history).withColumn("hour_start", start)
-    batch = by_arrival(hours, "hour_start", batches or batch_count(hours))
-    for stream in deliveries(hours, batch, folder / "feed"):
-        monitor.catch_up(stream)
+    replay(hours, by_arrival(hours, "hour_start", batches or batch_count(hours)), monitor)
     return monitor.result()
 
 
 def _consume(
     spark: SparkSession,
     data: Data,
-    table: str,
+    name: str,
     consumer: Consumer,
     feed: str | None,
     batches: int | None,
 ) -> DataFrame:
-    """Let ``consumer`` catch up with ``feed``, or else with the stored ``table``."""
+    """Let ``consumer`` catch up with ``feed``, or else with the stored table ``name``."""
+
+    def prepare(stream: DataFrame) -> DataFrame:
+        if name == "readings":
+            return clean(stream, read_table(spark, data, "station_aliases"))
+        return stream
+
     if feed:
-        streams = [read_feed(Location(spark, feed), table)]
+        consumer.catch_up(prepare(read_feed(Location(spark, feed), name)))
+        return consumer.result()
+    table, source = read_table(spark, data, name), locate(spark, data, name)
+    batches = batches or batch_count(table)
+    own_files = len(table.inputFiles()) if is_parquet(source) else 0
+    if consumer.needs_arrival_order or own_files < batches or (consumer.folder / "feed").exists():
+        replay(*_cut_into_batches(table, batches), consumer, prepare)
     else:
-        streams = _backfill(spark, data, table, consumer, batches)
-    aliases = read_table(spark, data, "station_aliases") if table == "readings" else None
-    for stream in streams:
-        consumer.catch_up(stream if aliases is None else clean(stream, aliases))
+        consumer.catch_up(prepare(stream_table(source, name, own_files // batches)))
     return consumer.result()
 
 
-def _backfill(
-    spark: SparkSession, data: Data, name: str, consumer: Consumer, batches: int | None
-) -> Iterable[DataFrame]:
-    """Stream a table's own files if they can serve as batches; else replay a copy cut to order."""
-    table = read_table(spark, data, name)
-    batches = batches or batch_count(table)
-    source = locate(spark, data, name)
-    feed = consumer.folder / "feed"
-    can_stream_files = not (consumer.needs_arrival_order or feed.exists()) and is_parquet(source)
-    if can_stream_files and source.file_count() > batches:
-        return [stream_table(source, name, source.file_count() // batches)]
-    if name == "readings":
-        return deliveries(views.by_day(table), by_arrival(table, "received_at", batches), feed)
-    if "fetched_at" in table.columns:
-        batch = by_arrival(table, "fetched_at", batches)
+def _cut_into_batches(table: DataFrame, batches: int) -> tuple[DataFrame, Column]:
+    """The rows of ``table`` and the batch of each: by arrival, if the table tells when that was."""
+    if "time_text" in table.columns:
+        rows, key, arrival = views.by_day(table), "time_text", "received_at"
     else:
-        batch = by_hash("file_path", batches)
-    return deliveries(spread(table, "file_path"), batch, feed)
+        rows, key, arrival = spread(table, "file_path"), "file_path", "fetched_at"
+    if arrival in table.columns:
+        return rows, by_arrival(table, arrival, batches)
+    return rows, by_hash(key, batches)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -10,6 +11,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Location:
@@ -57,11 +60,6 @@ class Location:
         files, path = self._open()
         return files.getContentSummary(path).getLength()
 
-    def file_count(self) -> int:
-        """The number of files at or below the path, markers included."""
-        files, path = self._open()
-        return files.getContentSummary(path).getFileCount()
-
     def fingerprint(self) -> str:
         """Text that changes when files are added below the path, or it is written anew."""
         files, path = self._open()
@@ -127,7 +125,9 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> Location
     """``output`` if the caller named one, else a new folder for ``job`` in the shared folder."""
     if output is not None:
         return Location(spark, str(output))
-    return shared_folder(spark) / f"{job}-{uuid.uuid4().hex}"
+    folder = shared_folder(spark) / f"{job}-{uuid.uuid4().hex}"
+    log.info("%s stores its output in %s", job, folder.path)
+    return folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:

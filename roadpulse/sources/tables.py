@@ -96,9 +96,11 @@ def read_delivered(spark: SparkSession, data: Data, name: str) -> DataFrame:
 def read_feed(folder: Location, name: str) -> DataFrame:
     """The table ``name`` as a stream of what appears in ``folder``, each file read once.
 
-    Readings arrive as Parquet files; the tables of files arrive as the files themselves.
+    Readings arrive as Parquet files; the tables of files arrive as the files themselves. A file
+    must get its final name only when it is whole.
     """
-    reader = folder.spark.readStream
+    # Spark would skip a file that is dated a week before the newest, as a download may well be.
+    reader = folder.spark.readStream.option("maxFileAge", "36500d")
     if name in _FILE_PATTERNS:
         return conform(_read_files(reader, folder, name), name)
     return reader.schema(LAYOUTS[name].ddl).parquet(folder.path, recursiveFileLookup=True)

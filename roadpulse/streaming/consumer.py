@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from roadpulse.functions.times import epoch_seconds, minutes
+from roadpulse.session import changed_settings
 from roadpulse.sources.storage import Location
 
 # A reading is timely if it lands at most this long before or after its own time.
@@ -33,12 +34,16 @@ class Consumer(ABC):
     def result(self) -> DataFrame:
         """The outcome of everything consumed so far."""
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Consume whatever ``stream`` holds that has not been consumed yet, then stop."""
-        running = []
+    def catch_up(self, stream: DataFrame, settings: Mapping[str, str] | None = None) -> None:
+        """Consume whatever ``stream`` holds that has not been consumed yet, then stop.
+
+        ``settings`` are Spark settings for these queries alone, which copy them as they start.
+        """
+        writers, running = self.writers(stream), []
         try:
-            for writer in self.writers(stream):
-                running.append(writer.trigger(availableNow=True).start())
+            with changed_settings(stream.sparkSession, settings or {}):
+                for writer in writers:
+                    running.append(writer.trigger(availableNow=True).start())
             for query in running:
                 query.awaitTermination()
         finally:

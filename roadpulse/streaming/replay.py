@@ -3,25 +3,34 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from roadpulse.operators.batches import TASK_BYTES
 from roadpulse.operators.distribution import shuffle_tasks, size_in_bytes
-from roadpulse.sources.storage import Location
+from roadpulse.streaming.consumer import Consumer
 
 # Readings compress so well that a row group of the usual size would keep one task busy for minutes.
 _ROWS_PER_ROW_GROUP = 100_000
 
 
-def deliveries(table: DataFrame, batch: Column, feed: Location) -> Iterator[DataFrame]:
-    """Deliver all of ``table`` to the folder ``feed``, and yield its stream after each ``batch``.
+def replay(
+    table: DataFrame,
+    batch: Column,
+    consumer: Consumer,
+    prepare: Callable[[DataFrame], DataFrame] = lambda stream: stream,
+) -> None:
+    """Deliver all of ``table`` to ``consumer``, one ``batch`` after another.
 
     The batches are written once, to a place that the stream does not see, and are then published
-    in order. The caller catches up with each before the next appears, so no batch is seen in part.
+    in order. The consumer catches up with each before the next appears, so none is seen in part.
     A replay that was stopped continues with the batches that are still waiting.
+
+    Args:
+        prepare: applied to the stream of the table's rows before the consumer gets it.
     """
+    spark, feed = table.sparkSession, consumer.folder / "feed"
     waiting = feed / "_waiting"
     is_new = not (waiting / "_READY").exists()
     if is_new:
@@ -29,27 +38,21 @@ def deliveries(table: DataFrame, batch: Column, feed: Location) -> Iterator[Data
         writer.option("parquet.block.row.count.limit", _ROWS_PER_ROW_GROUP).parquet(waiting.path)
         (waiting / "_READY").publish_json({})
     numbers = sorted(int(name.removeprefix("batch=")) for name in waiting.names("batch=*"))
-    spark = _replay_session(feed.spark, size_in_bytes(table) / max(1, len(numbers)))
-    stream = spark.readStream.schema(table.schema).parquet(feed.path, recursiveFileLookup=True)
+    settings = _stream_settings(spark, size_in_bytes(table) / max(1, len(numbers)))
+    reader = spark.readStream.schema(table.schema)
+    stream = prepare(reader.parquet(feed.path, recursiveFileLookup=True))
     if not (is_new and numbers):
-        yield stream
+        consumer.catch_up(stream, settings)
     for number in numbers:
         (waiting / f"batch={number}").publish_as(feed / f"delivery-{number}")
-        yield stream
-
+        consumer.catch_up(stream, settings)
 
-def _replay_session(spark: SparkSession, batch_bytes: float) -> SparkSession:
-    """A copy of the session that suits a replay, so that the caller's own stays as it is.
 
-    Spark never merges the partitions of a stream's state, so they are fitted to the batches here.
-    Empty batches that only move the watermark are not needed when the next delivery follows at
-    once.
-    """
-    copy = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        if copy.conf.isModifiable(name):
-            copy.conf.set(name, value)
+def _stream_settings(spark: SparkSession, batch_bytes: float) -> dict[str, str]:
     needed = max(spark.sparkContext.defaultParallelism, math.ceil(batch_bytes / TASK_BYTES))
-    copy.conf.set("spark.sql.shuffle.partitions", min(shuffle_tasks(spark), needed))
-    copy.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", False)
-    return copy
+    return {
+        # Spark never merges the partitions of a stream's state, so they are fitted to the batches.
+        "spark.sql.shuffle.partitions": str(min(shuffle_tasks(spark), needed)),
+        # The next delivery follows at once, so no empty batch is needed to move the watermark.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }

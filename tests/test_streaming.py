@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -70,6 +72,12 @@ def test_a_table_of_many_files_is_copied_only_if_order_matters(spark, awkward_da
     assert len(list(tmp_path.glob("checkpoints/*/commits/[0-9]*"))) >= 3
 
 
+def test_a_replay_leaves_the_sessions_settings_as_they_were(spark, make_data):
+    before = spark.conf.getAll
+    feeds.stream_segment_status(spark, make_data(readings=[reading()]))
+    assert spark.conf.getAll == before
+
+
 def test_a_delayed_reading_joins_two_jams_into_one_alert(spark, deliver, tmp_path):
     def slow(time, delay=5):
         return reading(f"2020/03/08 {time}", speed=30.0, delay=delay)
@@ -116,5 +124,6 @@ def test_archives_are_loaded_once_as_they_appear(spark, empty_data, tmp_path):
     write_files(tmp_path, {"in/d0/20200309.tar.gz": payload[:30]})
     for number in (1, 2):
         write_files(tmp_path, {f"in/d{number}/20200309.tar.gz": payload})
+        os.utime(tmp_path / f"in/d{number}/20200309.tar.gz", (0, 0))
         days = feeds.stream_ingest_archives(spark, empty_data, str(tmp_path), feed=f"{tmp_path}/in")
         assert rows_of(days, "archives", "readings") == [(number, number)]
