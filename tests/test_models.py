@@ -296,8 +296,8 @@ def test_advice_avoids_the_slow_hours_and_takes_the_faster_road(spark, make_data
 def test_a_resumed_monitor_counts_what_scoring_at_once_does(
     spark, data, training, tmp_path, monkeypatch
 ):
-    def stop_after_one_batch(monitor, stream):
-        Consumer.catch_up(monitor, stream)
+    def stop_after_one_batch(*arguments):
+        Consumer.catch_up(*arguments)
         raise OSError("stopped on purpose")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped on purpose"):
