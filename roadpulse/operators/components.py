@@ -24,12 +24,13 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     large a component is.
 
     Args:
-        edges: the text columns ``node`` and ``other``. Neighbours whose names sort close together
-            need the fewest passes.
+        edges: the columns ``node`` and ``other``, both text or both numbers. Neighbours that sort
+            close together need the fewest passes.
     """
+    kind = dict(edges.dtypes)["node"]
     chunks = edges.select("node", "other").orderBy("node", "other")
     contracted = chunks.mapInArrow(
-        lambda batches: _contract_chunks(batches, chunk_edges), "node string, root string"
+        lambda batches: contract_chunks(batches, chunk_edges), f"node {kind}, root {kind}"
     )
     roots = materialize(contracted, "component-roots")
     labels = roots.groupBy("node").agg(F.min("root").alias("component"))
@@ -46,9 +47,10 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     )
 
 
-def _contract_chunks(
-    batches: Iterable[pa.RecordBatch], chunk_edges: int
+def contract_chunks(
+    batches: Iterable[pa.RecordBatch], chunk_edges: int = CHUNK_EDGES
 ) -> Iterator[pa.RecordBatch]:
+    """Replace each chunk of a task's edges by one edge per ``node``, to its ``root`` in the chunk."""
     chunk, size = [], 0
     for batch in batches:
         for start in range(0, batch.num_rows, chunk_edges):
