@@ -27,7 +27,7 @@ HOLIDAY_EXTRACTS = {
 }
 PRE_HOLIDAY_ORDER = -1
 
-# Renamed stations, old id to new; these apply where no table of aliases is given.
+# Renamed stations, old id to new; these can stand in for a table of aliases.
 STATION_RENAMES = {"01F0509S": "01F0511S", "01F0509N": "01F0511N"}
 
 # Segments that no model is trained on: this one ends on a ramp.

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.domain import HOLIDAY_EXTRACTS, PRE_HOLIDAY_ORDER
-from roadpulse.functions.times import DATE_SPELLINGS, date_of
+from roadpulse.functions.times import DATE_SPELLINGS, date_of, parse_compact_date
 from roadpulse.operators.calendar import dated_entries
 from roadpulse.operators.cleaning import clean, with_reading_time
 from roadpulse.operators.distribution import broadcast_if_small
@@ -27,6 +27,19 @@ def holiday_days(calendar: DataFrame, names: Collection[str] = HOLIDAY_NAMES) ->
     return named.select("obs_date", *HOLIDAY_KEY).distinct()
 
 
+def with_holiday_year(calendar: DataFrame) -> DataFrame:
+    """Add ``holiday_year``: the calendar's own, or else that which ``year_of_holiday`` infers."""
+    stated = F.col("calendar_year") if "calendar_year" in calendar.columns else F.lit(None)
+    inferred = year_of_holiday(parse_compact_date(F.col("date_start")))
+    return calendar.withColumn("holiday_year", F.coalesce(stated, inferred))
+
+
+def year_of_holiday(date: Column) -> Column:
+    """The year that a day of ``holiday_name`` counts for; New Year may begin in December."""
+    begins_early = (F.col("holiday_name") == "New Year") & (F.month(date) == 12)
+    return F.year(date) + begins_early.cast("int")
+
+
 def holiday_eves(
     calendar: DataFrame, days_before: int = 1, names: Collection[str] = HOLIDAY_NAMES
 ) -> DataFrame:

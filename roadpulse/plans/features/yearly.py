@@ -23,7 +23,7 @@ from roadpulse.sources.sinks import (
     write_report,
 )
 from roadpulse.sources.storage import Location, output_folder
-from roadpulse.sources.tables import Data, read_table
+from roadpulse.sources.tables import Data, read_months, read_table
 
 DICTIONARY_CUTOFF = dt.date(2020, 7, 1)
 
@@ -56,7 +56,12 @@ def segment_dictionary(spark: SparkSession, data: Data, output: str | None = Non
 
 
 def hourly_features(
-    spark: SparkSession, data: Data, output: str | None = None, *, dictionary: str | None = None
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    *,
+    year: int | None = None,
+    dictionary: str | None = None,
 ) -> DataFrame:
     """Turn raw readings into hourly volume and mean speed per segment, with calendar features.
 
@@ -64,10 +69,15 @@ def hourly_features(
     ``features_csv``, the calendar dates that are listed twice, and a report of table sizes and
     dropped rows. The readings are parsed once; all later steps read their hourly totals.
 
+    With ``year``, only its readings count, and of a landed table only its folders are read.
     Segments are numbered afresh unless ``dictionary`` is the path of saved codes.
     """
     folder = output_folder(spark, output, "hourly_features")
     inputs = {name: read_table(spark, data, name) for name in _FEATURE_INPUTS}
+    if year is not None:
+        months = [dt.date(year, month, 1) for month in range(1, 13)]
+        of_year = F.col("time_text").startswith(f"{year:04d}")
+        inputs["readings"] = read_months(spark, data, lambda: months).where(of_year)
     readings, aliases, calendar = inputs.values()
     codes = read_parquet(Location(spark, dictionary), DICTIONARY_SCHEMA) if dictionary else None
     clean = cleaning.clean(views.by_day(readings.drop("received_at")), aliases)

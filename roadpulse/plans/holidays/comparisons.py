@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadpulse.domain import WORKDAY
 from roadpulse.functions.measures import is_car, is_congested, is_free, share_of, sum_or_zero
 from roadpulse.functions.stations import road_of
-from roadpulse.operators.holidays import HOLIDAY_KEY
+from roadpulse.operators.holidays import HOLIDAY_KEY, year_of_holiday
 from roadpulse.plans import views
 from roadpulse.sources.tables import Data
 
@@ -53,8 +53,7 @@ def holiday_year_over_year(spark: SparkSession, data: Data) -> DataFrame:
     Only the cells (day of the holiday, segment and hour) that were measured in both years count.
     New Year days that fall in December belong to the coming year's holiday.
     """
-    is_early = (F.col("holiday_name") == "New Year") & (F.col("month") == 12)
-    holiday_year = (F.col("year") + is_early.cast("int")).alias("holiday_year")
+    holiday_year = year_of_holiday(F.col("obs_date")).alias("holiday_year")
     cell = [*HOLIDAY_KEY, "segment", "hour"]
     years = Window.partitionBy(*cell).orderBy("holiday_year")
     cells = (

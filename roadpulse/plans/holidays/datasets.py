@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.concurrency import run_together
-from roadpulse.domain import HOLIDAY_EXTRACTS
+from roadpulse.domain import HOLIDAY_EXTRACTS, PRE_HOLIDAY_ORDER
 from roadpulse.operators import holidays
 from roadpulse.operators.dictionary import encode_segments
 from roadpulse.operators.hourly import DELIVERY_ORDER
@@ -24,7 +26,7 @@ from roadpulse.sources.sinks import (
 )
 from roadpulse.sources.stages import Stages
 from roadpulse.sources.storage import Location, output_folder
-from roadpulse.sources.tables import Data, find, read_table
+from roadpulse.sources.tables import Data, find, read_months, read_table
 
 _INPUTS = ("holiday_readings", "pre_holiday_readings", "holiday_calendar", "station_aliases")
 _YEAR = ("year",)
@@ -38,8 +40,7 @@ def select_pre_holiday(
     Writes one CSV folder per holiday below ``extracts``, which the holiday jobs accept as their
     ``pre_holiday_readings``.
     """
-    calendar = read_table(spark, data, "holiday_calendar")
-    eves = holidays.before_holidays(read_table(spark, data, "readings"), calendar, days_before)
+    eves = readings_before_holidays(spark, data, days_before)
     eves = materialize(gather(eves, ["holiday_name"]), "holiday-eves")
     extracts = eves.select(*READING_COLUMNS, F.col("holiday_name").alias("extract_name"))
     target = output_folder(spark, output, "select_pre_holiday") / "extracts"
@@ -47,6 +48,39 @@ def select_pre_holiday(
     return eves
 
 
+def readings_before_holidays(spark: SparkSession, data: Data, days_before: int = 1) -> DataFrame:
+    """The rows of the extracts. Of a landed table, only the months that have an eve are read."""
+    calendar = read_table(spark, data, "holiday_calendar")
+
+    def eves() -> list[dt.date]:
+        return [eve.obs_date for eve in holidays.holiday_eves(calendar, days_before).collect()]
+
+    return holidays.before_holidays(read_months(spark, data, eves), calendar, days_before)
+
+
+def append_csv_extracts(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+    """Append the five ready-made pre-holiday extracts by column name, and save them as ``appended``.
+
+    The extracts are the tables ``prior_lunar``, ``prior_dragon``, ``prior_moon``, ``prior_new_year``
+    and ``prior_national``. Each file may order its columns in its own way and may have a row index;
+    ``abnormal`` is null where a file lacks it. Values are neither checked nor changed.
+    """
+
+    def extract(holiday: str, name: str) -> DataFrame:
+        rows = read_table(spark, data, name)
+        mark = F.col("abnormal") if "abnormal" in rows.columns else F.lit(None).cast("int")
+        return rows.select(
+            *READING_COLUMNS,
+            mark.alias("abnormal"),
+            F.lit(holiday).alias("holiday_name"),
+            F.lit(PRE_HOLIDAY_ORDER).alias("holiday_order"),
+        )
+
+    extracts = [extract(holiday, name) for holiday, name in HOLIDAY_EXTRACTS.items()]
+    target = output_folder(spark, output, "append_csv_extracts") / "appended"
+    return write_parquet(reduce(DataFrame.unionByName, extracts), target)
+
+
 def label_holiday_readings(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Label holiday readings from the calendar and append the five pre-holiday extracts.
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import partial
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,15 +22,16 @@ from roadpulse.sources.sinks import (
     export_headers,
     gather,
     materialize,
+    no_rows,
     read_export,
+    read_parquet,
     write_parquet,
 )
 from roadpulse.sources.storage import Location, output_folder
-from roadpulse.sources.tables import Data, Inputs, read_table
-
-ROWS_PER_DAILY_FILE = 5_000_000
+from roadpulse.sources.tables import Data, Inputs, locate, read_table
 
 _DAY = ("district", "archive_date")
+_DAY_SCHEMA = "district string, archive_date date"
 _MONTH = ("year", "month")
 
 
@@ -36,18 +40,19 @@ def compact_daily_csv(
     data: Data,
     output: str | None = None,
     *,
-    rows_per_file: int = ROWS_PER_DAILY_FILE,
+    rows_per_file: int | None = None,
 ) -> DataFrame:
     """Compact a tree of small five-minute files into one CSV per district and day.
 
-    Writes ``days/district=.../archive_date=...``, replacing only the days that it has files for,
-    and the bad lines as ``quarantine``. A day of more than ``rows_per_file`` readings is shared
-    between several tasks and files. Returns the counts of files and lines per district and day.
+    Writes the readings to ``days`` and the bad lines to ``quarantine``, both in folders
+    ``district=.../archive_date=...``, and replaces only the days that it has files for. If
+    ``rows_per_file`` is given, a larger day is shared between several tasks and files. Returns the
+    counts of files and lines per district and day.
     """
     folder = output_folder(spark, output, "compact_daily_csv")
     judged = lines.slot_file_lines(views.files(spark, data, "unpacked_files"))
     # Opening the small files is the dear part, so it is done once for all three results.
-    judged = materialize(judged.withColumn("line", F.when(~F.col("good"), F.col("line"))), "lines")
+    judged = materialize(_without_good_text(judged), "lines")
     summary = judged.groupBy(*_DAY).agg(
         F.count_if(F.col("line_no") == 0).alias("files"),
         F.count_if("good").alias("readings"),
@@ -59,7 +64,7 @@ def compact_daily_csv(
     empty_days = summary.where(F.col("readings") == 0).select(*_DAY)
     writes = [
         lambda: export_csv(days, folder / "days", _DAY, keep_others=True),
-        lambda: write_parquet(lines.bad_lines(judged), folder / "quarantine"),
+        lambda: _replace_quarantine(judged, summary, folder / "quarantine"),
     ]
     run_together(spark, writes)
     export_headers(empty_days, READING_COLUMNS, folder / "days")
@@ -72,16 +77,23 @@ def consolidate_year_csv(
     """Merge a year's daily CSV files into one CSV table, without their headers and row index.
 
     Writes ``readings_<year>`` and the bad lines as ``quarantine_<year>``, and returns the table as
-    written. Only files named ``yyyyMMdd.csv`` are read, so an earlier yearly table never is.
+    written. The daily files are either named ``yyyyMMdd.csv``, so that an earlier yearly table is
+    never read, or are the ``days`` that ``compact_daily_csv`` wrote, which have no bad lines.
     """
     folder = output_folder(spark, output, "consolidate_year_csv")
+    source, target = locate(spark, data, "daily_files"), folder / f"readings_{year}"
+    for compacted in (source, source / "days") if source.is_folder() else ():
+        if compacted.last_name("district=*"):
+            days = read_export(compacted, f"{READING_SCHEMA}, {_DAY_SCHEMA}")
+            export_csv(days.where(F.year("archive_date") == year).drop(*_DAY), target)
+            return read_export(target, READING_SCHEMA)
     judged = lines.daily_file_lines(views.files(spark, data, "daily_files"), year)
-    target = folder / f"readings_{year}"
-    writes = [
-        lambda: export_csv(lines.good_lines(judged).select(*READING_COLUMNS), target),
-        lambda: write_parquet(lines.bad_lines(judged), folder / f"quarantine_{year}"),
-    ]
-    run_together(spark, writes)
+    with cached(_without_good_text(judged)) as judged:
+        writes = [
+            lambda: export_csv(lines.good_lines(judged).select(*READING_COLUMNS), target),
+            lambda: write_parquet(lines.bad_lines(judged), folder / f"quarantine_{year}"),
+        ]
+        run_together(spark, writes)
     return read_export(target, READING_SCHEMA)
 
 
@@ -103,17 +115,20 @@ def land_readings(
         yearly = read_table(spark, Inputs(paths={"readings": yearly_csv}), "readings")
     else:
         yearly = consolidate_year_csv(spark, data, (folder / "csv").path, year=year)
-    return land(yearly.select(*READING_COLUMNS), folder / "readings", folder / f"quarantine_{year}")
+    readings = yearly.select(*READING_COLUMNS)
+    return land(readings, year, folder / "readings", folder / f"quarantine_{year}")
 
 
-def land(readings: DataFrame, table: Location, quarantine: Location) -> DataFrame:
+def land(readings: DataFrame, source_year: int, table: Location, quarantine: Location) -> DataFrame:
     """Store readings under the month of their own time, and those without one in ``quarantine``.
 
-    Each month that ``readings`` has rows for is replaced as a whole; all others are left alone.
+    A year's files always hold a few readings of other years. So within a month the rows lie in a
+    folder per ``source_year``, and a landing replaces only that folder in the months it has rows for.
     """
     time = F.col("reading_time")
     timed = with_reading_time(readings).withColumns({"year": F.year(time), "month": F.month(time)})
     valid = gather(timed.where(time.isNotNull()).drop("reading_time"), _MONTH)
+    valid = valid.withColumn("source_year", F.lit(source_year))
     summary = timed.groupBy(*_MONTH).agg(
         F.count("*").alias("readings"),
         sum_or_zero("volume").alias("volume"),
@@ -121,7 +136,7 @@ def land(readings: DataFrame, table: Location, quarantine: Location) -> DataFram
         F.max(time).alias("last_time"),
     )
     writes = [
-        lambda: write_parquet(valid, table, _MONTH, keep_others=True),
+        lambda: write_parquet(valid, table, [*_MONTH, "source_year"], keep_others=True),
         lambda: write_parquet(timed.where(time.isNull()).select(readings.columns), quarantine),
         lambda: materialize(summary, "landed-months"),
     ]
@@ -129,12 +144,34 @@ def land(readings: DataFrame, table: Location, quarantine: Location) -> DataFram
         return run_together(table.spark, writes)[-1]
 
 
-def _one_task_per_file(readings: DataFrame, summary: DataFrame, rows_per_file: int) -> DataFrame:
+def _without_good_text(judged: DataFrame) -> DataFrame:
+    return judged.withColumn("line", F.when(~F.col("good"), F.col("line")))
+
+
+def _replace_quarantine(judged: DataFrame, summary: DataFrame, target: Location) -> None:
+    """Store the bad lines of the days in ``summary``; a day that no longer has any is emptied."""
+    spark = target.spark
+    if target.exists():
+        own_folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
+        earlier = read_parquet(target, f"{lines.BAD_LINE_SCHEMA}, {_DAY_SCHEMA}")
+        earlier = earlier.select(*_DAY, own_folder).distinct()
+        mended = earlier.join(summary.where(F.col("bad_lines") == 0), list(_DAY)).collect()
+        empty = partial(write_parquet, no_rows(spark, lines.BAD_LINE_SCHEMA))
+        run_together(spark, [partial(empty, Location(spark, unquote(d.folder))) for d in mended])
+    write_parquet(gather(lines.bad_lines(judged, *_DAY), _DAY), target, _DAY, keep_others=True)
+
+
+def _one_task_per_file(
+    readings: DataFrame, summary: DataFrame, rows_per_file: int | None
+) -> DataFrame:
+    tasks = shuffle_tasks(readings.sparkSession)
+    if rows_per_file is None:
+        return readings.select(*_DAY, *READING_COLUMNS).repartition(tasks, *_DAY)
     shares = F.ceil(F.col("readings") / rows_per_file).alias("shares")
     large_days = summary.where(F.col("readings") > rows_per_file).select(*_DAY, shares)
     share = F.pmod(F.xxhash64("file_path", "line_no"), "shares")
     return (
         readings.join(large_days, list(_DAY), "left")
-        .repartition(shuffle_tasks(readings.sparkSession), *_DAY, share)
+        .repartition(tasks, *_DAY, share)
         .select(*_DAY, *READING_COLUMNS)
     )

@@ -7,6 +7,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
+from roadpulse.domain import HOLIDAY_EXTRACTS
+
 
 class MissingColumnsError(ValueError):
     """An input lacks columns that the job cannot do without."""
@@ -59,17 +61,18 @@ READING_HEADERS = dict(
     zip(("Time", "S-Station", "E-Station", "V-Type", "Speed", "Count"), READING_COLUMNS)
 )
 
+_MARKED_READINGS = Layout(
+    {**READING_TYPES, "abnormal": "int"}, optional=("abnormal",), headers=READING_HEADERS
+)
+
 LAYOUTS = {
     "readings": Layout(
         {**READING_TYPES, "received_at": "timestamp_ntz"},
         optional=("received_at",),
         headers=READING_HEADERS,
     ),
-    "holiday_readings": Layout(
-        {**READING_TYPES, "abnormal": "int"},
-        optional=("abnormal",),
-        headers=READING_HEADERS,
-    ),
+    "holiday_readings": _MARKED_READINGS,
+    **dict.fromkeys(HOLIDAY_EXTRACTS.values(), _MARKED_READINGS),
     "pre_holiday_readings": Layout(
         {**READING_TYPES, "extract_name": "string"},
         headers=READING_HEADERS,
@@ -91,14 +94,34 @@ LAYOUTS = {
         headers={"Date Start": "date_start", "Holiday": "holiday_code"},
     ),
     "holiday_calendar": Layout(
-        {"date_start": "int", "holiday_name": "string", "holiday_order": "int"},
-        headers={"Date Start": "date_start", "Holiday": "holiday_name", "Order": "holiday_order"},
+        {
+            "date_start": "int",
+            "holiday_name": "string",
+            "holiday_order": "int",
+            "calendar_year": "int",
+        },
+        optional=("calendar_year",),
+        headers={
+            "Date Start": "date_start",
+            "Holiday": "holiday_name",
+            "Order": "holiday_order",
+            "Year": "calendar_year",
+        },
     ),
     "climb_segments": Layout(
         {"segment": "string", "climb": "int"},
         headers={"Segment1": "segment"},
     ),
     "station_aliases": Layout({"old_id": "string", "new_id": "string"}),
+    "journeys": Layout(
+        {
+            "journey_id": "bigint",
+            "origin": "string",
+            "destination": "string",
+            "earliest_hour": "int",
+            "latest_hour": "int",
+        }
+    ),
     "hourly_features": Layout(
         {
             "obs_date": "date",

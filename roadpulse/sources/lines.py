@@ -18,6 +18,7 @@ from roadpulse.operators.distribution import computed_once
 from roadpulse.schemas import READING_TYPES
 
 BAD_LINE = "bad_line"
+BAD_LINE_SCHEMA = "file_path string, line string"
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _SIX_FIELDS = r"\A[^,]*+,[^,]*+,[^,]*+,(?:-?\d++)?,(?:-?\d++(?:\.\d++)?)?,(?:-?\d++)?\z"
@@ -61,9 +62,9 @@ def good_lines(judged: DataFrame) -> DataFrame:
     return judged.where("good").drop("line", "good")
 
 
-def bad_lines(judged: DataFrame) -> DataFrame:
-    """The ``file_path`` and text of each judged line that is neither empty nor a reading."""
-    return judged.where(~F.col("good")).select("file_path", "line")
+def bad_lines(judged: DataFrame, *keys: str) -> DataFrame:
+    """The ``file_path``, text and ``keys`` of each line that is neither empty nor a reading."""
+    return judged.where(~F.col("good")).select("file_path", "line", *keys)
 
 
 def slot_file_lines(files: DataFrame) -> DataFrame:

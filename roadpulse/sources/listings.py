@@ -31,7 +31,9 @@ def cell_links(pages: DataFrame) -> DataFrame:
 def manifest(pages: DataFrame, year: int) -> DataFrame:
     """The distinct archive URLs of ``year`` that ``pages`` list, each with its ``archive_date``."""
     url = F.col("url")
-    listed = cell_links(pages).where(is_archive_url(url, year)).distinct()
+    # A page is fetched many times, and mostly has not changed.
+    versions = pages.select("url", "html").distinct()
+    listed = cell_links(versions).where(is_archive_url(url, year)).distinct()
     return listed.withColumn("archive_date", archive_url_date(url))
 
 

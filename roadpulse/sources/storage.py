@@ -24,10 +24,22 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self.path.rsplit("/", 1)[0])
+
     def exists(self) -> bool:
         files, path = self._open()
         return files.exists(path)
 
+    def is_folder(self) -> bool:
+        files, path = self._open()
+        return files.getFileStatus(path).isDirectory()
+
+    def make_folder(self) -> None:
+        files, path = self._open()
+        files.mkdirs(path)
+
     def uri(self) -> str:
         """The absolute form of the path, with its scheme."""
         files, path = self._open()
@@ -85,8 +97,7 @@ class Location:
 
     def publish_json(self, content: Any) -> None:
         """Create a new JSON file in one step, so that a reader sees all of it or nothing."""
-        folder = Location(self.spark, self.path.rsplit("/", 1)[0])
-        draft = folder / f"_draft-{uuid.uuid4().hex}"
+        draft = self.parent / f"_draft-{uuid.uuid4().hex}"
         draft.write_json(content)
         draft.publish_as(self)
 
@@ -105,6 +116,23 @@ class Location:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+class OwnFolder:
+    """A folder that this run makes under a new name, and may therefore remove again."""
+
+    def __init__(self, parent: Location, prefix: str) -> None:
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.location = parent / self.name
+        self.location.make_folder()
+
+    def remove(self) -> None:
+        files, path = self.location._open()
+        files.delete(path, True)
+
+    def remove_on_exit(self) -> None:
+        files, path = self.location._open()
+        files.deleteOnExit(path)
+
+
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that every executor can reach: the one named in ``spark.checkpoint.dir``.
 
@@ -132,8 +160,6 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> Location
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """Make a new folder in the shared folder that lasts until the application ends."""
-    folder = shared_folder(spark) / f"scratch-{purpose}-{uuid.uuid4().hex}"
-    files, path = folder._open()
-    files.mkdirs(path)
-    files.deleteOnExit(path)
-    return folder
+    folder = OwnFolder(shared_folder(spark), f"scratch-{purpose}")
+    folder.remove_on_exit()
+    return folder.location

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping
+import datetime as dt
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -18,10 +20,8 @@ from roadpulse.schemas import LAYOUTS, require_columns
 from roadpulse.sources.sinks import CSV_DIALECT
 from roadpulse.sources.storage import Location
 
-log = logging.getLogger(__name__)
-
 # The tables that hold one file per row, and what those files are called in a folder.
-_FILE_PATTERNS = {
+FILE_PATTERNS = {
     "daily_archives": f"*{ARCHIVE_SUFFIX}",
     "unpacked_files": "*.csv",
     "daily_files": "*.csv",
@@ -36,10 +36,12 @@ class Inputs:
     Attributes:
         folder: holds each table as ``<name>.parquet``, ``<name>.csv`` or ``<name>``.
         paths: tables that lie elsewhere, by name.
+        built_in_renames: use the two well-known renames instead of a table ``station_aliases``.
     """
 
     folder: str | None = None
     paths: Mapping[str, str] = field(default_factory=dict)
+    built_in_renames: bool = False
 
 
 Data = Inputs | str
@@ -69,47 +71,83 @@ def locate(spark: SparkSession, data: Data, name: str) -> Location:
 
 def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
     """The input table ``name`` with the columns and types declared for it."""
-    if name == "station_aliases" and find(spark, data, name) is None:
-        log.warning("there is no table %s in %s; renaming only %s", name, data, STATION_RENAMES)
+    if name == "station_aliases" and isinstance(data, Inputs) and data.built_in_renames:
         renames = {"old_id": list(STATION_RENAMES), "new_id": list(STATION_RENAMES.values())}
         return spark.createDataFrame(pa.table(renames))
     return conform(read_delivered(spark, data, name), name)
 
 
-def read_delivered(spark: SparkSession, data: Data, name: str) -> DataFrame:
+def read_months(
+    spark: SparkSession, data: Data, wanted_days: Callable[[], Iterable[dt.date]]
+) -> DataFrame:
+    """The readings, without the month folders that cannot hold any of the ``wanted_days``.
+
+    Only a table that is stored by the ``year`` and ``month`` of each reading's own time can be
+    pruned. Others, such as one stored by the date of its archives, are returned whole.
+    """
+    table = read_delivered(spark, data, "readings")
+    if {"year", "month"} <= set(table.columns) and "archive_date" not in table.columns:
+        months = sorted({100 * day.year + day.month for day in wanted_days()})
+        table = table.where((100 * F.col("year") + F.col("month")).isin(months))
+    return conform(table, "readings")
+
+
+def read_delivered(spark: SparkSession, data: Data, name: str, *added: Column) -> DataFrame:
     """The input table ``name`` with the columns it was delivered with.
 
     Any table may be Parquet. The tables of files may also be folders of the files themselves, and
     the others CSV with a header.
+
+    Args:
+        added: further columns of a Parquet or CSV table, which may use its files' ``_metadata``.
     """
     source = locate(spark, data, name)
     if is_parquet(source):
-        return spark.read.parquet(source.path)
-    if name in _FILE_PATTERNS:
-        return _read_files(spark.read, source, name)
-    table = spark.read.options(**CSV_DIALECT).csv(source.path)
-    if name == "pre_holiday_readings" and "extract_name" not in table.columns:
-        return table.withColumn("extract_name", F.substring_index("_metadata.file_name", ".", 1))
-    return table
+        return spark.read.parquet(source.path).select("*", *added)
+    if name in FILE_PATTERNS:
+        return _read_files(spark.read, source, name).unionByName(empty_files(source, name))
+    return _read_csv(source, name, added)
 
 
 def read_feed(folder: Location, name: str) -> DataFrame:
     """The table ``name`` as a stream of what appears in ``folder``, each file read once.
 
-    Readings arrive as Parquet files; the tables of files arrive as the files themselves. A file
+    The tables of files arrive as the files themselves, and all others as Parquet files. A file
     must get its final name only when it is whole.
     """
-    # Spark would skip a file that is dated a week before the newest, as a download may well be.
-    reader = folder.spark.readStream.option("maxFileAge", "36500d")
-    if name in _FILE_PATTERNS:
+    reader = stream_reader(folder.spark)
+    if name in FILE_PATTERNS:
         return conform(_read_files(reader, folder, name), name)
     return reader.schema(LAYOUTS[name].ddl).parquet(folder.path, recursiveFileLookup=True)
 
 
-def stream_table(folder: Location, name: str, files_per_batch: int) -> DataFrame:
-    """The Parquet table ``name`` as a stream that takes its files a few at a time."""
-    reader = folder.spark.readStream.schema(folder.spark.read.parquet(folder.path).schema)
-    return conform(reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder.path), name)
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that does not skip a file for being dated a week before the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
+def empty_files(folder: Location, name: str) -> DataFrame:
+    """The rows of a table of files for the files of zero bytes, which Spark lists but never scans."""
+    spark, files = folder.spark, _open_files(folder.spark.read, folder, name)
+    # The listing stays in the JVM, where Spark's file index already holds it.
+    paths = getattr(spark._jvm, "scala.Predef").genericWrapArray(files._jdf.inputFiles()).toSeq()
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark)
+    listed = listed.select(path_from(folder, F.col("value")).alias("file_path"))
+    scanned = files.select(path_from(folder, F.col("_metadata.file_path")).alias("file_path"))
+    return listed.join(scanned, "file_path", "left_anti").select(
+        "file_path",
+        F.lit(None).cast("timestamp").alias("fetched_at"),
+        F.lit(b"").alias("payload"),
+        F.lit("").alias("body"),
+    )
+
+
+def path_from(top: Location, uri: Column) -> Column:
+    """The path in the ``uri`` of a file at or below ``top``, starting at the name of ``top``."""
+    full_path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    folders_above = len([piece for piece in top.uri().split("/") if piece]) - 1
+    return F.regexp_replace(full_path, rf"\A(?:[^/]+/+){{{folders_above}}}", "")
 
 
 def is_parquet(source: Location) -> bool:
@@ -119,19 +157,25 @@ def is_parquet(source: Location) -> bool:
     return (source.first_data_file() or "").endswith(".parquet")
 
 
-def conform(table: DataFrame, name: str) -> DataFrame:
+def conform(table: DataFrame, name: str, also: Sequence[str] = ()) -> DataFrame:
     """Rename, cast and prune ``table`` to the layout ``name``; refuse it if columns are missing.
 
-    Row indexes and folder columns are not part of any layout, so they are dropped.
+    Row indexes and folder columns are not part of any layout, so they are dropped, like all others
+    that are not named in ``also``.
     """
+    table = _with_our_names(table, name)
+    found = dict(table.dtypes)
+    kept = {column: wanted for column, wanted in LAYOUTS[name].types.items() if column in found}
+    return table.select(*[_as_type(column, found[column], kept[column]) for column in kept], *also)
+
+
+def _with_our_names(table: DataFrame, name: str) -> DataFrame:
     layout = LAYOUTS[name]
     names = [layout.headers.get(column, column.lower()) for column in table.columns]
     if names != table.columns:
         table = table.toDF(*names)
     require_columns(table, layout.required, name)
-    found = dict(table.dtypes)
-    kept = {column: wanted for column, wanted in layout.types.items() if column in found}
-    return table.select([_as_type(column, found[column], kept[column]) for column in kept])
+    return table
 
 
 def _as_type(name: str, found: str, wanted: str) -> Column | str:
@@ -146,20 +190,53 @@ def _as_type(name: str, found: str, wanted: str) -> Column | str:
     return value.try_cast(wanted).alias(name)
 
 
+def _read_csv(source: Location, name: str, added: Sequence[Column]) -> DataFrame:
+    """Read each CSV file by its own header, and append all by column name.
+
+    Spark would apply one file's header to all. So a first pass groups the files by their header, and
+    by whether a quoted value runs over several lines, which keeps a file from being split.
+    """
+    spark = source.spark
+    open_quote = (F.length("value") - F.length(F.replace("value", F.lit('"')))) % 2 == 1
+    kinds = (
+        spark.read.text(source.path)
+        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
+        .withColumn("place", F.struct("_metadata.file_block_start", "place"))
+        .groupBy("file_path")
+        .agg(F.min_by("value", "place").alias("header"), F.bool_or(open_quote).alias("wraps"))
+        .groupBy("header", "wraps")
+        .agg(F.collect_list("file_path"))
+    )
+    tables = []
+    for _, wraps, uris in kinds.collect():
+        reader = spark.read.options(**CSV_DIALECT, multiLine=wraps)
+        if source.is_folder():
+            reader = reader.option("basePath", source.path)
+        table, more = reader.csv([unquote(uri) for uri in uris]), list(added)
+        if name == "pre_holiday_readings" and "extract_name" not in table.columns:
+            more.append(F.substring_index("_metadata.file_name", ".", 1).alias("extract_name"))
+        tables.append(_with_our_names(table.select("*", *more), name))
+    if not tables:
+        raise FileNotFoundError(f"there is no CSV file with a header in {source.path}")
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
+
+
+def _open_files(
+    reader: DataFrameReader | DataStreamReader, folder: Location, name: str
+) -> DataFrame:
+    files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    return files.load(folder.path, recursiveFileLookup=True, pathGlobFilter=FILE_PATTERNS[name])
+
+
 def _read_files(
     reader: DataFrameReader | DataStreamReader, folder: Location, name: str
 ) -> DataFrame:
-    """One row per file at any depth, with a ``file_path`` that starts at the folder's own name.
+    """One row per file with content, at any depth; its ``file_path`` starts at the folder's name.
 
-    The path comes from the file's metadata, so a filter on it keeps files from being opened. Spark
-    does not list files of zero bytes.
+    The path comes from the file's metadata, so a filter on it keeps files from being opened.
     """
-    files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    files = files.load(folder.path, recursiveFileLookup=True, pathGlobFilter=_FILE_PATTERNS[name])
-    full_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    folders_above = len([piece for piece in folder.uri().split("/") if piece]) - 1
-    return files.select(
-        F.regexp_replace(full_path, rf"\A(?:[^/]+/+){{{folders_above}}}", "").alias("file_path"),
+    return _open_files(reader, folder, name).select(
+        path_from(folder, F.col("_metadata.file_path")).alias("file_path"),
         F.col("modificationTime").alias("fetched_at"),
         F.col("content").alias("payload"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("body"),

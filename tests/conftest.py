@@ -27,13 +27,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def sample_tables() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def small_data(sample_tables) -> str:
+    return str(sample_tables / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_data(sample_tables) -> str:
+    return str(sample_tables / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -102,9 +102,10 @@ def stopping_at_commit(batch: int, *, committed: bool = False):
     publish = Location.publish_json
 
     def publish_and_stop(location, content):
-        if committed or content.get("batch") != batch:
+        stops = content.get("batch") == batch and "/ledger/" not in location.path
+        if committed or not stops:
             publish(location, content)
-        if content.get("batch") == batch:
+        if stops:
             raise OSError("stopped on purpose")
 
     with mock.patch.object(Location, "publish_json", publish_and_stop):
@@ -115,8 +116,8 @@ def stopping_at_commit(batch: int, *, committed: bool = False):
 def expected(name: str, data: str) -> pa.Table:
     """What DuckDB makes of the statement ``name`` over the tables in ``data``."""
     with duckdb.connect() as database:
-        for table in INPUT_TABLES:
-            database.execute(f"CREATE VIEW {table} AS FROM '{data}/{table}.parquet'")
+        for table in Path(data).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return database.sql(statement(name)).to_arrow_table()
 
 

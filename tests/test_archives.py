@@ -140,6 +140,15 @@ def test_a_folder_of_archives_is_landed_by_month_and_a_rerun_doubles_nothing(spa
     ]
 
 
+def test_an_empty_download_in_a_folder_is_found_unreadable(spark, tmp_path):
+    write_files(tmp_path / "a b+c%20é", {"d1/20200309.tar.gz": WHOLE, "d 2/20200309.tar.gz": b""})
+    data = Inputs(paths={"daily_archives": str(tmp_path / "a b+c%20é")})
+    assert rows_of(archive_audit(spark, data), "file_path", "status") == [
+        ("a b+c%20é/d 2/20200309.tar.gz", "unreadable"),
+        ("a b+c%20é/d1/20200309.tar.gz", "ok"),
+    ]
+
+
 def test_the_whole_chain_redoes_only_a_half_written_stage_and_what_follows(
     spark, medium_data, make_data, tmp_path
 ):

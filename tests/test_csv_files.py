@@ -1,8 +1,14 @@
 from __future__ import annotations
 
+import json
 import random
 from datetime import date
 
+import pytest
+
+from roadpulse.plans.features.csv_chain import slot_files_to_features
+from roadpulse.plans.features.yearly import hourly_features
+from roadpulse.plans.holidays.datasets import readings_before_holidays
 from roadpulse.plans.ingest.csv_files import compact_daily_csv, consolidate_year_csv, land_readings
 from roadpulse.schemas import READING_COLUMNS
 from roadpulse.sources.lines import judge_lines
@@ -60,6 +66,7 @@ def test_a_tree_becomes_one_file_per_day_and_a_rerun_replaces_only_its_days(spar
             "first/d1/20200309/07/a.csv": line(1) + "oops\n",
             "first/d1/deep/20200309/b.csv": line(2),
             "first/d1/20200310/a.csv": line(4),
+            "first/d1/20200310/empty.csv": "",
             "first/d1/20200310/a.csv.tmp": line(8),
             "second/d1/20200310/a.csv": line(16),
             "third/d1/20200310/a.csv": "oops",
@@ -76,16 +83,21 @@ def test_a_tree_becomes_one_file_per_day_and_a_rerun_replaces_only_its_days(spar
         assert header == ",".join(READING_COLUMNS) + "\n"
         return sorted(lines)
 
+    def quarantined():
+        return rows_of(spark.read.parquet(str(tmp_path / "out/quarantine")), "file_path", "line")
+
     assert compact("first") == [
         ("d1", date(2020, 3, 9), 2, 2, 3, 1),
-        ("d1", date(2020, 3, 10), 1, 1, 4, 0),
+        ("d1", date(2020, 3, 10), 2, 1, 4, 0),
     ]
-    quarantine = spark.read.parquet(str(tmp_path / "out/quarantine"))
-    assert rows_of(quarantine) == [("first/d1/20200309/07/a.csv", "oops")]
-    compact("second")
-    assert saved("2020-03-10") == [line(16)]
+    earlier = ("first/d1/20200309/07/a.csv", "oops")
+    assert quarantined() == [earlier]
     compact("third")
     assert saved("2020-03-10") == []
+    assert quarantined() == [earlier, ("third/d1/20200310/a.csv", "oops")]
+    compact("second")
+    assert saved("2020-03-10") == [line(16)]
+    assert quarantined() == [earlier]
     assert saved("2020-03-09") == [line(1), line(2)]
 
 
@@ -118,3 +130,60 @@ def test_landing_a_month_again_replaces_only_that_month(spark, make_data, tmp_pa
     assert rows_of(landed, "month", "readings") == [(4, 1)]
     stored = spark.read.parquet(str(tmp_path / "readings"))
     assert rows_of(stored, "year", "month", "volume") == [(2020, 3, 1), (2020, 4, 8)]
+
+
+def test_years_can_be_landed_in_any_order_and_again(spark, make_data, tmp_path):
+    old, new = "2019/12/31 23:55", "2020/01/01 00:00"
+    data = make_data(
+        daily_files=[
+            ("days/d1/20191231.csv", daily(line(1, old), line(2, new))),
+            ("days/d1/20200101.csv", daily(line(4, old), line(8, new))),
+        ]
+    )
+    for year in (2020, 2019, 2020):
+        land_readings(spark, data, str(tmp_path), year=year)
+    stored = spark.read.parquet(str(tmp_path / "readings"))
+    assert rows_of(stored, "year", "volume") == [(2019, 1), (2019, 4), (2020, 2), (2020, 8)]
+
+
+def test_jobs_open_only_the_landed_months_that_they_need(spark, make_data, tmp_path, capsys):
+    body = daily(line(1, "2019/12/31 08:00"), line(2, "2020/06/24 08:00"))
+    files, calendar = [("days/d1/20200624.csv", body)], [(20200625, "dragon", 1)]
+    tables = make_data(daily_files=files, holiday_calendar=calendar)
+    land_readings(spark, tables, str(tmp_path))
+    # A file that is made unreadable for the test shows whether its folder is opened.
+    write_files(tmp_path, {"readings/year=2021/month=1/source_year=2021/a.parquet": "damaged"})
+    data = Inputs(tables, {"readings": str(tmp_path / "readings")})
+    eves = readings_before_holidays(spark, data)
+    eves.explain("formatted")
+    assert "PartitionFilters" in capsys.readouterr().out
+    assert rows_of(eves, "volume") == [(2,)]
+    assert rows_of(hourly_features(spark, data, year=2019), "volume") == [(1,)]
+    with pytest.raises(Exception, match="year=2021"):
+        hourly_features(spark, data)
+
+
+def test_the_chain_from_slot_files_to_features_loses_no_line(spark, empty_data, tmp_path):
+    old, new = "2019/12/31 23:55", "2020/01/01 00:00"
+    files = {
+        "d1/20191231/a.csv": line(1, old) + line(2, new),
+        "d1/20200101/a.csv": line(4, old) + line(8, new) + line(16, ' "never" ') + "oops\n",
+        "d2/x/20200101/a.csv": line(32, new),
+        "d2/20210101/empty.csv": "",
+    }
+    write_files(tmp_path / "in", files)
+    data = Inputs(empty_data, {"unpacked_files": str(tmp_path / "in")})
+    for _ in range(2):
+        features = slot_files_to_features(spark, data, str(tmp_path))
+        assert rows_of(features, "year", "readings", "volume") == [(2019, 2, 5), (2020, 3, 42)]
+    assert json.loads((tmp_path / "report.json").read_text())["rows"] == {
+        "daily_files": 4,
+        "daily_bad_lines": 1,
+        "daily_readings": 6,
+        "yearly_readings": 6,
+        "landed_readings": 5,
+        "without_valid_time": 1,
+        "features": 2,
+    }
+    timeless = spark.read.parquet(str(tmp_path / "quarantine_2020"))
+    assert rows_of(timeless, "time_text") == [(' "never" ',)]

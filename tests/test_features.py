@@ -105,7 +105,9 @@ def test_month_folders_a_csv_calendar_and_the_built_in_renames_will_do(spark, tm
         pq.write_table(six_columns, folder / "a.parquet")
     write_files(tmp_path, {"days.csv": ",Date Start,Holiday\r\n0,20200125,2.0\r\n1,20200215,0\r\n"})
     paths = {"readings": str(tmp_path / "landed"), "day_calendar": str(tmp_path / "days.csv")}
-    assert rows_of(hourly_features(spark, Inputs(paths=paths))) == FEATURES
+    assert rows_of(hourly_features(spark, Inputs(paths=paths, built_in_renames=True))) == FEATURES
+    with pytest.raises(FileNotFoundError, match="station_aliases"):
+        hourly_features(spark, Inputs(paths=paths))
 
 
 def test_features_can_be_coded_with_a_saved_dictionary(spark, make_data, tmp_path):

@@ -7,12 +7,32 @@ import pytest
 
 from roadpulse.operators.hourly import DELIVERY_ORDER
 from roadpulse.plans.holidays import datasets
+from roadpulse.schemas import MissingColumnsError
 from roadpulse.sources.stages import MARKER
 from roadpulse.sources.tables import Inputs
-from tests.support import assert_same_rows, expected, reading, rows_of, write_tables
+from tests.support import (
+    A,
+    B,
+    assert_same_rows,
+    expected,
+    reading,
+    rows_of,
+    write_files,
+    write_tables,
+)
 
 STAGES = ("labelled", "appended", "rolled_up", "final")
 
+# The same reading in five layouts.
+HEADER, EVE = "Time,S-Station,E-Station,V-Type", f"2020/12/31 08:00,{A},{B},31"
+EXTRACTS = {
+    "prior_lunar.csv": f"{HEADER},Speed,Count\n{EVE},90,10\n",
+    "prior_dragon.csv": f",{HEADER},Speed,Count\n0,{EVE},90,10\n",
+    "prior_moon.csv": f"{HEADER},Count,Speed\r\n{EVE},10,90\r\n",
+    "prior_new_year.csv": f"Count,Speed,{HEADER}\n10,90,{EVE}\n",
+    "prior_national.csv": f'{HEADER},Speed,Count,Abnormal,Note\n{EVE},90,10,0,"two\nlines"\n',
+}
+
 
 @pytest.fixture(scope="module")
 def data(tmp_path_factory):
@@ -86,6 +106,30 @@ def test_extracts_may_be_csv_files_named_after_them(spark, data, tmp_path):
     assert_same_rows(labelled, expected("label_holiday_readings", data))
 
 
+def test_every_extract_is_read_by_its_own_header(spark, make_data, tmp_path):
+    write_files(tmp_path / "my extracts", EXTRACTS)
+    rows = [reading("2020/12/31 08:00", extract_name=name[:-4]) for name in EXTRACTS]
+    data = make_data(pre_holiday_readings=rows)
+    from_csv = Inputs(data, {"pre_holiday_readings": str(tmp_path / "my extracts")})
+    features = datasets.holiday_features(spark, from_csv)
+    assert rows_of(features, "speed", "volume") == [(90.0, 10)] * 5
+    assert_same_rows(features, expected("holiday_features", data))
+    write_files(tmp_path / "my extracts", {"prior_moon.2.csv": f"{HEADER},Speed\n{EVE},90\n"})
+    with pytest.raises(MissingColumnsError, match="volume"):
+        datasets.holiday_features(spark, from_csv)
+
+
+def test_five_extracts_are_appended_by_column_name(spark, tmp_path):
+    write_files(tmp_path, EXTRACTS)
+    paths = {name[:-4]: str(tmp_path / name) for name in EXTRACTS}
+    datasets.append_csv_extracts(spark, Inputs(paths=paths), str(tmp_path))
+    same = ("2020/12/31 08:00", A, B, 31, 90.0, 10)
+    assert rows_of(spark.read.parquet(str(tmp_path / "appended"))) == [
+        *[(*same, None, name, -1) for name in ("Lunar New Year", "New Year", "dragon", "moon")],
+        (*same, 0, "national", -1),
+    ]
+
+
 def test_a_restart_continues_from_the_last_complete_stage(spark, data, tmp_path, monkeypatch):
     def stop(*_):
         raise RuntimeError("stopped")
