@@ -18,7 +18,8 @@ TASK_BYTES = 8 * 1024 * 1024
 
 def batch_count(table: DataFrame) -> int:
     """Enough batches that the state which one of them builds up fits on the executors."""
-    batch_bytes = shuffle_tasks(table.sparkSession) * TASK_BYTES
+    spark = table.sparkSession
+    batch_bytes = min(shuffle_tasks(spark), spark.sparkContext.defaultParallelism) * TASK_BYTES
     return max(MIN_BATCHES, math.ceil(size_in_bytes(table) / batch_bytes))
 
 

@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.functions.measures import is_finite
 from roadpulse.functions.times import month_start
+from roadpulse.operators.cleaning import clean
 from roadpulse.operators.hourly import HOUR_KEY
 from roadpulse.sources.storage import Location
 from roadpulse.sources.stored import MergeTable
@@ -24,6 +26,13 @@ _HOURLY_TOTALS = (
 )
 
 
+def as_versions(readings: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Clean raw readings, but keep one without a measured speed: as 0, which withdraws it."""
+    speed = F.col("speed")
+    versions = clean(readings, aliases, test_speed=False)
+    return versions.withColumn("speed", F.when(is_finite(speed), speed).otherwise(0.0))
+
+
 def latest_versions(readings: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """Per reading, the version received last; ties go to the greater speed, then volume."""
     key = [*READING_KEY, *extra_keys]

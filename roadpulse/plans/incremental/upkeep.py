@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.functions.measures import is_finite
 from roadpulse.functions.times import month_start, quarter_start
 from roadpulse.operators import hourly
 from roadpulse.operators.batches import MIN_BATCHES, by_arrival
 from roadpulse.operators.cleaning import clean
 from roadpulse.operators.dictionary import DICTIONARY_SCHEMA, new_entries
-from roadpulse.operators.merging import hourly_table, latest_versions, versions_table
+from roadpulse.operators.merging import as_versions, hourly_table, latest_versions, versions_table
 from roadpulse.plans import views
+from roadpulse.sources.intake import Intake
 from roadpulse.sources.sinks import materialize
 from roadpulse.sources.storage import output_folder
-from roadpulse.sources.stored import AppendTable
+from roadpulse.sources.stored import AppendTable, MergeTable
 from roadpulse.sources.tables import Data, read_table
 
 
@@ -24,41 +26,38 @@ def upsert_corrected_readings(
 ) -> DataFrame:
     """Keep the latest version of each reading as resends, corrections and withdrawals arrive.
 
-    The readings are merged into the table ``versions`` in ``batches`` periods of arrival. A version
+    New and changed files are merged into ``versions`` in ``batches`` periods of arrival. A version
     without a measured speed withdraws its reading. It stays in the table, hidden from the result,
     so that an older version that comes later cannot bring the reading back.
     """
     table = versions_table(output_folder(spark, output, "upsert_corrected_readings") / "versions")
-    readings = read_table(spark, data, "readings")
     aliases = read_table(spark, data, "station_aliases")
-    speed = F.col("speed")
-    versions = clean(views.by_day(readings), aliases, test_speed=False).withColumns(
-        {
-            "speed": F.when(is_finite(speed), speed).otherwise(0.0),
-            "batch": by_arrival(readings, "received_at", batches),
-        }
-    )
-    waiting = materialize(latest_versions(versions, ["batch"]), "new-versions", ["batch"])
-    for batch in range(batches):
-        table.merge(waiting.where(F.col("batch") == batch))
-    return table.read().where(speed != 0)
+
+    def cut(readings: DataFrame) -> DataFrame:
+        versions = as_versions(views.by_day(readings), aliases)
+        period = by_arrival(readings, "received_at", batches)
+        return latest_versions(versions.withColumn("batch", period), ["batch"])
+
+    _merge_new_readings(table, data, cut, repeats_harmless=True)
+    return table.read().where(F.col("speed") != 0)
 
 
 def refresh_hourly_table(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Bring the stored hourly roll-up ``hourly`` up to date without rebuilding it.
 
     Readings are merged in one batch per quarter of arrival, and a batch rewrites only the months
-    that it has readings for. Each commit notes the last arrival that it covers. A later run takes
-    only what arrived after that, so no reading counts twice, wherever an earlier run stopped.
+    that it has readings for. A later run reads only the files that are new, whenever their rows
+    were received, so every reading counts once, wherever an earlier run stopped.
     """
     table = hourly_table(output_folder(spark, output, "refresh_hourly_table") / "hourly")
-    readings = views.cleaned(spark, data).withColumn("quarter", quarter_start("received_at"))
-    if covered := table.last_commit().get("received_until"):
-        readings = readings.where(F.col("received_at") > F.lit(covered).cast("timestamp_ntz"))
-    totals = materialize(hourly.hourly_totals(readings, ["quarter"]), "new-totals", ["quarter"])
-    quarters = totals.groupBy("quarter").agg(F.max("last_received_at").cast("string"))
-    for quarter, received_until in sorted(quarters.collect()):
-        table.merge(totals.where(F.col("quarter") == quarter), received_until=received_until)
+    aliases = read_table(spark, data, "station_aliases")
+
+    def cut(readings: DataFrame) -> DataFrame:
+        cleaned = clean(views.by_day(readings), aliases)
+        quarter = F.unix_date(quarter_start("received_at"))
+        return hourly.hourly_totals(cleaned.withColumn("batch", quarter), ["batch"])
+
+    _merge_new_readings(table, data, cut, repeats_harmless=False)
     return hourly.describe_hours(table.read()).select(
         "obs_date",
         "hour",
@@ -88,3 +87,20 @@ def extend_segment_dictionary(
     for months in (sightings.where(F.col("first_month") < newest_month), sightings):
         dictionary.append(new_entries(dictionary.read(), months))
     return dictionary.read()
+
+
+def _merge_new_readings(
+    table: MergeTable, data: Data, cut: Callable[[DataFrame], DataFrame], *, repeats_harmless: bool
+) -> None:
+    """Merge the batches that an earlier run left undone, then those that ``cut`` makes of new rows."""
+    intake = Intake(table.folder / "intake")
+
+    def merge_staged() -> None:
+        for batch in intake.batches():
+            if batch.number > table.last_commit()["batch"]:
+                table.merge(batch.read(), batch.number)
+
+    merge_staged()
+    intake.take_new_rows(data, "readings", cut, repeats_harmless=repeats_harmless)
+    merge_staged()
+    intake.release()

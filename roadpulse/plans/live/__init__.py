@@ -1,7 +1,6 @@
 """Jobs that run the live-feed consumers.
 
-With ``feed``, a job consumes whatever is new in that folder and stops; run it on a schedule with
-the same ``output``. Without, it backfills from the stored table, in three ``batches`` or as many
-more as the table's size calls for. An ``output`` is backfilled once: a second run only finishes
-what the first left undone.
+A job consumes what is new and stops; run it on a schedule with the same ``output``. With ``feed`` it
+watches that folder. Without, it follows the stored table, whose new rows are delivered in three
+``batches`` or as many more as the table's size calls for. An ``output`` stays with its first source.
 """

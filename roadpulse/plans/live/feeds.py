@@ -3,24 +3,36 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.functions.measures import sum_or_zero
+from roadpulse.functions.measures import is_car, sum_or_zero
 from roadpulse.models.classifier import SpeedClassifier, fit_classifier
 from roadpulse.models.encoding import class_cells
-from roadpulse.models.settings import FEATURES, SHORT_RUN, BoostSettings
+from roadpulse.models.settings import FEATURES, BoostSettings
 from roadpulse.operators.batches import batch_count, by_arrival, by_hash
 from roadpulse.operators.calendar import with_holiday_code
 from roadpulse.operators.cleaning import clean
 from roadpulse.operators.distribution import spread
 from roadpulse.operators.hourly import FEATURE_COLUMNS, HOUR_KEY
+from roadpulse.operators.labelling import ROW_KEY, training_rows
 from roadpulse.plans import views
 from roadpulse.plans.forecasting.evaluation import HISTORY_END
+from roadpulse.plans.forecasting.fitting import load_with_codes, save_with_codes
+from roadpulse.sources.intake import Intake
 from roadpulse.sources.sinks import materialize
 from roadpulse.sources.storage import Location, output_folder
-from roadpulse.sources.tables import Data, is_parquet, locate, read_feed, read_table, stream_table
+from roadpulse.sources.tables import (
+    FILE_PATTERNS,
+    Data,
+    empty_files,
+    is_parquet,
+    locate,
+    read_feed,
+    read_table,
+)
 from roadpulse.streaming.consumer import Consumer
 from roadpulse.streaming.loading import ArchiveLoader, ResendFilter
 from roadpulse.streaming.replay import replay
@@ -39,8 +51,11 @@ def stream_ingest_archives(
 ) -> DataFrame:
     """Load each daily archive exactly once as it is downloaded; returns what is stored per date."""
     loader = ArchiveLoader(output_folder(spark, output, "stream_ingest_archives"))
+    _consume(spark, data, "daily_archives", loader, feed, batches)
+    if downloads := _watched_folder(spark, data, "daily_archives", feed):
+        loader.quarantine_empty(empty_files(downloads, "daily_archives"))
     return (
-        _consume(spark, data, "daily_archives", loader, feed, batches)
+        loader.result()
         .groupBy("archive_date")
         .agg(
             F.count_distinct("file_path").alias("archives"),
@@ -150,28 +165,44 @@ def stream_model_monitor(
     data: Data,
     output: str | None = None,
     *,
-    cutoff: dt.date = HISTORY_END,
+    feed: str | None = None,
     batches: int | None = None,
-    settings: BoostSettings = SHORT_RUN,
+    cutoff: dt.date = HISTORY_END,
+    settings: BoostSettings = BoostSettings(),
 ) -> DataFrame:
     """Score the hours from ``cutoff`` on as they finish, and track the accuracy day by day.
 
-    The classifier is fitted on the hours before ``cutoff`` and saved as ``model``. A run that is
-    started again keeps that model, so that all stored predictions come from the same one.
+    The classifier is fitted on the hours before ``cutoff`` and saved, with its segment codes, as
+    ``model``; later runs keep it. A ``feed`` delivers finished hours as Parquet files of hourly
+    features. Without one, each run scores the hours that the stored readings have added or changed.
     """
     folder = output_folder(spark, output, "stream_model_monitor")
-    saved = folder / "model"
-    rows = materialize(views.training(spark, data), "training")
-    is_history = F.col("obs_date") < cutoff
+    saved, is_history = folder / "model", F.col("obs_date") < cutoff
+    stored_hours = cache(lambda: materialize(views.training(spark, data), "training"))
     if not SpeedClassifier.is_saved(saved):
-        fitted = fit_classifier(class_cells(rows.where(is_history), FEATURES), FEATURES, settings)
-        if fitted is not None:
-            fitted.save(saved)
-    model = SpeedClassifier.load(saved) if SpeedClassifier.is_saved(saved) else None
-    monitor = ModelMonitor(folder, model)
-    start = F.col("obs_date").cast("timestamp_ntz") + F.col("hour").cast("interval hour")
-    hours = rows.where(~is_history).withColumn("hour_start", start)
-    replay(hours, by_arrival(hours, "hour_start", batches or batch_count(hours)), monitor)
+        history = stored_hours().where(is_history)
+        if fitted := fit_classifier(class_cells(history, FEATURES), FEATURES, settings):
+            save_with_codes(fitted, history, saved)
+    if feed:
+        features = read_feed(Location(spark, feed), "hourly_features")
+        hours, model = training_rows(features, read_table(spark, data, "climb_segments")), None
+    else:
+        hours, model = stored_hours(), None
+    if SpeedClassifier.is_saved(saved):
+        hours, model = load_with_codes(saved, hours)
+    monitor, hours = ModelMonitor(folder, model), hours.where(~is_history)
+
+    def take_unscored(intake: Intake) -> None:
+        unscored = hours.join(monitor.scored_hours(), [*ROW_KEY, "speed_class"], "left_anti")
+        dated = unscored.withColumn("day", F.col("obs_date").cast("timestamp_ntz"))
+        batch = by_arrival(dated, "day", batches or batch_count(stored_hours()))
+        intake.take(dated.withColumn("batch", batch).drop("day"))
+
+    monitor.bind(Location(spark, feed).uri() if feed else "the stored readings")
+    if feed:
+        monitor.catch_up(hours)
+    else:
+        replay(monitor, hours.schema, take_unscored)
     return monitor.result()
 
 
@@ -190,25 +221,39 @@ def _consume(
             return clean(stream, read_table(spark, data, "station_aliases"))
         return stream
 
-    if feed:
-        consumer.catch_up(prepare(read_feed(Location(spark, feed), name)))
+    if folder := _watched_folder(spark, data, name, feed):
+        consumer.bind(folder.uri())
+        consumer.catch_up(prepare(read_feed(folder, name)))
         return consumer.result()
-    table, source = read_table(spark, data, name), locate(spark, data, name)
-    batches = batches or batch_count(table)
-    own_files = len(table.inputFiles()) if is_parquet(source) else 0
-    if consumer.needs_arrival_order or own_files < batches or (consumer.folder / "feed").exists():
-        replay(*_cut_into_batches(table, batches), consumer, prepare)
-    else:
-        consumer.catch_up(prepare(stream_table(source, name, own_files // batches)))
+
+    table = read_table(spark, data, name)
+
+    def cut(rows: DataFrame) -> DataFrame:
+        wanted = rows.where(is_car()) if consumer.cars_only else rows
+        return _with_batch(wanted, batches or batch_count(table))
+
+    def take(intake: Intake) -> None:
+        intake.take_new_rows(data, name, cut, in_order=consumer.needs_arrival_order)
+
+    consumer.bind(f"the stored {name}")
+    replay(consumer, table.schema, take, prepare)
     return consumer.result()
 
 
-def _cut_into_batches(table: DataFrame, batches: int) -> tuple[DataFrame, Column]:
-    """The rows of ``table`` and the batch of each: by arrival, if the table tells when that was."""
+def _watched_folder(spark: SparkSession, data: Data, name: str, feed: str | None) -> Location | None:
+    """The ``feed``, or else the table ``name`` itself if it is a folder of delivered files."""
+    if feed:
+        return Location(spark, feed)
+    source = locate(spark, data, name)
+    return source if name in FILE_PATTERNS and not is_parquet(source) else None
+
+
+def _with_batch(table: DataFrame, batches: int) -> DataFrame:
+    """Add each row's ``batch``: by arrival, if the table tells when that was."""
     if "time_text" in table.columns:
         rows, key, arrival = views.by_day(table), "time_text", "received_at"
     else:
         rows, key, arrival = spread(table, "file_path"), "file_path", "fetched_at"
     if arrival in table.columns:
-        return rows, by_arrival(table, arrival, batches)
-    return rows, by_hash(key, batches)
+        return rows.withColumn("batch", by_arrival(table, arrival, batches))
+    return rows.withColumn("batch", by_hash(key, batches))

@@ -22,6 +22,8 @@ SMALL_PART_BYTES = 256 * 1024 * 1024
 MAX_WAITING_SHARE = 0.1
 MAX_WAITING_BATCHES = 50
 
+_COMMITS_PER_FOLDER = 1000
+
 
 class _BatchedTable:
     def __init__(self, folder: Location, schema: StructType | str) -> None:
@@ -31,30 +33,27 @@ class _BatchedTable:
 
     def last_commit(self) -> dict[str, Any]:
         """What the latest batch recorded; its number ``batch`` is -1 for an empty table."""
-        name = self._commits.last_name("*.json")
-        return (self._commits / name).read_json() if name else {"batch": -1}
+        for folder in reversed(self._commits.names("[0-9]*")):
+            if name := (self._commits / folder).last_name("*.json"):
+                return (self._commits / folder / name).read_json()
+        return {"batch": -1}
 
     def _commit(self, batch: int, **record: Any) -> None:
-        (self._commits / f"{batch:012d}.json").publish_json({"batch": batch, **record})
+        name = f"{batch // _COMMITS_PER_FOLDER:09d}/{batch:012d}.json"
+        (self._commits / name).publish_json({"batch": batch, **record})
 
 
 class AppendTable(_BatchedTable):
-    """A table that only grows. ``folders`` names columns by which readers can skip files."""
-
-    def __init__(
-        self, folder: Location, schema: StructType | str, folders: Sequence[str] = ()
-    ) -> None:
-        super().__init__(folder, schema)
-        self._folders = folders
+    """A table that only grows."""
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add ``rows`` as batch number ``batch``, by default the next one."""
+    def append(self, rows: DataFrame, batch: int | None = None, **notes: Any) -> None:
+        """Add ``rows`` as batch number ``batch``, by default the next one, and commit ``notes``."""
         last = self.last_commit()["batch"]
         batch = last + 1 if batch is None else batch
         if batch > last:
             target = self.folder / f"batch={batch}"
-            write_parquet(rows.select(self.schema.names), target, self._folders)
-            self._commit(batch)
+            write_parquet(rows.select(self.schema.names), target)
+            self._commit(batch, **notes)
 
     def read(self) -> DataFrame:
         """The rows of all committed batches."""
@@ -114,9 +113,11 @@ class MergeTable(_BatchedTable):
             parts |= {part: [name] for part, name in merged.items()}
         self._commit(batch, parts=parts, **notes)
 
-    def read(self) -> DataFrame:
-        """The table as of its last commit."""
-        parts = self.last_commit().get("parts", {}).values()
+    def read(self, only: Iterable[Any] | None = None) -> DataFrame:
+        """The table as of its last commit, or ``only`` some parts; the others are not even listed."""
+        stored = self.last_commit().get("parts", {})
+        wanted = stored if only is None else {f"part={part}" for part in only}
+        parts = [names for part, names in stored.items() if part in wanted]
         settled = self._read(names[0] for names in parts if len(names) == 1)
         unsettled = [name for names in parts if len(names) > 1 for name in names]
         return settled.unionByName(self._combine(self._read(unsettled))) if unsettled else settled

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from roadpulse.functions.times import epoch_seconds, minutes
+from roadpulse.operators.distribution import shuffle_tasks
 from roadpulse.session import changed_settings
+from roadpulse.sources.intake import ChangedInputError
 from roadpulse.sources.storage import Location
 
 # A reading is timely if it lands at most this long before or after its own time.
@@ -23,6 +25,12 @@ class Consumer(ABC):
     needs_arrival_order = False
     """Whether no batch may hold a row that was received before a row of an earlier batch."""
 
+    keeps_state = False
+    """Whether a query holds rows in Spark's state store."""
+
+    cars_only = False
+    """Whether readings of other vehicles are ignored, so that they need not be delivered."""
+
     def __init__(self, folder: Location) -> None:
         self.folder = folder
 
@@ -34,14 +42,22 @@ class Consumer(ABC):
     def result(self) -> DataFrame:
         """The outcome of everything consumed so far."""
 
-    def catch_up(self, stream: DataFrame, settings: Mapping[str, str] | None = None) -> None:
-        """Consume whatever ``stream`` holds that has not been consumed yet, then stop.
-
-        ``settings`` are Spark settings for these queries alone, which copy them as they start.
-        """
-        writers, running = self.writers(stream), []
+    def bind(self, source: str) -> None:
+        """Record where the rows come from. Another source is refused, as it may repeat them."""
+        record = self.folder / "source.json"
+        if not record.exists():
+            record.publish_json({"source": source})
+        elif (bound := record.read_json()["source"]) != source:
+            raise ChangedInputError(f"{self.folder.path} is fed from {bound}, not from {source}")
+
+    def catch_up(self, stream: DataFrame) -> None:
+        """Consume whatever ``stream`` holds that has not been consumed yet, then stop."""
+        spark, writers, running = stream.sparkSession, self.writers(stream), []
+        # Spark never merges the partitions of a stream's state, so there are no more than cores.
+        tasks = min(shuffle_tasks(spark), spark.sparkContext.defaultParallelism)
+        settings = {"spark.sql.shuffle.partitions": str(tasks)} if self.keeps_state else {}
         try:
-            with changed_settings(stream.sparkSession, settings or {}):
+            with changed_settings(spark, settings):
                 for writer in writers:
                     running.append(writer.trigger(availableNow=True).start())
             for query in running:

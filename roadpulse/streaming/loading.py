@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from roadpulse.functions.times import month_start
+from roadpulse.functions.times import date_of
 from roadpulse.operators.distribution import BROADCAST_LIMIT_BYTES, size_in_bytes
 from roadpulse.operators.merging import READING_KEY
 from roadpulse.sources import archives
-from roadpulse.sources.sinks import cached, read_parquet
+from roadpulse.sources.sinks import cached, gather, no_rows, read_parquet, write_parquet
 from roadpulse.sources.storage import Location
-from roadpulse.sources.stored import AppendTable
+from roadpulse.sources.stored import MergeTable
 from roadpulse.streaming.consumer import Consumer
 
 
@@ -22,9 +22,16 @@ class ArchiveLoader(Consumer):
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
         return [self._to_files(archives.landing_rows(stream), "landed", archives.LANDING_FOLDERS)]
 
+    def quarantine_empty(self, files: DataFrame) -> None:
+        """Keep the downloads of zero bytes, which no stream delivers, as ``empty``."""
+        write_parquet(archives.landing_rows(files), self.folder / "empty")
+
     def landed(self) -> DataFrame:
         """Everything stored so far, accepted or quarantined."""
-        return read_parquet(self.folder / "landed", archives.LANDING_SCHEMA)
+        rows = no_rows(self.folder.spark, archives.LANDING_SCHEMA)
+        for table in filter(Location.exists, (self.folder / "landed", self.folder / "empty")):
+            rows = rows.unionByName(read_parquet(table, archives.LANDING_SCHEMA))
+        return rows
 
     def result(self) -> DataFrame:
         return archives.accepted_readings(self.landed())
@@ -34,40 +41,41 @@ class ResendFilter(Consumer):
     """Appends each distinct clean reading to ``readings`` once, however far apart its copies come.
 
     ``dropDuplicates`` would have to hold every reading ever seen as state. Instead, a batch is
-    compared with the stored rows of just the months that it has readings for. A small batch picks
-    its counterparts out of these during the scan, so that they need not be shuffled.
+    compared with the stored rows of just the days that it has readings for. A small batch picks
+    its counterparts out of these during the scan, so that they need not be shuffled. The folders
+    that a day gathers are compacted as they become many.
     """
 
     IDENTITY = ("reading_time", "segment", "vehicle_type", "speed", "volume")
 
     def __init__(self, folder: Location) -> None:
         super().__init__(folder)
-        self._table = AppendTable(
+        self._table = MergeTable(
             folder / "readings",
             "reading_time timestamp_ntz, segment string, vehicle_type int, speed double,"
-            " volume bigint, month date",
-            ["month"],
+            " volume bigint",
+            lambda distinct_rows: distinct_rows,
+            date_of("reading_time"),
         )
 
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
         return [self._by_batch(stream.select(*self.IDENTITY), "readings", self._store)]
 
     def result(self) -> DataFrame:
-        return self._table.read().select(*self.IDENTITY)
+        return self._table.read()
 
     def _store(self, readings: DataFrame, batch: int) -> None:
-        month = month_start("reading_time").alias("month")
-        with cached(readings):
-            months = [row["month"] for row in readings.select(month).distinct().collect()]
-            known = self._table.read().where(F.col("month").isin(months))
-            if size_in_bytes(readings) <= BROADCAST_LIMIT_BYTES:
+        with cached(readings.withColumn("day", date_of("reading_time"))) as dated:
+            days = dated.select(F.col("day").cast("string")).distinct().collect()
+            known = self._table.read(only=[row.day for row in days])
+            if size_in_bytes(dated) <= BROADCAST_LIMIT_BYTES:
                 key = list(READING_KEY)
-                known = known.join(F.broadcast(readings.select(key)), key, "left_semi")
-            # Only stored rows have a month, so a reading whose copies all lack one is new.
+                known = known.join(F.broadcast(dated.select(key)), key, "left_semi")
+            # Only arriving rows have a day, so a reading whose copies all have one is new.
             unseen = (
-                known.unionByName(readings, allowMissingColumns=True)
+                known.unionByName(dated, allowMissingColumns=True)
                 .groupBy(*self.IDENTITY)
-                .agg(F.count("month").alias("stored_copies"))
-                .where(F.col("stored_copies") == 0)
+                .agg(F.when(F.count("day") == F.count("*"), F.max("day")).alias("day"))
+                .dropna(subset="day")
             )
-            self._table.append(unseen.select(*self.IDENTITY, month), batch)
+            self._table.merge(gather(unseen, ["day"]), batch)

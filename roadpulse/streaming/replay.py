@@ -1,58 +1,45 @@
-"""Backfilling a consumer by delivering a stored table to it as if it were arriving."""
+"""Feeding a consumer from a stored table, by delivering its new rows as if they were arriving."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from roadpulse.operators.batches import TASK_BYTES
-from roadpulse.operators.distribution import shuffle_tasks, size_in_bytes
+from roadpulse.sources.intake import Intake
+from roadpulse.sources.tables import stream_reader
 from roadpulse.streaming.consumer import Consumer
 
-# Readings compress so well that a row group of the usual size would keep one task busy for minutes.
-_ROWS_PER_ROW_GROUP = 100_000
-
 
 def replay(
-    table: DataFrame,
-    batch: Column,
     consumer: Consumer,
+    schema: StructType,
+    take: Callable[[Intake], object],
     prepare: Callable[[DataFrame], DataFrame] = lambda stream: stream,
 ) -> None:
-    """Deliver all of ``table`` to ``consumer``, one ``batch`` after another.
+    """Finish what an earlier run left undone, then deliver what ``take`` stages.
 
-    The batches are written once, to a place that the stream does not see, and are then published
-    in order. The consumer catches up with each before the next appears, so none is seen in part.
-    A replay that was stopped continues with the batches that are still waiting.
+    The batches are published one at a time, and the consumer catches up with each before the next
+    appears, so none is seen in part or out of turn. The staged copy is removed at the end.
 
     Args:
-        prepare: applied to the stream of the table's rows before the consumer gets it.
+        schema: that of the staged rows.
+        prepare: applied to the stream of these rows before the consumer gets it.
     """
-    spark, feed = table.sparkSession, consumer.folder / "feed"
-    waiting = feed / "_waiting"
-    is_new = not (waiting / "_READY").exists()
-    if is_new:
-        writer = table.withColumn("batch", batch).write.mode("overwrite").partitionBy("batch")
-        writer.option("parquet.block.row.count.limit", _ROWS_PER_ROW_GROUP).parquet(waiting.path)
-        (waiting / "_READY").publish_json({})
-    numbers = sorted(int(name.removeprefix("batch=")) for name in waiting.names("batch=*"))
-    settings = _stream_settings(spark, size_in_bytes(table) / max(1, len(numbers)))
-    reader = spark.readStream.schema(table.schema)
-    stream = prepare(reader.parquet(feed.path, recursiveFileLookup=True))
-    if not (is_new and numbers):
-        consumer.catch_up(stream, settings)
-    for number in numbers:
-        (waiting / f"batch={number}").publish_as(feed / f"delivery-{number}")
-        consumer.catch_up(stream, settings)
-
-
-def _stream_settings(spark: SparkSession, batch_bytes: float) -> dict[str, str]:
-    needed = max(spark.sparkContext.defaultParallelism, math.ceil(batch_bytes / TASK_BYTES))
-    return {
-        # Spark never merges the partitions of a stream's state, so they are fitted to the batches.
-        "spark.sql.shuffle.partitions": str(min(shuffle_tasks(spark), needed)),
-        # The next delivery follows at once, so no empty batch is needed to move the watermark.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
+    intake = Intake(consumer.folder / "intake")
+    intake.staged.make_folder()
+    reader = stream_reader(consumer.folder.spark).schema(schema)
+    stream = prepare(reader.parquet(intake.staged.path, recursiveFileLookup=True))
+
+    def deliver_waiting() -> None:
+        for batch in intake.batches():
+            if batch.reveal():
+                consumer.catch_up(stream)
+
+    if intake.batches():
+        consumer.catch_up(stream)
+        deliver_waiting()
+    take(intake)
+    deliver_waiting()
+    intake.release()

@@ -12,8 +12,9 @@ from roadpulse.operators.cleaning import clean
 from roadpulse.operators.hourly import describe_hours, hourly_totals
 from roadpulse.operators.merging import hourly_table
 from roadpulse.sources import lines
+from roadpulse.sources.sinks import cached
 from roadpulse.sources.storage import Location
-from roadpulse.sources.stored import MergeTable
+from roadpulse.sources.stored import AppendTable, MergeTable
 from roadpulse.streaming.consumer import Consumer, is_timely, with_watermark
 
 
@@ -40,11 +41,12 @@ class SlotFileRollup(HourlyRollup):
     def __init__(self, folder: Location, aliases: DataFrame) -> None:
         super().__init__(folder)
         self._aliases = aliases
+        self._quarantine = AppendTable(folder / "quarantine", lines.BAD_LINE_SCHEMA)
 
-    def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        judged = lines.slot_file_lines(stream)
-        readings = clean(lines.good_lines(judged), self._aliases)
-        return [*super().writers(readings), self._to_files(lines.bad_lines(judged), "quarantine")]
+    def _store(self, files: DataFrame, batch: int) -> None:
+        with cached(lines.slot_file_lines(files)) as judged:
+            self._quarantine.append(lines.bad_lines(judged), batch)
+            super()._store(clean(lines.good_lines(judged), self._aliases), batch)
 
 
 class SlidingSpeed(Consumer):
@@ -54,7 +56,7 @@ class SlidingSpeed(Consumer):
     readings that are not timely go to ``set_aside``.
     """
 
-    needs_arrival_order = True
+    needs_arrival_order = keeps_state = cars_only = True
 
     LENGTH = "15 minutes"
     STEP = "5 minutes"

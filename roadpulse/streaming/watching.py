@@ -8,16 +8,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from roadpulse.functions.measures import is_car, is_congested, is_free, speed_class
 from roadpulse.functions.stations import end_of, start_of
-from roadpulse.functions.times import minutes, month_start
-from roadpulse.sources.sinks import no_rows, read_parquet, write_parquet
+from roadpulse.functions.times import minutes, month_start, seconds_between
+from roadpulse.sources.sinks import cached
 from roadpulse.sources.storage import Location
 from roadpulse.sources.stored import AppendTable, MergeTable
-from roadpulse.streaming.consumer import TOLERANCE_MINUTES, Consumer, is_timely, with_watermark
+from roadpulse.streaming.consumer import TOLERANCE_MINUTES, Consumer, is_timely
 
 
 class StatusBoard(Consumer):
     """Keeps each segment's most recent car speed in ``status``; a late row never replaces it."""
 
+    cars_only = True
+
     def __init__(self, folder: Location) -> None:
         super().__init__(folder)
         self._table = MergeTable(
@@ -45,12 +47,12 @@ class StatusBoard(Consumer):
 class JamAlerts(Consumer):
     """Raises one alert per lasting jam on a segment.
 
-    Timely congested car readings form one jam as long as they are at most ``GAP_MINUTES`` apart. A
-    jam is appended to ``alerts`` when no timely reading can change it any more. The jams that are
-    still open are listed in ``ongoing``, and may go on when the feed does.
+    Timely congested car readings form one jam as long as they are at most ``GAP_MINUTES`` apart.
+    Every batch stores the jams that are still open in ``ongoing``, so a jam shows as soon as it is
+    seen. It moves on to ``alerts`` when no timely reading can change it any more.
     """
 
-    needs_arrival_order = True
+    needs_arrival_order = cars_only = True
 
     GAP_MINUTES = 10
     LASTING_MINUTES = 10
@@ -60,42 +62,56 @@ class JamAlerts(Consumer):
         " min_speed double"
     )
 
-    def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        # A session excludes its end, so it is made a moment longer than the greatest gap.
-        session = F.session_window("event_time", f"{self.GAP_MINUTES} minutes 1 millisecond")
-        jams = (
-            with_watermark(stream.where(is_car() & is_congested() & is_timely()))
-            .groupBy(session, "segment")
-            .agg(
-                F.min("reading_time").alias("first_time"),
-                F.max("reading_time").alias("last_time"),
-                F.count("*").alias("readings"),
-                F.min("speed").alias("min_speed"),
-            )
-        )
-        return [self._to_files(self._lasting(jams), "alerts")]
+    def __init__(self, folder: Location) -> None:
+        super().__init__(folder)
+        self._alerts = AppendTable(folder / "alerts", self._SCHEMA)
+        self._ongoing = AppendTable(folder / "ongoing", self._SCHEMA)
 
-    def closed(self) -> DataFrame:
-        """The alerts of the jams that are over."""
-        return read_parquet(self.folder / "alerts", self._SCHEMA)
+    def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
+        cars = stream.where(is_car() & is_timely())
+        timely = cars.select("segment", "reading_time", "speed", "received_at")
+        return [self._by_batch(timely, "alerts", self._store)]
 
     def ongoing(self) -> DataFrame:
-        """Save and return the alerts of the jams that were still open after the last batch."""
-        checkpoint = self.checkpoint("alerts")
-        if not (checkpoint / "state").exists():
-            return no_rows(self.folder.spark, self._SCHEMA)
-        state = self.folder.spark.read.format("statestore").load(checkpoint.path)
-        # A state value holds the grouping columns and then the aggregates, in their order.
-        layout = f"struct<session_window struct<start timestamp, end timestamp>, {self._SCHEMA}>"
-        jams = state.select(F.col("value").cast(layout).alias("jam")).select("jam.*")
-        return write_parquet(self._lasting(jams), self.folder / "ongoing")
+        """The alerts of the jams that were still open after the last batch."""
+        return self._lasting(self._ongoing.read_batch(self._alerts.last_commit()["batch"]))
 
     def result(self) -> DataFrame:
-        return self.closed().unionByName(self.ongoing())
+        return self._alerts.read().unionByName(self.ongoing())
+
+    def _store(self, cars: DataFrame, batch: int) -> None:
+        with cached(cars):
+            slow = (
+                cars.where(is_congested())
+                .groupBy("segment", F.col("reading_time").alias("first_time"))
+                .agg(F.count("*").alias("readings"), F.min("speed").alias("min_speed"))
+                .withColumn("last_time", F.col("first_time"))
+            )
+            settled_before = F.max("received_at") - minutes(TOLERANCE_MINUTES + self.GAP_MINUTES)
+            is_over = (F.col("last_time") < cars.agg(settled_before).scalar()).eqNullSafe(True)
+            with cached(self._joined(slow.unionByName(self._ongoing.read_batch(batch - 1)))) as jams:
+                self._ongoing.append(jams.where(~is_over), batch)
+                self._alerts.append(self._lasting(jams.where(is_over)), batch)
+
+    def _joined(self, spells: DataFrame) -> DataFrame:
+        """Join the spells of a segment that are at most the gap apart."""
+        reach = seconds_between(F.col("first_time"), F.col("last_time")) + 60 * self.GAP_MINUTES
+        # A session excludes its end, so it is made a moment longer.
+        session = F.session_window("first_time", F.format_string("%d seconds 1 millisecond", reach))
+        return (
+            spells.groupBy(session, "segment")
+            .agg(
+                F.min("first_time").alias("first_time"),
+                F.max("last_time").alias("last_time"),
+                F.sum("readings").alias("readings"),
+                F.min("min_speed").alias("min_speed"),
+            )
+            .drop("session_window")
+        )
 
     def _lasting(self, jams: DataFrame) -> DataFrame:
         duration = F.col("last_time") - F.col("first_time")
-        return jams.where(duration >= minutes(self.LASTING_MINUTES)).drop("session_window")
+        return jams.where(duration >= minutes(self.LASTING_MINUTES))
 
 
 class QueueTailWarnings(Consumer):
@@ -106,7 +122,7 @@ class QueueTailWarnings(Consumer):
     can still meet. So a warning is out with the batch that completes it, and is updated in place.
     """
 
-    needs_arrival_order = True
+    needs_arrival_order = cars_only = True
 
     def __init__(self, folder: Location) -> None:
         super().__init__(folder)

@@ -2,16 +2,19 @@ from __future__ import annotations
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.plans.incremental import upkeep
 from roadpulse.sources import stored
+from roadpulse.sources.intake import ChangedInputError
 from roadpulse.sources.sinks import materialize
 from roadpulse.sources.stages import Stages
 from roadpulse.sources.storage import Location, shared_folder
 from roadpulse.sources.stored import AppendTable, MergeTable
-from tests.support import A, B, C, D, reading, rows_of, stopping_at_commit, write_files
+from roadpulse.sources.tables import Inputs
+from tests.support import A, B, C, D, arrow_table, reading, rows_of, stopping_at_commit, write_files
 
 SCHEMA = "key int, amount bigint"
 
@@ -82,6 +85,31 @@ def test_a_refresh_counts_every_reading_once_across_stops_and_reruns(spark, make
         assert rows_of(table, "readings", "speed") == [(4, 60.0)]
 
 
+def test_a_refresh_takes_new_files_whenever_their_rows_were_received(spark, empty_data, tmp_path):
+    data = Inputs(empty_data, {"readings": str(tmp_path / "table")})
+    for count, delay in enumerate((10, 10, 5), 1):
+        (tmp_path / f"table/month={count}").mkdir(parents=True)
+        rows = arrow_table("readings", [reading(delay=delay)])
+        pq.write_table(rows, tmp_path / f"table/month={count}/a.parquet")
+        table = upkeep.refresh_hourly_table(spark, data, str(tmp_path))
+        assert rows_of(table, "readings") == [(count,)]
+
+
+def test_a_refresh_refuses_a_table_whose_old_rows_changed(spark, make_data, tmp_path):
+    upkeep.refresh_hourly_table(spark, make_data(readings=[reading()]), str(tmp_path))
+    rewritten = make_data(readings=[reading(volume=11), reading()])
+    with pytest.raises(ChangedInputError):
+        upkeep.refresh_hourly_table(spark, rewritten, str(tmp_path))
+
+
+def test_an_upsert_without_new_input_writes_nothing(spark, make_data, tmp_path):
+    data, written = make_data(readings=[reading()]), []
+    for _ in range(2):
+        assert upkeep.upsert_corrected_readings(spark, data, str(tmp_path)).count() == 1
+        written.append({path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")})
+    assert written[0] == written[1]
+
+
 def test_extending_the_dictionary_keeps_every_code(spark, make_data, tmp_path):
     march = make_data(readings=[reading("2020/03/09 07:00", C, D)])
     april = make_data(readings=[reading("2020/04/09 07:00", *ends) for ends in ((B, C), (A, B))])

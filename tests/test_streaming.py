@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from roadpulse.plans.live import feeds
+from roadpulse.sources.intake import ChangedInputError
 from roadpulse.sources.tables import Inputs
 from tests.support import (
     A,
@@ -49,6 +50,7 @@ def deliver(spark, empty_data, tmp_path):
         (feeds.stream_drop_resends, False),
         (feeds.stream_segment_status, False),
         (feeds.stream_sliding_speed, True),
+        (feeds.stream_congestion_alerts, True),
         (feeds.stream_queue_tail_warnings, True),
     ],
 )
@@ -61,20 +63,42 @@ def test_a_stop_around_a_commit_loses_and_doubles_nothing(
     assert_same_rows(resumed, expected(job.__name__, awkward_data))
 
 
-@pytest.mark.parametrize("job", [feeds.stream_drop_resends, feeds.stream_congestion_alerts])
-def test_a_table_of_many_files_is_copied_only_if_order_matters(spark, awkward_data, tmp_path, job):
-    spark.read.parquet(f"{awkward_data}/readings.parquet").repartition(6).write.parquet(
-        str(tmp_path / "readings")
-    )
-    data = Inputs(awkward_data, {"readings": str(tmp_path / "readings")})
-    assert_same_rows(job(spark, data, str(tmp_path)), expected(job.__name__, awkward_data))
-    assert (tmp_path / "feed").exists() == (job is feeds.stream_congestion_alerts)
-    assert len(list(tmp_path.glob("checkpoints/*/commits/[0-9]*"))) >= 3
+@pytest.mark.parametrize(
+    "job, table, order",
+    [
+        (feeds.stream_hourly_features, "readings", "time_text"),
+        (feeds.stream_drop_resends, "readings", "volume"),
+        (feeds.stream_sliding_speed, "readings", "received_at"),
+        (feeds.stream_congestion_alerts, "readings", "received_at"),
+        (feeds.stream_slot_files, "unpacked_files", "file_path"),
+    ],
+)
+def test_a_run_after_the_table_grew_equals_one_unbroken_run(
+    spark, awkward_data, tmp_path, job, table, order
+):
+    rows = pq.read_table(f"{awkward_data}/{table}.parquet").sort_by(order)
+    data, third = Inputs(awkward_data, {table: str(tmp_path / "table")}), len(rows) // 3 + 1
+    (tmp_path / "table").mkdir()
+    for files, batches in (((0, 1), 1), ((2,), 2), ((), 4)):
+        for file in files:
+            pq.write_table(rows.slice(file * third, third), tmp_path / f"table/{file}.parquet")
+        result = job(spark, data, str(tmp_path), batches=batches)
+    assert_same_rows(result, expected(job.__name__, awkward_data))
+    assert not list(tmp_path.glob("intake/staged/*"))
+
+
+def test_an_output_refuses_another_source_and_rows_out_of_order(spark, make_data, tmp_path):
+    job, output = feeds.stream_queue_tail_warnings, str(tmp_path / "out")
+    job(spark, make_data(readings=[reading()]), output)
+    with pytest.raises(ChangedInputError, match="fed from"):
+        job(spark, make_data(), output, feed=str(tmp_path))
+    with pytest.raises(ChangedInputError, match="received before"):
+        job(spark, make_data(readings=[reading(), reading(delay=9)]), output)
 
 
 def test_a_replay_leaves_the_sessions_settings_as_they_were(spark, make_data):
     before = spark.conf.getAll
-    feeds.stream_segment_status(spark, make_data(readings=[reading()]))
+    feeds.stream_sliding_speed(spark, make_data(readings=[reading()]))
     assert spark.conf.getAll == before
 
 
@@ -86,8 +110,9 @@ def test_a_delayed_reading_joins_two_jams_into_one_alert(spark, deliver, tmp_pat
     assert rows_of(deliver(job, slow("01:50"), slow("02:10"))) == []
     jam = (f"{A}-{B}", at("2020-03-08 01:50"), at("2020-03-08 02:10"), 3, 30.0)
     assert rows_of(deliver(job, slow("02:00", delay=60))) == [jam]
-    assert rows_of(deliver(job, slow("09:00"))) == [jam]
-    assert rows_of(spark.read.parquet(str(tmp_path / "out/alerts"))) == [jam]
+    assert rows_of(spark.read.parquet(str(tmp_path / "out/ongoing/batch=1"))) == [jam]
+    assert rows_of(deliver(job, reading("2020/03/08 03:20", delay=1))) == [jam]
+    assert rows_of(spark.read.parquet(str(tmp_path / "out/alerts"))) == [(*jam, 2)]
 
 
 def test_the_watermark_drops_no_timely_reading(spark, deliver, tmp_path):
@@ -113,7 +138,7 @@ def test_slot_files_are_read_once_as_they_appear(spark, empty_data, tmp_path):
         write_files(tmp_path, {f"in/d1/20200309/{number}.csv": LINE + "oops"})
         hours = feeds.stream_slot_files(spark, empty_data, str(tmp_path), feed=str(tmp_path / "in"))
         assert rows_of(hours, "readings") == [(number,)]
-    assert rows_of(spark.read.parquet(str(tmp_path / "quarantine"))) == [
+    assert rows_of(spark.read.parquet(str(tmp_path / "quarantine")), "file_path", "line") == [
         ("in/d1/20200309/1.csv", "oops"),
         ("in/d1/20200309/2.csv", "oops"),
     ]
@@ -121,9 +146,11 @@ def test_slot_files_are_read_once_as_they_appear(spark, empty_data, tmp_path):
 
 def test_archives_are_loaded_once_as_they_appear(spark, empty_data, tmp_path):
     payload = tar_gz([("20200309/a.csv", LINE)])
-    write_files(tmp_path, {"in/d0/20200309.tar.gz": payload[:30]})
+    write_files(tmp_path, {"in/d0/20200309.tar.gz": payload[:30], "in/d0/20200310.tar.gz": b""})
     for number in (1, 2):
         write_files(tmp_path, {f"in/d{number}/20200309.tar.gz": payload})
         os.utime(tmp_path / f"in/d{number}/20200309.tar.gz", (0, 0))
         days = feeds.stream_ingest_archives(spark, empty_data, str(tmp_path), feed=f"{tmp_path}/in")
         assert rows_of(days, "archives", "readings") == [(number, number)]
+    empty = spark.read.parquet(str(tmp_path / "empty"))
+    assert rows_of(empty, "file_path", "problem") == [("in/d0/20200310.tar.gz", "unreadable")]
