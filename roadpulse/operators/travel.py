@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Iterator
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from roadpulse.functions.stations import carriageway_of, end_of, length_km, start_of
+from roadpulse.functions.stations import STATION_LENGTH, carriageway_of, end_of, length_km, start_of
 from roadpulse.functions.times import epoch_seconds, from_epoch_seconds, hour_start
 from roadpulse.operators.distribution import computed_once, shuffle_tasks
 from roadpulse.operators.ranking import exact_quantiles
@@ -29,7 +30,7 @@ _TRIP = pa.schema(
         "segments": pa.int32(),
         "km": pa.float64(),
         "minutes": pa.float64(),
-        "visited": pa.list_(pa.string()),
+        "most_segments": pa.int64(),
     }
 )
 _TRIP_SCHEMA = from_arrow_schema(_TRIP)
@@ -80,7 +81,7 @@ def timed_trips(cars: DataFrame) -> DataFrame:
     finished = []
     while True:
         driven = materialize(driven, "trips")
-        finished.append(driven.where(F.col("day").isNull()).drop(*_BLOCK, "visited"))
+        finished.append(driven.where(F.col("day").isNull()).drop(*_BLOCK, "most_segments"))
         under_way = driven.where(F.col("day").isNotNull())
         if under_way.isEmpty():
             break
@@ -104,7 +105,8 @@ def _onward_legs(cars: DataFrame) -> DataFrame:
         with_length(speeds.groupBy("segment").agg(F.sum("rows").alias("rows")))
         .withColumn("choice", F.row_number().over(most_used))
         .where(F.col("choice") == 1)
-        .select("segment", "length_km")
+        .groupBy(carriageway_of("segment"))
+        .applyInArrow(_with_longest_trip, "segment string, length_km double, most_segments bigint")
     )
     hour = F.floor(epoch_seconds(F.col("hour_start")) / 3600)
     return speeds.join(onward, "segment").select(
@@ -115,34 +117,56 @@ def _onward_legs(cars: DataFrame) -> DataFrame:
         end_of("segment").alias("next_station"),
         F.col("length_km").alias("km"),
         (60 * F.col("length_km") / F.col("speed")).alias("minutes"),
+        "most_segments",
     )
 
 
+def _with_longest_trip(onward: pa.Table) -> pa.Table:
+    """Add how many segments a trip that starts on each can drive before it ends or would circle."""
+    segments = onward["segment"].to_pylist()
+    following = {name[:STATION_LENGTH]: name[-STATION_LENGTH:] for name in segments}
+    most: dict[str, int] = {}
+    for station in following:
+        path: dict[str, int] = {}
+        while station in following and station not in most and station not in path:
+            path[station], station = len(path), following[station]
+        circle = list(path)[path.get(station, len(path)) :]
+        most |= dict.fromkeys(circle, len(circle) - 1)
+        for station in reversed(path):
+            most.setdefault(station, 1 + most.get(following[station], 0))
+    longest = pa.array([most[name[:STATION_LENGTH]] for name in segments])
+    return onward.select(["segment", "length_km"]).append_column("most_segments", longest)
+
+
 def _start_trips(legs: pa.Table) -> pa.Table:
-    starts = _rows(legs, (*_BLOCK, "station", "hour"))
-    return _drive_block(((*start, start[2], 0, 0.0, 0.0, [start[2]]) for start in starts), legs)
+    start = [legs[name] for name in (*_BLOCK, "station", "hour", "station")]
+    driven = [np.zeros(legs.num_rows, kind) for kind in (np.int32, float, float)]
+    return _resume_trips(pa.table([*start, *driven, legs["most_segments"]], schema=_TRIP), legs)
 
 
 def _resume_trips(trips: pa.Table, legs: pa.Table) -> pa.Table:
-    return _drive_block(_rows(trips, _TRIP.names), legs)
-
-
-def _drive_block(trips: Iterable[tuple], legs: pa.Table) -> pa.Table:
-    """Drive each trip until it ends, which leaves its ``day`` null, or reaches a later day."""
-    ways = _rows(legs, ("next_station", "km", "minutes"))
-    onward = dict(zip(_rows(legs, ("station", "hour")), ways))
-    driven = []
-    for carriageway, day, origin, departure, station, segments, km, minutes, stops in trips:
-        visited = set(stops)
-        while (way := onward.get((station, departure + minutes // 60))) and way[0] not in visited:
-            station, segments, km, minutes = way[0], segments + 1, km + way[1], minutes + way[2]
-            visited.add(station)
-        day_reached = (departure + minutes // 60) // 24
-        goes_on = day < day_reached <= _LAST_DAY
-        day, stops = (int(day_reached), sorted(visited)) if goes_on else (None, None)
-        driven.append((carriageway, day, origin, departure, station, segments, km, minutes, stops))
-    return pa.table(list(zip(*driven)), schema=_TRIP)
-
-
-def _rows(table: pa.Table, columns: Iterable[str]) -> Iterator[tuple]:
-    return zip(*(table[name].to_numpy().tolist() for name in columns))
+    """Advance all trips together until each ends, which leaves its ``day`` null, or leaves the day."""
+    ends = (trips["destination"], legs["station"], legs["next_station"])
+    stations = pc.unique(pa.concat_arrays([column.combine_chunks() for column in ends]))
+    at, start, end = (pc.index_in(column, stations).to_numpy().copy() for column in ends)
+    day, departure = trips["day"][0].as_py(), trips["departure"].to_numpy()
+    leg_at = np.full((len(stations), 25), -1)
+    leg_at[start, legs["hour"].to_numpy() - 24 * day] = np.arange(legs.num_rows)
+    leg_km, leg_minutes = legs["km"].to_numpy(), legs["minutes"].to_numpy()
+    segments, km, minutes, most = (trips[name].to_numpy().copy() for name in _TRIP.names[-4:])
+
+    moving = np.arange(trips.num_rows)
+    while len(moving):
+        hour = np.minimum(departure[moving] - 24 * day + np.floor(minutes[moving] / 60), 24)
+        leg = leg_at[at[moving], hour.astype(int)]
+        drives = (leg >= 0) & (segments[moving] < most[moving])
+        moving, leg = moving[drives], leg[drives]
+        at[moving] = end[leg]
+        segments[moving] += 1
+        km[moving] += leg_km[leg]
+        minutes[moving] += leg_minutes[leg]
+
+    reached = np.minimum(np.floor((departure + np.floor(minutes / 60)) / 24), _LAST_DAY + 1)
+    next_day = pa.array(reached.astype(np.int64), mask=(reached == day) | (reached > _LAST_DAY))
+    where = [trips["carriageway"], next_day, trips["origin"], departure, stations.take(at)]
+    return pa.table([*where, segments, km, minutes, most], schema=_TRIP)

@@ -92,6 +92,12 @@ def test_a_trip_takes_each_segment_at_the_speed_of_the_hour_it_enters_it(spark,
     assert rows_of(trip) == [(A, at("2020-03-09 23:00"), D, 3, 15.0, 75.0 + 2400.0 + 6.0)]
 
 
+def test_a_trip_ends_before_it_would_go_in_a_circle(spark, make_data):
+    data = make_data(readings=[reading(start=a, end=b) for a, b in ((A, B), (B, C), (C, D), (D, B))])
+    trips = rows_of(timed_trip_times(spark, data), "origin", "destination", "segments")
+    assert trips == [(A, D, 3), (B, D, 2), (C, B, 2), (D, C, 2)]
+
+
 def test_a_busy_junction_is_not_searched_pair_by_pair(spark, make_data):
     hub, spokes = "01F5000S", range(3000)
     ends = [(f"01F{n:04d}S", hub) for n in spokes] + [(hub, f"01H{n:04d}S") for n in spokes]
