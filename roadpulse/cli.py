@@ -23,11 +23,9 @@ from roadpulse.session import build_session
 from roadpulse.sources.storage import Location
 from roadpulse.sources.tables import Inputs
 
-# Where the Python default is a short trial, the command line defaults to the full run.
-_FULL_RUN = {"candidates": tuning.CANDIDATES, "max_rounds": None}
 _HELP = {
     "output": "folder for what the job stores; default: a new one under spark.checkpoint.dir",
-    "feed": "folder to take new files from; default: backfill from the stored table",
+    "feed": "folder to take new files from; default: follow the stored table",
 }
 
 
@@ -44,7 +42,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         else getattr(arguments, option.name)
         for option in _options(job)
     }
-    result = job(spark, Inputs(arguments.data, dict(arguments.table)), **options)
+    data = Inputs(arguments.data, dict(arguments.table), arguments.built_in_renames)
+    result = job(spark, data, **options)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
@@ -72,6 +71,9 @@ def build_parser() -> argparse.ArgumentParser:
             default=[],
             help="an input table that lies elsewhere; may be repeated",
         )
+        command.add_argument(
+            "--built-in-renames", action="store_true", help="do without a table of station aliases"
+        )
         command.add_argument("--save", metavar="PATH", help="new folder for the result, as Parquet")
         for option in _options(job):
             _add_option(command, option)
@@ -96,7 +98,7 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
     command.add_argument(
         _flag(option.name),
         type=dt.date.fromisoformat if kind is dt.date else kind,
-        default=_FULL_RUN.get(option.name, option.default),
+        default=option.default,
         help=_HELP.get(option.name, "default: %(default)s"),
     )
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
@@ -9,9 +12,11 @@ from pyspark.sql import functions as F
 
 from roadpulse.sources.sinks import materialize
 
+log = logging.getLogger(__name__)
+
 HOURS = range(24)
+MAX_STEPS = 200
 
-_MAX_STEPS = 200
 _MAX_STARTS = 10
 
 
@@ -26,10 +31,22 @@ def daily_profiles(cars: DataFrame) -> DataFrame:
     return by_hour.groupBy("segment").agg(F.array(curve).alias("profile"))
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """Add each profile's k-means ``cluster_id`` and its ``distance`` from that cluster's mean."""
+def cluster_profiles(
+    profiles: DataFrame,
+    clusters: int,
+    seed: int,
+    max_steps: int = MAX_STEPS,
+    report: Callable[..., object] = dict,
+) -> DataFrame:
+    """Add each profile's k-means ``cluster_id`` and its ``distance`` from that cluster's mean.
+
+    ``report`` is called with the ``steps`` taken and whether the means had ``converged``.
+    """
     profiles = materialize(profiles, "profiles")
-    grouped = _assign(profiles, clusters, seed)
+    grouped, steps = _assign(profiles, clusters, seed, max_steps)
+    report(steps=steps, converged=steps < max_steps)
+    if steps >= max_steps:
+        log.warning("the clusters had not settled after %d steps", steps)
     mean_curve = F.array([F.avg(F.col("profile")[hour]) for hour in HOURS])
     centres = grouped.groupBy("cluster_id").agg(mean_curve.alias("centre"))
     squares = F.zip_with("profile", "centre", lambda own, mean: (own - mean) ** 2)
@@ -39,16 +56,16 @@ def cluster_profiles(profiles: DataFrame, clusters: int, seed: int) -> DataFrame
     )
 
 
-def _assign(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
+def _assign(profiles: DataFrame, clusters: int, seed: int, max_steps: int) -> tuple[DataFrame, int]:
     shapes = profiles.select("profile").distinct()
     if shapes.count() <= clusters:
         number = F.row_number().over(Window.orderBy("profile")) - 1
-        return profiles.join(shapes.withColumn("cluster_id", number), "profile")
+        return profiles.join(shapes.withColumn("cluster_id", number), "profile"), 0
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    kmeans = KMeans(k=clusters, maxIter=_MAX_STEPS, tol=1e-6, predictionCol="cluster_id")
+    kmeans = KMeans(k=clusters, maxIter=max_steps, tol=1e-6, predictionCol="cluster_id")
     # An unlucky start can leave a cluster without members.
     for start in range(_MAX_STARTS):
         model = kmeans.setSeed(seed + start).fit(points)
         if all(model.summary.clusterSizes):
-            return model.transform(points)
+            return model.transform(points), model.summary.numIter
     raise ValueError(f"the profiles do not fall into {clusters} groups; ask for fewer")

@@ -32,6 +32,6 @@ def predict_speed(
     examples = prepare(materialize(cells, "speed-cells"), features, "speed")
     if examples is None:
         return rows.withColumn("predicted_speed", F.lit(FREE_ABOVE))
-    trees = GBTRegressor(labelCol="target", **settings.as_mllib(seed)).fit(examples.points)
-    predictions = trees.transform(examples.encoder.encode(rows))
+    trees = GBTRegressor(labelCol="target", **settings.as_mllib(seed, examples.rows))
+    predictions = trees.fit(examples.points).transform(examples.encoder.encode(rows))
     return predictions.select(*rows.columns, F.col("prediction").alias("predicted_speed"))

@@ -6,15 +6,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from roadpulse.plans.features import training, yearly
-from roadpulse.plans.forecasting import evaluation, fitting, outlook
+from roadpulse.plans.features import csv_chain, training, yearly
+from roadpulse.plans.forecasting import advice, evaluation, fitting, outlook, searching
 from roadpulse.plans.holidays import comparisons, datasets
 from roadpulse.plans.incremental import upkeep
 from roadpulse.plans.ingest import csv_files, downloads
 from roadpulse.plans.live import feeds
 from roadpulse.plans.network import journeys, layout, tailbacks
 from roadpulse.plans.quality import delivery, sensors
-from roadpulse.plans.reports import congestion, speeds, volumes
+from roadpulse.plans.reports import capacity, congestion, speeds, volumes
 
 Job = Callable[..., DataFrame]
 
@@ -38,7 +38,9 @@ JOBS: dict[str, Job] = {
         training.training_set,
         training.split_and_folds,
         training.archives_to_training_set,
+        csv_chain.slot_files_to_features,
         datasets.select_pre_holiday,
+        datasets.append_csv_extracts,
         datasets.label_holiday_readings,
         datasets.holiday_rollup,
         datasets.holiday_features,
@@ -49,7 +51,8 @@ JOBS: dict[str, Job] = {
         comparisons.holiday_direction_balance,
         comparisons.abnormal_speed_impact,
         fitting.congestion_model,
-        fitting.congestion_model_search,
+        searching.congestion_model_search,
+        searching.search_to_saved_model,
         fitting.holiday_congestion_models,
         fitting.speed_regression,
         fitting.segment_profile_clusters,
@@ -59,9 +62,10 @@ JOBS: dict[str, Job] = {
         evaluation.model_confusion_report,
         evaluation.feature_importance,
         evaluation.quarterly_backtest,
+        outlook.half_hour_speed_forecast,
         outlook.forecast_coming_days,
         outlook.forecast_holidays,
-        outlook.departure_time_advice,
+        advice.departure_time_advice,
         upkeep.upsert_corrected_readings,
         upkeep.refresh_hourly_table,
         upkeep.extend_segment_dictionary,
@@ -92,6 +96,7 @@ JOBS: dict[str, Job] = {
         congestion.top_bottlenecks,
         congestion.congestion_episodes,
         congestion.congestion_spillback,
+        capacity.segment_capacity,
         layout.resolve_station_renames,
         layout.suggest_station_aliases,
         layout.road_corridors,

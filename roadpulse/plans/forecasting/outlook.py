@@ -1,40 +1,58 @@
-"""Applying saved classifiers to days that lie ahead."""
+"""Forecasts for the next half hour, the coming days and a year's holidays."""
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.concurrency import run_together
 from roadpulse.domain import LONG_HOLIDAY
-from roadpulse.functions.stations import direction_flag, end_of, start_of
+from roadpulse.functions.stations import direction_flag
 from roadpulse.models.classifier import SpeedClassifier, predict_or_null
-from roadpulse.models.settings import FEATURES, SHORT_RUN, BoostSettings
+from roadpulse.models.nowcast import forecast_speeds
+from roadpulse.models.settings import FEATURES, BoostSettings
 from roadpulse.models.splitting import SEED
-from roadpulse.operators.calendar import with_date_parts, with_holiday_code
+from roadpulse.operators.calendar import dated_entries, with_date_parts, with_holiday_code
 from roadpulse.operators.distribution import spread
-from roadpulse.operators.holidays import HOLIDAY_KEY, HOLIDAY_NAMES, holiday_days, holiday_eves
+from roadpulse.operators.holidays import (
+    HOLIDAY_KEY,
+    HOLIDAY_NAMES,
+    holiday_days,
+    holiday_eves,
+    with_holiday_year,
+)
 from roadpulse.operators.labelling import ROW_KEY, with_road_attributes
-from roadpulse.operators.routes import cheapest_routes
-from roadpulse.operators.travel import with_length
+from roadpulse.operators.slots import slot_speeds
+from roadpulse.plans import views
 from roadpulse.plans.forecasting import fitting
+from roadpulse.plans.forecasting.evaluation import HISTORY_END
 from roadpulse.sources.sinks import no_rows, write_parquet
 from roadpulse.sources.storage import Location, output_folder
 from roadpulse.sources.tables import Data, read_table
 
-# Speeds in km/h assumed for the three classes on a segment that has never been in the class.
-NOMINAL_SPEEDS = (35.0, 65.0, 95.0)
-
-# Days that agree in these columns have the same forecast.
-_KIND_OF_DAY = ("month", "wday", "holiday_code")
 _HOLIDAY_FORECAST = (
     "holiday_name string, holiday_order int, obs_date date, hour int, segment string,"
     " predicted_class int"
 )
 
 
+def half_hour_speed_forecast(
+    spark: SparkSession, data: Data, *, cutoff: dt.date = HISTORY_END, lead_minutes: int = 30
+) -> DataFrame:
+    """Forecast each segment's car speed half an hour ahead from the traffic on it and in front of it.
+
+    The model learns from the readings before ``cutoff``. Each later slot gets its prediction, beside
+    the ``later_speed`` that was then measured.
+    """
+    cells = slot_speeds(views.cars(spark, data)).drop("volume")
+    return forecast_speeds(cells, cutoff, lead_minutes).select(
+        "segment", "slot", "speed", "ahead_speed", "later_speed", "predicted_speed"
+    )
+
+
 def forecast_coming_days(
     spark: SparkSession,
     data: Data,
@@ -42,7 +60,7 @@ def forecast_coming_days(
     *,
     model: str | None = None,
     days: int = 14,
-    settings: BoostSettings = SHORT_RUN,
+    settings: BoostSettings = BoostSettings(),
 ) -> DataFrame:
     """Forecast every segment's speed class for each hour of the ``days`` after the latest data.
 
@@ -51,7 +69,7 @@ def forecast_coming_days(
     model has never seen one.
     """
     folder = output_folder(spark, output, "forecast_coming_days")
-    return _forecast(spark, data, folder, model, days, settings)[1]
+    return history_and_forecast(spark, data, folder, model, days, settings)[1]
 
 
 def forecast_holidays(
@@ -61,7 +79,7 @@ def forecast_holidays(
     *,
     models: str | None = None,
     year: int | None = None,
-    settings: BoostSettings = SHORT_RUN,
+    settings: BoostSettings = BoostSettings(),
 ) -> DataFrame:
     """Forecast every segment's speed class for each hour of a year's holidays and their eves.
 
@@ -75,9 +93,10 @@ def forecast_holidays(
     saved = Location(spark, models) if models else folder / "models"
     calendar = read_table(spark, data, "holiday_calendar")
     climb = read_table(spark, data, "climb_segments")
-    listed = holiday_days(calendar).unionByName(holiday_eves(calendar)).dropna()
-    year = year or listed.agg(F.year(F.max("obs_date"))).first()[0]
-    days = listed.where(F.year("obs_date") == year).collect()
+    named = with_holiday_year(calendar).where(F.col("holiday_name").isin(*HOLIDAY_NAMES))
+    year = year or dated_entries(named).agg(F.max("holiday_year")).first()[0]
+    of_year = named.where(F.col("holiday_year") == year)
+    days = holiday_days(of_year).unionByName(holiday_eves(of_year)).dropna().collect()
 
     def forecast(holiday: str) -> DataFrame:
         own = fitting.holiday_model_folder(saved, holiday)
@@ -94,60 +113,7 @@ def forecast_holidays(
     return write_parquet(reduce(DataFrame.unionByName, per_holiday), folder / "forecast")
 
 
-def departure_time_advice(
-    spark: SparkSession,
-    data: Data,
-    output: str | None = None,
-    *,
-    origin: str | None = None,
-    destination: str | None = None,
-    first_hour: int = 6,
-    last_hour: int = 21,
-    model: str | None = None,
-    days: int = 14,
-    settings: BoostSettings = SHORT_RUN,
-) -> DataFrame:
-    """Recommend when to leave and which way to drive between two stations on coming days.
-
-    Without ``origin`` and ``destination``, all journeys that the network allows are covered. For
-    each date the result gives the quickest departure from ``first_hour`` to ``last_hour``, the
-    slowest one, and the minutes between the two; ties go to the earlier hour. ``route`` names the
-    journey's ends and the station to head for at each fork.
-
-    A segment's forecast class (see ``forecast_coming_days``) stands for the mean speed that cars
-    had there in that class, and a journey is timed at the speeds of the hour in which it starts.
-    Long holidays have no forecast and so no advice.
-    """
-    folder = output_folder(spark, output, "departure_time_advice")
-    history, forecast = _forecast(spark, data, folder, model, days, settings)
-    forecast = forecast.dropna(subset="predicted_class").where(
-        F.col("hour").between(first_hour, last_hour)
-    )
-    links = _forecast_links(forecast, history)
-    origins = links.where(F.col("origin") == origin).select("origin") if origin else None
-    routes = cheapest_routes(links, [*_KIND_OF_DAY, "hour"], origins)
-    if destination:
-        routes = routes.where(F.col("destination") == destination)
-    choices = routes.groupBy(*_KIND_OF_DAY, "origin", "destination").agg(
-        F.min(F.struct("cost", "hour", "via")).alias("best"),
-        F.max(F.struct("cost", (-F.col("hour")).alias("earliness"))).alias("worst"),
-    )
-    via = F.array_except("best.via", F.array("destination"))
-    dates = forecast.select("obs_date", *_KIND_OF_DAY).distinct()
-    return choices.join(dates, list(_KIND_OF_DAY)).select(
-        "obs_date",
-        "origin",
-        "destination",
-        F.col("best.hour").alias("best_hour"),
-        (F.col("best.cost") / 60).alias("best_minutes"),
-        F.concat_ws(" > ", "origin", via, "destination").alias("route"),
-        (-F.col("worst.earliness")).alias("worst_hour"),
-        (F.col("worst.cost") / 60).alias("worst_minutes"),
-        ((F.col("worst.cost") - F.col("best.cost")) / 60).alias("minutes_saved"),
-    )
-
-
-def _forecast(
+def history_and_forecast(
     spark: SparkSession,
     data: Data,
     folder: Location,
@@ -189,27 +155,3 @@ def _every_hour(days: DataFrame) -> DataFrame:
 
 def _as_struct(row: Row) -> Column:
     return F.struct([F.lit(value).alias(name) for name, value in row.asDict().items()])
-
-
-def _forecast_links(forecast: DataFrame, history: DataFrame) -> DataFrame:
-    """Each segment's expected time per kind of day and hour, in whole seconds so that ties hold."""
-    class_speeds = (
-        history.where(F.col("speed") > 0)
-        .groupBy("segment", F.col("speed_class").alias("predicted_class"))
-        .agg(F.avg("speed").alias("speed"))
-    )
-    speed = F.coalesce("speed", F.lit(list(NOMINAL_SPEEDS))[F.col("predicted_class")])
-    situations = forecast.select(*_KIND_OF_DAY, "hour", "segment", "predicted_class").distinct()
-    is_fork = F.count("*").over(Window.partitionBy(*_KIND_OF_DAY, "hour", start_of("segment"))) > 1
-    return (
-        with_length(situations)
-        .join(class_speeds, ["segment", "predicted_class"], "left")
-        .select(
-            *_KIND_OF_DAY,
-            "hour",
-            start_of("segment").alias("origin"),
-            end_of("segment").alias("destination"),
-            F.ceil(3600 * F.col("length_km") / speed).alias("cost"),
-            F.array_repeat(end_of("segment"), is_fork.cast("int")).alias("via"),
-        )
-    )

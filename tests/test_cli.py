@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import inspect
 import json
 
 import pytest
 
 from roadpulse.cli import build_parser, main
+from roadpulse.plans.catalog import JOBS
 from tests.support import assert_same_rows, expected, reading
 
 
@@ -28,8 +30,14 @@ def test_options_are_typed_and_default_to_the_full_run():
         parse(["hourly_features", "--table", "unknown=somewhere"])
 
 
+def test_python_defaults_to_the_full_run_too():
+    options = [inspect.signature(job).parameters for job in JOBS.values()]
+    assert {own["settings"].default.rounds for own in options if "settings" in own} == {872}
+    assert {own["candidates"].default for own in options if "candidates" in own} == {100}
+
+
 def test_a_fit_can_start_from_the_best_settings_of_a_search(spark, make_data, tmp_path):
-    columns = "candidate_id score_rank rounds learning_rate row_share max_depth feature_share"
+    columns = "candidate_id score_rank rounds_used learning_rate row_share max_depth feature_share"
     results = [(0, 2, 150, 0.1, 0.5, 3, 0.5, 1), (1, 1, 200, 0.2, 0.9, 4, 0.6, 2)]
     candidates = spark.createDataFrame(results, [*columns.split(), "min_leaf_weight"])
     candidates.write.parquet(str(tmp_path / "candidates"))

@@ -7,7 +7,7 @@ import json
 import math
 import random
 import statistics
-from functools import partial
+from dataclasses import replace
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -23,7 +23,7 @@ from roadpulse.models.settings import FEATURES, BoostSettings
 from roadpulse.models.splitting import with_split
 from roadpulse.operators.labelling import ROW_KEY
 from roadpulse.plans.features.training import split_and_folds
-from roadpulse.plans.forecasting import evaluation, fitting, outlook
+from roadpulse.plans.forecasting import advice, evaluation, fitting, outlook, searching
 from roadpulse.plans.live.feeds import stream_model_monitor
 from roadpulse.sources.storage import Location
 from roadpulse.sources.tables import Inputs
@@ -31,7 +31,7 @@ from roadpulse.streaming.consumer import Consumer
 from roadpulse.streaming.scoring import ModelMonitor
 from tests.support import A, B, C, D, assert_same_rows, expected, reading, rows_of
 
-FEW_ROUNDS = BoostSettings(rounds=3)
+FEW_ROUNDS, TEN_ROUNDS = BoostSettings(rounds=3), BoostSettings(rounds=10)
 ONE_FULL_TREE = BoostSettings(rounds=1, row_share=1.0, feature_share=1.0)
 KEY = list(ROW_KEY)
 
@@ -52,7 +52,7 @@ def data(medium_data, tmp_path_factory):
 @pytest.fixture(scope="module")
 def fitted(spark, data, tmp_path_factory):
     output = tmp_path_factory.mktemp("fitted")
-    return output, fitting.congestion_model(spark, data, str(output))
+    return output, fitting.congestion_model(spark, data, str(output), settings=TEN_ROUNDS)
 
 
 def commonest_share(classes):
@@ -168,14 +168,98 @@ def test_tied_candidates_share_a_rank():
 
 
 def test_the_search_reports_settings_that_a_fit_accepts(spark, data, tmp_path):
-    results = fitting.congestion_model_search(spark, data, str(tmp_path), max_rounds=1)
+    results = searching.congestion_model_search(
+        spark, data, str(tmp_path), candidates=2, max_rounds=1, max_fit_rows=5000
+    )
     best, second = tuning.best_candidates(results, top=2).collect()
     assert best.mean_score > second.mean_score > 0.6
     assert len(best.fold_scores) == 5 and best.rounds_used == 1
-    assert tuning.best_settings(results) == tuning.draw_candidates(2)[best.candidate_id]
+    drawn = tuning.draw_candidates(2)[best.candidate_id]
+    assert tuning.best_settings(results) == replace(drawn, rounds=1)
     assert json.loads((tmp_path / "report.json").read_text())["best"] == [best.asDict()]
 
 
+def test_a_search_survives_a_failed_fit_and_a_stop_and_saves_its_winner(
+    spark, data, training, tmp_path, monkeypatch
+):
+    first, second = (replace(one, rounds=1) for one in tuning.draw_candidates(2))
+    real_fit, fitted, mishap = tuning.fit_on_examples, [], KeyboardInterrupt
+
+    def fit(examples, settings, seed):
+        fitted.append(settings)
+        if settings == second:
+            raise mishap("on purpose")
+        return real_fit(examples, settings, seed)
+
+    def search():
+        options = {"candidates": 2, "max_rounds": 1, "parallel_fits": 5}
+        return searching.search_to_saved_model(spark, data, str(tmp_path), **options).toPandas()
+
+    monkeypatch.setattr(tuning, "fit_on_examples", fit)
+    with pytest.raises(KeyboardInterrupt):
+        search()
+    assert len(list(tmp_path.glob("fits/*.json"))) == 5
+    mishap = ValueError
+    log = search()
+    assert fitted.count(first) == 5
+    assert log.chosen.tolist() == (~log.failed).tolist() == [True] * 5 + [False] * 5
+    assert (log.score[:5] > 0.6).all() and (log.score[5:] == 0).all()
+    assert "on purpose" in next(tmp_path.glob("fits/1-*.json")).read_text()
+    assert log.fold_rows[:5].sum() + log.held_out_rows[0] == log.input_rows[0] == len(training)
+    split, model = fitting.load_or_fit(spark, data, str(tmp_path / "model"), FEW_ROUNDS, 20)
+    held_out = model.predict(split.where("held_out")).toPandas()
+    assert model.settings == first
+    assert log.accuracy[0] == pytest.approx((held_out.predicted_class == held_out.speed_class).mean())
+
+
+def test_segments_with_equal_means_and_opposite_rush_hours_are_told_apart(spark):
+    rows = spark.range(600 * 24).selectExpr(
+        "int(id div 24) AS segment_code",
+        "int(id % 24) AS hour",
+        "if((id % 24 < 12) = (id div 24 % 2 = 0), 0, 2) AS speed_class",
+        *[f"0 AS {name}" for name in FEATURES if name not in ("segment_code", "hour")],
+    )
+    model = fit_classifier(class_cells(rows, FEATURES), FEATURES, ONE_FULL_TREE)
+    assert model.predict(rows).where("predicted_class <> speed_class").isEmpty()
+
+
+def test_a_fit_on_weighted_cells_scores_like_one_on_single_rows(spark):
+    rows = spark.range(400).selectExpr(
+        "int(id % 4) AS hour",
+        "if(id % 4 = 0 OR id % 7 = 0, 0, 2) AS speed_class",
+        *[f"0 AS {name}" for name in FEATURES if name != "hour"],
+    )
+    settings = replace(ONE_FULL_TREE, rounds=2, min_leaf_weight=9)
+    on_cells, on_rows = (
+        fit_classifier(cells, FEATURES, settings).predict(rows)
+        for cells in (class_cells(rows, FEATURES), rows.withColumn("weight", F.lit(1)))
+    )
+    assert_same_rows(on_cells, on_rows)
+    assert set(rows_of(on_cells, "hour", "predicted_class")) == {(0, 0), (1, 2), (2, 2), (3, 2)}
+
+
+def test_the_half_hour_forecast_beats_assuming_no_change(spark, medium_data):
+    forecast = outlook.half_hour_speed_forecast(spark, medium_data)
+    assert_same_rows(forecast.drop("predicted_speed"), expected("half_hour_neighbours", medium_data))
+    rows = forecast.toPandas()
+    errors = [((rows[name] - rows.later_speed) ** 2).mean() for name in ("predicted_speed", "speed")]
+    assert np.isfinite(rows.predicted_speed).all() and errors[0] < errors[1]
+
+
+def test_without_history_the_half_hour_forecast_is_the_present_speed(spark, make_data):
+    speeds = {("07:04", A, B): 60, ("07:30", A, B): 70, ("07:00", B, C): 20, ("07:00", B, B): 40}
+    rows = [reading(f"2020/10/01 {t}", a, b, speed=speed) for (t, a, b), speed in speeds.items()]
+    # This reading's later speed lies beyond the cutoff, so it must not be learned from.
+    rows += [reading("2020/09/30 23:30", C, D), reading("2020/10/01 00:00", C, D, speed=10)]
+    assert rows_of(outlook.half_hour_speed_forecast(spark, make_data(readings=rows)).drop("slot")) == [
+        (f"{A}-{B}", 60, 30, 70, 60),
+        (f"{A}-{B}", 70, None, None, 70),
+        (f"{B}-{B}", 40, 20, None, 40),
+        (f"{B}-{C}", 20, None, None, 20),
+        (f"{C}-{D}", 10, None, None, 10),
+    ]
+
+
 def test_the_regression_beats_the_mean(spark, data, training):
     rows = fitting.speed_regression(spark, data, settings=FEW_ROUNDS).toPandas()
     held_out = rows[rows.held_out]
@@ -186,12 +270,15 @@ def test_the_regression_beats_the_mean(spark, data, training):
 
 
 def test_the_holiday_forecast_uses_each_holidays_own_model(spark, make_data):
-    speeds = {"2019/06/07": 20, "2019/09/13": 100}
+    speeds = {"2019/01/01": 60, "2019/06/07": 20, "2019/09/13": 100}
     data = make_data(
         holiday_readings=[
             reading(f"{day} {hour}:00", speed=speeds[day]) for day in speeds for hour in range(24)
         ],
         holiday_calendar=[
+            (20190101, "New Year", 1),
+            (20200101, "New Year", 1, 2020),
+            (20201231, "New Year", 1),
             (20190607, "dragon", 1),
             (20190913, "moon", 1),
             (20200625, "dragon", 1),
@@ -199,9 +286,11 @@ def test_the_holiday_forecast_uses_each_holidays_own_model(spark, make_data):
             (20201010, "national", 1),
         ],
     )
-    forecast = outlook.forecast_holidays(spark, data, settings=ONE_FULL_TREE)
+    forecast = outlook.forecast_holidays(spark, data, year=2020, settings=ONE_FULL_TREE)
     per_day = forecast.groupBy("holiday_name", "holiday_order", "obs_date", "predicted_class")
     assert rows_of(per_day.agg(F.count_distinct("hour"))) == [
+        ("New Year", -1, dt.date(2019, 12, 31), 1, 24),
+        ("New Year", 1, dt.date(2020, 1, 1), 1, 24),
         ("dragon", -1, dt.date(2020, 6, 24), 0, 24),
         ("dragon", 1, dt.date(2020, 6, 25), 0, 24),
         ("moon", 2, dt.date(2020, 10, 1), 2, 24),
@@ -232,6 +321,12 @@ def test_the_backtest_knows_only_the_past(spark, make_data):
     ]
 
 
+def test_the_backtest_beats_the_majority_once_it_has_enough_rows(spark, sample_tables):
+    result = evaluation.quarterly_backtest(spark, str(sample_tables / "sf0.1"), settings=FEW_ROUNDS)
+    quarters = result.where("fit_rows >= 20000 AND test_rows >= 2000").collect()
+    assert quarters and all(row.accuracy > row.majority_accuracy for row in quarters)
+
+
 def test_importance_finds_the_one_feature_that_matters(spark, make_data):
     readings = [
         reading(f"2020/03/{day:02d} {hour:02d}:00", *ends, speed=20.0 if hour < 12 else 100.0)
@@ -276,7 +371,7 @@ def test_a_saved_model_keeps_its_codes_when_a_segment_is_added(spark, make_data,
     assert old == [(f"{B}-{C}", 0, 0), (f"{C}-{D}", 1, 2)]
 
 
-def test_advice_avoids_the_slow_hours_and_takes_the_faster_road(spark, make_data, tmp_path):
+def test_advice_avoids_the_slow_hours_and_takes_the_faster_road(spark, make_data):
     bypass = "01H0150S"
     speeds = {(A, B): 60.0, (B, C): 60.0, (A, bypass): 100.0, (bypass, C): 100.0}
     readings = [
@@ -285,14 +380,42 @@ def test_advice_avoids_the_slow_hours_and_takes_the_faster_road(spark, make_data
         for hour in range(24)
         for ends, speed in speeds.items()
     ]
-    data = make_data(readings=readings, day_calendar=[(20200309, 2)])
-    advise = partial(outlook.departure_time_advice, spark, data, days=2)
-    assert advise(str(tmp_path), settings=ONE_FULL_TREE).count() == 5
-    assert rows_of(advise(model=str(tmp_path / "model"), origin=A, destination=C)) == [
-        (dt.date(2020, 3, 8), A, C, 10, 6.0, f"{A} > {bypass} > {C}", 6, 24.0, 18.0)
+    journeys = [(1, A, C, 6, 21), (2, "old name", C, None, 3), (3, B, C, 22, 99)]
+    journeys += [(4, C, A, None, None), (5, A, C, 9, 8), (6, None, C, 1, 2)]
+    data = make_data(
+        readings=readings,
+        day_calendar=[(20200309, 2)],
+        station_aliases=[("old name", A)],
+        journeys=journeys,
+    )
+    day, by_bypass, unknown = dt.date(2020, 3, 8), f"{A} > {bypass} > {C}", [None] * 7
+    assert rows_of(advice.departure_time_advice(spark, data, days=2, settings=ONE_FULL_TREE)) == [
+        (1, A, C, day, 10, 6.0, by_bypass, 6, 24.0, 18.0, None),
+        (2, A, C, day, 0, 24.0, f"{A} > {B} > {C}", 0, 24.0, 0.0, None),
+        (3, B, C, day, 22, 5.0, f"{B} > {C}", 22, 5.0, 0.0, None),
+        (4, C, A, *unknown, "no_route"),
+        (5, A, C, *unknown, "no_hours"),
+        (6, None, C, *unknown, "no_route"),
     ]
 
 
+@pytest.mark.parametrize("from_feed", [False, True])
+def test_the_monitor_scores_a_new_day_that_has_a_new_segment(spark, make_data, tmp_path, from_feed):
+    def day(date, speeds):
+        return [reading(f"{date} {h}:00", *ends, speed=speeds[ends]) for ends in speeds for h in range(6)]
+
+    known, feed = {(B, C): 20, (C, D): 100}, tmp_path / "feed"
+    readings = day("2020/09/30", known)
+    options = {"settings": ONE_FULL_TREE, "feed": str(feed) if from_feed else None}
+    feed.mkdir()
+    for new in (day("2020/10/01", known), day("2020/10/02", known | {(A, B): 60})):
+        readings += new
+        data = make_data(readings=readings)
+        pq.write_table(expected("hourly_features", data), feed / f"{len(readings)}.parquet")
+        days = stream_model_monitor(spark, data, str(tmp_path), **options)
+    assert rows_of(days, "hours", "congested", "correct") == [(12, 6, 12), (18, 6, 12)]
+
+
 def test_a_resumed_monitor_counts_what_scoring_at_once_does(
     spark, data, training, tmp_path, monkeypatch
 ):
@@ -315,8 +438,10 @@ def test_a_resumed_monitor_counts_what_scoring_at_once_does(
     assert rows_of(monitored) == wanted
 
 
-def test_segments_lie_nearest_to_the_mean_of_their_own_cluster(spark, medium_data):
-    rows = fitting.segment_profile_clusters(spark, medium_data).toPandas().sort_values("segment")
+def test_segments_lie_nearest_to_the_mean_of_their_own_cluster(spark, medium_data, tmp_path):
+    result = fitting.segment_profile_clusters(spark, medium_data, str(tmp_path))
+    assert json.loads((tmp_path / "report.json").read_text())["converged"]
+    rows = result.toPandas().sort_values("segment")
     cars = expected("clean_readings", medium_data).to_pandas().query("vehicle_type == 31")
     by_hour = cars.groupby([cars.reading_time.dt.hour, "segment"]).speed.mean().unstack()
     profiles = by_hour.reindex(range(24)).fillna(cars.groupby("segment").speed.mean()).T.to_numpy()
