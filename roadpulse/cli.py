@@ -10,7 +10,7 @@ import datetime as dt
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import fields, replace
 
 from pyspark.sql import SparkSession
@@ -29,13 +29,13 @@ _HELP = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the job that ``argv`` names, and save its result or show its first rows."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("roadpulse").setLevel(logging.INFO)
     spark = build_session(f"roadpulse {arguments.job}")
-    job = JOBS[arguments.job]
+    job = jobs[arguments.job]
     options = {
         option.name: _settings(spark, arguments)
         if option.name == "settings"
@@ -50,11 +50,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="roadpulse", description="Freeway traffic jobs on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(
             name,

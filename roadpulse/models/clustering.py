@@ -51,7 +51,7 @@ def cluster_profiles(
     centres = grouped.groupBy("cluster_id").agg(mean_curve.alias("centre"))
     squares = F.zip_with("profile", "centre", lambda own, mean: (own - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
-    return grouped.join(centres, "cluster_id").select(
+    return grouped.join(F.broadcast(centres), "cluster_id").select(
         *profiles.columns, "cluster_id", distance.alias("distance")
     )
 

@@ -50,7 +50,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
 def contract_chunks(
     batches: Iterable[pa.RecordBatch], chunk_edges: int = CHUNK_EDGES
 ) -> Iterator[pa.RecordBatch]:
-    """Replace each chunk of a task's edges by one edge per ``node``, to its ``root`` in the chunk."""
+    """Replace each chunk of a task's edges by one per ``node``, to its ``root`` in the chunk."""
     chunk, size = [], 0
     for batch in batches:
         for start in range(0, batch.num_rows, chunk_edges):

@@ -145,7 +145,7 @@ def _start_trips(legs: pa.Table) -> pa.Table:
 
 
 def _resume_trips(trips: pa.Table, legs: pa.Table) -> pa.Table:
-    """Advance all trips together until each ends, which leaves its ``day`` null, or leaves the day."""
+    """Advance all trips together until each ends, with a null ``day``, or reaches a later day."""
     ends = (trips["destination"], legs["station"], legs["next_station"])
     stations = pc.unique(pa.concat_arrays([column.combine_chunks() for column in ends]))
     at, start, end = (pc.index_in(column, stations).to_numpy().copy() for column in ends)

@@ -42,10 +42,10 @@ _HOLIDAY_FORECAST = (
 def half_hour_speed_forecast(
     spark: SparkSession, data: Data, *, cutoff: dt.date = HISTORY_END, lead_minutes: int = 30
 ) -> DataFrame:
-    """Forecast each segment's car speed half an hour ahead from the traffic on it and in front of it.
+    """Forecast each segment's car speed half an hour ahead from the traffic on and beyond it.
 
-    The model learns from the readings before ``cutoff``. Each later slot gets its prediction, beside
-    the ``later_speed`` that was then measured.
+    The model learns from the readings before ``cutoff``. Each later slot gets its prediction,
+    beside the ``later_speed`` that was then measured.
     """
     cells = slot_speeds(views.cars(spark, data)).drop("volume")
     return forecast_speeds(cells, cutoff, lead_minutes).select(

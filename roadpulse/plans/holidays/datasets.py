@@ -59,11 +59,12 @@ def readings_before_holidays(spark: SparkSession, data: Data, days_before: int =
 
 
 def append_csv_extracts(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """Append the five ready-made pre-holiday extracts by column name, and save them as ``appended``.
+    """Append the five ready-made pre-holiday extracts by column name.
 
-    The extracts are the tables ``prior_lunar``, ``prior_dragon``, ``prior_moon``, ``prior_new_year``
-    and ``prior_national``. Each file may order its columns in its own way and may have a row index;
-    ``abnormal`` is null where a file lacks it. Values are neither checked nor changed.
+    The extracts are the tables ``prior_lunar``, ``prior_dragon``, ``prior_moon``,
+    ``prior_new_year`` and ``prior_national``. Each file may order its columns in its own way and
+    may have a row index; ``abnormal`` is null where a file lacks it. Values are neither checked nor
+    changed. Writes ``appended``.
     """
 
     def extract(holiday: str, name: str) -> DataFrame:

@@ -92,7 +92,7 @@ def extend_segment_dictionary(
 def _merge_new_readings(
     table: MergeTable, data: Data, cut: Callable[[DataFrame], DataFrame], *, repeats_harmless: bool
 ) -> None:
-    """Merge the batches that an earlier run left undone, then those that ``cut`` makes of new rows."""
+    """Merge what an earlier run left undone, then the batches that ``cut`` makes of new rows."""
     intake = Intake(table.folder / "intake")
 
     def merge_staged() -> None:

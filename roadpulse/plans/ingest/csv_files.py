@@ -28,7 +28,7 @@ from roadpulse.sources.sinks import (
     write_parquet,
 )
 from roadpulse.sources.storage import Location, output_folder
-from roadpulse.sources.tables import Data, Inputs, locate, read_table
+from roadpulse.sources.tables import Data, Inputs, is_parquet, locate, read_table
 
 _DAY = ("district", "archive_date")
 _DAY_SCHEMA = "district string, archive_date date"
@@ -81,12 +81,11 @@ def consolidate_year_csv(
     never read, or are the ``days`` that ``compact_daily_csv`` wrote, which have no bad lines.
     """
     folder = output_folder(spark, output, "consolidate_year_csv")
-    source, target = locate(spark, data, "daily_files"), folder / f"readings_{year}"
-    for compacted in (source, source / "days") if source.is_folder() else ():
-        if compacted.last_name("district=*"):
-            days = read_export(compacted, f"{READING_SCHEMA}, {_DAY_SCHEMA}")
-            export_csv(days.where(F.year("archive_date") == year).drop(*_DAY), target)
-            return read_export(target, READING_SCHEMA)
+    target = folder / f"readings_{year}"
+    if compacted := _compacted_days(locate(spark, data, "daily_files")):
+        days = read_export(compacted, f"{READING_SCHEMA}, {_DAY_SCHEMA}")
+        export_csv(days.where(F.year("archive_date") == year).drop(*_DAY), target)
+        return read_export(target, READING_SCHEMA)
     judged = lines.daily_file_lines(views.files(spark, data, "daily_files"), year)
     with cached(_without_good_text(judged)) as judged:
         writes = [
@@ -123,7 +122,8 @@ def land(readings: DataFrame, source_year: int, table: Location, quarantine: Loc
     """Store readings under the month of their own time, and those without one in ``quarantine``.
 
     A year's files always hold a few readings of other years. So within a month the rows lie in a
-    folder per ``source_year``, and a landing replaces only that folder in the months it has rows for.
+    folder per ``source_year``, and a landing replaces only that folder in the months it has rows
+    for.
     """
     time = F.col("reading_time")
     timed = with_reading_time(readings).withColumns({"year": F.year(time), "month": F.month(time)})
@@ -144,6 +144,12 @@ def land(readings: DataFrame, source_year: int, table: Location, quarantine: Loc
         return run_together(table.spark, writes)[-1]
 
 
+def _compacted_days(source: Location) -> Location | None:
+    """The ``days`` of a compaction, if ``source`` is that folder or the output that holds it."""
+    folders = (source, source / "days") if source.is_folder() else ()
+    return next((f for f in folders if f.last_name("district=*") and not is_parquet(f)), None)
+
+
 def _without_good_text(judged: DataFrame) -> DataFrame:
     return judged.withColumn("line", F.when(~F.col("good"), F.col("line")))
 

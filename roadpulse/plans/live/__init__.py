@@ -1,6 +1,7 @@
 """Jobs that run the live-feed consumers.
 
-A job consumes what is new and stops; run it on a schedule with the same ``output``. With ``feed`` it
-watches that folder. Without, it follows the stored table, whose new rows are delivered in three
-``batches`` or as many more as the table's size calls for. An ``output`` stays with its first source.
+A job consumes what is new and stops; run it on a schedule with the same ``output``. With ``feed``
+it watches that folder. Without, it follows the stored table, whose new rows are delivered in three
+``batches`` or as many more as the table's size calls for. An ``output`` stays with its first
+source.
 """

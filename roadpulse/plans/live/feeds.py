@@ -185,9 +185,10 @@ def stream_model_monitor(
             save_with_codes(fitted, history, saved)
     if feed:
         features = read_feed(Location(spark, feed), "hourly_features")
-        hours, model = training_rows(features, read_table(spark, data, "climb_segments")), None
+        hours = training_rows(features, read_table(spark, data, "climb_segments"))
     else:
-        hours, model = stored_hours(), None
+        hours = stored_hours()
+    model = None
     if SpeedClassifier.is_saved(saved):
         hours, model = load_with_codes(saved, hours)
     monitor, hours = ModelMonitor(folder, model), hours.where(~is_history)
@@ -240,7 +241,9 @@ def _consume(
     return consumer.result()
 
 
-def _watched_folder(spark: SparkSession, data: Data, name: str, feed: str | None) -> Location | None:
+def _watched_folder(
+    spark: SparkSession, data: Data, name: str, feed: str | None
+) -> Location | None:
     """The ``feed``, or else the table ``name`` itself if it is a folder of delivered files."""
     if feed:
         return Location(spark, feed)

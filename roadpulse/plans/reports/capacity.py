@@ -12,20 +12,20 @@ from roadpulse.plans import views
 from roadpulse.sources.tables import Data, read_table
 
 _SLOTS_PER_HOUR = 60 // SLOT_MINUTES
-# A line is trusted only over more than this range of vehicles per km, and if it falls faster than so.
+# A line is trusted only if it spans more vehicles per km than this and has a steeper slope.
 _MIN_DENSITY_RANGE = 1
 _MAX_SLOPE = -0.001
 
 
 def segment_capacity(spark: SparkSession, data: Data) -> DataFrame:
-    """Estimate each segment's free-flow speed and hourly capacity from how speed falls with density.
+    """Estimate each segment's free-flow speed and capacity from how speed falls with density.
 
-    A straight line is fitted to the speeds and densities of the segment's slots (Greenshields, 1935).
-    It starts at ``free_speed``, and flow along it peaks at ``capacity``; both are null unless the
-    line clearly falls. Only the latest version of each reading counts.
+    A straight line is fitted to the speeds and densities of the segment's slots (Greenshields,
+    1935). It starts at ``free_speed``, and the hourly flow along it peaks at ``capacity``; both are
+    null unless the line clearly falls. Only the latest version of each reading counts.
     """
     versions = as_versions(views.raw(spark, data), read_table(spark, data, "station_aliases"))
-    hourly_volume = _SLOTS_PER_HOUR * F.col("volume")
+    per_hour = _SLOTS_PER_HOUR * F.col("volume")
     slot_speed, density = F.col("flow") / F.col("density"), F.col("density")
     slope = F.regr_slope(slot_speed, density)
     falls = (F.max(density) - F.min(density) > _MIN_DENSITY_RANGE) & (slope < _MAX_SLOPE)
@@ -34,7 +34,7 @@ def segment_capacity(spark: SparkSession, data: Data) -> DataFrame:
         latest_versions(versions)
         .where((F.col("speed") > 0) & (F.col("volume") > 0))
         .groupBy("segment", slot_start("reading_time"))
-        .agg(F.sum(hourly_volume).alias("flow"), F.sum(hourly_volume / F.col("speed")).alias("density"))
+        .agg(F.sum(per_hour).alias("flow"), F.sum(per_hour / F.col("speed")).alias("density"))
         .groupBy("segment")
         .agg(
             F.count("*").alias("slots"),

@@ -19,7 +19,9 @@ from roadpulse.sources.storage import Location, OwnFolder
 from roadpulse.sources.stored import AppendTable
 from roadpulse.sources.tables import Data, conform, is_parquet, locate, path_from, read_delivered
 
-_LEDGER = "file string, version string, rows bigint, checksum decimal(38), last_received timestamp_ntz"
+_LEDGER = (
+    "file string, version string, rows bigint, checksum decimal(38), last_received timestamp_ntz"
+)
 # Readings compress so well that a row group of the usual size would keep one task busy for minutes.
 _ROWS_PER_ROW_GROUP = 100_000
 
@@ -101,7 +103,8 @@ class Intake:
         source = locate(spark, data, name)
         file = F.regexp_replace(path_from(source, F.col("_metadata.file_path")), "^[^/]*", "")
         modified = F.unix_micros("_metadata.file_modification_time")
-        identity = file.alias("file"), F.concat_ws(" ", "_metadata.file_size", modified).alias("version")
+        version = F.concat_ws(" ", "_metadata.file_size", modified)
+        identity = file.alias("file"), version.alias("version")
         row = F.col("_metadata.row_index") if is_parquet(source) else F.lit(0)
         delivered = read_delivered(spark, data, name, *identity, row.alias("row"))
         table = new = conform(delivered, name, also=("file", "version", "row"))
@@ -155,4 +158,4 @@ def _unseen_rows(table: DataFrame, ledger: DataFrame, listed: DataFrame) -> Data
 
 def _refuse_earlier_rows(rows: DataFrame, ledger: DataFrame) -> None:
     if not rows.where(F.col("received_at") < ledger.agg(F.max("last_received")).scalar()).isEmpty():
-        raise ChangedInputError("new rows were received before rows already taken; use a new output")
+        raise ChangedInputError("new rows were received before the last ones; use a new output")

@@ -114,7 +114,7 @@ class MergeTable(_BatchedTable):
         self._commit(batch, parts=parts, **notes)
 
     def read(self, only: Iterable[Any] | None = None) -> DataFrame:
-        """The table as of its last commit, or ``only`` some parts; the others are not even listed."""
+        """The table as of its last commit, or ``only`` some parts, without listing the rest."""
         stored = self.last_commit().get("parts", {})
         wanted = stored if only is None else {f"part={part}" for part in only}
         parts = [names for part, names in stored.items() if part in wanted]

@@ -127,7 +127,7 @@ def stream_reader(spark: SparkSession) -> DataStreamReader:
 
 
 def empty_files(folder: Location, name: str) -> DataFrame:
-    """The rows of a table of files for the files of zero bytes, which Spark lists but never scans."""
+    """The rows for the files of zero bytes in ``folder``, which Spark lists but never scans."""
     spark, files = folder.spark, _open_files(folder.spark.read, folder, name)
     # The listing stays in the JVM, where Spark's file index already holds it.
     paths = getattr(spark._jvm, "scala.Predef").genericWrapArray(files._jdf.inputFiles()).toSeq()
@@ -193,8 +193,8 @@ def _as_type(name: str, found: str, wanted: str) -> Column | str:
 def _read_csv(source: Location, name: str, added: Sequence[Column]) -> DataFrame:
     """Read each CSV file by its own header, and append all by column name.
 
-    Spark would apply one file's header to all. So a first pass groups the files by their header, and
-    by whether a quoted value runs over several lines, which keeps a file from being split.
+    Spark would apply one file's header to all. So a first pass groups the files by their header,
+    and by whether a quoted value runs over several lines, which keeps a file from being split.
     """
     spark = source.spark
     open_quote = (F.length("value") - F.length(F.replace("value", F.lit('"')))) % 2 == 1

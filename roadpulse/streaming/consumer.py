@@ -5,7 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -53,11 +53,8 @@ class Consumer(ABC):
     def catch_up(self, stream: DataFrame) -> None:
         """Consume whatever ``stream`` holds that has not been consumed yet, then stop."""
         spark, writers, running = stream.sparkSession, self.writers(stream), []
-        # Spark never merges the partitions of a stream's state, so there are no more than cores.
-        tasks = min(shuffle_tasks(spark), spark.sparkContext.defaultParallelism)
-        settings = {"spark.sql.shuffle.partitions": str(tasks)} if self.keeps_state else {}
         try:
-            with changed_settings(spark, settings):
+            with changed_settings(spark, _state_settings(spark) if self.keeps_state else {}):
                 for writer in writers:
                     running.append(writer.trigger(availableNow=True).start())
             for query in running:
@@ -102,3 +99,13 @@ def with_watermark(timely: DataFrame) -> DataFrame:
     event_time = F.timestamp_seconds(epoch_seconds(F.col("reading_time")))
     stamped = timely.withColumn("event_time", event_time)
     return stamped.withWatermark("event_time", f"{2 * TOLERANCE_MINUTES} minutes")
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    tasks = min(shuffle_tasks(spark), spark.sparkContext.defaultParallelism)
+    return {
+        # Spark never merges the partitions of a stream's state, so there are no more than cores.
+        "spark.sql.shuffle.partitions": str(tasks),
+        # The next batch moves the watermark, so no empty one is needed for that.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }

@@ -89,7 +89,8 @@ class JamAlerts(Consumer):
             )
             settled_before = F.max("received_at") - minutes(TOLERANCE_MINUTES + self.GAP_MINUTES)
             is_over = (F.col("last_time") < cars.agg(settled_before).scalar()).eqNullSafe(True)
-            with cached(self._joined(slow.unionByName(self._ongoing.read_batch(batch - 1)))) as jams:
+            still_open = self._ongoing.read_batch(batch - 1)
+            with cached(self._joined(slow.unionByName(still_open))) as jams:
                 self._ongoing.append(jams.where(~is_over), batch)
                 self._alerts.append(self._lasting(jams.where(is_over)), batch)
 

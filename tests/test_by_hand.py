@@ -50,7 +50,7 @@ case(
 )
 case(
     "road_traffic_totals",
-    readings=[on(9, "07:00", speed=50), on(9, "08:00", speed=40), on(9, "07:00", *NORTH, volume=None)],
+    readings=[reading(speed=50), on(9, "08:00", speed=40), on(9, "07:00", *NORTH, volume=None)],
     gives=[
         (0, None, None, None, 2, 3, 20, 60, 1 / 3),
         (1, "01", None, None, 2, 3, 20, 60, 1 / 3),
@@ -232,7 +232,8 @@ case(
     holiday_calendar=MOON,
     pre_holiday_readings=EVE,
     holiday_readings=[
-        reading(f"2020/10/01 0{hour}:00", speed=speed) for hour, speed in enumerate((81, 80, 99, 10))
+        reading(f"2020/10/01 0{hour}:00", speed=speed)
+        for hour, speed in enumerate((81, 80, 99, 10))
     ],
     gives=[("moon", -1, "01", 0, 1, 7, 0, 7, 0), ("moon", 1, "01", 0, 4, 0, 1, 1, 0)],
 )
@@ -274,7 +275,10 @@ case(
     ],
     gives=[
         *[(t, n, 0, 0, 0) for t in ("holiday_readings", "pre_holiday_readings") for n in range(6)],
-        *[("readings", n, 6 - n, min(n, 1), left) for n, left in enumerate((63, 62, 60, 56, 48, 32))],
+        *[
+            ("readings", stage, 6 - stage, min(stage, 1), volume)
+            for stage, volume in enumerate((63, 62, 60, 56, 48, 32))
+        ],
     ],
 )
 case(
@@ -420,8 +424,12 @@ def results(request, spark, tmp_path_factory):
     items = [item for item in request.session.items if item.module is request.module]
     jobs = [item.callspec.params["job"] for item in items]
     data = {job: write_tables(tmp_path_factory.mktemp(job), **CASES[job][0]) for job in jobs}
+
+    def run(job):
+        return rows_of(JOBS[job](spark, data[job]))
+
     pool = ThreadPoolExecutor(4)
-    yield {job: pool.submit(lambda name: rows_of(JOBS[name](spark, data[name])), job) for job in jobs}
+    yield {job: pool.submit(run, job) for job in jobs}
     pool.shutdown(cancel_futures=True)
 
 

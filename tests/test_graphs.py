@@ -93,7 +93,7 @@ def test_a_trip_takes_each_segment_at_the_speed_of_the_hour_it_enters_it(spark,
 
 
 def test_a_trip_ends_before_it_would_go_in_a_circle(spark, make_data):
-    data = make_data(readings=[reading(start=a, end=b) for a, b in ((A, B), (B, C), (C, D), (D, B))])
+    data = make_data(readings=[reading(start=a, end=b) for a, b in pairwise((A, B, C, D, B))])
     trips = rows_of(timed_trip_times(spark, data), "origin", "destination", "segments")
     assert trips == [(A, D, 3), (B, D, 2), (C, B, 2), (D, C, 2)]
 

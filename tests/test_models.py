@@ -209,7 +209,8 @@ def test_a_search_survives_a_failed_fit_and_a_stop_and_saves_its_winner(
     split, model = fitting.load_or_fit(spark, data, str(tmp_path / "model"), FEW_ROUNDS, 20)
     held_out = model.predict(split.where("held_out")).toPandas()
     assert model.settings == first
-    assert log.accuracy[0] == pytest.approx((held_out.predicted_class == held_out.speed_class).mean())
+    accuracy = (held_out.predicted_class == held_out.speed_class).mean()
+    assert log.accuracy[0] == pytest.approx(accuracy)
 
 
 def test_segments_with_equal_means_and_opposite_rush_hours_are_told_apart(spark):
@@ -240,9 +241,10 @@ def test_a_fit_on_weighted_cells_scores_like_one_on_single_rows(spark):
 
 def test_the_half_hour_forecast_beats_assuming_no_change(spark, medium_data):
     forecast = outlook.half_hour_speed_forecast(spark, medium_data)
-    assert_same_rows(forecast.drop("predicted_speed"), expected("half_hour_neighbours", medium_data))
+    measured = expected("half_hour_neighbours", medium_data)
+    assert_same_rows(forecast.drop("predicted_speed"), measured)
     rows = forecast.toPandas()
-    errors = [((rows[name] - rows.later_speed) ** 2).mean() for name in ("predicted_speed", "speed")]
+    errors = [((s - rows.later_speed) ** 2).mean() for s in (rows.predicted_speed, rows.speed)]
     assert np.isfinite(rows.predicted_speed).all() and errors[0] < errors[1]
 
 
@@ -251,7 +253,8 @@ def test_without_history_the_half_hour_forecast_is_the_present_speed(spark, make
     rows = [reading(f"2020/10/01 {t}", a, b, speed=speed) for (t, a, b), speed in speeds.items()]
     # This reading's later speed lies beyond the cutoff, so it must not be learned from.
     rows += [reading("2020/09/30 23:30", C, D), reading("2020/10/01 00:00", C, D, speed=10)]
-    assert rows_of(outlook.half_hour_speed_forecast(spark, make_data(readings=rows)).drop("slot")) == [
+    forecast = outlook.half_hour_speed_forecast(spark, make_data(readings=rows))
+    assert rows_of(forecast.drop("slot")) == [
         (f"{A}-{B}", 60, 30, 70, 60),
         (f"{A}-{B}", 70, None, None, 70),
         (f"{B}-{B}", 40, 20, None, 40),
@@ -402,7 +405,8 @@ def test_advice_avoids_the_slow_hours_and_takes_the_faster_road(spark, make_data
 @pytest.mark.parametrize("from_feed", [False, True])
 def test_the_monitor_scores_a_new_day_that_has_a_new_segment(spark, make_data, tmp_path, from_feed):
     def day(date, speeds):
-        return [reading(f"{date} {h}:00", *ends, speed=speeds[ends]) for ends in speeds for h in range(6)]
+        times = [f"{date} 0{hour}:00" for hour in range(6)]
+        return [reading(time, *ends, speed=speeds[ends]) for ends in speeds for time in times]
 
     known, feed = {(B, C): 20, (C, D): 100}, tmp_path / "feed"
     readings = day("2020/09/30", known)
