@@ -1,8 +1,8 @@
 """Taking each row of a growing table exactly once, over any number of runs.
 
-A ledger holds the size, row count and checksum of every file that has been taken. New files are
-new rows, and so is the tail of a Parquet file that was written again with rows added at its end.
-After any other change, such as a compaction, new rows cannot be told from old ones.
+A ledger holds the row count and checksum of every file that has been taken, and new files are new
+rows. If taken files were rewritten or compacted, their rows must be found again, unchanged, before
+the rest counts as new: either at the start of the same files, or as the earliest arrivals.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from roadpulse.sources.tables import Data, conform, is_parquet, locate, path_fro
 _LEDGER = (
     "file string, version string, rows bigint, checksum decimal(38), last_received timestamp_ntz"
 )
+_ORIGIN = ("file", "version", "row")
 # Readings compress so well that a row group of the usual size would keep one task busy for minutes.
 _ROWS_PER_ROW_GROUP = 100_000
 
@@ -68,7 +69,7 @@ class Intake:
         ]
 
     def take(self, rows: DataFrame, files: DataFrame | None = None) -> None:
-        """Stage ``rows`` by their whole number ``batch``, and enter ``files`` in the ledger."""
+        """Stage ``rows`` by their whole number ``batch``, and make ``files`` the new ledger."""
         last = self._ledger.last_commit()
         self._own = OwnFolder(self.staged, "take")
         # The underscore hides the batches from a stream that watches the folder.
@@ -107,20 +108,22 @@ class Intake:
         identity = file.alias("file"), version.alias("version")
         row = F.col("_metadata.row_index") if is_parquet(source) else F.lit(0)
         delivered = read_delivered(spark, data, name, *identity, row.alias("row"))
-        table = new = conform(delivered, name, also=("file", "version", "row"))
+        table = new = conform(delivered, name, also=_ORIGIN)
 
-        if self._ledger.last_commit()["batch"] >= 0:
-            ledger = self._ledger.read()
+        last = self._ledger.last_commit()["batch"]
+        intact = ledger = self._ledger.read_batch(last)
+        if last >= 0:
             listed = spark.read.format("binaryFile").load(source.path).select(*identity)
-            fresh = listed.join(ledger, ["file", "version"], "left_anti").collect()
+            fresh = listed.join(ledger, listed.columns, "left_anti").collect()
             if not fresh:
                 return
+            intact = ledger.join(listed, listed.columns, "left_semi")
             table = new = table.where(F.col("file").isin([entry.file for entry in fresh]))
             if not repeats_harmless:
-                new = _unseen_rows(table, ledger, listed)
+                new = _unseen_rows(table, ledger.join(listed, listed.columns, "left_anti"))
             if in_order:
                 _refuse_earlier_rows(new, ledger)
-        self.take(cut(new.drop("file", "version", "row")), _entries(table))
+        self.take(cut(new.drop(*_ORIGIN)), intact.unionByName(_totals(table, "file", "version")))
 
     def release(self) -> None:
         """Remove the batches that this run has staged, once they have been dealt with."""
@@ -129,31 +132,29 @@ class Intake:
             self._own = None
 
 
-def _entries(table: DataFrame) -> DataFrame:
+def _totals(table: DataFrame, *keys: str) -> DataFrame:
     received = F.col("received_at") if "received_at" in table.columns else F.lit(None)
-    content = [column for column in table.columns if column not in ("file", "version")]
-    return table.groupBy("file", "version").agg(
+    content = [column for column in table.columns if column not in _ORIGIN]
+    return table.groupBy(*keys).agg(
         F.count("*").alias("rows"),
         F.sum(F.xxhash64(*content).cast("decimal(38)")).alias("checksum"),
         F.max(received.cast("timestamp_ntz")).alias("last_received"),
     )
 
 
-def _unseen_rows(table: DataFrame, ledger: DataFrame, listed: DataFrame) -> DataFrame:
-    """The rows of fresh files beyond those taken, all of which must still be as they were."""
-    intact = ledger.join(listed, ["file", "version"]).select("file", "rows")
-    longest = ledger.groupBy("file").agg(F.max(F.struct("rows", "checksum")).alias("taken"))
-    changed = longest.select("file", "taken.*").join(intact, ["file", "rows"], "left_anti")
-    changed = materialize(changed, "changed-files")
-    if changed.isEmpty():
-        return table
-    rows = table.join(changed.select("file", F.col("rows").alias("taken")), "file", "left")
-    found = _entries(rows.where(F.col("row") < F.col("taken")).select(table.columns))
-    if lost := changed.join(found, changed.columns, "left_anti").first():
-        raise ChangedInputError(
-            f"rows taken from {lost.file or 'the table'} have changed or moved; use a new output"
-        )
-    return rows.where(F.col("row") >= F.coalesce("taken", F.lit(0))).select(table.columns)
+def _unseen_rows(fresh: DataFrame, replaced: DataFrame) -> DataFrame:
+    """The ``fresh`` rows without those of the ledger's ``replaced`` files, which they must hold."""
+    taken = replaced.agg(F.sum("rows"), F.sum("checksum")).first()
+    if not taken[0]:
+        return fresh
+    rows = fresh.join(replaced.select("file", F.col("rows").alias("taken")), "file", "left")
+    guesses = [F.col("row") < F.coalesce("taken", F.lit(0)), F.lit(True)]
+    if "received_at" in fresh.columns:
+        guesses[1] = F.col("received_at") <= replaced.agg(F.max("last_received")).scalar()
+    for is_old in guesses:
+        if _totals(rows.where(is_old).select(fresh.columns)).first()[:2] == taken:
+            return rows.where(~is_old).select(fresh.columns)
+    raise ChangedInputError("rows that were taken earlier have changed or gone; use a new output")
 
 
 def _refuse_earlier_rows(rows: DataFrame, ledger: DataFrame) -> None:

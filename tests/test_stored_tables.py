@@ -95,6 +95,16 @@ def test_a_refresh_takes_new_files_whenever_their_rows_were_received(spark, empt
         assert rows_of(table, "readings") == [(count,)]
 
 
+def test_a_refresh_recognises_its_rows_in_a_compacted_table(spark, empty_data, tmp_path):
+    for name, delays in (("first", (5, 10)), ("compacted", (10, 5)), ("grown", (15, 5, 10))):
+        (tmp_path / name).mkdir()
+        rows = arrow_table("readings", [reading(delay=delay) for delay in delays])
+        pq.write_table(rows, tmp_path / name / f"{name}.parquet")
+        data = Inputs(empty_data, {"readings": str(tmp_path / name)})
+        table = upkeep.refresh_hourly_table(spark, data, str(tmp_path))
+        assert rows_of(table, "readings") == [(len(delays),)]
+
+
 def test_a_refresh_refuses_a_table_whose_old_rows_changed(spark, make_data, tmp_path):
     upkeep.refresh_hourly_table(spark, make_data(readings=[reading()]), str(tmp_path))
     rewritten = make_data(readings=[reading(volume=11), reading()])
