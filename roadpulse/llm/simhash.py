@@ -3,7 +3,7 @@
 Distinct fingerprints are packed into tiles of equal population count. Two tiles are compared bit by
 bit unless their counts differ by more than the radius, in which case no pair can be near.
 
-To keep the work in proportion to the corpus, many fingerprints are first dealt into groups, several
+To keep the work in proportion to the corpus, the fingerprints are first dealt into groups, several
 times over, such that any two within the radius meet in at least one group (Manku, Jain and Das
 Sarma, 2007). That changes which tiles are compared, never the result.
 """
@@ -109,12 +109,12 @@ def group_masks(groups: int, radius: int) -> list[int]:
     """Bit masks, each good for ``groups`` groups, on one of which any two near fingerprints agree.
 
     The bits are cut into blocks. Differences touch at most ``radius`` of them, so some choice of
-    all but ``radius`` blocks is untouched. Where splitting saves nothing the one mask is empty.
+    all but ``radius`` blocks is untouched. A radius too wide for that to pay gets one empty mask.
     """
-    key_bits = max(groups - 1, 0).bit_length()
+    key_bits = max(groups - 1, radius + 1).bit_length()
     for untouched in range(1, key_bits + 1):
         width, blocks = math.ceil(key_bits / untouched), untouched + radius
-        if width * blocks <= 63 and math.comb(blocks, radius) < groups:
+        if width * blocks <= 63 and math.comb(blocks, radius) < 2**key_bits:
             bits = [((1 << width) - 1) << (width * block) for block in range(blocks)]
             return [sum(chosen) for chosen in combinations(bits, untouched)]
     return [0]
@@ -126,11 +126,14 @@ def _tile_pairs(distinct: DataFrame, masks: list[int], radius: int, tile_rows: i
         {"key": F.col("fingerprint").bitwiseAND(F.col("mask")), "ones": F.bit_count("fingerprint")}
     )
     cells = dealt.groupBy(_CELL).agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
+    cells = materialize(cells, "fingerprint-cells")
     tiles = (
         dealt.join(cells, _CELL)
         .groupBy(*_CELL, F.pmod(F.xxhash64("fingerprint"), "tiles").alias("tile"))
         .agg(F.collect_list(F.struct("fingerprint", "node")).alias("members"))
+        .withColumn("members", F.struct("members.fingerprint", "members.node"))
     )
+    tiles = materialize(tiles, "fingerprint-tiles")
     visitors = (
         tiles.withColumn("gap", F.explode(F.sequence(F.lit(0), F.lit(radius))))
         .withColumn("ones", F.col("ones") + F.col("gap"))
@@ -148,8 +151,8 @@ def _tile_pairs(distinct: DataFrame, masks: list[int], radius: int, tile_rows: i
 def _compare(pairs: Iterable[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
     for batch in pairs:
         for visitors, members in zip(batch["visitors"], batch["members"]):
-            left, left_nodes = (column.to_numpy() for column in visitors.values.flatten())
-            right, right_nodes = (column.to_numpy() for column in members.values.flatten())
+            left, left_nodes = (column.values.to_numpy() for column in visitors.values())
+            right, right_nodes = (column.values.to_numpy() for column in members.values())
             near = []
             for start in range(0, len(left), _STRIP_ROWS):
                 distances = np.bitwise_count(
