@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadpulse.sources.sinks import materialize, no_rows, read_parquet
+from roadpulse.sources.sinks import no_rows, read_parquet
 from roadpulse.sources.storage import Location, OwnFolder
 from roadpulse.sources.stored import AppendTable
 from roadpulse.sources.tables import Data, conform, is_parquet, locate, path_from, read_delivered
