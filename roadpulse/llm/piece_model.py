@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers
 
 MARKER = "▁"
@@ -66,6 +67,17 @@ class PieceModel:
         """Whether no piece reaches from a word into the markers that begin the next."""
         return not any(MARKER in piece.text.lstrip(MARKER) for piece in self.pieces)
 
+    def separable_bytes(self) -> np.ndarray:
+        """For any two bytes, whether they belong to two characters that are always encoded apart.
+
+        Without byte fallback none do, since unknown characters fuse into one piece.
+        """
+        separable = np.full((256, 256), self.byte_fallback)
+        texts = [piece.text for piece in self.pieces if piece.kind not in (CONTROL, BYTE)]
+        data = np.frombuffer(b"\xff".join(map(str.encode, texts)), np.uint8)
+        separable[data[:-1], data[1:]] = separable[:, 0x80:0xC0] = False
+        return separable
+
     def normalizer(self) -> normalizers.Normalizer:
         """Maps characters, trims spaces if the model does, and turns spaces into markers."""
         steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
@@ -89,6 +101,7 @@ class PieceModel:
             model = models.BPE(
                 {name: number for number, name in enumerate(names)},
                 self._merges(),
+                cache_capacity=0,
                 unk_token=names[unknown],
                 fuse_unk=True,
                 byte_fallback=self.byte_fallback,

@@ -1,8 +1,9 @@
-"""SentencePiece encoding and decoding on the ``tokenizers`` library, checked against the original."""
+"""SentencePiece encoding and decoding on the ``tokenizers`` library, with verified parity."""
 
 from __future__ import annotations
 
 import os
+from array import array
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -14,13 +15,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from roadpulse.llm import texts as tx
-from roadpulse.llm.piece_model import CONTROL, MARKER, UNKNOWN, PieceModel
+from roadpulse.llm.piece_model import BYTE, CONTROL, MARKER, UNKNOWN, PieceModel
 from roadpulse.llm.vocabularies import read_vocabulary
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
+_BATCH_WORDS = 512
 _REMEMBERED_BYTES = 64 << 20
-_ENTRY_BYTES = 200
+_ENTRY_BYTES = 160
 # Appended to a model file, this overrides its normaliser: no character map, prefix or trimming.
 _WITHOUT_NORMALISING = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
@@ -41,10 +43,10 @@ class PieceCodec:
     def encode(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``ids`` and ``n_tokens`` of each whole ``text``, with two checks.
 
-        ``parity`` says that the ``sentencepiece`` library gives the same ids, and ``round_trip`` that
-        they decode to the text, which they cannot if the model normalises it or it has a literal
-        marker. Null and empty texts give no ids; ``<s>`` and the like are ordinary text. Repeated
-        rows and null ids are kept, and other columns are ignored.
+        ``parity`` says that the ``sentencepiece`` library gives the same ids, and ``round_trip``
+        that they decode to the text, which they cannot if the model normalises it or it has a
+        literal marker. Null and empty texts give no ids; ``<s>`` and the like are ordinary text.
+        Repeated rows and null ids are kept, other columns are ignored, and no rows give no rows.
         """
         returns = "ids array<int>, n_tokens bigint, parity boolean, round_trip boolean"
         encoded = tx.map_texts("text", lambda: _Backend(self.proto).encode, returns)
@@ -53,7 +55,8 @@ class PieceCodec:
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids: empty for no ids or null, without control pieces.
 
-        An id that is null or not in the vocabulary is shown like the unknown piece.
+        An id that is null or not in the vocabulary is shown like the unknown piece, and bytes that
+        spell no character become a replacement character.
         """
         return tx.map_slices(
             (F.col(ids) if isinstance(ids, str) else ids).cast("array<bigint>"),
@@ -70,11 +73,13 @@ class _Backend:
         # Batches are encoded on as many threads as Spark gives the task (spark.task.cpus).
         self.threads = TaskContext.get().cpus()
         os.environ.setdefault("RAYON_NUM_THREADS", str(self.threads))
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", str(self.threads > 1))
         self.model = PieceModel.parse(proto)
         self.normalizer, self.tokenizer = self.model.normalizer(), self.model.tokenizer()
         self.by_word = self.model.words_are_independent
+        self.separable = self.model.separable_bytes()
         self.kinds = np.array([piece.kind for piece in self.model.pieces])
-        self.starts_word = np.array([piece.text[:1] == MARKER for piece in self.model.pieces])
+        self.surfaces = self._surfaces()
         self.original = SentencePieceProcessor(model_proto=proto)
         self.original_for_words = SentencePieceProcessor(model_proto=proto + _WITHOUT_NORMALISING)
         self.word_ids: dict[str, bytes] = {}
@@ -109,20 +114,35 @@ class _Backend:
         ids = np.where((ids >= 0) & (ids < len(self.kinds)), ids, np.argmax(self.kinds == UNKNOWN))
         shown = self.kinds[ids] != CONTROL
         bounds = tx.bounds_of(shown)[tx.bounds_of(lists.value_lengths().fill_null(0).to_numpy())]
-        rows = np.split(ids[shown], bounds[1:-1])
-        texts = self.tokenizer.decode_batch([row.tolist() for row in rows], False)
-        prefixed = [self.model.add_prefix and self.starts_word[row[:1]].any() for row in rows]
-        return pa.array([text[int(skip) :] for text, skip in zip(texts, prefixed)], pa.string())
+        surfaces = ids[shown]
+        if self.model.add_prefix:
+            surfaces[bounds[:-1][np.diff(bounds) > 0]] += len(self.kinds)
+        data, piece_bounds = tx.utf8(self.surfaces.take(surfaces))
+        texts = tx.from_utf8(data, piece_bounds[bounds], pa.binary()).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+
+    def _surfaces(self) -> pa.Array:
+        """What the tokenizer decodes each id to; then the same at the start of a text."""
+        pieces = self.model.pieces
+        decoded = self.tokenizer.decode_batch([[number] for number in range(len(pieces))])
+        inside = [
+            bytes([int(piece.text[1:-1], 16)]) if piece.kind == BYTE else text.encode()
+            for piece, text in zip(pieces, decoded)
+        ]
+        first = [data[piece.text.startswith(MARKER) :] for piece, data in zip(pieces, inside)]
+        return pa.array(inside + first, pa.binary())
 
     def _split(self, normalised: pa.Array) -> tx.Words:
-        """Cut before each run of markers, if that cannot change the pieces."""
-        if not self.by_word:
-            return tx.Words(normalised, np.arange(len(normalised) + 1))
+        """Cut the texts into words, punctuation and so on, wherever no piece can span the cut."""
         data, bounds = tx.utf8(normalised)
-        first, second, third = MARKER.encode()
-        markers = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[markers[np.diff(markers, prepend=-4) > 3]] = is_cut[bounds] = True
+        is_cut[1:-1] = self.separable.take(data[:-1] * np.intp(256) + data[1:])
+        is_cut[bounds] = True
+        if self.by_word:
+            first, second, third = MARKER.encode()
+            markers = np.flatnonzero(data == first)
+            markers = markers[(data[markers + 1] == second) & (data[markers + 2] == third)]
+            is_cut[markers[np.diff(markers, prepend=-4) > 3]] = True
         cuts = np.flatnonzero(is_cut)
         return tx.Words(tx.from_utf8(data, cuts), np.searchsorted(cuts, bounds))
 
@@ -130,11 +150,12 @@ class _Backend:
         if self.remembered_bytes > _REMEMBERED_BYTES:
             self.word_ids, self.disputed, self.remembered_bytes = {}, set(), 0
         new = [word for word in words if word not in self.word_ids]
-        encodings = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        originals = self.original_for_words.encode(new, num_threads=self.threads)
-        for word, encoding, original in zip(new, encodings, originals):
-            ids = encoding.ids
-            self.word_ids[word] = np.array(ids, np.int32).tobytes()
-            self.remembered_bytes += _ENTRY_BYTES + 2 * len(word) + 4 * len(ids)
-            if ids != original:
-                self.disputed.add(word)
+        for start in range(0, len(new), _BATCH_WORDS):
+            batch = new[start : start + _BATCH_WORDS]
+            encodings = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+            ours = [encoding.ids for encoding in encodings]
+            theirs = self.original_for_words.encode(batch, num_threads=self.threads)
+            self.disputed.update(word for word, a, b in zip(batch, ours, theirs) if a != b)
+            packed = [array("i", ids).tobytes() for ids in ours]
+            self.word_ids.update(zip(batch, packed))
+            self.remembered_bytes += _ENTRY_BYTES * len(batch) + 2 * sum(map(len, packed))
