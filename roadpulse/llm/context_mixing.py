@@ -141,7 +141,9 @@ class Mixers:
         trust[-2:] *= np.arange(_GATES) >> np.arange(2)[:, None] & 1
         trust /= np.maximum(trust.sum(axis=0), 1) * _LOGIT_STEPS
         self.weights = np.tile(trust[:, :, None], (1, lanes, 8))
-        self.corrections = np.zeros(lanes * (_MAX_LOGIT + 1), np.float32)
+        self.rate_by_gate = np.eye(_GATES, dtype=np.float32) * (settings.mixer_rate / _LOGIT_STEPS**2)
+        # The refining map: what to add to a logit, by its whole part.
+        self.corrections = np.zeros((lanes, 2 * _MAX_LOGIT + 1), np.float32)
 
     def read(self, windows: np.ndarray, remaining: np.ndarray) -> np.ndarray:
         """Predict the next bytes of the first lanes, learn from them, and return their cost in nats.
@@ -159,22 +161,27 @@ class Mixers:
         packed = self.logits.take(cells)
         if remaining.min() < step:
             packed[:, np.arange(step) >= remaining[:, None]] = 0
-        inputs = packed.view(np.int8).astype(np.float32)
-        gate = (inputs[-2, ..., 0] != 0) + 2 * (inputs[-1, ..., 0] != 0) + 4 * (word_lengths == 0)
-        weighted = self.weights.take(lane * _GATES + gate, axis=1)
-        weighted *= inputs
-        mixed = weighted.sum(axis=0).reshape(lanes, -1).clip(-_MAX_LOGIT, _MAX_LOGIT)
-
-        side = (mixed > 0).view(np.int8) - (mixed < 0).view(np.int8)
-        certainty = np.abs(mixed).astype(np.intp) + lane * (_MAX_LOGIT + 1)
-        surprise = 1 + np.exp(-mixed - side * self.corrections.take(certainty))
-        error = 1 - 1 / surprise
-
-        pull = np.bincount(certainty.ravel(), (side * error).ravel(), len(self.corrections))
-        self.corrections += self.settings.refiner_rate * pull
+        steps = packed.view(np.int8)
+        gate = (word_lengths == 0).view(np.uint8)
+        for context in (-1, -2):
+            gate = gate + gate + (steps[context, ..., 0] != 0).view(np.uint8)
+        inputs = steps.astype(np.float32)
+        mixed = np.einsum("c...,c...", self.weights.take(lane * _GATES + gate, axis=1), inputs)
+        mixed = mixed.reshape(lanes, -1).clip(-_MAX_LOGIT, _MAX_LOGIT)
+
+        entry = mixed.astype(np.int32)
+        entry += (lane * self.corrections.shape[1] + _MAX_LOGIT).astype(np.int32)
+        entry = entry.astype(np.intp)
+        mixed += self.corrections.take(entry)
+        odds_against = np.exp(-mixed)
+        surprise = odds_against + 1
+        error = odds_against / surprise
+
+        pull = np.zeros_like(self.corrections)
+        np.add.at(pull.ravel(), entry.ravel(), error.ravel())
+        self.corrections += self.settings.refiner_rate * (pull - pull[:, ::-1])
         inputs *= error.reshape(lanes, step, 8)
-        rate = np.float32(self.settings.mixer_rate / _LOGIT_STEPS**2)
-        gradient = (rate * (gate[:, None] == np.arange(_GATES)[:, None])) @ inputs
+        gradient = self.rate_by_gate.take(gate, axis=0).transpose(0, 2, 1) @ inputs
         self.weights[:, : lanes * _GATES] += gradient.reshape(len(inputs), -1, 8)
         coin_tosses_after_end = 8 * np.maximum(step - remaining, 0)
         return np.log(surprise).sum(axis=1) - coin_tosses_after_end * np.log(2)
