@@ -46,7 +46,7 @@ class Forest:
 def fit_forest(
     rows: np.ndarray, labels: np.ndarray, settings: BoostingSettings = BoostingSettings()
 ) -> Forest:
-    """Minimise the logistic loss of 0/1 ``labels`` by Newton steps. No rows give probability 0.5."""
+    """Minimise the logistic loss of 0/1 ``labels`` by Newton steps; no rows give even odds."""
     rounds, inner_nodes = settings.rounds if len(rows) else 0, 2**settings.depth - 1
     forest = Forest(
         bias=float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))),
@@ -95,7 +95,8 @@ def _best_splits(
     for feature, column in enumerate(binned):
         cell = place * bins + column
         for index, weights in enumerate((gradient, hessian, None)):
-            histograms[index, :, feature] = np.bincount(cell, weights, width * bins).reshape(-1, bins)
+            sums = np.bincount(cell, weights, width * bins)
+            histograms[index, :, feature] = sums.reshape(width, bins)
     left = histograms.cumsum(axis=3)
     whole = left[..., -1:]
     right = whole - left

@@ -80,7 +80,7 @@ class DualTreeSearch:
                 waiting.extend(reversed(self._visit(groups, nodes)))
 
     def _prune(self, groups: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The query groups and data nodes, best first, that may still beat a group's worst score."""
+        """The groups and nodes, best first, of the pairs that may beat a group's worst score."""
         asking, offered = self.query_tree, self.data_tree
         central = asking.centre[groups] @ offered.centre[nodes].T
         # No product between two balls exceeds that of their centres by more than this.

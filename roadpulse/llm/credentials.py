@@ -80,7 +80,7 @@ RULES = (
         IDENTIFIER,
         rf"(?i)(?:user(?:_?name)?|login|(?:account|client|key)_?id){_IS}([A-Za-z0-9@_.-]{{3,}})",
     ),
-    Rule("passcode", SECRET, rf"""(?i)(?:password|passwd|passphrase|pwd){_IS}([^\s"',;\[]{{3,}})"""),
+    Rule("passcode", SECRET, rf"""(?i)(?:pass(?:word|wd|phrase)|pwd){_IS}([^\s"',;\[]{{3,}})"""),
     Rule("key", SECRET, r"[A-Za-z0-9+/]{28,}={0,2}", accepts=looks_random),
     Rule("url_user", IDENTIFIER, r"://([^\s:/@\[]+):[^\s/@]+@"),
     Rule("url_password", SECRET, r"://[^\s:/@]*:([^\s/@\[]+)@"),

@@ -22,6 +22,7 @@ import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from roadpulse.llm import texts as tx
 from roadpulse.llm.wand import InvertedIndex
@@ -30,14 +31,11 @@ from roadpulse.sources.sinks import materialize
 SHARD_WORDS = 2_000_000
 
 _TERM_WORDS = 2
+_UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
 _FULL_SCORE = 1_000_000
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_LEAKS = (
-    "array<struct<item_id: bigint, score: double, question_overlap: double, answer_overlap: double>>"
-)
-_LEAK = pa.struct(
-    {"item_id": "int64", "score": "double", "question_overlap": "double", "answer_overlap": "double"}
-)
+_MEASURES = ("score", "question_overlap", "answer_overlap")
+_LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), **dict.fromkeys(_MEASURES, pa.float64())}))
 
 
 @dataclass(frozen=True)
@@ -77,10 +75,14 @@ class BenchmarkIndex:
         for a part without words). Texts of any length are searched whole.
         """
         starts = [partial(_start_search, shard, self.settings) for shard in self.shards]
-        return F.sort_array(F.concat(*[tx.map_texts(text, start, _LEAKS) for start in starts]))
+        returns = from_arrow_type(_LEAKS).simpleString()
+        return F.sort_array(F.concat(*[tx.map_texts(text, start, returns) for start in starts]))
 
     def find(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and ``leaks`` for every row, repeated or without an id."""
+        """``doc_id`` and ``leaks`` for every row, repeated or without an id.
+
+        Other columns are ignored, and no rows give no rows.
+        """
         return docs.select("doc_id", self.leaks("text").alias("leaks"))
 
     def clean(self, docs: DataFrame) -> DataFrame:
@@ -91,7 +93,7 @@ class BenchmarkIndex:
 def index_benchmark(
     items: DataFrame, settings: LeakSettings = LeakSettings(), shard_words: int = SHARD_WORDS
 ) -> BenchmarkIndex:
-    """Index ``items``, which have an ``item_id`` and either ``question`` and ``answer`` or ``text``.
+    """Index ``items``: an ``item_id`` with either ``question`` and ``answer`` or ``text``.
 
     Of a plain text, the first half of the words stands for the question and the rest for its
     answer. Null texts have no words, repeated rows count once, and no items match nothing.
@@ -101,13 +103,14 @@ def index_benchmark(
             shards do not change any result.
     """
     if {"question", "answer"} <= set(items.columns):
-        parts = [_hashed_words(name).alias(name) for name in ("question", "answer")]
+        parts = [_hashed_words("question"), _hashed_words("answer")]
     else:
         items = items.select("item_id", _hashed_words("text").alias("words"))
         half = F.ceil(F.size("words") / 2).cast("int")
         parts = [F.slice("words", 1, half), F.slice("words", half + 1, half)]
-    items = items.select(F.col("item_id").cast("bigint"), *parts).toDF("item_id", "question", "answer")
-    items = materialize(items.distinct().withColumn("item", F.monotonically_increasing_id()), "items")
+    items = items.select(F.col("item_id").cast("bigint"), *parts).distinct()
+    numbered = items.select("*", F.monotonically_increasing_id())
+    items = materialize(numbered.toDF("item_id", "question", "answer", "item"), "items")
     words = items.agg(F.sum(F.size("question") + F.size("answer"))).first()[0] or 1
     postings = materialize(_postings(items, settings), "postings")
     count = math.ceil(words / shard_words)
@@ -133,8 +136,8 @@ def _postings(items: DataFrame, settings: LeakSettings) -> DataFrame:
     )
     sections = F.ceil(F.col("size") / (settings.section_words - _TERM_WORDS + 1))
     within_part = F.floor(F.col("position") * sections / F.col("size"))
-    counts = pairs.groupBy("item", (2 * within_part + F.col("part")).alias("section"), "term").count()
-    counts = materialize(counts, "term-counts")
+    sectioned = pairs.withColumn("section", 2 * within_part + F.col("part"))
+    counts = materialize(sectioned.groupBy("item", "section", "term").count(), "term-counts")
     total, terms = counts.agg(F.count_distinct("item", "section"), F.sum("count")).first()
 
     k1, b, section = settings.k1, settings.b, Window.partitionBy("item", "section")
@@ -154,10 +157,10 @@ class _Searcher:
 
     def __init__(self, items: pa.Table, postings: pa.Table, settings: LeakSettings) -> None:
         self.items, self.settings = items.sort_by("item"), settings
-        item = np.searchsorted(self.items["item"].to_numpy(), postings["item"].to_numpy())
-        sections, entries = np.unique(item << 32 | postings["section"].to_numpy(), return_inverse=True)
-        self.item_of_entry = sections >> 32
-        self.index = InvertedIndex(postings["term"].to_numpy(), entries, postings["impact"].to_numpy())
+        term, item, section, impact = (column.to_numpy() for column in postings.columns)
+        item = np.searchsorted(self.items["item"].to_numpy(), item)
+        sections, entries = np.unique(item << 32 | section, return_inverse=True)
+        self.item_of_entry, self.index = sections >> 32, InvertedIndex(term, entries, impact)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words, bounds = _word_hashes(texts)
@@ -166,7 +169,7 @@ class _Searcher:
             overlaps = self._verify(words[bounds[row] : bounds[row + 1]], item, starts)
             if overlaps:
                 leaks[row].append((self.items["item_id"][item].as_py(), score, *overlaps))
-        return pa.array(leaks, pa.list_(_LEAK))
+        return pa.array(leaks, _LEAKS)
 
     def _retrieve(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
         """Each text and item that match, with where the passages start and the best score."""
@@ -191,14 +194,14 @@ class _Searcher:
 
     def _verify(self, words: np.ndarray, item: int, starts: np.ndarray) -> list[float | None]:
         """The overlap of question and answer around the passages, or nothing if it is no leak."""
-        settings = self.settings
+        settings, enough = self.settings, self.settings.min_overlap
         parts = [self.items[name][item].values.to_numpy() for name in ("question", "answer")]
         margin = sum(map(len, parts))
         width = 2 * (settings.section_words + margin)
         clusters = np.split(starts - margin, np.flatnonzero(np.diff(starts) > width) + 1)
         nearby = [words[max(cluster[0], 0) : cluster[-1] + width] for cluster in clusters]
         overlaps = [_overlap(part, nearby, settings.run_words) for part in parts]
-        present = [len(p) for p, share in zip(parts, overlaps) if share and share >= settings.min_overlap]
+        present = [len(p) for p, share in zip(parts, overlaps) if (share or 0) >= enough]
         return overlaps if sum(present) >= settings.min_words else []
 
 
@@ -215,7 +218,10 @@ def _overlap(part: np.ndarray, texts: list[np.ndarray], run_words: int) -> float
 
 
 def _hashed_words(text: str) -> Column:
-    return tx.map_texts(text, lambda: lambda texts: tx.lists_of(*_word_hashes(texts)), "array<bigint>")
+    def kernel(texts: pa.Array) -> pa.Array:
+        return tx.lists_of(*_word_hashes(texts))
+
+    return tx.map_texts(text, lambda: kernel, "array<bigint>")
 
 
 def _terms(words: str) -> Column:
@@ -230,7 +236,7 @@ def _terms(words: str) -> Column:
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each word, and each text's bounds. In scripts without spaces a character is one."""
-    spaced = pc.replace_substring_regex(texts, r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]", r" \0 ")
+    spaced = pc.replace_substring_regex(texts, _UNSPACED_SCRIPTS, r" \0 ")
     words, bounds = tx.plain_words(spaced, digits=True)
     codes = words.cast(pa.binary()).dictionary_encode()
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, codes.dictionary.to_pylist()), np.uint64)

@@ -68,7 +68,7 @@ class LanguageModel:
 
         Only ``text`` is looked at, all of it. A text that is null or has no letter, and any text
         if nothing was learned, is ``und`` with score 0. Ties go to the language that sorts first.
-        Repeated rows and null ids are kept.
+        Repeated rows and null ids are kept, and no rows give no rows.
         """
         matrix = docs.sparkSession.sparkContext.broadcast(self.log_probabilities)
         classify = partial(_classify, self.languages, self.log_priors, self.hashing)

@@ -29,10 +29,10 @@ def top_inner_products(
     blocks by id, so copies of one vector spread evenly. Every pair of blocks is searched with a
     cover tree on each side, and only its ``k`` best per query are shuffled again.
 
-    Ties go to the smaller id, and a query gets fewer rows if there are fewer vectors. A row takes
-    no part if its id or vector is null or a component is null or not finite. Shorter vectors are
-    padded with zeros. Rows that share an id count as one, with their best score. Scores are
-    doubles, which for integer vectors are exact up to 2 ** 53.
+    Ties go to the smaller id, and a query gets fewer rows, or none, if there are fewer vectors. A
+    row takes no part if its id or vector is null or a component is null or not finite. Shorter
+    vectors are padded with zeros. Rows that share an id count as one, with their best score. Scores
+    are doubles, which for integer vectors are exact up to 2 ** 53.
 
     Args:
         block_values: about the most components in a block.
@@ -40,7 +40,8 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be at least 1")
     queries, vectors = _usable(queries), _usable(vectors)
-    shapes = [side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in (queries, vectors)]
+    measures = F.count("*"), F.max(F.size("vector"))
+    shapes = [side.agg(*measures).first() for side in (queries, vectors)]
     width = max(size or 1 for _, size in shapes)
     query_blocks, data_blocks = (math.ceil(max(n, 1) * width / block_values) for n, _ in shapes)
     asking = queries.withColumns({"row": _own(query_blocks), "column": _every(data_blocks)})

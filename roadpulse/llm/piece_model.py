@@ -40,7 +40,7 @@ class PieceModel:
 
     @classmethod
     def parse(cls, proto: bytes) -> PieceModel:
-        """Read a serialized model; refuse one that is neither unigram nor BPE with leading markers."""
+        """Read a serialized model; refuse all but unigram and BPE with leading markers."""
         pieces, trainer, normalizer = [], {}, {}
         for number, message in _fields(proto):
             if number == 1:
@@ -49,9 +49,10 @@ class PieceModel:
                 pieces.append(Piece(piece[1].decode(), score, piece.get(3, NORMAL)))
             elif number in (2, 3):
                 (trainer if number == 2 else normalizer).update(_fields(message))
-        algorithm, marker_trails, marks_spaces = trainer.get(3, 1), trainer.get(24), normalizer.get(5, 1)
+        algorithm = trainer.get(3, UNIGRAM)
+        marker_trails, marks_spaces = trainer.get(24), normalizer.get(5, 1)
         if not pieces or algorithm not in (UNIGRAM, BPE) or marker_trails or not marks_spaces:
-            raise ValueError("only unigram and BPE models that mark the start of words are supported")
+            raise ValueError("only unigram and BPE models with leading markers are supported")
         return cls(
             pieces,
             algorithm,

@@ -58,13 +58,13 @@ class QualityModel:
     def score(self, docs: DataFrame, accept_from: float = ACCEPT_FROM) -> DataFrame:
         """``doc_id``, ``score`` and ``predicted`` (1 from ``accept_from`` up) for every row.
 
-        Only ``text`` is looked at. Repeated rows and null ids are kept.
+        Only ``text`` is looked at. Repeated rows and null ids are kept, and no rows give no rows.
         """
         scored = docs.select("doc_id", self.probability("text").alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= accept_from).cast("int"))
 
     def accepted(self, docs: DataFrame, accept_from: float = ACCEPT_FROM) -> DataFrame:
-        """The rows that ``score`` would predict 1 for, with all their columns; nothing is shuffled."""
+        """The rows that ``score`` predicts 1 for, with all their columns; nothing is shuffled."""
         return docs.where(self.probability("text") >= accept_from)
 
 
@@ -167,7 +167,7 @@ def _mean(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _repetition(codes: np.ndarray, bounds: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray]:
-    """Of each text's runs of ``run`` codes: the share that repeat one, and that of the commonest."""
+    """Of each text's runs of ``run`` codes, the shares of repeats and of the commonest."""
     sizes = np.maximum(np.diff(bounds) - run + 1, 0)
     starts, radix = tx.ranges(bounds[:-1], sizes), int(codes.max(initial=0)) + 1
     rows = keys = tx.owners(tx.bounds_of(sizes))

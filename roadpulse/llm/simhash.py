@@ -53,7 +53,7 @@ def near_duplicate_classes(
     """``doc_id``, ``fingerprint`` and ``component_id`` for every row of ``docs``.
 
     See ``fingerprint`` and ``link_fingerprints``. Null and empty texts share the fingerprint 0 and
-    link like any others. Other columns are ignored.
+    link like any others. Other columns are ignored, and no rows give no rows.
     """
     prints = docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
     return link_fingerprints(materialize(prints, "fingerprints"), radius)
@@ -64,7 +64,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each class of near duplicates, that with the smallest id, with all its columns.
 
-    Of rows that share an id one stays; rows without an id count as sharing one.
+    Rows that share an id count as one document, and so do all rows without an id.
     """
     classes = near_duplicate_classes(docs, shingle_words, radius)
     later = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
@@ -176,7 +176,8 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     votes = np.zeros((len(texts), 8, 8))
     for start in range(0, len(rows), _BLOCK_SHINGLES):
         row, first = (values[start : start + _BLOCK_SHINGLES] for values in (rows, first_words))
-        cuts = map(slice, word_starts[first].tolist(), (word_starts[first + widths[row]] - 1).tolist())
+        ends = word_starts[first + widths[row]] - 1
+        cuts = map(slice, word_starts[first].tolist(), ends.tolist())
         hashes = map(xxhash.xxh64_intdigest, map(line.__getitem__, cuts), repeat(_SEED))
         hash_bytes = np.fromiter(hashes, "<u8", len(row)).view(np.uint8).reshape(-1, 8)
         for byte, values in enumerate(hash_bytes.T):

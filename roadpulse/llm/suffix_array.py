@@ -33,13 +33,12 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     rest = sample[rest_keys % radix - 1] - 1
     empty_suffixes = int(size % 3 == 1)
     ones, twos = sample[follows_rest][empty_suffixes:], sample[~follows_rest]
-    places = (
-        np.arange(thirds)
-        + np.searchsorted(text[ones] * radix + rank[ones + 1], rest_keys)
-        + np.searchsorted(pairs[twos] * radix + rank[twos + 2], pairs[rest] * radix + rank[rest + 2])
+    ones_before = np.searchsorted(text[ones] * radix + rank[ones + 1], rest_keys)
+    twos_before = np.searchsorted(
+        pairs[twos] * radix + rank[twos + 2], pairs[rest] * radix + rank[rest + 2]
     )
     merged = np.full(size, -1)
-    merged[places] = rest
+    merged[np.arange(thirds) + ones_before + twos_before] = rest
     merged[merged < 0] = sample[empty_suffixes:]
     return merged
 

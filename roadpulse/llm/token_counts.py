@@ -52,10 +52,11 @@ class TokenCounter:
         return cls(read_vocabulary(path, DEFAULT_RANKS))
 
     def count(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, ``text``, ``n_tokens`` and ``tree`` per row: a table to store and to ``edit``.
+        """``doc_id``, ``text``, ``n_tokens`` and ``tree`` per row, to store and to ``edit``.
 
-        Texts are counted whole; null and empty ones have no tokens, and the names of special
-        tokens are ordinary text. Repeated rows and null ids are kept; other columns are ignored.
+        Texts are counted whole; null and empty ones have no tokens, and the names of special tokens
+        are ordinary text. Repeated rows and null ids are kept, other columns are ignored, and no
+        rows give no rows.
         """
         counted = tx.map_texts("text", lambda: _Editor(self).build, _TREE).alias("counted")
         return docs.select("doc_id", "text", counted).select("doc_id", "text", "counted.*")
@@ -63,7 +64,8 @@ class TokenCounter:
     def edit(self, counted: DataFrame, edits: Column | str) -> DataFrame:
         """The table that ``count`` would give after ``edits``.
 
-        It also has ``n_tokens_before``, and ``n_recounted``: the characters that were scanned again.
+        It also has ``n_tokens_before``, and ``n_recounted``: the characters that were scanned
+        again.
 
         Args:
             counted: a result of ``count`` or of this method, with any further columns.
@@ -86,7 +88,7 @@ class TokenCounter:
 
 
 class SegmentTree:
-    """Characters (row 0) and tokens (row 1) below each node; node i has the children 2i and 2i+1."""
+    """Characters (row 0) and tokens (row 1) below each node; node i has children 2i and 2i+1."""
 
     def __init__(self, sums: np.ndarray) -> None:
         self.sums, self.width = sums, sums.shape[1] // 2
@@ -169,7 +171,9 @@ class _Editor:
         columns = _tree_columns(trees)
         return tx.struct_of(text=pa.array(texts, pa.string()), **columns, n_recounted=recounted)
 
-    def _recount(self, text: str, tree: SegmentTree, start: int, end: int) -> tuple[SegmentTree, int]:
+    def _recount(
+        self, text: str, tree: SegmentTree, start: int, end: int
+    ) -> tuple[SegmentTree, int]:
         """Fit ``tree`` to ``text``, in which what was at ``start:end`` has been replaced."""
         growth = len(text) - int(tree.sums[0, 1])
         first, scan_from = tree.locate(max(start - self.context, 0))

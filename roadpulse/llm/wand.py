@@ -12,8 +12,8 @@ BLOCK_POSTINGS = 16
 class InvertedIndex:
     """Posting lists with the largest impact of each list and of each block within it.
 
-    A posting is stored as ``list * span + entry``, so one binary search moves any cursor. Every list
-    ends in a posting beyond all entries, on which exhausted cursors come to rest.
+    A posting is stored as ``list * span + entry``, so one binary search moves any cursor. Every
+    list ends in a posting beyond all entries, on which exhausted cursors come to rest.
 
     Args:
         terms, entries, impacts: the postings. Entries are numbered from 0; impacts are integers.
@@ -53,7 +53,8 @@ class InvertedIndex:
         their steps together, each with one cursor per list.
         """
         found = [np.zeros((0, 3), np.int64)]
-        query, term = np.divmod(tx.tally(queries * len(self.terms) + lists)[0], len(self.terms) or 1)
+        distinct, _ = tx.tally(queries * len(self.terms) + lists)
+        query, term = np.divmod(distinct, len(self.terms) or 1)
         cursor = self.list_starts[term]
         while len(cursor):
             term, entry = np.divmod(self.postings[cursor], self.span)

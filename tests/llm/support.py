@@ -36,7 +36,3 @@ def prose(seed: int, words: int, syllables: str = "ta re on in st ly an th er ou
     rng, parts = random.Random(seed), syllables.split()
     made = ("".join(rng.choices(parts, k=rng.randint(1, 4))) for _ in range(words))
     return " ".join(word + "." * (rng.random() < 0.1) for word in made)
-
-
-def rows_of(table: DataFrame) -> list[tuple]:
-    return sorted(map(tuple, table.collect()), key=repr)

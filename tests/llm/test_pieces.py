@@ -45,7 +45,8 @@ def check_against_original(spark, codec, texts):
         text = texts[row.doc_id] or ""
         assert row.ids == original.encode(text), repr(text)
         assert row.decoded == original.decode(row.ids), repr(text)
-        assert (row.n_tokens, row.parity, row.round_trip) == (len(row.ids), True, row.decoded == text)
+        assert row.n_tokens == len(row.ids) and row.parity
+        assert row.round_trip == (row.decoded == text)
     return rows
 
 
@@ -63,7 +64,8 @@ def test_the_bpe_model_matches_the_original_and_round_trips(spark):
 
 @pytest.mark.parametrize("byte_fallback", [True, False])
 def test_unigram_models_match_the_original(spark, byte_fallback):
-    check_against_original(spark, PieceCodec(unigram_model(byte_fallback)), ODD_TEXTS + random_texts())
+    codec = PieceCodec(unigram_model(byte_fallback))
+    check_against_original(spark, codec, ODD_TEXTS + random_texts())
 
 
 def test_the_character_map_is_rebuilt(spark):
@@ -77,14 +79,17 @@ def test_a_disagreement_is_reported(spark):
     # With equal scores the original joins the leftmost pair, which no list of merges can express.
     pieces = [("<unk>", piece_model.UNKNOWN), *[(text, 1) for text in ("▁", "a", "b", "ab", "ba")]]
     proto = b"".join(field(1, field(1, t.encode()) + bytes([0x18, kind])) for t, kind in pieces)
-    encoded = PieceCodec(proto + field(2, b"\x18\x02")).encode(documents(spark, [(1, "ab"), (2, "bab")]))
+    codec = PieceCodec(proto + field(2, b"\x18\x02"))
+    encoded = codec.encode(documents(spark, [(1, "ab"), (2, "bab")]))
     assert [row.parity for row in encoded.collect()] == [True, False]
 
 
 def test_odd_ids_and_rows(spark):
     codec = PieceCodec.load()
-    ids = spark.createDataFrame([(None,), ([],), ([1, 272, 2],), ([272, None, 99_999],)], "ids array<int>")
-    assert [row[0] for row in ids.select(codec.decode("ids")).collect()] == ["", "", "the", "the ⁇  ⁇ "]
+    lists = [None, [], [1, 272, 2], [272, None, 99_999], [3 + 0xFF]]
+    ids = spark.createDataFrame(zip(lists), "ids array<int>")
+    decoded = [row[0] for row in ids.select(codec.decode("ids")).collect()]
+    assert decoded == ["", "", "the", "the ⁇  ⁇ ", "\N{REPLACEMENT CHARACTER}"]
     repeated = codec.encode(documents(spark, [(None, "the"), (1, "the"), (1, "the")]))
     assert [row[:2] for row in repeated.collect()] == [(None, [272]), (1, [272]), (1, [272])]
     assert codec.encode(documents(spark, [])).collect() == []

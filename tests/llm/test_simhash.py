@@ -46,8 +46,8 @@ def test_fingerprints_of_odd_and_long_texts(spark):
 def test_components_equal_brute_force(spark, options):
     rng, values = random.Random(2), [0, 2**64 - 1]
     for _ in range(1200):
-        is_new = rng.random() < 0.1
-        values.append(rng.getrandbits(64) if is_new else flipped(rng, rng.choice(values), rng.randrange(7)))
+        relative = flipped(rng, rng.choice(values), rng.randrange(7))
+        values.append(rng.getrandbits(64) if rng.random() < 0.1 else relative)
     prints = dict(zip(rng.sample(range(-500, 5000), len(values)), values))
     signed = [(doc_id, value - (value >> 63 << 64)) for doc_id, value in prints.items()]
     table = spark.createDataFrame(signed, "doc_id long, fingerprint long")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from roadpulse.llm.token_counts import EDITS, TokenCounter
 from tests.llm.support import ODD_TEXTS, documents, prose
 
-BITS = ["'", "re", "l", "'s", " ", "  ", "\n", "\t", "a", "é", "12", "!", "😀", "\x1c", "<|endoftext|>"]
+BITS = ["'", "re", "l", "'s", " ", "  ", "\n", "\t", "a", "é", "12", "!", "😀", "\x1c"]
+BITS += ["<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -34,14 +35,15 @@ def edited(spark, counter, counted, edits):
 
 
 def test_counts_equal_encoding_the_whole_text(spark, counter, whole_count):
-    rows = [*enumerate([*ODD_TEXTS, prose(1, 300_000), "".join(BITS)]), (1, "twice"), (None, "no id")]
+    texts = [*ODD_TEXTS, prose(1, 300_000), "".join(BITS)]
+    rows = [*enumerate(texts), (1, "twice"), (None, "no id")]
     counted = counter.count(documents(spark, rows)).collect()
     assert [row[:3] for row in counted] == [(*row, whole_count(row[1])) for row in rows]
     assert counter.count(documents(spark, [])).collect() == []
 
 
 @pytest.mark.parametrize("leaf", [1, 16])
-def test_counts_stay_exact_through_stored_rounds_of_edits(spark, counter, whole_count, tmp_path, leaf):
+def test_stored_counts_stay_exact_through_edits(spark, counter, whole_count, tmp_path, leaf):
     rng, counter = random.Random(leaf), replace(counter, leaf_pre_tokens=leaf)
     texts = ["".join(rng.choices(BITS, k=rng.randrange(120))) for _ in range(300)]
     counted = counter.count(documents(spark, enumerate(texts)))
@@ -59,7 +61,7 @@ def test_counts_stay_exact_through_stored_rounds_of_edits(spark, counter, whole_
         for row in counted.collect():
             assert (row.text, row.n_tokens) == (texts[row.doc_id], whole_count(texts[row.doc_id]))
             for sums in row.tree:
-                assert all(sums[i] == sums[2 * i] + sums[2 * i + 1] for i in range(1, len(sums) // 2))
+                assert sums[1 : len(sums) // 2] == [a + b for a, b in zip(sums[2::2], sums[3::2])]
 
 
 def test_a_small_edit_to_a_long_text_recounts_little(spark, counter, whole_count):
