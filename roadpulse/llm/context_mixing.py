@@ -27,14 +27,14 @@ from roadpulse.llm import texts as tx
 _HISTORY = 8
 # Neither mark can occur in UTF-8.
 _BEFORE_TEXT, _END_OF_TEXT = b"\xfe" * _HISTORY, b"\xff"
-_BREAKS_WORD = np.array([not (chr(b).isalnum() if b < 0x80 else b < 0xFE) for b in range(256)])
+_BREAKS_WORD = bytes(not (chr(b).isalnum() if b < 0x80 else b < 0xFE) for b in range(256))
 _GOLDEN_64, _GOLDEN_32 = np.uint64(0x9E3779B97F4A7C15), np.uint32(0x9E3779B1)
 
 # A slot of the table belongs to one context and half a byte, and has a cell for each of 16 values.
 _STRIPE_CELLS = 1 << 14
 _STRIPE = "stripe int, cells binary"
 _COUNT = np.dtype([("cell", "<u2"), ("count", "<u4")])
-_COUNTED_AT_ONCE = 1 << 15
+_COUNTED_AT_ONCE = 1 << 13
 _FLUSH_BYTES = 1 << 27
 _PRIOR_COUNT = 0.4
 _LOGIT_STEPS = 12
@@ -43,6 +43,8 @@ _LANES = 64
 _SORTED_BYTES = 16 << 20
 _GATES = 8
 _MAX_LOGIT = 12
+# The refining map is linear between these logits and their negatives.
+_KNOTS = (1, 3)
 
 
 @dataclass(frozen=True)
@@ -89,7 +91,10 @@ class MixingModel:
         )
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and the fields of ``measure`` for every row, repeated or without an id."""
+        """``doc_id`` and the fields of ``measure`` for every row, repeated or without an id.
+
+        Other columns are ignored, and no rows give no rows.
+        """
         return docs.select("doc_id", self.measure("text").alias("m")).select("doc_id", "m.*")
 
 
@@ -141,12 +146,11 @@ class Mixers:
         trust[-2:] *= np.arange(_GATES) >> np.arange(2)[:, None] & 1
         trust /= np.maximum(trust.sum(axis=0), 1) * _LOGIT_STEPS
         self.weights = np.tile(trust[:, :, None], (1, lanes, 8))
-        self.rate_by_gate = np.eye(_GATES, dtype=np.float32) * (settings.mixer_rate / _LOGIT_STEPS**2)
-        # The refining map: what to add to a logit, by its whole part.
-        self.corrections = np.zeros((lanes, 2 * _MAX_LOGIT + 1), np.float32)
+        self.rate_by_gate = np.eye(_GATES, dtype=np.float32) * settings.mixer_rate / _LOGIT_STEPS**2
+        self.bends = np.zeros((len(_KNOTS), lanes), np.float32)
 
     def read(self, windows: np.ndarray, remaining: np.ndarray) -> np.ndarray:
-        """Predict the next bytes of the first lanes, learn from them, and return their cost in nats.
+        """Predict the next bytes of the first lanes, learn, and return their cost in nats.
 
         Logits are signed towards the bit that came. Every step is an odd function of them, so the
         other bit would have got exactly the remaining probability.
@@ -157,29 +161,26 @@ class Mixers:
         """
         lanes, step = len(windows), windows.shape[1] - _HISTORY
         lane = np.arange(lanes)[:, None]
-        cells, word_lengths = _cells(windows, self.settings)
-        packed = self.logits.take(cells)
+        cells, gate = _cells(windows, self.settings)
+        packed = self.logits.take(cells, mode="clip")
         if remaining.min() < step:
             packed[:, np.arange(step) >= remaining[:, None]] = 0
         steps = packed.view(np.int8)
-        gate = (word_lengths == 0).view(np.uint8)
         for context in (-1, -2):
             gate = gate + gate + (steps[context, ..., 0] != 0).view(np.uint8)
         inputs = steps.astype(np.float32)
         mixed = np.einsum("c...,c...", self.weights.take(lane * _GATES + gate, axis=1), inputs)
         mixed = mixed.reshape(lanes, -1).clip(-_MAX_LOGIT, _MAX_LOGIT)
 
-        entry = mixed.astype(np.int32)
-        entry += (lane * self.corrections.shape[1] + _MAX_LOGIT).astype(np.int32)
-        entry = entry.astype(np.intp)
-        mixed += self.corrections.take(entry)
+        ramps = [mixed.clip(-knot, knot) for knot in _KNOTS]
+        for bend, ramp in zip(self.bends, ramps):
+            mixed += bend[:lanes, None] * ramp
         odds_against = np.exp(-mixed)
         surprise = odds_against + 1
         error = odds_against / surprise
 
-        pull = np.zeros_like(self.corrections)
-        np.add.at(pull.ravel(), entry.ravel(), error.ravel())
-        self.corrections += self.settings.refiner_rate * (pull - pull[:, ::-1])
+        for bend, ramp, knot in zip(self.bends, ramps, _KNOTS):
+            bend[:lanes] += self.settings.refiner_rate / knot**2 * np.vecdot(ramp, error)
         inputs *= error.reshape(lanes, step, 8)
         gradient = self.rate_by_gate.take(gate, axis=0).transpose(0, 2, 1) @ inputs
         self.weights[:, : lanes * _GATES] += gradient.reshape(len(inputs), -1, 8)
@@ -194,13 +195,19 @@ def _stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cells(windows: np.ndarray, settings: MixingSettings) -> tuple[np.ndarray, np.ndarray]:
-    """The cell of each context, lane, byte and half of it; and how far each byte is into a word."""
+    """The cell of each context, lane, byte and half of it; and whether the byte starts a word."""
     lanes, width = windows.shape
-    history = np.ndarray((lanes, width - _HISTORY), "<u8", windows, strides=(width, 1)).copy()
-    place = np.arange(1, width + 1, dtype=np.int32)
-    since_break = place - np.maximum.accumulate(_BREAKS_WORD.take(windows) * place, axis=1)
-    word_lengths = np.minimum(since_break[:, _HISTORY - 1 : -1], _HISTORY).astype(np.uint64)
-    contexts = np.array([history >> 64 - 8 * order for order in (*settings.orders, word_lengths)])
+
+    def eight_before(data: bytes | np.ndarray) -> np.ndarray:
+        before = np.ndarray((lanes, width - _HISTORY), ">u8", data, strides=(width, 1))
+        return before.astype(np.uint64)
+
+    # The latest byte is the lowest, so a context is a mask; a word's ends at the lowest break.
+    history, breaks = eight_before(windows), eight_before(windows.tobytes().translate(_BREAKS_WORD))
+    contexts = np.empty((len(settings.orders) + 1, *history.shape), np.uint64)
+    masks = [*(256**order - 1 for order in settings.orders), (breaks - 1) & ~breaks]
+    for context, mask in zip(contexts, masks):
+        np.bitwise_and(history, mask, out=context)
     contexts += np.arange(1, len(contexts) + 1, dtype=np.uint64)[:, None, None] * _GOLDEN_64
     contexts *= _GOLDEN_64
     first = (contexts >> 32).astype(np.uint32)
@@ -209,7 +216,7 @@ def _cells(windows: np.ndarray, settings: MixingSettings) -> tuple[np.ndarray, n
     cells = np.empty((*first.shape, 2), np.intp)
     cells[..., 0] = first >> spare_bits << 4 | high
     cells[..., 1] = (first + high) * _GOLDEN_32 >> spare_bits << 4 | byte & 15
-    return cells, word_lengths
+    return cells, breaks.astype(np.uint8)
 
 
 def _count(settings: MixingSettings, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,9 +227,10 @@ def _count(settings: MixingSettings, batches: Iterable[pa.RecordBatch]) -> Itera
             for first in range(0, len(stream) - _HISTORY, _COUNTED_AT_ONCE):
                 window = stream[None, first : first + _HISTORY + _COUNTED_AT_ONCE]
                 cells = _cells(window, settings)[0][:, 0]
-                in_text = np.flatnonzero(window[0, _HISTORY:] != _BEFORE_TEXT[0])
-                np.add.at(counts, cells.take(in_text, axis=1).ravel(), np.uint32(1))
-                counted += len(in_text)
+                padding = np.flatnonzero(window[0, _HISTORY:] == _BEFORE_TEXT[0])
+                np.add.at(counts, cells.ravel(), np.uint32(1))
+                np.subtract.at(counts, cells[:, padding].ravel(), np.uint32(1))
+                counted += window.size
                 if counted >= _FLUSH_BYTES:
                     yield from _filled_stripes(counts)
                     counts[:], counted = 0, 0
@@ -241,7 +249,7 @@ def _filled_stripes(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
 
 
 def _sum_stripe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up one stripe's counts, and give each cell the log-odds of its bits against the others."""
+    """Add up one stripe's counts, and give each cell the log-odds of its four bits."""
     counts = np.zeros(_STRIPE_CELLS)
     for batch in batches:
         records = tx.utf8(batch["cells"])[0].view(_COUNT)

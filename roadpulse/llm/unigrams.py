@@ -6,10 +6,10 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +21,7 @@ COMMON_WORDS = 1 << 18
 
 _END = ""
 _COMMON_WORD_BYTES = 32
-_COUNTED_AT_ONCE = 8 << 20
+_COUNTED_AT_ONCE, _SCORED_AT_ONCE = 8 << 20, 3 << 20
 _PARTIAL_SCORE = "n_words bigint, n_common bigint, log_counts double, rare array<string>"
 
 
@@ -39,7 +39,10 @@ class UnigramModel:
     texts: int
 
     def score(
-        self, docs: DataFrame, carried: Sequence[str] = ("doc_id",), common_words: int = COMMON_WORDS
+        self,
+        docs: DataFrame,
+        carried: Sequence[str] = ("doc_id",),
+        common_words: int = COMMON_WORDS,
     ) -> DataFrame:
         """The ``carried`` columns of every row with ``n_tokens``, ``n_known`` and ``base_score``.
 
@@ -56,14 +59,15 @@ class UnigramModel:
             .limit(common_words)
         )
         shared = docs.sparkSession.sparkContext.broadcast(common.toArrow())
-
-        def start() -> tx.Kernel:
-            return partial(_score_common, dict(zip(*shared.value.to_pydict().values())))
-
-        rows = docs.select(
-            F.struct(*carried).alias("carried"),
-            tx.map_texts("text", start, _PARTIAL_SCORE).alias("part"),
-        ).select("carried", "part.*", F.monotonically_increasing_id().alias("row"))
+        part = tx.map_slices(
+            tx.valid_text("text"),
+            tx.byte_lengths,
+            lambda: partial(_score_common, shared.value),
+            _PARTIAL_SCORE,
+            _SCORED_AT_ONCE,
+        )
+        rows = docs.select(F.struct(*carried).alias("carried"), part.alias("part"))
+        rows = rows.select("carried", "part.*", F.monotonically_increasing_id().alias("row"))
         rows = materialize(rows, "common-word-scores")
         rare = (
             rows.select("row", F.explode("rare").alias("word"))
@@ -111,14 +115,13 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": [_END], "count": [batch.num_rows]})
 
 
-def _score_common(common: dict[str, int], texts: pa.Array) -> pa.Array:
+def _score_common(common: pa.Table, texts: pa.Array) -> pa.Array:
     """Score each text as if only the ``common`` words were known, and list its other words."""
     words, bounds = tx.split_words(texts)
-    codes = words.dictionary_encode()
-    known = np.fromiter(map(common.get, codes.dictionary.to_pylist(), repeat(0)), np.int64)
-    which = codes.indices.to_numpy()
+    known = np.append(common["count"].to_numpy(), 0)
+    which = pc.index_in(words, common["word"].combine_chunks()).fill_null(len(common)).to_numpy()
     log_counts = np.bincount(tx.owners(bounds), np.log10(known + SMOOTHING)[which], len(texts))
-    rare = known[which] == 0
+    rare = which == len(common)
     rare_bounds = tx.bounds_of(rare)[bounds]
     return tx.struct_of(
         n_words=np.diff(bounds),
