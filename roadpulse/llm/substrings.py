@@ -11,16 +11,16 @@ Documents are shuffled once, into blocks, and a block puts two rounds of questio
 2. Which windows of these passages does an earlier document have? Each shard sorts the suffixes of
    its passages by the difference-cover algorithm and compares the prefixes of neighbours.
 
-Hashes only choose where bytes are compared, so the result is exact. A block asks about each distinct
-passage once, and the windows of a crowded anchor are dealt out one by one, so neither copies nor
-boilerplate can swell a shard.
+Hashes only choose where bytes are compared, so the result is exact. A block asks about each
+distinct passage once, and the windows of a crowded anchor are dealt out one by one, so neither
+copies nor boilerplate can swell a shard.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -63,9 +63,10 @@ def remove_repeated_substrings(
     """Remove every string of ``min_bytes`` that also occurs in a document with a smaller id.
 
     Texts are taken whole, as UTF-8 bytes, and judged as they came. Each row gives ``doc_id``,
-    ``n_bytes``, ``spans`` (the maximal removed runs, end exclusive) and the ``kept`` bytes, which may
-    be cut inside a character. Null texts count as empty. Repeats within a document, or between rows
-    with one id, stay. A row without an id takes no part and is kept whole. Other columns are ignored.
+    ``n_bytes``, ``spans`` (the maximal removed runs, end exclusive) and the ``kept`` bytes, which
+    may be cut inside a character. Null texts count as empty. Repeats within a document, or between
+    rows with one id, stay. A row without an id takes no part and is kept whole. Other columns are
+    ignored, and no rows give no rows.
 
     Args:
         block_bytes: about how much text a task holds at once.
@@ -90,26 +91,35 @@ def remove_repeated_substrings(
     block = F.pmod("row_key", F.lit(max(steps.buckets, shuffle_tasks(docs.sparkSession))))
     blocks = rows.withColumn("block", block).groupBy("block")
 
-    mail = _later_copies(digests, min_bytes).select(
-        F.lit(_COPIES).alias("topic"), block.alias("address"), "doc_id", "row_key"
-    )
-    for ask, answer in steps.rounds():
-        questions = blocks.cogroup(mail.groupBy("address")).applyInArrow(ask, _MAIL)
-        answers = questions.groupBy("address").applyInArrow(answer, _MAIL)
-        mail = mail.unionByName(answers, allowMissingColumns=True)
-    return blocks.cogroup(mail.groupBy("address")).applyInArrow(steps.cut(), _RESULT)
+    def on_blocks(step: Callable[[_Block], pa.Table], mail: DataFrame, schema: str) -> DataFrame:
+        with_mail = blocks.cogroup(mail.groupBy("address"))
+        return with_mail.applyInArrow(lambda own, post: step(_Block(steps, own, post)), schema)
+
+    def with_answers(mail: DataFrame, ask: Callable, answer: Callable) -> DataFrame:
+        questions = on_blocks(ask, mail, _MAIL).groupBy("address")
+        answers = questions.applyInArrow(lambda post: answer(post), _MAIL)
+        return mail.unionByName(answers, allowMissingColumns=True)
+
+    copies = materialize(_later_copies(digests, min_bytes), "later-copies")
+    mail = copies.withColumns({"topic": F.lit(_COPIES), "address": block})
+    mail = with_answers(mail, _Block.ask_about_anchors, steps.count_anchors)
+    mail = with_answers(mail, _Block.ask_about_passages, steps.sort_shard)
+    return on_blocks(_Block.cut, mail, _RESULT)
 
 
 def _later_copies(digests: DataFrame, min_bytes: int) -> DataFrame:
     """The exact copies of earlier documents. They lose every byte and have nothing new to sort."""
     long_enough = digests.where(F.col("n_bytes") >= min_bytes)
-    originals = long_enough.groupBy("digest").agg(F.min("doc_id").alias("original"))
-    return long_enough.join(originals, "digest").where(F.col("doc_id") > F.col("original"))
+    first, last = F.min("doc_id").alias("original"), F.max("doc_id").alias("last")
+    copied = long_enough.groupBy("digest").agg(first, last).where("original < last")
+    # Once they are saved, Spark can split the join for a text that has very many copies.
+    matched = long_enough.join(materialize(copied, "copied-texts"), "digest")
+    return matched.where(F.col("doc_id") > F.col("original")).select("doc_id", "row_key")
 
 
 @dataclass(frozen=True)
 class _Steps:
-    """What runs on the blocks of documents, the buckets of anchors and the shards of passages."""
+    """The sizes of a run, and what its buckets of anchors and shards of passages do."""
 
     min_bytes: int
     buckets: int
@@ -126,29 +136,15 @@ class _Steps:
         """A passage's bytes, padded with zeros and followed by its number of windows."""
         return np.dtype([("passage", "u1", self.min_bytes + self.windows), ("doc_id", "<i8")])
 
-    def rounds(self) -> list[tuple]:
-        return [
-            (
-                lambda rows, mail: _Block(self, rows, mail).ask_about_anchors(),
-                lambda mail: self._count_anchors(mail),
-            ),
-            (
-                lambda rows, mail: _Block(self, rows, mail).ask_about_passages(),
-                lambda mail: self._sort_shard(mail),
-            ),
-        ]
-
-    def cut(self):
-        return lambda rows, mail: _Block(self, rows, mail).cut()
-
-    def _count_anchors(self, mail: pa.Table) -> pa.Table:
+    def count_anchors(self, mail: pa.Table) -> pa.Table:
+        """Answer each anchor with two flags: do other blocks have it, and is it crowded?"""
         records = _records(mail, _ANCHOR_RECORD)
         _, anchor, blocks = np.unique(records["hash"], return_inverse=True, return_counts=True)
         passages = np.bincount(anchor, 2.0 ** records["log2_passages"])
         flags = _SHARED * (blocks > 1) + _CROWDED * (passages >= self.crowded_passages)
         return _reply(mail, _ANCHOR_RECORD, flags[anchor].astype(np.uint8))
 
-    def _sort_shard(self, mail: pa.Table) -> pa.Table:
+    def sort_shard(self, mail: pa.Table) -> pa.Table:
         """Answer each passage with one bit per window: does an earlier document have it?"""
         records = _records(mail, self.passage_record)
         passages, which, doc_ids = _distinct_passages(records["passage"], records["doc_id"])
@@ -208,18 +204,19 @@ class _Block:
         self.size = len(data)
         self.data = np.append(data, np.zeros(steps.min_bytes + steps.windows, np.uint8))
         copies = mail.filter(pc.field("topic") == _COPIES)
-        listed = [pc.is_in(self.rows[name], copies[name]).to_numpy() for name in ("doc_id", "row_key")]
-        self.is_copy = np.logical_and(*listed)
+        listed = [pc.is_in(self.rows[name], copies[name]) for name in ("doc_id", "row_key")]
+        self.is_copy = pc.and_(*listed).to_numpy()
 
     def ask_about_anchors(self) -> pa.Table:
-        keys, which, _, _ = self.anchors
+        keys, which, _, _ = self._anchors()
         records = np.empty(len(keys), _ANCHOR_RECORD)
         records["hash"] = keys.astype(np.uint32)
         records["log2_passages"] = np.ceil(np.log2(np.bincount(which)))
         return self._post(_ANCHORS, records, keys >> 32)
 
     def ask_about_passages(self) -> pa.Table:
-        return self._post(_PASSAGES, self.passages.records, self.passages.shards)
+        records, shards, _, _ = self._passages()
+        return self._post(_PASSAGES, records, shards)
 
     def cut(self) -> pa.Table:
         """The result rows: repeated windows and whole copies merged into spans, and the rest."""
@@ -245,8 +242,7 @@ class _Block:
             }
         )
 
-    @cached_property
-    def anchors(self) -> _Anchors:
+    def _anchors(self) -> _Anchors:
         length, choices = self.steps.min_bytes, self.steps.windows
         sizes = np.diff(self.bounds)
         takes_part = self.rows["doc_id"].is_valid().to_numpy() & ~self.is_copy
@@ -270,9 +266,8 @@ class _Block:
         keys, which = np.unique(keys, return_inverse=True)
         return _Anchors(keys, which, starts[real], np.diff(starts, append=self.size)[real])
 
-    @cached_property
-    def passages(self) -> _Passages:
-        steps, anchors = self.steps, self.anchors
+    def _passages(self) -> _Passages:
+        steps, anchors = self.steps, self._anchors()
         flags = self._answers(_ANCHORS).copy()
         rows = self._rows_at(anchors.starts)
         some_row = np.empty(len(flags), np.int64)
@@ -304,11 +299,11 @@ class _Block:
         return _Passages(records, shards[order], np.argsort(order)[which], starts)
 
     def _repeated_windows(self) -> np.ndarray:
-        records, _, which, starts = self.passages
+        records, _, which, starts = self._passages()
         count = self.steps.windows
         answers = self._answers(_PASSAGES).reshape(-1, math.ceil(count / 8))
         repeated = np.unpackbits(answers, axis=1, count=count).view(bool)[which]
-        # The question was put for the block's first document with the passage; the others follow it.
+        # The answer is for the block's first document with the passage; all others repeat that.
         later = self._doc_ids_at(starts) > records["doc_id"][which]
         repeated[later] = np.arange(count) < records["passage"][which[later], -1:]
         place, offset = np.divmod(np.flatnonzero(repeated), count)
