@@ -78,4 +78,4 @@ def ingest_archives(spark: SparkSession, data: Data, output: str | None = None)
 
 
 def _pages(spark: SparkSession, data: Data) -> DataFrame:
-    return spread(read_table(spark, data, "listing_pages"), "url", F.octet_length("html"))
+    return spread(read_table(spark, data, "listing_pages"), "url", "html")
