@@ -39,8 +39,8 @@ _FLUSH_BYTES = 1 << 27
 _PRIOR_COUNT = 0.4
 _LOGIT_STEPS = 12
 
-_LANES = 64
-_SORTED_BYTES = 16 << 20
+_LANES = 128
+_SORTED_BYTES = 12 << 20
 _GATES = 8
 _MAX_LOGIT = 12
 # The refining map is linear between these logits and their negatives.
@@ -82,13 +82,11 @@ class MixingModel:
         The end mark counts as a byte, and is all that a null or empty text has.
         """
         logits, settings = self.logits, self.settings
-        return tx.map_slices(
-            tx.valid_text(text),
-            tx.byte_lengths,
-            lambda: partial(measure_texts, logits.value, settings),
-            "score double, bits_per_byte double",
-            _SORTED_BYTES,
-        )
+
+        def kernel(texts: pa.Array) -> pa.Array:
+            return measure_texts(logits.value, settings, texts)
+
+        return tx.map_stateless(text, kernel, "score double, bits_per_byte double", _SORTED_BYTES)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and the fields of ``measure`` for every row, repeated or without an id.
@@ -118,10 +116,10 @@ def fit_mixing_model(docs: DataFrame, settings: MixingSettings = MixingSettings(
 
 def measure_texts(logits: np.ndarray, settings: MixingSettings, texts: pa.Array) -> pa.Array:
     """Read texts of similar length side by side, each with a mixer of its own."""
-    stream, bounds = _stream(texts)
-    sizes = np.diff(bounds) - _HISTORY
     width = _HISTORY + settings.step_bytes
-    windows = sliding_window_view(np.append(stream, np.zeros(width, np.uint8)), width)
+    stream, bounds = _stream(texts, padding=width)
+    sizes = np.diff(bounds) - _HISTORY
+    windows = sliding_window_view(stream, width)
     nats = np.zeros(len(texts))
     longest_first = np.argsort(-sizes)
     for first in range(0, len(texts), _LANES):
@@ -145,9 +143,14 @@ class Mixers:
         trust = np.tile(np.float32([*settings.orders, max(settings.orders)])[:, None], _GATES)
         trust[-2:] *= np.arange(_GATES) >> np.arange(2)[:, None] & 1
         trust /= np.maximum(trust.sum(axis=0), 1) * _LOGIT_STEPS
-        self.weights = np.tile(trust[:, :, None], (1, lanes, 8))
-        self.rate_by_gate = np.eye(_GATES, dtype=np.float32) * settings.mixer_rate / _LOGIT_STEPS**2
-        self.bends = np.zeros((len(_KNOTS), lanes), np.float32)
+        # Weights and inputs have a column per predictor and bit; weights a row per lane and gate.
+        self.weights = np.tile(trust.T.repeat(8, axis=1), (lanes, 1))
+        self.bit_of_column = np.tile(np.eye(8, dtype=np.float32), (len(trust), 1))
+        self.byte_of = np.indices((lanes * settings.step_bytes, len(trust)))[0]
+        self.rate = np.float32(settings.mixer_rate / _LOGIT_STEPS**2)
+        self.bends = np.zeros((lanes, 1, len(_KNOTS)), np.float32)
+        # Asking the system for these afresh in every step would cost as much as filling them.
+        self.buffers = np.empty((2, lanes * settings.step_bytes, 8 * len(trust)), np.float32)
 
     def read(self, windows: np.ndarray, remaining: np.ndarray) -> np.ndarray:
         """Predict the next bytes of the first lanes, learn, and return their cost in nats.
@@ -160,42 +163,65 @@ class Mixers:
             remaining: per lane, how many of the latter belong to the text.
         """
         lanes, step = len(windows), windows.shape[1] - _HISTORY
-        lane = np.arange(lanes)[:, None]
-        cells, gate = _cells(windows, self.settings)
-        packed = self.logits.take(cells, mode="clip")
-        if remaining.min() < step:
-            packed[:, np.arange(step) >= remaining[:, None]] = 0
-        steps = packed.view(np.int8)
-        for context in (-1, -2):
-            gate = gate + gate + (steps[context, ..., 0] != 0).view(np.uint8)
-        inputs = steps.astype(np.float32)
-        mixed = np.einsum("c...,c...", self.weights.take(lane * _GATES + gate, axis=1), inputs)
-        mixed = mixed.reshape(lanes, -1).clip(-_MAX_LOGIT, _MAX_LOGIT)
-
-        ramps = [mixed.clip(-knot, knot) for knot in _KNOTS]
-        for bend, ramp in zip(self.bends, ramps):
-            mixed += bend[:lanes, None] * ramp
-        odds_against = np.exp(-mixed)
-        surprise = odds_against + 1
-        error = odds_against / surprise
-
-        for bend, ramp, knot in zip(self.bends, ramps, _KNOTS):
-            bend[:lanes] += self.settings.refiner_rate / knot**2 * np.vecdot(ramp, error)
-        inputs *= error.reshape(lanes, step, 8)
-        gradient = self.rate_by_gate.take(gate, axis=0).transpose(0, 2, 1) @ inputs
-        self.weights[:, : lanes * _GATES] += gradient.reshape(len(inputs), -1, 8)
+        inputs, products = self.buffers[:, : lanes * step]
+        inputs[:], gates = self._predict(windows, remaining)
+        rows = np.arange(lanes)[:, None] * _GATES + gates
+        self.weights.take(rows.ravel(), axis=0, out=products, mode="clip")
+        products *= inputs
+        mixed = (products @ self.bit_of_column).reshape(lanes, -1)
+        surprise, error = self._refine(mixed)
+
+        per_predictor = products.reshape(len(inputs), -1, 8)
+        error.reshape(-1, 8).take(self.byte_of[: len(inputs)], 0, per_predictor, mode="clip")
+        inputs *= products
+        chosen = gates[:, None] == np.arange(_GATES, dtype=np.uint8)[:, None]
+        gradient = chosen.astype(np.float32) @ inputs.reshape(lanes, step, -1)
+        self.weights[: lanes * _GATES] += self.rate * gradient.reshape(lanes * _GATES, -1)
+
+        # One logarithm serves eight bits, whose product needs the range of a double.
+        nats = np.log(surprise.reshape(lanes, 8, -1).astype(float).prod(axis=1)).sum(axis=1)
         coin_tosses_after_end = 8 * np.maximum(step - remaining, 0)
-        return np.log(surprise).sum(axis=1) - coin_tosses_after_end * np.log(2)
-
+        return nats - coin_tosses_after_end * np.log(2)
 
-def _stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    parts = [tx.split_words(texts[rows]).joined() for rows in tx.slices(tx.byte_lengths(texts))]
-    words = pa.concat_arrays(parts).cast(pa.binary())
-    return tx.utf8(pc.binary_join_element_wise(_BEFORE_TEXT, words, _END_OF_TEXT, b""))
+    def _predict(self, windows: np.ndarray, remaining: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per byte, every predictor's logits for its bits (0 beyond the text), and its gate."""
+        cells, gates = _cells(windows, self.settings)
+        packed = self.logits.take(cells, mode="clip")
+        if remaining.min() < gates.shape[1]:
+            packed *= np.arange(gates.shape[1]) < remaining[:, None]
+        for context in (-1, -2):
+            gates = gates + gates + (packed[context, 0].astype(np.uint8) != 0).view(np.uint8)
+        by_byte = np.stack(packed.reshape(-1, gates.size), axis=1)
+        return by_byte.view(np.int8), gates
+
+    def _refine(self, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Apply and update the map. For each bit of probability p, give 1 / p and 1 - p."""
+        bends, knots = self.bends[: len(mixed)], np.float32(_KNOTS)
+        mixed.clip(-_MAX_LOGIT, _MAX_LOGIT, out=mixed)
+        ramps = np.empty((len(knots), *mixed.shape), np.float32)
+        for knot, ramp in zip(knots, ramps):
+            mixed.clip(-knot, knot, out=ramp)
+        mixed += (bends @ ramps.swapaxes(0, 1))[:, 0]
+        error = np.exp(np.negative(mixed, out=mixed), out=mixed)
+        surprise = error + 1
+        error /= surprise
+        bends[:, 0] += self.settings.refiner_rate / knots**2 * np.vecdot(ramps, error).T
+        return surprise, error
+
+
+def _stream(texts: pa.Array, padding: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The texts as the model reads them, end to end before ``padding`` zeros, and their bounds."""
+    parts, sizes = [], []
+    for rows in tx.slices(tx.byte_lengths(texts)):
+        words = tx.split_words(texts[rows]).joined().cast(pa.binary())
+        data, bounds = tx.utf8(pc.binary_join_element_wise(_BEFORE_TEXT, words, _END_OF_TEXT, b""))
+        parts.append(data)
+        sizes.append(np.diff(bounds))
+    return np.concatenate([*parts, np.zeros(padding, np.uint8)]), tx.bounds_of(np.hstack(sizes))
 
 
 def _cells(windows: np.ndarray, settings: MixingSettings) -> tuple[np.ndarray, np.ndarray]:
-    """The cell of each context, lane, byte and half of it; and whether the byte starts a word."""
+    """The cell by context, half of the byte, lane and byte; and whether the byte starts a word."""
     lanes, width = windows.shape
 
     def eight_before(data: bytes | np.ndarray) -> np.ndarray:
@@ -213,9 +239,9 @@ def _cells(windows: np.ndarray, settings: MixingSettings) -> tuple[np.ndarray, n
     first = (contexts >> 32).astype(np.uint32)
     byte = windows[:, _HISTORY:].astype(np.uint32)
     high, spare_bits = byte >> 4, 32 - settings.table_bits
-    cells = np.empty((*first.shape, 2), np.intp)
-    cells[..., 0] = first >> spare_bits << 4 | high
-    cells[..., 1] = (first + high) * _GOLDEN_32 >> spare_bits << 4 | byte & 15
+    cells = np.empty((len(first), 2, *byte.shape), np.intp)
+    cells[:, 0] = first >> spare_bits << 4 | high
+    cells[:, 1] = (first + high) * _GOLDEN_32 >> spare_bits << 4 | byte & 15
     return cells, breaks.astype(np.uint8)
 
 
@@ -226,10 +252,10 @@ def _count(settings: MixingSettings, batches: Iterable[pa.RecordBatch]) -> Itera
             stream, _ = _stream(batch["text"][rows])
             for first in range(0, len(stream) - _HISTORY, _COUNTED_AT_ONCE):
                 window = stream[None, first : first + _HISTORY + _COUNTED_AT_ONCE]
-                cells = _cells(window, settings)[0][:, 0]
+                cells, _ = _cells(window, settings)
                 padding = np.flatnonzero(window[0, _HISTORY:] == _BEFORE_TEXT[0])
                 np.add.at(counts, cells.ravel(), np.uint32(1))
-                np.subtract.at(counts, cells[:, padding].ravel(), np.uint32(1))
+                np.subtract.at(counts, cells[..., padding].ravel(), np.uint32(1))
                 counted += window.size
                 if counted >= _FLUSH_BYTES:
                     yield from _filled_stripes(counts)

@@ -60,6 +60,19 @@ def map_texts(text: Column | str, start: Callable[[], Kernel], returns: str) ->
     return map_slices(valid_text(text), byte_lengths, start, returns)
 
 
+def map_stateless(text: Column | str, kernel: Kernel, returns: str, limit: int) -> Column:
+    """``map_texts`` for a kernel that needs no setting up, in slices of ``limit`` bytes.
+
+    All such columns of one projection share a Python worker, which gets each text only once.
+    """
+
+    def apply(batch: pa.Array) -> pa.Array:
+        parts = slices(byte_lengths(batch), limit)
+        return pa.concat_arrays([kernel(batch[rows]) for rows in parts])
+
+    return F.arrow_udf(apply, returns).asNondeterministic()(valid_text(text))
+
+
 def valid_text(text: Column | str) -> Column:
     """``text`` as a string of valid UTF-8."""
     return F.make_valid_utf8((F.col(text) if isinstance(text, str) else text).cast("string"))

@@ -10,7 +10,8 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm import texts as tx
@@ -21,7 +22,7 @@ COMMON_WORDS = 1 << 18
 
 _END = ""
 _COMMON_WORD_BYTES = 32
-_COUNTED_AT_ONCE, _SCORED_AT_ONCE = 8 << 20, 3 << 20
+_SLICE_BYTES = 6 << 20
 _PARTIAL_SCORE = "n_words bigint, n_common bigint, log_counts double, rare array<string>"
 
 
@@ -41,7 +42,7 @@ class UnigramModel:
     def score(
         self,
         docs: DataFrame,
-        carried: Sequence[str] = ("doc_id",),
+        carried: Sequence[Column | str] = ("doc_id",),
         common_words: int = COMMON_WORDS,
     ) -> DataFrame:
         """The ``carried`` columns of every row with ``n_tokens``, ``n_known`` and ``base_score``.
@@ -50,6 +51,7 @@ class UnigramModel:
         Repeated rows are scored alike and kept.
 
         Args:
+            carried: names or expressions; the latter are computed in the same pass over the texts.
             common_words: this many of the most frequent short words are broadcast. All others are
                 looked up by a join, which is thereby free of hot keys.
         """
@@ -59,13 +61,8 @@ class UnigramModel:
             .limit(common_words)
         )
         shared = docs.sparkSession.sparkContext.broadcast(common.toArrow())
-        part = tx.map_slices(
-            tx.valid_text("text"),
-            tx.byte_lengths,
-            lambda: partial(_score_common, shared.value),
-            _PARTIAL_SCORE,
-            _SCORED_AT_ONCE,
-        )
+        kernel = partial(_score_common, shared)
+        part = tx.map_stateless("text", kernel, _PARTIAL_SCORE, _SLICE_BYTES)
         rows = docs.select(F.struct(*carried).alias("carried"), part.alias("part"))
         rows = rows.select("carried", "part.*", F.monotonically_increasing_id().alias("row"))
         rows = materialize(rows, "common-word-scores")
@@ -109,14 +106,15 @@ def fit_unigram_model(docs: DataFrame) -> UnigramModel:
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in tx.slices(tx.byte_lengths(batch["text"]), _COUNTED_AT_ONCE):
+        for rows in tx.slices(tx.byte_lengths(batch["text"]), _SLICE_BYTES):
             counted = tx.split_words(batch["text"][rows]).values.value_counts()
             yield pa.record_batch(counted.flatten(), ["word", "count"])
         yield pa.record_batch({"word": [_END], "count": [batch.num_rows]})
 
 
-def _score_common(common: pa.Table, texts: pa.Array) -> pa.Array:
-    """Score each text as if only the ``common`` words were known, and list its other words."""
+def _score_common(shared: Broadcast[pa.Table], texts: pa.Array) -> pa.Array:
+    """Score each text as if only the ``shared`` words were known, and list its other words."""
+    common = shared.value
     words, bounds = tx.split_words(texts)
     known = np.append(common["count"].to_numpy(), 0)
     which = pc.index_in(words, common["word"].combine_chunks()).fill_null(len(common)).to_numpy()

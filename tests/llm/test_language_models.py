@@ -8,10 +8,12 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from roadpulse.llm import jobs
+from roadpulse.llm import texts as tx
 from roadpulse.llm.context_mixing import Mixers, MixingSettings, fit_mixing_model, measure_texts
 from roadpulse.llm.unigrams import fit_unigram_model
 from tests.llm.support import ODD_TEXTS, documents, prose
@@ -86,6 +88,20 @@ def test_a_score_depends_on_nothing_but_its_text(spark, model):
         assert row.bits_per_byte == pytest.approx(bits_per_byte(model, [text or ""])[0], rel=1e-5)
 
 
+def test_a_text_that_defies_every_predictor_still_has_a_finite_score():
+    certain_and_wrong = np.full(64 << SMALL.table_bits, -127, np.int8).view(np.uint32)
+    measured = measure_texts(certain_and_wrong, SMALL, pa.array([prose(1, 5000), "x"]))
+    assert all(-math.inf < score < 0 for score in measured.field("score").to_pylist())
+
+
+def test_measures_of_one_text_share_a_python_worker_and_may_slice_differently(spark, model):
+    rows = [*enumerate(ODD_TEXTS)]
+    length = tx.map_stateless("text", lambda texts: pc.utf8_length(texts), "int", limit=300)
+    both = documents(spark, rows).select(length.alias("length"), model.measure("text"))
+    assert both._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [row.length for row in both.collect()] == [None, *map(len, ODD_TEXTS[1:])]
+
+
 def test_without_training_every_bit_is_a_coin_toss(spark):
     nothing, docs = documents(spark, []), documents(spark, [(1, "Two  words")])
     untrained, unigrams = fit_mixing_model(nothing, SMALL), fit_unigram_model(nothing)
