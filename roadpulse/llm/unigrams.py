@@ -39,6 +39,17 @@ class UnigramModel:
     distinct_tokens: int
     texts: int
 
+    def commonest(self, most: int) -> DataFrame:
+        """The counts of up to ``most`` frequent short words; a tie for last place is left out.
+
+        The cut is read off the histogram of counts, so no task has to rank the vocabulary.
+        """
+        short = self.counts.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
+        histogram = short.groupBy("count").agg(F.count("*").alias("words"))
+        highest = histogram.orderBy(F.desc("count")).limit(most + 1).toArrow()
+        left_out = highest["count"].to_numpy()[highest["words"].to_numpy().cumsum() > most]
+        return short.where(F.col("count") > int(left_out.max(initial=0)))
+
     def score(
         self,
         docs: DataFrame,
@@ -52,15 +63,10 @@ class UnigramModel:
 
         Args:
             carried: names or expressions; the latter are computed in the same pass over the texts.
-            common_words: this many of the most frequent short words are broadcast. All others are
-                looked up by a join, which is thereby free of hot keys.
+            common_words: up to this many of the most frequent short words are broadcast. All others
+                are looked up by a join, which is thereby free of hot keys.
         """
-        common = (
-            self.counts.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
-            .orderBy(F.desc("count"), "word")
-            .limit(common_words)
-        )
-        shared = docs.sparkSession.sparkContext.broadcast(common.toArrow())
+        shared = docs.sparkSession.sparkContext.broadcast(self.commonest(common_words).toArrow())
         kernel = partial(_score_common, shared)
         part = tx.map_stateless("text", kernel, _PARTIAL_SCORE, _SLICE_BYTES)
         rows = docs.select(F.struct(*carried).alias("carried"), part.alias("part"))

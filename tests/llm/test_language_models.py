@@ -59,6 +59,12 @@ def test_unigram_scores_equal_brute_force(spark, common_words):
     assert all(row[2:] == score(row.text) for row in found)
 
 
+def test_the_commonest_words_never_exceed_their_bound(spark):
+    unigrams = fit_unigram_model(documents(spark, [(1, "a a a b b c c " + f"{'x' * 33} " * 9)]))
+    chosen = {n: sorted(row.word for row in unigrams.commonest(n).collect()) for n in (0, 2, 3, 9)}
+    assert chosen == {0: [], 2: ["a"], 3: ["a", "b", "c"], 9: ["", "a", "b", "c"]}
+
+
 def test_the_probabilities_of_the_next_byte_sum_to_one_after_learning(model):
     text = np.frombuffer(prose(500, 80).encode(), np.uint8)
     mixers, remaining = Mixers(model.logits.value, SMALL, 256), np.full(256, 1000)
