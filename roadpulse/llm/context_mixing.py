@@ -6,12 +6,15 @@ combined in the logistic domain by weights that a gate selects, and an adaptive
 result; weights and map learn from the errors made so far. They start afresh for every text, so a
 score does not depend on how the rows are partitioned.
 
+Every context keeps counts of its own, in a table that grows with the corpus. The frequent entries
+are broadcast, and each block of texts gets the others that it needs by a join.
+
 The model reads a text's words, with A-Z in lower case and single spaces between, and an end mark.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,23 +24,23 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from roadpulse.llm import context_counts as cc
 from roadpulse.llm import texts as tx
+from roadpulse.operators.distribution import shuffle_tasks
+from roadpulse.sources.sinks import materialize
 
 _HISTORY = 8
 # Neither mark can occur in UTF-8.
 _BEFORE_TEXT, _END_OF_TEXT = b"\xfe" * _HISTORY, b"\xff"
 _BREAKS_WORD = bytes(not (chr(b).isalnum() if b < 0x80 else b < 0xFE) for b in range(256))
-_GOLDEN_64, _GOLDEN_32 = np.uint64(0x9E3779B97F4A7C15), np.uint32(0x9E3779B1)
 
-# A slot of the table belongs to one context and half a byte, and has a cell for each of 16 values.
-_STRIPE_CELLS = 1 << 14
-_STRIPE = "stripe int, cells binary"
-_COUNT = np.dtype([("cell", "<u2"), ("count", "<u4")])
-_COUNTED_AT_ONCE = 1 << 13
-_FLUSH_BYTES = 1 << 27
-_PRIOR_COUNT = 0.4
-_LOGIT_STEPS = 12
+_HASHED_AT_ONCE = 1 << 13
+_COUNTED_AT_ONCE = 1 << 19
+_BLOCK = "stream binary, bounds array<bigint>, rare array<struct<shard: bigint, keys: binary>>"
+_SCORES = "block bigint, place bigint, score double, bits_per_byte double"
 
 _LANES = 128
 _SORTED_BYTES = 12 << 20
@@ -53,8 +56,8 @@ class MixingSettings:
 
     Attributes:
         orders: the lengths in bytes (1 to 8, ascending) of the contexts besides the word.
-        table_bits: contexts are hashed to ``2 ** table_bits`` slots (10 to 24) of 64 bytes each,
-            which bounds the table that is broadcast.
+        table_bits: frequent entries are broadcast in a hash table of ``2 ** table_bits`` (10 to 24)
+            times 64 bytes. This decides how much is left to the join, and changes no score.
         step_bytes: weights and map are updated after every so many bytes of a text.
     """
 
@@ -71,58 +74,60 @@ class MixingSettings:
 
 @dataclass(frozen=True)
 class MixingModel:
-    """Per cell, the log-odds of its four bits, one signed byte each."""
+    """The ``counts`` of all contexts, and the ``logits`` of the most frequent entries."""
 
-    logits: Broadcast[np.ndarray]
+    counts: cc.ContextCounts
+    logits: Broadcast[cc.LogitTable]
     settings: MixingSettings
 
-    def measure(self, text: Column | str) -> Column:
-        """The ``score`` (log10 probability) and ``bits_per_byte`` of the whole of ``text``.
-
-        The end mark counts as a byte, and is all that a null or empty text has.
-        """
-        logits, settings = self.logits, self.settings
-
-        def kernel(texts: pa.Array) -> pa.Array:
-            return measure_texts(logits.value, settings, texts)
-
-        return tx.map_stateless(text, kernel, "score double, bits_per_byte double", _SORTED_BYTES)
-
-    def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and the fields of ``measure`` for every row, repeated or without an id.
+    def score(self, docs: DataFrame, carried: Sequence[Column | str] = ("doc_id",)) -> DataFrame:
+        """The ``carried`` columns with ``score`` (log10 probability) and ``bits_per_byte``.
 
-        Other columns are ignored, and no rows give no rows.
+        The whole of every ``text`` is read. The end mark counts as a byte, and is all that a null
+        or empty text has. Rows keep their order, repeated or without an id; no rows give no rows.
         """
-        return docs.select("doc_id", self.measure("text").alias("m")).select("doc_id", "m.*")
+        rows = docs.select(F.struct(*carried).alias("carried"), tx.valid_text("text").alias("text"))
+        gathered = rows.select(F.array("carried").alias("carried")).schema["carried"]
+        cut = partial(_cut_blocks, self.logits, self.settings, self.counts.shards)
+        blocks = rows.mapInArrow(cut, StructType.fromDDL(_BLOCK).add(gathered))
+        blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
+        answers = self.counts.look_up(blocks.select("block", F.inline("rare")))
+        joined = blocks.drop("rare").groupBy("block").cogroup(answers.groupBy("block"))
+        common, settings = self.logits, self.settings
+        scores = joined.applyInArrow(
+            lambda block, rare: _score_block(common, settings, block, rare),
+            StructType.fromDDL(_SCORES).add(rows.schema["carried"]),
+        )
+        ordered = materialize(scores, "mixing-scores").orderBy("block", "place")
+        return ordered.select("carried.*", "score", "bits_per_byte")
 
 
 def fit_mixing_model(docs: DataFrame, settings: MixingSettings = MixingSettings()) -> MixingModel:
     """Count what follows each context in every ``text``; with no rows, every bit is a coin toss.
 
-    Tasks count into tables of their own, which are then summed in stripes.
+    Tasks count by themselves. Their counts are summed in shards, at least one per input partition.
     """
-    stripes = (
-        docs.select(tx.valid_text("text").alias("text"))
-        .mapInArrow(partial(_count, settings), _STRIPE)
-        .groupBy("stripe")
-        .applyInArrow(_sum_stripe, _STRIPE)
-        .toArrow()
-    )
-    logits = np.zeros(16 << settings.table_bits, np.uint32)
-    for stripe, cells in zip(stripes["stripe"].to_pylist(), stripes["cells"]):
-        logits.reshape(-1, _STRIPE_CELLS)[stripe] = np.frombuffer(cells.as_buffer(), np.uint32)
-    return MixingModel(docs.sparkSession.sparkContext.broadcast(logits), settings)
+    spark, texts = docs.sparkSession, docs.select(tx.valid_text("text").alias("text"))
+    shards = max(shuffle_tasks(spark), texts.rdd.getNumPartitions())
+    counts = cc.sum_counts(texts.mapInArrow(partial(_count, settings, shards), cc.COUNTS), shards)
+    common = counts.commonest(rows=4 << settings.table_bits)
+    return MixingModel(counts, spark.sparkContext.broadcast(common), settings)
+
+
+def measure_texts(logits: cc.LogitTable, settings: MixingSettings, texts: pa.Array) -> pa.Array:
+    """``score`` and ``bits_per_byte`` of texts in memory, given the logits of their keys."""
+    return _measure(logits, settings, *_stream(texts, padding=_HISTORY + settings.step_bytes))
 
 
-def measure_texts(logits: np.ndarray, settings: MixingSettings, texts: pa.Array) -> pa.Array:
+def _measure(
+    logits: cc.LogitTable, settings: MixingSettings, stream: np.ndarray, bounds: np.ndarray
+) -> pa.Array:
     """Read texts of similar length side by side, each with a mixer of its own."""
-    width = _HISTORY + settings.step_bytes
-    stream, bounds = _stream(texts, padding=width)
     sizes = np.diff(bounds) - _HISTORY
-    windows = sliding_window_view(stream, width)
-    nats = np.zeros(len(texts))
+    windows = sliding_window_view(stream, _HISTORY + settings.step_bytes)
+    nats = np.zeros(len(sizes))
     longest_first = np.argsort(-sizes)
-    for first in range(0, len(texts), _LANES):
+    for first in range(0, len(sizes), _LANES):
         lanes = longest_first[first : first + _LANES]
         mixers = Mixers(logits, settings, len(lanes))
         for done in range(0, sizes[lanes[0]], settings.step_bytes):
@@ -138,16 +143,16 @@ class Mixers:
     starting. Each of its values has weights per predictor and bit of the byte.
     """
 
-    def __init__(self, logits: np.ndarray, settings: MixingSettings, lanes: int) -> None:
+    def __init__(self, logits: cc.LogitTable, settings: MixingSettings, lanes: int) -> None:
         self.logits, self.settings = logits, settings
         trust = np.tile(np.float32([*settings.orders, max(settings.orders)])[:, None], _GATES)
         trust[-2:] *= np.arange(_GATES) >> np.arange(2)[:, None] & 1
-        trust /= np.maximum(trust.sum(axis=0), 1) * _LOGIT_STEPS
+        trust /= np.maximum(trust.sum(axis=0), 1) * cc.LOGIT_STEPS
         # Weights and inputs have a column per predictor and bit; weights a row per lane and gate.
         self.weights = np.tile(trust.T.repeat(8, axis=1), (lanes, 1))
         self.bit_of_column = np.tile(np.eye(8, dtype=np.float32), (len(trust), 1))
         self.byte_of = np.indices((lanes * settings.step_bytes, len(trust)))[0]
-        self.rate = np.float32(settings.mixer_rate / _LOGIT_STEPS**2)
+        self.rate = np.float32(settings.mixer_rate / cc.LOGIT_STEPS**2)
         self.bends = np.zeros((lanes, 1, len(_KNOTS)), np.float32)
         # Asking the system for these afresh in every step would cost as much as filling them.
         self.buffers = np.empty((2, lanes * settings.step_bytes, 8 * len(trust)), np.float32)
@@ -185,12 +190,12 @@ class Mixers:
 
     def _predict(self, windows: np.ndarray, remaining: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per byte, every predictor's logits for its bits (0 beyond the text), and its gate."""
-        cells, gates = _cells(windows, self.settings)
-        packed = self.logits.take(cells, mode="clip")
+        keys, gates = _keys(windows, self.settings)
+        packed = self.logits.find(keys.ravel())[0].reshape(keys.shape)
         if remaining.min() < gates.shape[1]:
             packed *= np.arange(gates.shape[1]) < remaining[:, None]
         for context in (-1, -2):
-            gates = gates + gates + (packed[context, 0].astype(np.uint8) != 0).view(np.uint8)
+            gates = gates + gates + (packed[context].astype(np.uint8) != 0).view(np.uint8)
         by_byte = np.stack(packed.reshape(-1, gates.size), axis=1)
         return by_byte.view(np.int8), gates
 
@@ -220,8 +225,8 @@ def _stream(texts: pa.Array, padding: int = 0) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([*parts, np.zeros(padding, np.uint8)]), tx.bounds_of(np.hstack(sizes))
 
 
-def _cells(windows: np.ndarray, settings: MixingSettings) -> tuple[np.ndarray, np.ndarray]:
-    """The cell by context, half of the byte, lane and byte; and whether the byte starts a word."""
+def _keys(windows: np.ndarray, settings: MixingSettings) -> tuple[np.ndarray, np.ndarray]:
+    """The key by context, lane and byte; and whether the byte starts a word."""
     lanes, width = windows.shape
 
     def eight_before(data: bytes | np.ndarray) -> np.ndarray:
@@ -234,57 +239,75 @@ def _cells(windows: np.ndarray, settings: MixingSettings) -> tuple[np.ndarray, n
     masks = [*(256**order - 1 for order in settings.orders), (breaks - 1) & ~breaks]
     for context, mask in zip(contexts, masks):
         np.bitwise_and(history, mask, out=context)
-    contexts += np.arange(1, len(contexts) + 1, dtype=np.uint64)[:, None, None] * _GOLDEN_64
-    contexts *= _GOLDEN_64
-    first = (contexts >> 32).astype(np.uint32)
-    byte = windows[:, _HISTORY:].astype(np.uint32)
-    high, spare_bits = byte >> 4, 32 - settings.table_bits
-    cells = np.empty((len(first), 2, *byte.shape), np.intp)
-    cells[:, 0] = first >> spare_bits << 4 | high
-    cells[:, 1] = (first + high) * _GOLDEN_32 >> spare_bits << 4 | byte & 15
-    return cells, breaks.astype(np.uint8)
-
-
-def _count(settings: MixingSettings, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts, counted = np.zeros(16 << settings.table_bits, np.uint32), 0
-    for batch in batches:
-        for rows in tx.slices(tx.byte_lengths(batch["text"])):
-            stream, _ = _stream(batch["text"][rows])
-            for first in range(0, len(stream) - _HISTORY, _COUNTED_AT_ONCE):
-                window = stream[None, first : first + _HISTORY + _COUNTED_AT_ONCE]
-                cells, _ = _cells(window, settings)
-                padding = np.flatnonzero(window[0, _HISTORY:] == _BEFORE_TEXT[0])
-                np.add.at(counts, cells.ravel(), np.uint32(1))
-                np.subtract.at(counts, cells[..., padding].ravel(), np.uint32(1))
-                counted += window.size
-                if counted >= _FLUSH_BYTES:
-                    yield from _filled_stripes(counts)
-                    counts[:], counted = 0, 0
-    yield from _filled_stripes(counts)
-
-
-def _filled_stripes(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    stripes, packed = [], []
-    for stripe, values in enumerate(counts.reshape(-1, _STRIPE_CELLS)):
-        cells = np.flatnonzero(values != 0)
-        if len(cells):
-            stripes.append(stripe)
-            packed.append(np.rec.fromarrays([cells, values[cells]], _COUNT).tobytes())
-    if stripes:
-        yield pa.record_batch({"stripe": np.int32(stripes), "cells": packed})
-
-
-def _sum_stripe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up one stripe's counts, and give each cell the log-odds of its four bits."""
-    counts = np.zeros(_STRIPE_CELLS)
+    contexts += np.arange(1, len(contexts) + 1, dtype=np.uint64)[:, None, None] * cc.GOLDEN
+    contexts *= cc.GOLDEN
+    contexts &= ~np.uint64(255)
+    contexts |= windows[:, _HISTORY:].astype(np.uint64)
+    return contexts, breaks.astype(np.uint8)
+
+
+def _windows(stream: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """Every ``size`` bytes of ``stream`` after the history that leads up to them."""
+    for first in range(0, len(stream) - _HISTORY, size):
+        yield stream[first : first + _HISTORY + size]
+
+
+def _stream_keys(stream: np.ndarray, settings: MixingSettings) -> Iterator[np.ndarray]:
+    for window in _windows(stream, _HASHED_AT_ONCE):
+        yield _keys(window[None], settings)[0].ravel()
+
+
+def _tally(parts: Iterable[np.ndarray]) -> cc.Tally:
+    """Count keys, except those of the marks between texts, which are never predicted."""
+    keys, counts = tx.tally(np.concatenate(list(parts)))
+    predicted = keys.astype(np.uint8) != _BEFORE_TEXT[0]
+    return keys[predicted], counts[predicted]
+
+
+def _count(
+    settings: MixingSettings, shards: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    tallies = (
+        _tally(_stream_keys(window, settings))
+        for batch in batches
+        for rows in tx.slices(tx.byte_lengths(batch["text"]))
+        for window in _windows(_stream(batch["text"][rows])[0], _COUNTED_AT_ONCE)
+    )
+    return cc.partial_counts(tallies, shards)
+
+
+def _cut_blocks(
+    common: Broadcast[cc.LogitTable],
+    settings: MixingSettings,
+    shards: int,
+    batches: Iterable[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Pack the texts that will be read together into a row, with the keys that are not common."""
     for batch in batches:
-        records = tx.utf8(batch["cells"])[0].view(_COUNT)
-        counts += np.bincount(records["cell"], records["count"], _STRIPE_CELLS)
-        stripe = batch["stripe"][:1]
-    logits = np.empty((_STRIPE_CELLS, 4), np.int8)
-    for bit in range(4):
-        cells_below = 8 >> bit
-        log_counts = np.log(counts.reshape(-1, 2, cells_below).sum(axis=2) + _PRIOR_COUNT)
-        steps = np.rint((log_counts - log_counts[:, ::-1]) * _LOGIT_STEPS)
-        logits[:, bit] = np.repeat(steps.clip(-127, 127), cells_below)
-    yield pa.record_batch({"stripe": stripe, "cells": [logits.tobytes()]})
+        for rows in tx.slices(tx.byte_lengths(batch["text"]), _SORTED_BYTES):
+            stream, bounds = _stream(batch["text"][rows], padding=_HISTORY + settings.step_bytes)
+            needed = _stream_keys(stream[: bounds[-1]], settings)
+            rare, _ = _tally(common.value.find(keys)[1] for keys in needed)
+            lists = {
+                "bounds": bounds,
+                "rare": cc.by_shard(shards, rare).to_struct_array(),
+                "carried": batch["carried"][rows],
+            }
+            yield pa.record_batch(
+                {"stream": [pa.compress(stream, "zstd", asbytes=True)]}
+                | {name: tx.lists_of(of, np.array([0, len(of)])) for name, of in lists.items()}
+            )
+
+
+def _score_block(
+    common: Broadcast[cc.LogitTable], settings: MixingSettings, block: pa.Table, rare: pa.Table
+) -> pa.Table:
+    bounds, carried = block["bounds"][0].values.to_numpy(), block["carried"][0].values
+    size = int(bounds[-1]) + _HISTORY + settings.step_bytes
+    stream = np.frombuffer(pa.decompress(block["stream"][0].as_buffer(), size, "zstd"), np.uint8)
+    measured = _measure(cc.with_answers(common.value, rare), settings, stream, bounds)
+    places = np.arange(len(carried))
+    return pa.table(
+        [np.full_like(places, block["block"][0].as_py()), places, *measured.flatten(), carried],
+        ["block", "place", "score", "bits_per_byte", "carried"],
+    )

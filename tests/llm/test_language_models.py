@@ -5,6 +5,8 @@ import random
 import zlib
 from collections import Counter
 from dataclasses import replace
+from functools import cache, partial
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +14,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from roadpulse.llm import context_counts as cc
 from roadpulse.llm import jobs
 from roadpulse.llm import texts as tx
 from roadpulse.llm.context_mixing import Mixers, MixingSettings, fit_mixing_model, measure_texts
@@ -41,8 +44,16 @@ def model(spark):
     return fit_mixing_model(documents(spark, [(i, prose(i, 300)) for i in range(200)]), SMALL)
 
 
+@cache
+def all_logits(model):
+    """Answers every key straight from the model's counts, with no broadcast and no join."""
+    table = model.counts.table.orderBy("shard").toArrow()
+    keys, counts = cc._unpacked(table["keys"]), cc._unpacked(table["counts"])
+    return SimpleNamespace(find=lambda wanted: (cc._logits(keys, counts, wanted), wanted[:0]))
+
+
 def bits_per_byte(model, texts, **changes):
-    measured = measure_texts(model.logits.value, replace(SMALL, **changes), pa.array(texts))
+    measured = measure_texts(all_logits(model), replace(SMALL, **changes), pa.array(texts))
     return measured.field("bits_per_byte").to_pylist()
 
 
@@ -67,7 +78,7 @@ def test_the_commonest_words_never_exceed_their_bound(spark):
 
 def test_the_probabilities_of_the_next_byte_sum_to_one_after_learning(model):
     text = np.frombuffer(prose(500, 80).encode(), np.uint8)
-    mixers, remaining = Mixers(model.logits.value, SMALL, 256), np.full(256, 1000)
+    mixers, remaining = Mixers(all_logits(model), SMALL, 256), np.full(256, 1000)
     for start in (0, 96):
         mixers.read(np.tile(text[start : start + 104], (256, 1)), remaining)
     every_next_byte = np.column_stack([np.tile(text[192:200], (256, 1)), np.arange(256)])
@@ -94,8 +105,50 @@ def test_a_score_depends_on_nothing_but_its_text(spark, model):
         assert row.bits_per_byte == pytest.approx(bits_per_byte(model, [text or ""])[0], rel=1e-5)
 
 
+def bits_in_context(text):
+    """Each bit of a text of plain words, after its four contexts and the byte's earlier bits."""
+    data = b"\xfe" * 8 + text.encode() + b"\xff"
+    for at in range(8, len(data)):
+        before, bits = data[at - 8 : at], f"{data[at]:08b}"
+        word = before.replace(b"\xfe", b" ").split(b" ")[-1]
+        contexts = [*enumerate([before[-1:], before[-3:], before[-5:], word])]
+        yield [[(context, bits[:n], bits[n] == "1") for n in range(8)] for context in contexts]
+
+
+@pytest.mark.parametrize("table_bits", [10, 16])
+def test_every_context_keeps_its_own_counts_however_little_is_broadcast(spark, table_bits):
+    letters = "a b c d e f g h i j k l m n o p q r s t u v w é 漢"
+    texts = [prose(seed, 100, letters).replace(".", "") for seed in range(24)]
+    training, scored = texts[:20], [*texts[17:], "zzz", ""]
+    counts = Counter(b for t in training for byte in bits_in_context(t) for c in byte for b in c)
+
+    def logit(context, prefix, bit):
+        odds = (counts[context, prefix, bit] + 0.4) / (counts[context, prefix, not bit] + 0.4)
+        return max(-127, min(127, round(12 * math.log(odds)))) / 12
+
+    def score(text):
+        logits = np.array([[[logit(*b) for b in c] for c in at] for at in bits_in_context(text)])
+        trust = np.where(logits[..., :1] != 0, [[1], [3], [5], [5]], [[1], [3], [0], [0]])
+        return -np.log10(1 + np.exp(-(trust * logits).sum(axis=1) / trust.sum(axis=1))).sum()
+
+    frozen = MixingSettings(table_bits=table_bits, mixer_rate=0, refiner_rate=0)
+    fitted = fit_mixing_model(documents(spark, enumerate(training)), frozen)
+    found = [row.score for row in fitted.score(documents(spark, enumerate(scored))).collect()]
+    assert found == pytest.approx([score(text) for text in scored], rel=1e-4)
+
+
+def test_the_job_keeps_rows_whose_ids_or_texts_repeat(spark, tmp_path):
+    rows = [(1, "a b"), (1, "a b"), (1, "c d e"), (None, "a b"), (2, None), (3, "")]
+    documents(spark, rows).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.language_model_scores(spark, str(tmp_path)).collect()
+    sizes = [(row.doc_id, round(-row.score / math.log10(2) / row.bits_per_byte)) for row in found]
+    assert Counter(sizes) == Counter((doc_id, len(text or "") + 1) for doc_id, text in rows)
+
+
 def test_a_text_that_defies_every_predictor_still_has_a_finite_score():
-    certain_and_wrong = np.full(64 << SMALL.table_bits, -127, np.int8).view(np.uint32)
+    certain_and_wrong = SimpleNamespace(
+        find=lambda keys: (np.full(8 * len(keys), -127, np.int8).view(np.uint64), keys[:0])
+    )
     measured = measure_texts(certain_and_wrong, SMALL, pa.array([prose(1, 5000), "x"]))
     assert all(-math.inf < score < 0 for score in measured.field("score").to_pylist())
 
@@ -103,7 +156,9 @@ def test_a_text_that_defies_every_predictor_still_has_a_finite_score():
 def test_measures_of_one_text_share_a_python_worker_and_may_slice_differently(spark, model):
     rows = [*enumerate(ODD_TEXTS)]
     length = tx.map_stateless("text", lambda texts: pc.utf8_length(texts), "int", limit=300)
-    both = documents(spark, rows).select(length.alias("length"), model.measure("text"))
+    kernel = partial(measure_texts, model.logits.value, SMALL)
+    measure = tx.map_stateless("text", kernel, "score double, bits_per_byte double", 12 << 20)
+    both = documents(spark, rows).select(length.alias("length"), measure)
     assert both._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
     assert [row.length for row in both.collect()] == [None, *map(len, ODD_TEXTS[1:])]
 
