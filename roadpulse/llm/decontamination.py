@@ -2,7 +2,8 @@
 
 Questions and answers are cut into sections and indexed with BM25. Every passage of every document
 is a query, which retrieves all sections that score above a threshold. Each retrieved item is then
-verified: how much of its question, and of its answer, stands around that passage word for word?
+verified: how much of its question, of its answer, and of both joined, stands around that passage
+word for word? Long runs of an item's words are looked up directly, whatever their passage scores.
 
 Words are compared without case or punctuation. The index terms are pairs of adjacent words, since
 prose in one language shares most of its single words.
@@ -11,6 +12,7 @@ prose in one language shares most of its single words.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -49,7 +51,11 @@ class LeakSettings:
         run_words: a word overlaps if it is part of a common run of this many.
         min_overlap: a question or answer is present if this share of its words overlaps.
         min_words: an item has leaked if the parts that are present have this many words. A short
-            answer thus counts only beside its question, and a shorter item never does.
+            answer thus counts only beside its question, and a shorter item never does. It has also
+            leaked if ``min_overlap`` of question and answer joined is present. There, words in line
+            with a common run count too, so that a changed word costs only itself.
+        long_run_words: a common run of this many is a leak by itself, anywhere in a plain item or
+            from a question into its answer.
     """
 
     section_words: int = 64
@@ -59,6 +65,7 @@ class LeakSettings:
     min_words: int = 8
     k1: float = 1.2
     b: float = 0.75
+    long_run_words: int = 13
 
 
 @dataclass(frozen=True)
@@ -102,7 +109,8 @@ def index_benchmark(
         shard_words: about the most words in one broadcast. Weights come from all items, so the
             shards do not change any result.
     """
-    if {"question", "answer"} <= set(items.columns):
+    paired = {"question", "answer"} <= set(items.columns)
+    if paired:
         parts = [_hashed_words("question"), _hashed_words("answer")]
     else:
         items = items.select("item_id", _hashed_words("text").alias("words"))
@@ -116,10 +124,8 @@ def index_benchmark(
     count = math.ceil(words / shard_words)
     shards = [F.pmod(F.xxhash64("item"), F.lit(count)) == shard for shard in range(count)]
     broadcast = items.sparkSession.sparkContext.broadcast
-    return BenchmarkIndex(
-        [broadcast((items.where(own).toArrow(), postings.where(own).toArrow())) for own in shards],
-        settings,
-    )
+    tables = ((items.where(own).toArrow(), postings.where(own).toArrow()) for own in shards)
+    return BenchmarkIndex([broadcast((*shard, paired)) for shard in tables], settings)
 
 
 def _postings(items: DataFrame, settings: LeakSettings) -> DataFrame:
@@ -155,22 +161,73 @@ def _postings(items: DataFrame, settings: LeakSettings) -> DataFrame:
 class _Searcher:
     """One shard of the index inside a task."""
 
-    def __init__(self, items: pa.Table, postings: pa.Table, settings: LeakSettings) -> None:
+    def __init__(
+        self, items: pa.Table, postings: pa.Table, paired: bool, settings: LeakSettings
+    ) -> None:
         self.items, self.settings = items.sort_by("item"), settings
-        term, item, section, impact = (column.to_numpy() for column in postings.columns)
+        term, item, section, impact = (column.to_numpy() for column in postings.sort_by("item"))
         item = np.searchsorted(self.items["item"].to_numpy(), item)
         sections, entries = np.unique(item << 32 | section, return_inverse=True)
         self.item_of_entry, self.index = sections >> 32, InvertedIndex(term, entries, impact)
+        self.postings = term, section, impact
+        self.posting_bounds = np.searchsorted(item, np.arange(len(items) + 1))
+        self.runs, self.item_of_run = self._long_runs(paired)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words, bounds = _word_hashes(texts)
         leaks: list[list[tuple]] = [[] for _ in range(len(texts))]
-        for row, item, starts, score in self._retrieve(words, bounds):
-            overlaps = self._verify(words[bounds[row] : bounds[row + 1]], item, starts)
+        quoted = self._quoted(words, bounds)
+        retrieved = {(row, item): rest for row, item, *rest in self._retrieve(words, bounds)}
+        for row, item in retrieved.keys() | quoted.keys():
+            text, quotes = words[bounds[row] : bounds[row + 1]], quoted.get((row, item), set())
+            starts, score = retrieved.get((row, item)) or ([], self._score(text, item, quotes))
+            overlaps = self._verify(text, item, np.unique([*starts, *quotes]), bool(quotes))
             if overlaps:
                 leaks[row].append((self.items["item_id"][item].as_py(), score, *overlaps))
         return pa.array(leaks, _LEAKS)
 
+    def _parts(self, item: int) -> list[np.ndarray]:
+        return [self.items[name][item].values.to_numpy() for name in ("question", "answer")]
+
+    def _long_runs(self, paired: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted hashes of the runs that are leaks by themselves, and the item of each."""
+        length, by_item = self.settings.long_run_words, []
+        for question, answer in map(self._parts, range(len(self.items))):
+            runs = _run_hashes(np.append(question, answer), length)
+            across = runs[max(len(question) - length + 1, 0) : len(question)]
+            by_item.append(np.unique(across if paired else runs))
+        runs = np.concatenate([np.zeros(0, np.int64), *by_item])
+        order = np.argsort(runs)
+        return runs[order], tx.owners(tx.bounds_of([*map(len, by_item)]))[order]
+
+    def _quoted(self, words: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], set[int]]:
+        """For each text and item that share a long run, where the passages with one start."""
+        if not len(self.runs):
+            return {}
+        length, stride = self.settings.long_run_words, self.settings.section_words
+        runs = _run_hashes(words, length)
+        firsts = np.searchsorted(self.runs[:-1], runs)
+        places = np.flatnonzero(self.runs[firsts] == runs)
+        rows = np.searchsorted(bounds, places, "right") - 1
+        sizes = np.searchsorted(self.runs, runs[places], "right") - firsts[places]
+        sizes *= places + length <= bounds[rows + 1]
+        items = self.item_of_run[tx.ranges(firsts[places], sizes)]
+        starts = (places - bounds[rows]) // stride * stride
+        quoted = defaultdict(set)
+        for row, item, start in zip(rows.repeat(sizes), items, starts.repeat(sizes)):
+            quoted[row, item].add(start)
+        return quoted
+
+    def _score(self, words: np.ndarray, item: int, starts: set[int]) -> float:
+        """The item's best score, however low, in these passages and those that lead into them."""
+        stride, own = self.settings.section_words, slice(*self.posting_bounds[item : item + 2])
+        term, section, impact = (column[own] for column in self.postings)
+        best = 0
+        for start in starts | {max(start - stride, 0) for start in starts}:
+            terms = _run_hashes(words[start : start + 2 * stride + _TERM_WORDS - 1], _TERM_WORDS)
+            best = np.bincount(section, impact * np.isin(term, terms)).max(initial=best)
+        return min(best / _FULL_SCORE, 1.0)
+
     def _retrieve(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
         """Each text and item that match, with where the passages start and the best score."""
         stride = self.settings.section_words
@@ -192,17 +249,22 @@ class _Searcher:
             row, best = rows[hits[0]], min(score[hits].max() / _FULL_SCORE, 1.0)
             yield row, items[hits[0]], passage[hits] - bounds[row], best
 
-    def _verify(self, words: np.ndarray, item: int, starts: np.ndarray) -> list[float | None]:
+    def _verify(
+        self, words: np.ndarray, item: int, starts: np.ndarray, quoted: bool
+    ) -> list[float | None]:
         """The overlap of question and answer around the passages, or nothing if it is no leak."""
         settings, enough = self.settings, self.settings.min_overlap
-        parts = [self.items[name][item].values.to_numpy() for name in ("question", "answer")]
+        parts = self._parts(item)
         margin = sum(map(len, parts))
         width = 2 * (settings.section_words + margin)
         clusters = np.split(starts - margin, np.flatnonzero(np.diff(starts) > width) + 1)
         nearby = [words[max(cluster[0], 0) : cluster[-1] + width] for cluster in clusters]
         overlaps = [_overlap(part, nearby, settings.run_words) for part in parts]
         present = [len(p) for p, share in zip(parts, overlaps) if (share or 0) >= enough]
-        return overlaps if sum(present) >= settings.min_words else []
+        if quoted or sum(present) >= settings.min_words:
+            return overlaps
+        joined = _aligned_overlap(np.concatenate(parts), nearby, settings.run_words)
+        return overlaps if joined >= enough else []
 
 
 def _start_search(shard: Broadcast, settings: LeakSettings) -> _Searcher:
@@ -210,11 +272,28 @@ def _start_search(shard: Broadcast, settings: LeakSettings) -> _Searcher:
 
 
 def _overlap(part: np.ndarray, texts: list[np.ndarray], run_words: int) -> float | None:
-    if not len(part):
-        return None
+    return float(np.mean(_covered(part, texts, run_words))) if len(part) else None
+
+
+def _covered(part: np.ndarray, texts: list[np.ndarray], run_words: int) -> np.ndarray:
+    """Whether each word of ``part`` lies in a run that one of the texts has too."""
     run = min(run_words, len(part))
     shared = np.isin(_run_hashes(part, run), np.concatenate([_run_hashes(t, run) for t in texts]))
-    return float(np.mean(np.convolve(shared, np.ones(run)) > 0))
+    return np.convolve(shared, np.ones(run)) > 0
+
+
+def _aligned_overlap(item: np.ndarray, texts: list[np.ndarray], run_words: int) -> float:
+    """The share of words in common runs, or equal when the best such run lays item on text."""
+    run, covered = min(run_words, len(item)), _covered(item, texts, run_words)
+    own, best = _run_hashes(item, run), 0.0
+    order = np.argsort(own)
+    for text in texts:
+        runs, padded = _run_hashes(text, run), np.pad(text, len(item))
+        first, last = (np.searchsorted(own, runs, side, order) for side in ("left", "right"))
+        shifts = tx.owners(tx.bounds_of(last - first)) - order[tx.ranges(first, last - first)]
+        for start in np.unique(shifts) + len(item):
+            best = max(best, np.mean(covered | (padded[start : start + len(item)] == item)))
+    return best
 
 
 def _hashed_words(text: str) -> Column:

@@ -63,6 +63,39 @@ def test_questions_and_answers_are_verified(spark, shard_words):
     assert summary == list(cases.values())
 
 
+@pytest.mark.parametrize("plain", [True, False])
+def test_an_item_is_also_verified_as_a_whole(spark, plain):
+    long, short = [f"w{n}" for n in range(59)], [f"v{n}" for n in range(20)]
+    items = [(1, " ".join(long[:30]), " ".join(long[30:]))]
+    items += [(2, " ".join(short[:10]), " ".join(short[10:]))]
+    table = spark.createDataFrame(items, "item_id long, question string, answer string")
+    if plain:
+        table = table.selectExpr("item_id", "concat_ws(' ', question, answer) AS text")
+
+    # These altered quotations are made up for the test.
+    def changed(*places):
+        return ["other" if n in places else word for n, word in enumerate(short)]
+
+    cases = [
+        (long[7:53], [1]),
+        (long[24:37], [1]),
+        (long[24:36], []),
+        (long[:24], [1]),
+        (long[:13], [1] if plain else []),
+        (long[-13:], [1] if plain else []),
+        (changed(4, 14), [2]),
+        (changed(5, 15), [2]),
+        (changed(0, 1, 2, 15, 18, 19), []),
+    ]
+    texts = [within(50 + n, " ".join(words)) for n, (words, _) in enumerate(cases)]
+    neighbours = [" ".join(long[22:30]), " ".join(long[30:38])] * 3
+    found = leaks_in(spark, index_benchmark(table), [*texts, *neighbours])
+    expected = [ids for _, ids in cases] + [[]] * len(neighbours)
+    assert [[leak.item_id for leak in leaks] for leaks in found] == expected
+    assert found[0][0][1:] == pytest.approx((22 / 28, 23 / 30, 23 / 29), abs=1e-4)
+    assert found[1][0][1:] == pytest.approx((6 / 28, 6 / 30, 7 / 29), abs=1e-4)
+
+
 def test_the_score_is_the_share_of_the_items_own_bm25(spark):
     items = [(1, "a b c d e", ""), (2, "d e f g h", "")]
     table = spark.createDataFrame(items, "item_id long, question string, answer string")
