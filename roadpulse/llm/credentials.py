@@ -32,9 +32,19 @@ _COMPLEMENTS = {IDENTIFIER: (SECRET,), SECRET: (IDENTIFIER, ENDPOINT), ENDPOINT:
 _SCOPE_BREAK = re.compile(r"\n[ \t\r]*(?=\n|\[[\w .-]{1,64}\][ \t\r]*\n)")
 _RANDOM_BITS_PER_CHARACTER = 3.5
 
-_SPANS = "array<struct<kind: string, role: string, start: bigint, end: bigint, linked: boolean>>"
+_SPANS = (
+    "array<struct<kind: string, role: string, start: bigint, end: bigint, linked: boolean,"
+    " match_start: bigint>>"
+)
 _SPAN = pa.struct(
-    {"kind": "string", "role": "string", "start": "int64", "end": "int64", "linked": "bool"}
+    {
+        "kind": "string",
+        "role": "string",
+        "start": "int64",
+        "end": "int64",
+        "linked": "bool",
+        "match_start": "int64",
+    }
 )
 
 
@@ -95,15 +105,17 @@ class _Part(NamedTuple):
     start: int
     end: int
     rule: Rule
+    match_start: int
 
 
 def secret_spans(text: Column | str, reach: int = REACH, rules: Sequence[Rule] = RULES) -> Column:
     """The reported parts of ``text``, ordered by start and then as their rules are.
 
     Each has ``kind``, ``role``, ``start`` and ``end`` (code points from 0, end exclusive) and
-    ``linked``: whether a complement lies within ``reach`` characters in its scope. A weak part
-    inside a strong one is not reported again. Texts of any length are scanned whole; a null or
-    empty one has no parts.
+    ``linked``: whether a complement lies within ``reach`` characters in its scope. ``match_start``
+    is where the whole match begins, with any label such as ``password=``. A weak part inside a
+    strong one is not reported again. Texts of any length are scanned whole; a null or empty one has
+    no parts.
     """
 
     def kernel(texts: pa.Array) -> pa.Array:
@@ -136,7 +148,7 @@ def _redact(texts: pa.Array, mask: str, reach: int, rules: Sequence[Rule]) -> pa
     redacted = texts.to_pylist()
     for row, spans in enumerate(_scan(texts, reach, rules)):
         kept, done = [], 0
-        for _, _, start, end, _ in spans:
+        for _, _, start, end, *_ in spans:
             if start > done or not kept:
                 kept.append(redacted[row][done:start])
             done = max(done, end)
@@ -168,7 +180,7 @@ def _parts(text: str, rules: Sequence[Rule]) -> list[_Part]:
         for match in re.finditer(rule.pattern, text, re.ASCII):
             start, end = match.span(match.re.groups)
             if end - start >= rule.shortest and rule.accepts(text[start:end]):
-                parts.append(_Part(bisect_right(breaks, start), start, end, rule))
+                parts.append(_Part(bisect_right(breaks, start), start, end, rule, match.start()))
                 in_strong[start:end] |= rule.strong
     distinct = [p for p in parts if p.rule.strong or not in_strong[p.start : p.end].all()]
     return sorted(distinct, key=lambda part: part.start)
@@ -185,14 +197,14 @@ def _reported(parts: list[_Part], reach: int) -> Iterator[tuple]:
     for role in _COMPLEMENTS:
         starts[role] = [(part.scope, part.start) for part in parts if part.rule.role == role]
         ends[role] = sorted((part.scope, part.end) for part in parts if part.rule.role == role)
-    for scope, start, end, rule in parts:
+    for scope, start, end, rule, match_start in parts:
         linked = any(
             _any_between(ends[role], scope, start - reach, start)
             or _any_between(starts[role], scope, end, end + reach)
             for role in _COMPLEMENTS[rule.role]
         )
         if linked or rule.strong:
-            yield rule.kind, rule.role, start, end, linked
+            yield rule.kind, rule.role, start, end, linked, match_start
 
 
 def _any_between(edges: list[tuple[int, int]], scope: int, low: int, high: int) -> bool:

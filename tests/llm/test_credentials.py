@@ -26,9 +26,9 @@ STRONG = {
 }
 
 
-def strong_spans(text):
+def strong_spans(text, whole=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, (pattern, group, shortest) in STRONG.items()
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= shortest
@@ -96,7 +96,21 @@ def test_the_job_digests_the_strong_spans(spark, medium_data):
     result = jobs.secret_scan(spark, medium_data).collect()
     assert len(result) == len(texts) and any(row.n_assign for row in result)
     for row in result:
-        spans = strong_spans(texts[row.doc_id])
+        spans = strong_spans(texts[row.doc_id], whole=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
+
+
+def test_the_job_lists_an_assignment_from_its_keyword(spark, tmp_path):
+    cases = {
+        f"😀 Token = '{HEX}'": "assign:2:43,hex:11:43",
+        f"{HEX}apikey:{ACCESS}": "hex:0:33,assign:32:59,access:39:59",
+        "secret=short": "",
+        None: "",
+    }
+    documents(spark, enumerate(cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.secret_scan(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(row.spans, row.base_sha256) for row in found] == [
+        (listed, hashlib.sha256(listed.encode()).hexdigest()) for listed in cases.values()
+    ]
