@@ -22,7 +22,8 @@ from roadpulse.sources.tables import Data, conform, is_parquet, locate, path_fro
 _LEDGER = (
     "file string, version string, rows bigint, checksum decimal(38), last_received timestamp_ntz"
 )
-_ORIGIN = ("file", "version", "row")
+_METADATA = {"_uri": "file_path", "_size": "file_size", "_modified": "file_modification_time"}
+_ORIGIN = (*_METADATA, "file", "version", "row")
 # Readings compress so well that a row group of the usual size would keep one task busy for minutes.
 _ROWS_PER_ROW_GROUP = 100_000
 
@@ -102,18 +103,19 @@ class Intake:
         """
         spark = self.staged.spark
         source = locate(spark, data, name)
-        file = F.regexp_replace(path_from(source, F.col("_metadata.file_path")), "^[^/]*", "")
-        modified = F.unix_micros("_metadata.file_modification_time")
-        version = F.concat_ws(" ", "_metadata.file_size", modified)
+        metadata = [F.col(f"_metadata.{field}").alias(short) for short, field in _METADATA.items()]
+        file = F.regexp_replace(path_from(source, F.col("_uri")), "^[^/]*", "")
+        version = F.concat_ws(" ", "_size", F.unix_micros("_modified"))
         identity = file.alias("file"), version.alias("version")
         row = F.col("_metadata.row_index") if is_parquet(source) else F.lit(0)
-        delivered = read_delivered(spark, data, name, *identity, row.alias("row"))
-        table = new = conform(delivered, name, also=_ORIGIN)
+        delivered = read_delivered(spark, data, name, *metadata, row.alias("row"))
+        table = new = conform(delivered.select("*", *identity), name, also=_ORIGIN)
 
         last = self._ledger.last_commit()["batch"]
         intact = ledger = self._ledger.read_batch(last)
         if last >= 0:
-            listed = spark.read.format("binaryFile").load(source.path).select(*identity)
+            files = spark.read.format("binaryFile").load(source.path)
+            listed = files.select(*metadata).select(*identity)
             fresh = listed.join(ledger, listed.columns, "left_anti").collect()
             if not fresh:
                 return
@@ -123,7 +125,9 @@ class Intake:
                 new = _unseen_rows(table, ledger.join(listed, listed.columns, "left_anti"))
             if in_order:
                 _refuse_earlier_rows(new, ledger)
-        self.take(cut(new.drop(*_ORIGIN)), intact.unionByName(_totals(table, "file", "version")))
+        # Decoding a path costs more than the checksum of a row, so it is done once per file.
+        entries = _totals(table, *_METADATA).select(*identity, "rows", "checksum", "last_received")
+        self.take(cut(new.drop(*_ORIGIN)), intact.unionByName(entries))
 
     def release(self) -> None:
         """Remove the batches that this run has staged, once they have been dealt with."""

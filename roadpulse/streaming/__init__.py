@@ -1,6 +1,5 @@
 """Consumers of the live feed, built on Structured Streaming.
 
-Each keeps its checkpoints and tables in one folder and continues from them after a stop. Those that
-must accept a reading however late it comes keep their state in stored tables, which may grow for
-years. Those that set a limit on lateness use Spark's state store, which a watermark keeps small.
+Each keeps its checkpoints and tables in one folder and continues from them after a stop. They keep
+their state in stored tables, which may grow for years.
 """

@@ -5,13 +5,11 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from roadpulse.functions.times import epoch_seconds, minutes
-from roadpulse.operators.distribution import shuffle_tasks
-from roadpulse.session import changed_settings
+from roadpulse.functions.times import minutes
 from roadpulse.sources.intake import ChangedInputError
 from roadpulse.sources.storage import Location
 
@@ -25,9 +23,6 @@ class Consumer(ABC):
     needs_arrival_order = False
     """Whether no batch may hold a row that was received before a row of an earlier batch."""
 
-    keeps_state = False
-    """Whether a query holds rows in Spark's state store."""
-
     cars_only = False
     """Whether readings of other vehicles are ignored, so that they need not be delivered."""
 
@@ -52,11 +47,10 @@ class Consumer(ABC):
 
     def catch_up(self, stream: DataFrame) -> None:
         """Consume whatever ``stream`` holds that has not been consumed yet, then stop."""
-        spark, writers, running = stream.sparkSession, self.writers(stream), []
+        writers, running = self.writers(stream), []
         try:
-            with changed_settings(spark, _state_settings(spark) if self.keeps_state else {}):
-                for writer in writers:
-                    running.append(writer.trigger(availableNow=True).start())
+            for writer in writers:
+                running.append(writer.trigger(availableNow=True).start())
             for query in running:
                 query.awaitTermination()
         finally:
@@ -88,24 +82,3 @@ def is_timely() -> Column:
     """Whether ``received_at`` lies within the tolerance around ``reading_time``."""
     tolerance = minutes(TOLERANCE_MINUTES)
     return (F.col("received_at") - F.col("reading_time")).between(-tolerance, tolerance)
-
-
-def with_watermark(timely: DataFrame) -> DataFrame:
-    """Add ``event_time``, the reading's wall-clock time read as UTC, with a watermark on it.
-
-    One timely row can be a tolerance ahead of its arrival and the next a tolerance behind. So with
-    twice that delay, a feed that is in order of arrival never has a row dropped by the watermark.
-    """
-    event_time = F.timestamp_seconds(epoch_seconds(F.col("reading_time")))
-    stamped = timely.withColumn("event_time", event_time)
-    return stamped.withWatermark("event_time", f"{2 * TOLERANCE_MINUTES} minutes")
-
-
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    tasks = min(shuffle_tasks(spark), spark.sparkContext.defaultParallelism)
-    return {
-        # Spark never merges the partitions of a stream's state, so there are no more than cores.
-        "spark.sql.shuffle.partitions": str(tasks),
-        # The next batch moves the watermark, so no empty one is needed for that.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }

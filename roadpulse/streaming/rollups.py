@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from roadpulse.domain import SLOT_MINUTES
 from roadpulse.functions.measures import is_car, sum_or_zero
-from roadpulse.functions.times import from_epoch_seconds, month_start
+from roadpulse.functions.times import date_of, minutes, slot_start
 from roadpulse.operators.cleaning import clean
 from roadpulse.operators.hourly import describe_hours, hourly_totals
 from roadpulse.operators.merging import hourly_table
 from roadpulse.sources import lines
+from roadpulse.sources.intake import ChangedInputError
 from roadpulse.sources.sinks import cached
 from roadpulse.sources.storage import Location
 from roadpulse.sources.stored import AppendTable, MergeTable
-from roadpulse.streaming.consumer import Consumer, is_timely, with_watermark
+from roadpulse.streaming.consumer import Consumer, is_timely
 
 
 class HourlyRollup(Consumer):
@@ -52,58 +54,70 @@ class SlotFileRollup(HourlyRollup):
 class SlidingSpeed(Consumer):
     """Publishes each segment's 15-minute car speed every five minutes to ``windows``.
 
-    A window is published as soon as it has a reading and replaced as it gets more. Clean car
-    readings that are not timely go to ``set_aside``.
+    A window is published as soon as it has a reading and replaced as it gets more. Windows are
+    stored by day as totals that add up, so a batch needs no state besides the table and rewrites
+    only the days that it shares with earlier ones. Clean car readings that are not timely go to
+    ``set_aside``.
     """
 
-    needs_arrival_order = keeps_state = cars_only = True
+    needs_arrival_order = cars_only = True
 
-    LENGTH = "15 minutes"
-    STEP = "5 minutes"
+    LENGTH_MINUTES = 15
 
     def __init__(self, folder: Location) -> None:
         super().__init__(folder)
         self._table = MergeTable(
             folder / "windows",
             "segment string, window_start timestamp_ntz, readings bigint, volume bigint,"
-            " speed double",
-            _fullest_windows,
-            month_start("window_start"),
+            " speed_sum double",
+            _add_windows,
+            date_of("window_start"),
         )
 
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        cars = stream.where(is_car())
-        windows = (
-            with_watermark(cars.where(is_timely()))
-            .groupBy("segment", F.window("event_time", self.LENGTH, self.STEP))
+        return [self._by_batch(stream.where(is_car()), "windows", self._store)]
+
+    def result(self) -> DataFrame:
+        self._require_totals()
+        speed = F.col("speed_sum") / F.col("readings")
+        return self._table.read().withColumn("speed", speed).drop("speed_sum")
+
+    def _store(self, cars: DataFrame, batch: int) -> None:
+        self._require_totals()
+        set_aside = AppendTable(self.folder / "set_aside", cars.schema)
+        with cached(cars):
+            set_aside.append(cars.where(~is_timely()), batch)
+            self._table.merge(self._totals(cars.where(is_timely())), batch, totals=True)
+
+    def _totals(self, cars: DataFrame) -> DataFrame:
+        """Total the windows of ``cars``. A task gets few days, and so writes few files.
+
+        Readings are copied into their windows only after the shuffle. Those just after midnight
+        also go to the day before, in which some of their windows start.
+        """
+        slots = cars.select("segment", slot_start("reading_time").alias("slot"), "speed", "volume")
+        starts = [F.col("slot") - minutes(n) for n in range(0, self.LENGTH_MINUTES, SLOT_MINUTES)]
+        first, last = starts[-1].cast("date"), date_of("slot")
+        days = F.when(first == last, F.array(last)).otherwise(F.array(first, last))
+        return (
+            slots.withColumn("day", F.explode(days))
+            .repartitionByRange("day", "segment")
+            .withColumn("window_start", F.explode(F.array(starts)))
+            .where(date_of("window_start") == F.col("day"))
+            .groupBy("day", "segment", "window_start")
             .agg(
                 F.count("*").alias("readings"),
                 sum_or_zero("volume").alias("volume"),
-                F.avg("speed").alias("speed"),
+                F.sum("speed").alias("speed_sum"),
             )
-            .withColumn("window_start", from_epoch_seconds(F.unix_seconds("window.start")))
-            .drop("window")
         )
-        return [
-            self._by_batch(windows, "windows", self._store).outputMode("update"),
-            self._to_files(cars.where(~is_timely()), "set_aside"),
-        ]
 
-    def result(self) -> DataFrame:
-        return self._table.read()
-
-    def _store(self, windows: DataFrame, batch: int) -> None:
-        if batch > self._table.last_commit()["batch"]:
-            self._table.merge(windows, batch)
-        else:
-            # Spark saves a batch's state only when its rows are read, also the second time round.
-            windows.write.format("noop").mode("append").save()
-
-
-def _fullest_windows(versions: DataFrame) -> DataFrame:
-    """A window only ever gains readings, so its version with the most is the newest."""
-    return versions.groupBy("segment", "window_start").agg(
-        F.max("readings").alias("readings"),
-        F.max_by("volume", "readings").alias("volume"),
-        F.max_by("speed", "readings").alias("speed"),
-    )
+    def _require_totals(self) -> None:
+        last = self._table.last_commit()
+        if last["batch"] >= 0 and not last.get("totals"):
+            raise ChangedInputError(f"{self.folder.path} holds means, not totals; use a new output")
+
+
+def _add_windows(totals: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("readings", "volume", "speed_sum")]
+    return totals.groupBy("segment", "window_start").agg(*sums)

@@ -154,3 +154,17 @@ def test_archives_are_loaded_once_as_they_appear(spark, empty_data, tmp_path):
         assert rows_of(days, "archives", "readings") == [(number, number)]
     empty = spark.read.parquet(str(tmp_path / "empty"))
     assert rows_of(empty, "file_path", "problem") == [("in/d0/20200310.tar.gz", "unreadable")]
+
+
+def test_sliding_windows_span_midnight_and_leave_other_days_alone(deliver, tmp_path):
+    job = feeds.stream_sliding_speed
+    deliver(job, reading("2020/03/02 12:00"), reading("2020/03/09 23:55", speed=60.0))
+    windows = deliver(job, reading("2020/03/10 00:04", speed=80.0, volume=None))
+    assert rows_of(windows, "window_start", "readings", "volume", "speed")[3:] == [
+        (at("2020-03-09 23:45"), 1, 10, 60.0),
+        (at("2020-03-09 23:50"), 2, 10, 70.0),
+        (at("2020-03-09 23:55"), 2, 10, 70.0),
+        (at("2020-03-10 00:00"), 1, 0, 80.0),
+    ]
+    assert [part.name for part in tmp_path.glob("out/windows/*/merged/p*")] == ["part=2020-03-09"]
+    assert not list(tmp_path.glob("out/checkpoints/*/state"))
