@@ -8,13 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.times import epoch_seconds
-from roadpulse.operators.distribution import shuffle_tasks, size_in_bytes
+from roadpulse.operators.distribution import TASK_BYTES, shuffle_tasks, size_in_bytes
 
 MIN_BATCHES = 3
 
-# Stored bytes per task and batch. Readings compress so well that this is about two million rows.
-TASK_BYTES = 8 * 1024 * 1024
-
 
 def batch_count(table: DataFrame) -> int:
     """Enough batches that the state which one of them builds up fits on the executors."""

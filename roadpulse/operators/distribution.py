@@ -2,11 +2,26 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.session import changed_settings
+
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 
+# Stored bytes per task. Readings compress so well that this is about two million rows.
+TASK_BYTES = 8 * 1024 * 1024
+_FILES_PER_TASK = 32
+
+_COUNTING_BLOCKS = threading.Lock()
+_open_blocks: Counter[SparkSession] = Counter()
+_restorers: dict[SparkSession, ExitStack] = {}
+
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that the session deals a shuffle to."""
@@ -38,6 +53,48 @@ def spread(scan: DataFrame, *keys: Column | str) -> DataFrame:
     return scan.repartition(cores, *keys)
 
 
+def in_small_tasks(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal ``rows`` by ``keys`` to a number of tasks that grows with the files behind them.
+
+    This is for grouping by keys that hardly repeat. Left to itself, Spark would hold all the groups
+    of a split in one task, and then share them between a fixed number of tasks. Here one task does
+    both steps, and so gets half of ``TASK_BYTES``.
+    """
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    inputs = (leaves.apply(place) for place in range(leaves.size()))
+    stored = sum(i.relation().sizeInBytes() for i in inputs if i.nodeName() == "LogicalRelation")
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores + 2 * stored // TASK_BYTES, *keys)
+
+
+@contextmanager
+def short_scans(spark: SparkSession) -> Iterator[None]:
+    """Let the actions in the block split files into at most ``TASK_BYTES`` per task.
+
+    A split of Spark's usual size holds over thirty million readings, too many to sort or group in
+    memory. Blocks may overlap, also across threads; the last to end restores the settings.
+    """
+    with _COUNTING_BLOCKS:
+        if not _open_blocks[spark]:
+            split = min(spark._jconf.filesMaxPartitionBytes(), TASK_BYTES)
+            open_cost = min(spark._jconf.filesOpenCostInBytes(), split // _FILES_PER_TASK)
+            settings = {
+                "spark.sql.files.maxPartitionBytes": str(split),
+                "spark.sql.files.openCostInBytes": str(open_cost),
+            }
+            _restorers[spark] = ExitStack()
+            _restorers[spark].enter_context(changed_settings(spark, settings))
+        _open_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        with _COUNTING_BLOCKS:
+            _open_blocks[spark] -= 1
+            if not _open_blocks[spark]:
+                del _open_blocks[spark]
+                _restorers.pop(spark).close()
+
+
 def computed_once(value: Column) -> Column:
     """``value``, shielded from being copied into the filters and projections that use it.
 

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from roadpulse.functions.measures import speed_class, sum_or_zero
 from roadpulse.functions.times import date_of, hour_start, minutes, seconds_between
 from roadpulse.operators import cleaning
+from roadpulse.operators.distribution import in_small_tasks, short_scans
 from roadpulse.operators.hourly import HOUR_KEY
 from roadpulse.operators.lookups import lookup_problems
 from roadpulse.operators.ranking import value_at_percent, value_histogram
 from roadpulse.plans import views
+from roadpulse.sources.sinks import materialize
 from roadpulse.sources.tables import Data, read_delivered, read_table
 
 READING_TABLES = ("readings", "holiday_readings", "pre_holiday_readings")
@@ -114,9 +116,10 @@ def repeated_reading_report(spark: SparkSession, data: Data) -> DataFrame:
         | (F.min(counted_volume) != F.max(counted_volume))
         | F.count("volume").between(1, F.count("*") - 1)
     )
-    return (
-        views.cleaned(spark, data)
-        .groupBy("segment", "reading_time", "vehicle_type")
+    dated = views.cleaned(spark, data).withColumn("day", date_of("reading_time"))
+    report = (
+        in_small_tasks(dated, "segment", "day")
+        .groupBy("segment", "day", "reading_time", "vehicle_type")
         .agg(
             F.count("*").alias("rows"),
             rows_differ.alias("conflicting"),
@@ -131,6 +134,8 @@ def repeated_reading_report(spark: SparkSession, data: Data) -> DataFrame:
             F.sum("excess_volume").alias("excess_volume"),
         )
     )
+    with short_scans(spark):
+        return materialize(report, "repeated-readings")
 
 
 def approx_heavy_station_pairs(
