@@ -20,6 +20,7 @@ from roadpulse.sources.sinks import (
     cached,
     export_csv,
     export_headers,
+    export_parquet,
     gather,
     materialize,
     no_rows,
@@ -62,8 +63,10 @@ def compact_daily_csv(
     summary = materialize(summary, "day-counts")
     days = _one_task_per_file(lines.good_lines(judged), summary, rows_per_file)
     empty_days = summary.where(F.col("readings") == 0).select(*_DAY)
+    # To keep other days, the driver moves each new one into place by itself; a first run need not.
+    has_days = (folder / "days").exists()
     writes = [
-        lambda: export_csv(days, folder / "days", _DAY, keep_others=True),
+        lambda: export_csv(days, folder / "days", _DAY, keep_others=has_days),
         lambda: _replace_quarantine(judged, summary, folder / "quarantine"),
     ]
     run_together(spark, writes)
@@ -157,14 +160,16 @@ def _without_good_text(judged: DataFrame) -> DataFrame:
 def _replace_quarantine(judged: DataFrame, summary: DataFrame, target: Location) -> None:
     """Store the bad lines of the days in ``summary``; a day that no longer has any is emptied."""
     spark = target.spark
-    if target.exists():
+    if has_days := target.exists():
         own_folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
         earlier = read_parquet(target, f"{lines.BAD_LINE_SCHEMA}, {_DAY_SCHEMA}")
         earlier = earlier.select(*_DAY, own_folder).distinct()
         mended = earlier.join(summary.where(F.col("bad_lines") == 0), list(_DAY)).collect()
         empty = partial(write_parquet, no_rows(spark, lines.BAD_LINE_SCHEMA))
         run_together(spark, [partial(empty, Location(spark, unquote(d.folder))) for d in mended])
-    write_parquet(gather(lines.bad_lines(judged, *_DAY), _DAY), target, _DAY, keep_others=True)
+    # The cost is per file. Sized by their few bytes, the lines of all days would go to one task.
+    bad_lines = lines.bad_lines(judged, *_DAY).repartition(shuffle_tasks(spark), *_DAY)
+    export_parquet(bad_lines, target, _DAY, keep_others=has_days)
 
 
 def _one_task_per_file(

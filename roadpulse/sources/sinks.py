@@ -48,10 +48,17 @@ def write_parquet(
         folders: columns whose values become nested folders.
         keep_others: replace only the folders for which ``table`` has rows.
     """
-    _writer(table, folders, keep_others).parquet(target.path)
+    export_parquet(table, target, folders, keep_others=keep_others)
     return read_parquet(target, table.schema)
 
 
+def export_parquet(
+    table: DataFrame, target: Location, folders: Sequence[str] = (), *, keep_others: bool = False
+) -> None:
+    """``write_parquet`` without reading back, which lists every folder of ``target``."""
+    _writer(table, folders, keep_others).parquet(target.path)
+
+
 def export_csv(
     table: DataFrame, target: Location, folders: Sequence[str] = (), *, keep_others: bool = False
 ) -> None:

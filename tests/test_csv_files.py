@@ -187,3 +187,11 @@ def test_the_chain_from_slot_files_to_features_loses_no_line(spark, empty_data,
     }
     timeless = spark.read.parquet(str(tmp_path / "quarantine_2020"))
     assert rows_of(timeless, "time_text") == [(' "never" ',)]
+
+
+def test_the_bad_lines_of_many_days_are_written_by_several_tasks(spark, make_data, tmp_path):
+    files = [(f"u/d1/202003{day:02d}/a.csv", line(day) + "oops\n") for day in range(1, 31)]
+    compact_daily_csv(spark, make_data(unpacked_files=files), str(tmp_path))
+    written = list(tmp_path.glob("quarantine/*/*/part-*.parquet"))
+    assert len(written) == len({file.parent for file in written}) == 30
+    assert len({file.name.split("-")[1] for file in written}) > 4
