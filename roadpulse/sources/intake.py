@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadpulse.operators.distribution import short_scans
 from roadpulse.sources.sinks import no_rows, read_parquet
 from roadpulse.sources.storage import Location, OwnFolder
 from roadpulse.sources.stored import AppendTable
@@ -76,7 +77,9 @@ class Intake:
         # The underscore hides the batches from a stream that watches the folder.
         waiting = f"{self._own.name}/_waiting"
         writer = rows.write.option("parquet.block.row.count.limit", _ROWS_PER_ROW_GROUP)
-        writer.partitionBy("batch").parquet((self.staged / waiting).path)
+        # Each task sorts all its rows by batch before it writes them.
+        with short_scans(rows.sparkSession):
+            writer.partitionBy("batch").parquet((self.staged / waiting).path)
         numbers = (int(name.split("=")[1]) for name in (self.staged / waiting).names("batch=*"))
         self._ledger.append(
             no_rows(rows.sparkSession, _LEDGER) if files is None else files,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from roadpulse.functions.times import date_of
-from roadpulse.operators.distribution import BROADCAST_LIMIT_BYTES, size_in_bytes
+from roadpulse.operators.distribution import BROADCAST_LIMIT_BYTES, in_small_tasks, size_in_bytes
 from roadpulse.operators.merging import READING_KEY
 from roadpulse.sources import archives
 from roadpulse.sources.sinks import cached, gather, no_rows, read_parquet, write_parquet
@@ -71,9 +71,10 @@ class ResendFilter(Consumer):
             if size_in_bytes(dated) <= BROADCAST_LIMIT_BYTES:
                 key = list(READING_KEY)
                 known = known.join(F.broadcast(dated.select(key)), key, "left_semi")
+            copies = known.unionByName(dated, allowMissingColumns=True)
             # Only arriving rows have a day, so a reading whose copies all have one is new.
             unseen = (
-                known.unionByName(dated, allowMissingColumns=True)
+                in_small_tasks(copies, "reading_time", "segment")
                 .groupBy(*self.IDENTITY)
                 .agg(F.when(F.count("day") == F.count("*"), F.max("day")).alias("day"))
                 .dropna(subset="day")

@@ -59,3 +59,7 @@ def test_the_last_of_overlapping_short_scans_restores_the_settings(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get("spark.sql.files.maxPartitionBytes") == str(distribution.TASK_BYTES)
     assert spark.conf.getAll == before
+
+
+def test_a_stored_feed_is_cut_into_batches_in_small_tasks(spark, large_data):
+    assert stage_widths(spark, "stream_segment_status", large_data)[-1] > many_tasks(spark)
