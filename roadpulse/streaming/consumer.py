@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from roadpulse.functions.times import minutes
+from roadpulse.operators.distribution import short_scans
 from roadpulse.sources.intake import ChangedInputError
 from roadpulse.sources.storage import Location
 
@@ -49,10 +50,11 @@ class Consumer(ABC):
         """Consume whatever ``stream`` holds that has not been consumed yet, then stop."""
         writers, running = self.writers(stream), []
         try:
-            for writer in writers:
-                running.append(writer.trigger(availableNow=True).start())
-            for query in running:
-                query.awaitTermination()
+            with short_scans(stream.sparkSession):
+                for writer in writers:
+                    running.append(writer.trigger(availableNow=True).start())
+                for query in running:
+                    query.awaitTermination()
         finally:
             for query in running:
                 query.stop()

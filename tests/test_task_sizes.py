@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 import uuid
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ import pytest
 
 from roadpulse.operators import distribution
 from roadpulse.plans.catalog import JOBS
+from roadpulse.streaming.rollups import HourlyRollup
 from tests.support import arrow_table, assert_same_rows, at, expected, reading
 
 
@@ -63,3 +65,17 @@ def test_the_last_of_overlapping_short_scans_restores_the_settings(spark):
 
 def test_a_stored_feed_is_cut_into_batches_in_small_tasks(spark, large_data):
     assert stage_widths(spark, "stream_segment_status", large_data)[-1] > many_tasks(spark)
+
+
+def test_a_large_backlog_is_rolled_up_in_small_tasks(spark, large_data, tmp_path, monkeypatch):
+    store, tasks = HourlyRollup._store, []
+
+    def count_and_store(rollup, readings, batch):
+        tasks.append(readings.rdd.getNumPartitions())
+        store(rollup, readings, batch)
+
+    monkeypatch.setattr(HourlyRollup, "_store", count_and_store)
+    shutil.copy(f"{large_data}/readings.parquet", tmp_path)
+    hours = JOBS["stream_hourly_features"](spark, large_data, feed=str(tmp_path))
+    assert_same_rows(hours, expected("stream_hourly_features", large_data))
+    assert min(tasks) > many_tasks(spark)
