@@ -4,19 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from roadpulse.domain import SLOT_MINUTES
 from roadpulse.functions.measures import is_congested, sum_or_zero
-from roadpulse.functions.times import minutes, slot_start
+from roadpulse.functions.times import date_of, minutes, slot_start
+from roadpulse.operators.distribution import in_small_tasks
+
+
+def by_slot(readings: DataFrame) -> GroupedData:
+    """Group by ``segment``, ``day`` and ``slot``; the slots of a segment's day share a task."""
+    slots = readings.withColumn("slot", slot_start("reading_time"))
+    dated = slots.withColumn("day", date_of("slot"))
+    return in_small_tasks(dated, "segment", "day").groupBy("segment", "day", "slot")
 
 
 def slot_speeds(readings: DataFrame) -> DataFrame:
     """The plain mean ``speed`` and the total ``volume`` of each ``segment`` and ``slot``."""
-    return readings.groupBy("segment", slot_start("reading_time").alias("slot")).agg(
-        F.avg("speed").alias("speed"), sum_or_zero("volume").alias("volume")
-    )
+    measures = F.avg("speed").alias("speed"), sum_or_zero("volume").alias("volume")
+    return by_slot(readings).agg(*measures).drop("day")
 
 
 def congested_slots(readings: DataFrame) -> DataFrame:
@@ -45,3 +52,26 @@ def runs(slots: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFram
         .groupBy(*keys, "first_slot")
         .agg(F.max("slot").alias("last_slot"), F.count("*").alias("slots"), *aggregates)
     )
+
+
+def long_runs(slots: DataFrame, keys: Sequence[str], min_slots: int) -> DataFrame:
+    """The ``runs`` of ``min_slots`` or more among ``slots`` that were grouped ``by_slot``.
+
+    Runs are first found within each day, where the slots already lie. Only the pieces that are long
+    enough or touch midnight are shuffled, to be joined with those of other days.
+    """
+    step, first, last = minutes(SLOT_MINUTES), F.col("first_slot"), F.col("last_slot")
+    is_long = F.col("slots") >= min_slots
+    touches_midnight = (first - step).cast("date") != (last + step).cast("date")
+    in_time = Window.partitionBy(*keys).orderBy("last_slot")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    continues = (F.lag(last).over(in_time) + step).eqNullSafe(first)
+    return (
+        runs(slots, [*keys, "day"])
+        .where(is_long | touches_midnight)
+        .withColumn("first_slot", F.when(~continues, first))
+        .withColumn("first_slot", F.max(first).over(so_far))
+        .groupBy(*keys, "first_slot")
+        .agg(F.max(last).alias("last_slot"), F.sum("slots").alias("slots"))
+        .where(is_long)
+    )

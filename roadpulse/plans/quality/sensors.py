@@ -10,7 +10,7 @@ from roadpulse.functions.measures import sum_or_zero
 from roadpulse.functions.stations import both_ends, road_of
 from roadpulse.functions.times import date_of, hour_start, month_start, seconds_between, slot_start
 from roadpulse.operators.hourly import hourly_rollup
-from roadpulse.operators.slots import runs
+from roadpulse.operators.slots import by_slot, long_runs
 from roadpulse.plans import views
 from roadpulse.sources.sinks import write_parquet
 from roadpulse.sources.storage import output_folder
@@ -71,16 +71,12 @@ def reporting_gaps(spark: SparkSession, data: Data, *, over_minutes: int = 60) -
 def stuck_sensor_runs(spark: SparkSession, data: Data, *, min_slots: int = 6) -> DataFrame:
     """Find runs of ``min_slots`` or more in which a segment reported the very same car speed."""
     steady = (
-        views.cars(spark, data)
-        .groupBy("segment", slot_start("reading_time").alias("slot"))
+        by_slot(views.cars(spark, data))
         .agg(F.min("speed").alias("speed"), F.max("speed").alias("max_speed"))
         .where(F.col("speed") == F.col("max_speed"))
     )
-    return (
-        runs(steady, ["segment", "speed"])
-        .where(F.col("slots") >= min_slots)
-        .select("segment", "first_slot", "last_slot", "slots", "speed")
-    )
+    stuck = long_runs(steady, ["segment", "speed"], min_slots)
+    return stuck.select("segment", "first_slot", "last_slot", "slots", "speed")
 
 
 def fill_hourly_gaps(spark: SparkSession, data: Data, *, max_missing: int = 3) -> DataFrame:

@@ -79,3 +79,16 @@ def test_a_large_backlog_is_rolled_up_in_small_tasks(spark, large_data, tmp_path
     hours = JOBS["stream_hourly_features"](spark, large_data, feed=str(tmp_path))
     assert_same_rows(hours, expected("stream_hourly_features", large_data))
     assert min(tasks) > many_tasks(spark)
+
+
+@pytest.mark.parametrize("name", ["stuck_sensor_runs", "congestion_episodes"])
+def test_slots_are_grouped_in_small_tasks(spark, large_data, name):
+    assert stage_widths(spark, name, large_data)[-1] > many_tasks(spark)
+
+
+def test_stuck_runs_are_joined_over_any_number_of_midnights(spark, make_data):
+    spans = [(285, 291), (575, 1153), (1437, 1442), (1725, 1728), (1729, 1733)]
+    data = make_data(readings=[reading(slot(n)) for span in spans for n in range(*span)])
+    stuck = JOBS["stuck_sensor_runs"](spark, data)
+    assert sorted(row.slots for row in stuck.collect()) == [6, 578]
+    assert_same_rows(stuck, expected("stuck_sensor_runs", data))
