@@ -8,7 +8,7 @@ byte each. Keys travel in packed arrays, one per shard of the contexts.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -23,6 +23,7 @@ LOGIT_STEPS = 12
 COUNTS = "shard bigint, keys binary, counts binary"
 
 _PRIOR_COUNT = 0.4
+_FEWEST_ROWS = 1 << 16
 _MERGED_KEYS = 1 << 20
 _FLUSH_KEYS = 1 << 21
 
@@ -36,39 +37,61 @@ class LogitTable:
 
     Attributes:
         hashed: a key and its logits per row; the number of rows is a power of two.
-        keys, logits: the entries that have no such row, sorted by key.
+        factor: spreads the keys over these rows.
+        rest: the entries whose row was taken, spread by another factor.
     """
 
     hashed: np.ndarray
-    keys: np.ndarray
-    logits: np.ndarray
+    factor: int
+    rest: LogitTable | None
+
+    def __getstate__(self) -> tuple:
+        return self._entries(), len(self.hashed), self.factor, self.rest
+
+    def __setstate__(self, state: tuple) -> None:
+        """Empty rows are not broadcast. Made anew by NumPy, the table also gets huge pages."""
+        entries, rows, factor, rest = state
+        hashed = np.full((rows, 2), 0, np.uint64)
+        hashed[_rows_of(entries[:, 0], rows, factor)] = entries
+        vars(self).update(hashed=hashed, factor=factor, rest=rest)
+
+    def _entries(self) -> np.ndarray:
+        return self.hashed.compress(self.hashed[:, 0] | self.hashed[:, 1] != 0, axis=0)
 
     @classmethod
-    def of(cls, keys: np.ndarray, logits: np.ndarray, rows: int) -> LogitTable:
+    def of(
+        cls, keys: np.ndarray, logits: np.ndarray, rows: int = 0, factor: int = int(GOLDEN)
+    ) -> LogitTable:
         """Hash distinct ``keys`` to ``rows``. Of those that want one row, the first gets it."""
+        rows = rows or max(1 << (2 * len(keys)).bit_length(), _FEWEST_ROWS)
+        wanted, order = _rows_of(keys, rows, factor), np.arange(len(keys), dtype=np.int32)
+        owner = np.full(rows, len(keys), np.int32)
+        np.minimum.at(owner, wanted, order)
+        won = owner[wanted] == order
         hashed = np.zeros((rows, 2), np.uint64)
-        taken, first = np.unique(_rows_of(keys, rows), return_index=True)
-        hashed[taken, 0], hashed[taken, 1] = keys[first], logits[first]
-        table = cls(hashed, keys[:0], logits[:0])
-        return table.extended(np.delete(keys, first), np.delete(logits, first))
+        hashed[wanted[won], 0], hashed[wanted[won], 1] = keys[won], logits[won]
+        rest = None if won.all() else cls.of(keys[~won], logits[~won], factor=_next(factor))
+        return cls(hashed, factor, rest)
 
     def extended(self, keys: np.ndarray, logits: np.ndarray) -> LogitTable:
-        """This table with further keys."""
-        keys, logits = np.append(self.keys, keys), np.append(self.logits, logits)
-        order = np.argsort(keys, kind="stable")
-        return LogitTable(self.hashed, keys[order], logits[order])
+        """This table with further keys. Large levels are shared, and small ones join the keys."""
+        level = self.rest
+        if level and len(level.hashed) > max(4 * len(keys), _FEWEST_ROWS):
+            return replace(self, rest=level.extended(keys, logits))
+        while level:
+            held = level._entries()
+            keys, logits = np.append(held[:, 0], keys), np.append(held[:, 1], logits)
+            level = level.rest
+        return replace(self, rest=self.of(keys, logits, factor=_next(self.factor)))
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The logits of each key (0 if it is absent), and the absent keys."""
-        stored, logits = self.hashed.take(_rows_of(keys, len(self.hashed)), 0, mode="clip").T
-        others = np.flatnonzero(stored != keys)
-        logits[others], keys = 0, keys[others]
-        if not len(self.keys):
-            return logits, keys
-        places = np.searchsorted(self.keys[:-1], keys)
-        present = self.keys[places] == keys
-        logits[others[present]] = self.logits[places[present]]
-        return logits, keys[~present]
+        rows = _rows_of(keys, len(self.hashed), self.factor)
+        stored, logits = self.hashed.take(rows, 0, mode="clip").T
+        (others,) = (stored != keys).nonzero()
+        keys = keys[others]
+        logits[others], absent = self.rest.find(keys) if self.rest and len(keys) else (0, keys)
+        return logits, absent
 
 
 @dataclass(frozen=True)
@@ -92,6 +115,15 @@ class ContextCounts:
         return joined.applyInArrow(_answer, "block bigint, keys binary, logits binary")
 
 
+def summed(keys: np.ndarray, counts: np.ndarray, *, in_runs: bool = False) -> Tally:
+    """Add up the counts of equal keys; ``in_runs`` tells that the keys are a few sorted runs."""
+    order = np.argsort(keys, stable=in_runs or bool((keys[:-1] <= keys[1:]).all()))
+    keys = keys[order]
+    counts = counts[order]
+    firsts = tx.run_starts(keys)
+    return keys[firsts], np.add.reduceat(counts, firsts)
+
+
 def partial_counts(tallies: Iterable[Tally], shards: int) -> Iterator[pa.RecordBatch]:
     """Add up a task's tallies to rows of ``COUNTS``, which leave whenever they grow large."""
     held, fresh = [], 0
@@ -128,8 +160,12 @@ def with_answers(table: LogitTable, answers: pa.Table) -> LogitTable:
     return table.extended(_unpacked(answers["keys"]), _unpacked(answers["logits"]))
 
 
-def _rows_of(keys: np.ndarray, rows: int) -> np.ndarray:
-    mixed = keys * GOLDEN
+def _next(factor: int) -> int:
+    return factor * int(GOLDEN) % 2**64
+
+
+def _rows_of(keys: np.ndarray, rows: int, factor: int) -> np.ndarray:
+    mixed = keys * np.uint64(factor)
     mixed >>= 65 - rows.bit_length()
     return mixed.view(np.int64)
 
@@ -143,12 +179,7 @@ def _unpacked(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _merged(tallies: list[Tally]) -> Tally:
-    keys, counts = map(np.concatenate, zip(*tallies))
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    counts = counts[order]
-    firsts = tx.run_starts(keys)
-    return keys[firsts], np.add.reduceat(counts, firsts)
+    return summed(*map(np.concatenate, zip(*tallies)), in_runs=True)
 
 
 def _sum_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ _BEFORE_TEXT, _END_OF_TEXT = b"\xfe" * _HISTORY, b"\xff"
 _BREAKS_WORD = bytes(not (chr(b).isalnum() if b < 0x80 else b < 0xFE) for b in range(256))
 
 _HASHED_AT_ONCE = 1 << 13
-_COUNTED_AT_ONCE = 1 << 19
+_COUNTED_AT_ONCE = 1 << 20
 _BLOCK = "stream binary, bounds array<bigint>, rare array<struct<shard: bigint, keys: binary>>"
 _SCORES = "block bigint, place bigint, score double, bits_per_byte double"
 
@@ -49,6 +50,9 @@ _MAX_LOGIT = 12
 # The refining map is linear between these logits and their negatives.
 _KNOTS = (1, 3)
 
+_Counted = tuple[np.ndarray, np.ndarray]
+"""Keys in any order, and their counts."""
+
 
 @dataclass(frozen=True)
 class MixingSettings:
@@ -184,7 +188,7 @@ class Mixers:
         self.weights[: lanes * _GATES] += self.rate * gradient.reshape(lanes * _GATES, -1)
 
         # One logarithm serves eight bits, whose product needs the range of a double.
-        nats = np.log(surprise.reshape(lanes, 8, -1).astype(float).prod(axis=1)).sum(axis=1)
+        nats = np.log(surprise.reshape(lanes, 8, -1).prod(axis=1, dtype=float)).sum(axis=1)
         coin_tosses_after_end = 8 * np.maximum(step - remaining, 0)
         return nats - coin_tosses_after_end * np.log(2)
 
@@ -225,8 +229,10 @@ def _stream(texts: pa.Array, padding: int = 0) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([*parts, np.zeros(padding, np.uint8)]), tx.bounds_of(np.hstack(sizes))
 
 
-def _keys(windows: np.ndarray, settings: MixingSettings) -> tuple[np.ndarray, np.ndarray]:
-    """The key by context, lane and byte; and whether the byte starts a word."""
+def _keys(
+    windows: np.ndarray, settings: MixingSettings, skipped: int = 0
+) -> tuple[np.ndarray, np.ndarray]:
+    """The key by context (but the first ``skipped``), lane and byte; and where words start."""
     lanes, width = windows.shape
 
     def eight_before(data: bytes | np.ndarray) -> np.ndarray:
@@ -235,43 +241,72 @@ def _keys(windows: np.ndarray, settings: MixingSettings) -> tuple[np.ndarray, np
 
     # The latest byte is the lowest, so a context is a mask; a word's ends at the lowest break.
     history, breaks = eight_before(windows), eight_before(windows.tobytes().translate(_BREAKS_WORD))
-    contexts = np.empty((len(settings.orders) + 1, *history.shape), np.uint64)
-    masks = [*(256**order - 1 for order in settings.orders), (breaks - 1) & ~breaks]
-    for context, mask in zip(contexts, masks):
-        np.bitwise_and(history, mask, out=context)
-    contexts += np.arange(1, len(contexts) + 1, dtype=np.uint64)[:, None, None] * cc.GOLDEN
-    contexts *= cc.GOLDEN
-    contexts &= ~np.uint64(255)
-    contexts |= windows[:, _HISTORY:].astype(np.uint64)
+    masks = [*(256**order - 1 for order in settings.orders[skipped:]), (breaks - 1) & ~breaks]
+    contexts = np.empty((len(masks), *history.shape), np.uint64)
+    following = windows[:, _HISTORY:].astype(np.uint64)
+    for number, (context, mask) in enumerate(zip(contexts, masks), skipped):
+        _hash(np.bitwise_and(history, mask, out=context), number, following)
     return contexts, breaks.astype(np.uint8)
 
 
+def _hash(contexts: np.ndarray, number: int, following: np.ndarray) -> np.ndarray:
+    """Turn the ``contexts`` of predictor ``number`` into keys, in place."""
+    contexts += (number + 1) * int(cc.GOLDEN) % 2**64
+    contexts *= cc.GOLDEN
+    contexts &= 2**64 - 256
+    contexts |= following
+    return contexts
+
+
 def _windows(stream: np.ndarray, size: int) -> Iterator[np.ndarray]:
     """Every ``size`` bytes of ``stream`` after the history that leads up to them."""
     for first in range(0, len(stream) - _HISTORY, size):
         yield stream[first : first + _HISTORY + size]
 
 
-def _stream_keys(stream: np.ndarray, settings: MixingSettings) -> Iterator[np.ndarray]:
-    for window in _windows(stream, _HASHED_AT_ONCE):
-        yield _keys(window[None], settings)[0].ravel()
+def _counted_keys(stream: np.ndarray, settings: MixingSettings) -> Iterator[_Counted]:
+    """The keys of ``stream``, but not of the marks between texts, which are never predicted."""
+    for window in _windows(stream, _COUNTED_AT_ONCE):
+        for keys, counts in _window_keys(window, settings):
+            predicted = keys.astype(np.uint8) != _BEFORE_TEXT[0]
+            yield keys[predicted], counts[predicted]
+
 
+def _window_keys(window: np.ndarray, settings: MixingSettings) -> Iterator[_Counted]:
+    """Count short contexts before they are hashed, and the others afterwards.
 
-def _tally(parts: Iterable[np.ndarray]) -> cc.Tally:
-    """Count keys, except those of the marks between texts, which are never predicted."""
-    keys, counts = tx.tally(np.concatenate(list(parts)))
-    predicted = keys.astype(np.uint8) != _BEFORE_TEXT[0]
-    return keys[predicted], counts[predicted]
+    Up to seven bytes and the next one fit in a number, the latest highest. Sorting these for the
+    longest such context also sorts the shorter ones.
+    """
+    short = list(takewhile(lambda order: order < _HISTORY, settings.orders))
+    pieces = _windows(window, _HASHED_AT_ONCE)
+    yield _tally(np.concatenate([_keys(p[None], settings, len(short))[0].ravel() for p in pieces]))
+    grams, counts = tx.eight_bytes(window)[1:], None
+    for number, order in sorted(enumerate(short), key=lambda pair: -pair[1]):
+        grams = grams & (2**64 - 256 ** (7 - order))
+        if counts is None:
+            grams, counts = _tally(grams)
+        else:
+            firsts = tx.run_starts(grams)
+            grams, counts = grams[firsts], np.add.reduceat(counts, firsts)
+        yield _hash(grams.byteswap() >> 8, number, grams >> 56), counts
+
+
+def _tally(values: np.ndarray) -> cc.Tally:
+    """Count ``values``, which are sorted in place to save a copy."""
+    values.sort()
+    firsts = tx.run_starts(values)
+    return values[firsts], np.diff(firsts, append=len(values))
 
 
 def _count(
     settings: MixingSettings, shards: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     tallies = (
-        _tally(_stream_keys(window, settings))
+        cc.summed(keys, counts)
         for batch in batches
         for rows in tx.slices(tx.byte_lengths(batch["text"]))
-        for window in _windows(_stream(batch["text"][rows])[0], _COUNTED_AT_ONCE)
+        for keys, counts in _counted_keys(_stream(batch["text"][rows])[0], settings)
     )
     return cc.partial_counts(tallies, shards)
 
@@ -286,8 +321,8 @@ def _cut_blocks(
     for batch in batches:
         for rows in tx.slices(tx.byte_lengths(batch["text"]), _SORTED_BYTES):
             stream, bounds = _stream(batch["text"][rows], padding=_HISTORY + settings.step_bytes)
-            needed = _stream_keys(stream[: bounds[-1]], settings)
-            rare, _ = _tally(common.value.find(keys)[1] for keys in needed)
+            needed = _counted_keys(stream[: bounds[-1]], settings)
+            rare, _ = _tally(np.concatenate([common.value.find(keys)[1] for keys, _ in needed]))
             lists = {
                 "bounds": bounds,
                 "rare": cc.by_shard(shards, rare).to_struct_array(),

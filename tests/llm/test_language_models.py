@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 import random
 import zlib
 from collections import Counter
@@ -15,7 +16,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from roadpulse.llm import context_counts as cc
-from roadpulse.llm import jobs
+from roadpulse.llm import context_mixing, jobs
 from roadpulse.llm import texts as tx
 from roadpulse.llm.context_mixing import Mixers, MixingSettings, fit_mixing_model, measure_texts
 from roadpulse.llm.unigrams import fit_unigram_model
@@ -180,3 +181,29 @@ def test_the_job_learns_only_from_the_documents_not_held_out(spark, small_data):
     assert {row.train_tokens for row in rows} == {sum(r.n_tokens for r in rows if not r.held_out)}
     assert all((r.n_tokens, r.n_known, r.base_score) == score(texts[r.doc_id]) for r in rows)
     assert np.median([row.bits_per_byte for row in rows if row.held_out]) < 3
+
+
+@pytest.mark.parametrize("orders", [(1, 3, 5), (2, 7, 8), (8,)])
+def test_repeated_contexts_are_counted_exactly_without_a_key_for_each(orders):
+    settings = MixingSettings(orders=orders)
+    stream, _ = context_mixing._stream(pa.array([*ODD_TEXTS, "a\0b", prose(1, 3000)] * 20))
+    every_key = context_mixing._keys(stream[None], settings)[0].ravel()
+    keys, counts = map(np.concatenate, zip(*context_mixing._counted_keys(stream, settings)))
+    wanted = tx.tally(every_key[every_key & 255 != 0xFE])
+    assert all(map(np.array_equal, cc.summed(keys, counts), wanted))
+    assert len(keys) < len(every_key) / 10
+
+
+def test_a_crowded_logit_table_finds_each_key_and_no_other():
+    keys = np.random.default_rng(1).integers(1, 2**63, 300_000).astype(np.uint64)
+    common, rare, absent = np.split(keys, [280_000, 290_000])
+    logits, missed = cc.LogitTable.of(common, ~common, 1024).extended(rare, ~rare).find(keys)
+    assert np.array_equal(logits, np.concatenate([~common, ~rare, 0 * absent]))
+    assert np.array_equal(missed, absent)
+
+
+def test_a_logit_table_travels_without_its_empty_rows():
+    keys = np.random.default_rng(2).integers(1, 2**63, 5000).astype(np.uint64)
+    sent = pickle.dumps(cc.LogitTable.of(keys, ~keys, 1 << 18))
+    assert len(sent) < 20 * len(keys)
+    assert np.array_equal(pickle.loads(sent).find(keys)[0], ~keys)
