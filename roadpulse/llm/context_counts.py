@@ -22,8 +22,10 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 LOGIT_STEPS = 12
 COUNTS = "shard bigint, keys binary, counts binary"
 
+_OFFERED = "keys binary, counts binary, logits binary, left_out binary"
 _PRIOR_COUNT = 0.4
 _FEWEST_ROWS = 1 << 16
+_MERGED_AT_ONCE = 1 << 14
 _MERGED_KEYS = 1 << 20
 _FLUSH_KEYS = 1 << 21
 
@@ -52,7 +54,7 @@ class LogitTable:
         """Empty rows are not broadcast. Made anew by NumPy, the table also gets huge pages."""
         entries, rows, factor, rest = state
         hashed = np.full((rows, 2), 0, np.uint64)
-        hashed[_rows_of(entries[:, 0], rows, factor)] = entries
+        hashed[rows_of(entries[:, 0], rows, factor)] = entries
         vars(self).update(hashed=hashed, factor=factor, rest=rest)
 
     def _entries(self) -> np.ndarray:
@@ -64,7 +66,7 @@ class LogitTable:
     ) -> LogitTable:
         """Hash distinct ``keys`` to ``rows``. Of those that want one row, the first gets it."""
         rows = rows or max(1 << (2 * len(keys)).bit_length(), _FEWEST_ROWS)
-        wanted, order = _rows_of(keys, rows, factor), np.arange(len(keys), dtype=np.int32)
+        wanted, order = rows_of(keys, rows, factor), np.arange(len(keys), dtype=np.int32)
         owner = np.full(rows, len(keys), np.int32)
         np.minimum.at(owner, wanted, order)
         won = owner[wanted] == order
@@ -86,13 +88,22 @@ class LogitTable:
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The logits of each key (0 if it is absent), and the absent keys."""
-        rows = _rows_of(keys, len(self.hashed), self.factor)
+        rows = rows_of(keys, len(self.hashed), self.factor)
         stored, logits = self.hashed.take(rows, 0, mode="clip").T
         (others,) = (stored != keys).nonzero()
         keys = keys[others]
         logits[others], absent = self.rest.find(keys) if self.rest and len(keys) else (0, keys)
         return logits, absent
 
+    def lacks(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each key is absent."""
+        rows = rows_of(keys, len(self.hashed), self.factor)
+        absent = self.hashed.take(rows, 0, mode="clip")[:, 0] != keys
+        (others,) = absent.nonzero()
+        if self.rest and len(others):
+            absent[others] = self.rest.lacks(keys[others])
+        return absent
+
 
 @dataclass(frozen=True)
 class ContextCounts:
@@ -102,11 +113,14 @@ class ContextCounts:
     shards: int
 
     def commonest(self, rows: int) -> LogitTable:
-        """Each shard's most frequent keys, together no more than half as many as ``rows``."""
+        """All keys above some count, together no more than half as many as ``rows``.
+
+        Each shard offers its share. The cut is the highest count that any of them had to leave out.
+        """
         choose = partial(_commonest, rows // 2 // self.shards)
-        chosen = self.table.mapInArrow(choose, "keys binary, counts binary, logits binary")
-        keys, counts, logits = map(_unpacked, chosen.toArrow().columns)
-        order = np.argsort(counts)[::-1]
+        offered = self.table.mapInArrow(choose, _OFFERED)
+        keys, counts, logits, left_out = map(_unpacked, offered.toArrow().columns)
+        order = np.argsort(counts)[::-1][: np.count_nonzero(counts > left_out.max(initial=0))]
         return LogitTable.of(keys[order], logits[order], rows)
 
     def look_up(self, requests: DataFrame) -> DataFrame:
@@ -118,10 +132,16 @@ class ContextCounts:
 def summed(keys: np.ndarray, counts: np.ndarray, *, in_runs: bool = False) -> Tally:
     """Add up the counts of equal keys; ``in_runs`` tells that the keys are a few sorted runs."""
     order = np.argsort(keys, stable=in_runs or bool((keys[:-1] <= keys[1:]).all()))
-    keys = keys[order]
-    counts = counts[order]
-    firsts = tx.run_starts(keys)
-    return keys[firsts], np.add.reduceat(counts, firsts)
+    return sum_runs(keys[order], counts[order])
+
+
+def sum_runs(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add up the counts of equal keys that stand next to each other."""
+    is_last = np.ones(len(keys), bool)
+    is_last[:-1] = keys[:-1] != keys[1:]
+    lasts = np.flatnonzero(is_last)
+    totals = counts.cumsum()[lasts]
+    return keys[lasts], np.diff(totals, prepend=totals.dtype.type(0))
 
 
 def partial_counts(tallies: Iterable[Tally], shards: int) -> Iterator[pa.RecordBatch]:
@@ -133,9 +153,9 @@ def partial_counts(tallies: Iterable[Tally], shards: int) -> Iterator[pa.RecordB
         if fresh >= _MERGED_KEYS:
             held, fresh = [_merged(held)], 0
             if len(held[0][0]) >= _FLUSH_KEYS:
-                yield by_shard(shards, *held.pop())
+                yield from _in_slices(by_shard(shards, *held.pop()))
     if held:
-        yield by_shard(shards, *_merged(held))
+        yield from _in_slices(by_shard(shards, *_merged(held)))
 
 
 def sum_counts(parts: DataFrame, shards: int) -> ContextCounts:
@@ -164,7 +184,8 @@ def _next(factor: int) -> int:
     return factor * int(GOLDEN) % 2**64
 
 
-def _rows_of(keys: np.ndarray, rows: int, factor: int) -> np.ndarray:
+def rows_of(keys: np.ndarray, rows: int, factor: int) -> np.ndarray:
+    """The row of each key among ``rows``, a power of two, as the odd ``factor`` spreads them."""
     mixed = keys * np.uint64(factor)
     mixed >>= 65 - rows.bit_length()
     return mixed.view(np.int64)
@@ -178,14 +199,28 @@ def _unpacked(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint64)
 
 
+def _in_slices(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+    return [batch[rows] for rows in tx.slices(tx.byte_lengths(batch["keys"]))]
+
+
 def _merged(tallies: list[Tally]) -> Tally:
-    return summed(*map(np.concatenate, zip(*tallies)), in_runs=True)
+    """Add up tallies one range of keys at a time, which then fits in the processor's cache."""
+    if len(tallies) == 1:
+        return tallies[0]
+    cuts = max((keys for keys, _ in tallies), key=len)[_MERGED_AT_ONCE::_MERGED_AT_ONCE]
+    pieces = (
+        zip(*(np.split(column, np.searchsorted(tally[0], cuts)) for column in tally))
+        for tally in tallies
+    )
+    merged = [summed(*map(np.concatenate, zip(*runs)), in_runs=True) for runs in zip(*pieces)]
+    return tuple(map(np.concatenate, zip(*merged)))
 
 
 def _sum_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = []
     for batch in batches:
-        held = [_merged([*held, (_unpacked(batch["keys"]), _unpacked(batch["counts"]))])]
+        arrived = summed(_unpacked(batch["keys"]), _unpacked(batch["counts"]), in_runs=True)
+        held = [_merged([*held, arrived])]
         shard = batch["shard"][:1]
     ((keys, counts),) = held
     yield pa.record_batch({"shard": shard, "keys": [keys.tobytes()], "counts": [counts.tobytes()]})
@@ -195,9 +230,11 @@ def _commonest(most: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
     for batch in batches:
         for row in range(batch.num_rows):
             keys, counts = (_unpacked(batch[name][row : row + 1]) for name in ("keys", "counts"))
-            chosen = np.sort(np.argsort(counts)[::-1][:most])
-            columns = keys[chosen], counts[chosen], _logits(keys, counts, keys[chosen])
-            yield pa.record_batch([[c.tobytes()] for c in columns], ["keys", "counts", "logits"])
+            left_out = np.sort(counts)[::-1][most : most + 1]
+            chosen = counts > left_out.max(initial=0)
+            columns = keys[chosen], counts[chosen], _logits(keys, counts, keys[chosen]), left_out
+            names = ["keys", "counts", "logits", "left_out"]
+            yield pa.record_batch([[column.tobytes()] for column in columns], names)
 
 
 def _answer(requests: pa.Table, shard: pa.Table) -> pa.Table:

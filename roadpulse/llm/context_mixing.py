@@ -37,15 +37,21 @@ _HISTORY = 8
 # Neither mark can occur in UTF-8.
 _BEFORE_TEXT, _END_OF_TEXT = b"\xfe" * _HISTORY, b"\xff"
 _BREAKS_WORD = bytes(not (chr(b).isalnum() if b < 0x80 else b < 0xFE) for b in range(256))
+_FOLDED = bytes.maketrans(b"\t\n\v\f\r", b" " * 5).lower()
 
-_HASHED_AT_ONCE = 1 << 13
-_COUNTED_AT_ONCE = 1 << 20
+_HASHED_AT_ONCE = 1 << 16
+_SEARCHED_AT_ONCE = 1 << 19
+_COUNTED_AT_ONCE = 1 << 23
+# A shard is one row, and rows of many MB make an executor's memory swell.
+_FEWEST_SHARDS = 256
 _BLOCK = "stream binary, bounds array<bigint>, rare array<struct<shard: bigint, keys: binary>>"
 _SCORES = "block bigint, place bigint, score double, bits_per_byte double"
 
-_LANES = 128
+_LANES = 256
 _SORTED_BYTES = 12 << 20
 _GATES = 8
+# The gate's bits for a longest context and a word that were both seen.
+_SEEN = 3
 _MAX_LOGIT = 12
 # The refining map is linear between these logits and their negatives.
 _KNOTS = (1, 3)
@@ -78,7 +84,7 @@ class MixingSettings:
 
 @dataclass(frozen=True)
 class MixingModel:
-    """The ``counts`` of all contexts, and the ``logits`` of the most frequent entries."""
+    """The ``counts`` of all contexts, and the ``logits`` of every entry above some count."""
 
     counts: cc.ContextCounts
     logits: Broadcast[cc.LogitTable]
@@ -94,7 +100,9 @@ class MixingModel:
         gathered = rows.select(F.array("carried").alias("carried")).schema["carried"]
         cut = partial(_cut_blocks, self.logits, self.settings, self.counts.shards)
         blocks = rows.mapInArrow(cut, StructType.fromDDL(_BLOCK).add(gathered))
-        blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
+        blocks = blocks.withColumn("block", F.monotonically_increasing_id())
+        with tx.batches_within(docs.sparkSession, _SORTED_BYTES):
+            blocks = materialize(blocks, "blocks")
         answers = self.counts.look_up(blocks.select("block", F.inline("rare")))
         joined = blocks.drop("rare").groupBy("block").cogroup(answers.groupBy("block"))
         common, settings = self.logits, self.settings
@@ -112,8 +120,10 @@ def fit_mixing_model(docs: DataFrame, settings: MixingSettings = MixingSettings(
     Tasks count by themselves. Their counts are summed in shards, at least one per input partition.
     """
     spark, texts = docs.sparkSession, docs.select(tx.valid_text("text").alias("text"))
-    shards = max(shuffle_tasks(spark), texts.rdd.getNumPartitions())
-    counts = cc.sum_counts(texts.mapInArrow(partial(_count, settings, shards), cc.COUNTS), shards)
+    shards = max(_FEWEST_SHARDS, shuffle_tasks(spark), texts.rdd.getNumPartitions())
+    parts = texts.mapInArrow(partial(_count, settings, shards), cc.COUNTS)
+    with tx.batches_within(spark, _COUNTED_AT_ONCE):
+        counts = cc.sum_counts(parts, shards)
     common = counts.commonest(rows=4 << settings.table_bits)
     return MixingModel(counts, spark.sparkContext.broadcast(common), settings)
 
@@ -126,17 +136,26 @@ def measure_texts(logits: cc.LogitTable, settings: MixingSettings, texts: pa.Arr
 def _measure(
     logits: cc.LogitTable, settings: MixingSettings, stream: np.ndarray, bounds: np.ndarray
 ) -> pa.Array:
-    """Read texts of similar length side by side, each with a mixer of its own."""
-    sizes = np.diff(bounds) - _HISTORY
-    windows = sliding_window_view(stream, _HISTORY + settings.step_bytes)
+    """Read texts side by side, longest first. A lane whose text ends takes the next one."""
+    sizes, step = np.diff(bounds) - _HISTORY, settings.step_bytes
     nats = np.zeros(len(sizes))
-    longest_first = np.argsort(-sizes)
-    for first in range(0, len(sizes), _LANES):
-        lanes = longest_first[first : first + _LANES]
-        mixers = Mixers(logits, settings, len(lanes))
-        for done in range(0, sizes[lanes[0]], settings.step_bytes):
-            lanes = lanes[sizes[lanes] > done]
-            nats[lanes] += mixers.read(windows[bounds[lanes] + done], sizes[lanes] - done)
+    texts, waiting = np.split(np.argsort(-sizes), [_LANES])
+    mixers, done = Mixers(logits, settings, len(texts)), np.zeros_like(texts)
+    while len(texts):
+        remaining = sizes[texts] - done
+        # Once few texts are left, the keys of several steps are looked up together.
+        ahead = step * min(_LANES // len(texts), -(-remaining.min() // step))
+        windows = sliding_window_view(stream, _HISTORY + ahead)[bounds[texts] + done]
+        nats[texts] += mixers.read(windows, remaining)
+        done += ahead
+        (ended,) = (done >= sizes[texts]).nonzero()
+        reused, idle = ended[: len(waiting)], ended[len(waiting) :]
+        if len(reused):
+            texts[reused], done[reused], waiting = waiting[: len(reused)], 0, waiting[len(reused) :]
+            mixers.restart(reused)
+        if len(idle):
+            texts, done = np.delete(texts, idle), np.delete(done, idle)
+            mixers.drop(idle)
     return tx.struct_of(score=-nats / np.log(10), bits_per_byte=nats / np.log(2) / sizes)
 
 
@@ -152,14 +171,24 @@ class Mixers:
         trust = np.tile(np.float32([*settings.orders, max(settings.orders)])[:, None], _GATES)
         trust[-2:] *= np.arange(_GATES) >> np.arange(2)[:, None] & 1
         trust /= np.maximum(trust.sum(axis=0), 1) * cc.LOGIT_STEPS
-        # Weights and inputs have a column per predictor and bit; weights a row per lane and gate.
-        self.weights = np.tile(trust.T.repeat(8, axis=1), (lanes, 1))
-        self.bit_of_column = np.tile(np.eye(8, dtype=np.float32), (len(trust), 1))
-        self.byte_of = np.indices((lanes * settings.step_bytes, len(trust)))[0]
+        self.trust = trust[:, None, :, None]
+        # By predictor, lane, gate and bit. With the predictor first, its inputs lie together.
+        self.weights = np.tile(self.trust, (1, lanes, 1, 8))
         self.rate = np.float32(settings.mixer_rate / cc.LOGIT_STEPS**2)
         self.bends = np.zeros((lanes, 1, len(_KNOTS)), np.float32)
+        self.of_pair = _pair_logits(logits) if settings.orders[0] == 1 else None
         # Asking the system for these afresh in every step would cost as much as filling them.
-        self.buffers = np.empty((2, lanes * settings.step_bytes, 8 * len(trust)), np.float32)
+        planes = len(trust) + 1 + len(_KNOTS)
+        self.buffers = np.empty((planes, lanes * settings.step_bytes, 8), np.float32)
+
+    def restart(self, lanes: np.ndarray) -> None:
+        """Forget what these ``lanes`` have learned."""
+        self.weights[:, lanes], self.bends[lanes] = self.trust, 0
+
+    def drop(self, lanes: np.ndarray) -> None:
+        """Give up these ``lanes``; the later ones move up."""
+        kept = np.delete(np.arange(len(self.bends)), lanes)
+        self.weights, self.bends = self.weights.take(kept, axis=1), self.bends[kept]
 
     def read(self, windows: np.ndarray, remaining: np.ndarray) -> np.ndarray:
         """Predict the next bytes of the first lanes, learn, and return their cost in nats.
@@ -171,43 +200,54 @@ class Mixers:
             windows: per lane, the eight bytes already read and the bytes to predict.
             remaining: per lane, how many of the latter belong to the text.
         """
-        lanes, step = len(windows), windows.shape[1] - _HISTORY
-        inputs, products = self.buffers[:, : lanes * step]
-        inputs[:], gates = self._predict(windows, remaining)
+        packed, gates = self._predict(windows, remaining)
+        size, step = gates.shape[1], self.settings.step_bytes
+        steps = (slice(first, first + step) for first in range(0, size, step))
+        nats = sum(self._mix(packed[..., part], gates[:, part]) for part in steps)
+        coin_tosses_after_end = 8 * np.maximum(size - remaining, 0)
+        return nats - coin_tosses_after_end * np.log(2)
+
+    def _mix(self, packed: np.ndarray, gates: np.ndarray) -> np.ndarray:
+        """Weigh the predictions of one step, learn from their errors, and return their cost."""
+        lanes, step = gates.shape
+        buffers = self.buffers[:, : lanes * step].reshape(-1, lanes, step, 8)
+        inputs, mixed, spare = buffers[: len(packed)], buffers[len(packed)], buffers[-len(_KNOTS) :]
         rows = np.arange(lanes)[:, None] * _GATES + gates
-        self.weights.take(rows.ravel(), axis=0, out=products, mode="clip")
-        products *= inputs
-        mixed = (products @ self.bit_of_column).reshape(lanes, -1)
-        surprise, error = self._refine(mixed)
-
-        per_predictor = products.reshape(len(inputs), -1, 8)
-        error.reshape(-1, 8).take(self.byte_of[: len(inputs)], 0, per_predictor, mode="clip")
-        inputs *= products
-        chosen = gates[:, None] == np.arange(_GATES, dtype=np.uint8)[:, None]
-        gradient = chosen.astype(np.float32) @ inputs.reshape(lanes, step, -1)
-        self.weights[: lanes * _GATES] += self.rate * gradient.reshape(lanes * _GATES, -1)
+        for number, (logits, weights) in enumerate(zip(inputs, self.weights)):
+            logits[:] = packed[number].view(np.int8).reshape(logits.shape)
+            term = weights.reshape(-1, 8).take(rows, 0, spare[0] if number else mixed, mode="clip")
+            term *= logits
+            if number:
+                mixed += term
+        surprise, error = self._refine(mixed.reshape(lanes, -1), spare.reshape(-1, lanes, 8 * step))
+        inputs *= error.reshape(mixed.shape)
+        self._learn(inputs, gates)
 
         # One logarithm serves eight bits, whose product needs the range of a double.
-        nats = np.log(surprise.reshape(lanes, 8, -1).prod(axis=1, dtype=float)).sum(axis=1)
-        coin_tosses_after_end = 8 * np.maximum(step - remaining, 0)
-        return nats - coin_tosses_after_end * np.log(2)
+        return np.log(surprise.reshape(lanes, 8, -1).prod(axis=1, dtype=float)).sum(axis=1)
 
     def _predict(self, windows: np.ndarray, remaining: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per byte, every predictor's logits for its bits (0 beyond the text), and its gate."""
-        keys, gates = _keys(windows, self.settings)
-        packed = self.logits.find(keys.ravel())[0].reshape(keys.shape)
-        if remaining.min() < gates.shape[1]:
-            packed *= np.arange(gates.shape[1]) < remaining[:, None]
+        """The packed logits by predictor, lane and byte (0 beyond the text), and the gates."""
+        direct = int(self.of_pair is not None)
+        keys, gates = _keys(windows, self.settings, skipped=direct)
+        packed = np.empty((len(self.weights), *gates.shape), np.uint64)
+        packed[direct:] = self.logits.find(keys.ravel())[0].reshape(keys.shape)
+        if direct:
+            pairs = np.ndarray(gates.shape, "<u2", windows, _HISTORY - 1, (windows.shape[1], 1))
+            self.of_pair.take(pairs, out=packed[0], mode="clip")
+        (ending,) = (remaining < gates.shape[1]).nonzero()
+        packed[:, ending] *= np.arange(gates.shape[1]) < remaining[ending, None]
         for context in (-1, -2):
             gates = gates + gates + (packed[context].astype(np.uint8) != 0).view(np.uint8)
-        by_byte = np.stack(packed.reshape(-1, gates.size), axis=1)
-        return by_byte.view(np.int8), gates
+        return packed, gates
+
+    def _refine(self, mixed: np.ndarray, ramps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Apply and update the map. For each bit of probability p, give 1 / p and 1 - p.
 
-    def _refine(self, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Apply and update the map. For each bit of probability p, give 1 / p and 1 - p."""
+        ``mixed`` is overwritten, and ``ramps`` is room for one array like it per knot.
+        """
         bends, knots = self.bends[: len(mixed)], np.float32(_KNOTS)
         mixed.clip(-_MAX_LOGIT, _MAX_LOGIT, out=mixed)
-        ramps = np.empty((len(knots), *mixed.shape), np.float32)
         for knot, ramp in zip(knots, ramps):
             mixed.clip(-knot, knot, out=ramp)
         mixed += (bends @ ramps.swapaxes(0, 1))[:, 0]
@@ -217,36 +257,84 @@ class Mixers:
         bends[:, 0] += self.settings.refiner_rate / knots**2 * np.vecdot(ramps, error).T
         return surprise, error
 
+    def _learn(self, slopes: np.ndarray, gates: np.ndarray) -> None:
+        """Add the ``slopes`` by predictor, lane, byte and bit to the weights of each byte's gate.
+
+        Most bytes follow contexts that were seen, so other gates are summed only where they occur.
+        """
+        every = np.arange(_GATES, dtype=np.uint8)
+        usual, others = slice(_SEEN, None, _SEEN + 1), every[every & _SEEN != _SEEN]
+        chosen = (gates[:, None] == every[usual, None]).astype(np.float32)
+        self.weights[:, : len(gates), usual] += self.rate * (chosen @ slopes)
+        lanes = np.flatnonzero((gates & _SEEN != _SEEN).any(axis=1))
+        if len(lanes):
+            chosen = (gates[lanes, None] == others[:, None]).astype(np.float32)
+            self.weights[:, lanes[:, None], others] += self.rate * (chosen @ slopes[:, lanes])
+
+
+def _pair_logits(logits: cc.LogitTable) -> np.ndarray:
+    """The logits of a first predictor of order 1, by its two bytes as a little-endian number."""
+    pairs = np.arange(1 << 16, dtype=np.uint64)
+    return logits.find(_hash(pairs & 255, 0, pairs >> 8))[0].copy()
+
 
 def _stream(texts: pa.Array, padding: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """The texts as the model reads them, end to end before ``padding`` zeros, and their bounds."""
     parts, sizes = [], []
     for rows in tx.slices(tx.byte_lengths(texts)):
-        words = tx.split_words(texts[rows]).joined().cast(pa.binary())
-        data, bounds = tx.utf8(pc.binary_join_element_wise(_BEFORE_TEXT, words, _END_OF_TEXT, b""))
-        parts.append(data)
-        sizes.append(np.diff(bounds))
+        trimmed = pc.ascii_trim_whitespace(texts[rows].cast("string").fill_null("")).cast("binary")
+        marked = pc.binary_join_element_wise(_BEFORE_TEXT, trimmed, _END_OF_TEXT, b"")
+        data = np.frombuffer(tx.utf8(marked)[0].tobytes().translate(_FOLDED), np.uint8)
+        # A space is kept only right after a word.
+        kept = data != ord(" ")
+        kept[1:] |= kept[:-1]
+        parts.append(data[kept])
+        sizes.append(np.diff(np.flatnonzero(parts[-1] == _END_OF_TEXT[0]), prepend=-1))
     return np.concatenate([*parts, np.zeros(padding, np.uint8)]), tx.bounds_of(np.hstack(sizes))
 
 
-def _keys(
-    windows: np.ndarray, settings: MixingSettings, skipped: int = 0
-) -> tuple[np.ndarray, np.ndarray]:
-    """The key by context (but the first ``skipped``), lane and byte; and where words start."""
+def _contexts(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """By lane and byte: the eight bytes before it, the mask of its word in them, and the byte.
+
+    The latest byte is the lowest, so a context is a mask; a word's ends at the lowest break.
+    """
     lanes, width = windows.shape
 
     def eight_before(data: bytes | np.ndarray) -> np.ndarray:
         before = np.ndarray((lanes, width - _HISTORY), ">u8", data, strides=(width, 1))
         return before.astype(np.uint64)
 
-    # The latest byte is the lowest, so a context is a mask; a word's ends at the lowest break.
-    history, breaks = eight_before(windows), eight_before(windows.tobytes().translate(_BREAKS_WORD))
-    masks = [*(256**order - 1 for order in settings.orders[skipped:]), (breaks - 1) & ~breaks]
+    breaks = eight_before(windows.tobytes().translate(_BREAKS_WORD))
+    return eight_before(windows), (breaks - 1) & ~breaks, windows[:, _HISTORY:].astype(np.uint64)
+
+
+def _word_mask(history: np.ndarray) -> np.ndarray:
+    """The mask of the word in each ``history``: the bytes below its lowest break."""
+    breaks = np.frombuffer(history.tobytes().translate(_BREAKS_WORD), np.uint64)
+    return (breaks - 1) & ~breaks
+
+
+def _keys(
+    windows: np.ndarray, settings: MixingSettings, skipped: int = 0
+) -> tuple[np.ndarray, np.ndarray]:
+    """The key by context (but the first ``skipped``), lane and byte; and where words start."""
+    history, word, following = _contexts(windows)
+    masks = [*(256**order - 1 for order in settings.orders[skipped:]), word]
     contexts = np.empty((len(masks), *history.shape), np.uint64)
-    following = windows[:, _HISTORY:].astype(np.uint64)
     for number, (context, mask) in enumerate(zip(contexts, masks), skipped):
         _hash(np.bitwise_and(history, mask, out=context), number, following)
-    return contexts, breaks.astype(np.uint8)
+    return contexts, (word == 0).view(np.uint8)
+
+
+def _widest_keys(window: np.ndarray, settings: MixingSettings) -> np.ndarray:
+    """Per byte, the key of the context that holds its others: the longest order, or the word."""
+    history, word, following = map(np.ravel, _contexts(window[None]))
+    longest, number = 256 ** max(settings.orders) - 1, int(np.argmax(settings.orders))
+    history &= word | longest
+    # Adding this makes the hash that of the word's predictor.
+    renumbering = np.uint64((len(settings.orders) - number) * int(cc.GOLDEN) % 2**64)
+    history += (word >= longest) * renumbering
+    return _hash(history, number, following)
 
 
 def _hash(contexts: np.ndarray, number: int, following: np.ndarray) -> np.ndarray:
@@ -276,20 +364,48 @@ def _window_keys(window: np.ndarray, settings: MixingSettings) -> Iterator[_Coun
     """Count short contexts before they are hashed, and the others afterwards.
 
     Up to seven bytes and the next one fit in a number, the latest highest. Sorting these for the
-    longest such context also sorts the shorter ones.
+    longest such context also sorts the shorter ones, and counts the words that start within it.
     """
     short = list(takewhile(lambda order: order < _HISTORY, settings.orders))
     pieces = _windows(window, _HASHED_AT_ONCE)
-    yield _tally(np.concatenate([_keys(p[None], settings, len(short))[0].ravel() for p in pieces]))
+    yield _tally(np.concatenate([keys for p in pieces for keys in _long_keys(p, settings, short)]))
     grams, counts = tx.eight_bytes(window)[1:], None
     for number, order in sorted(enumerate(short), key=lambda pair: -pair[1]):
         grams = grams & (2**64 - 256 ** (7 - order))
-        if counts is None:
-            grams, counts = _tally(grams)
-        else:
-            firsts = tx.run_starts(grams)
-            grams, counts = grams[firsts], np.add.reduceat(counts, firsts)
-        yield _hash(grams.byteswap() >> 8, number, grams >> 56), counts
+        is_longest = counts is None
+        grams, counts = _tally(grams) if is_longest else cc.sum_runs(grams, counts)
+        history, following = grams.byteswap() >> 8, grams >> 56
+        if is_longest:
+            word = _word_mask(history)
+            within = np.flatnonzero(word < 256**order - 1)
+            keys = _hash((history & word)[within], len(settings.orders), following[within])
+            yield cc.sum_runs(keys, counts[within])
+        yield _hash(history, number, following), counts
+
+
+def _long_keys(window: np.ndarray, settings: MixingSettings, short: list) -> Iterator[np.ndarray]:
+    """The keys of the orders after the ``short`` ones, and of words that start before those."""
+    history, word, following = map(np.ravel, _contexts(window[None]))
+    for number, order in enumerate(settings.orders[len(short) :], len(short)):
+        yield _hash(history & 256**order - 1, number, following)
+    long = np.flatnonzero(word >= 256 ** max(short, default=0) - 1)
+    yield _hash((history & word)[long], len(settings.orders), following[long])
+
+
+def _rare_keys(common: cc.LogitTable, stream: np.ndarray, settings: MixingSettings) -> np.ndarray:
+    """The distinct keys of ``stream`` that ``common`` lacks, in ascending order.
+
+    No key of a byte was counted less often than its widest, so if that is common, all of them are.
+    """
+    rare = [np.zeros(0, np.uint64)]
+    for window in _windows(stream, _SEARCHED_AT_ONCE):
+        pieces = _windows(window, _HASHED_AT_ONCE)
+        lacking = np.concatenate([common.lacks(_widest_keys(piece, settings)) for piece in pieces])
+        (places,) = (lacking & (window[_HISTORY:] != _BEFORE_TEXT[0])).nonzero()
+        if len(places):
+            keys, _ = _keys(sliding_window_view(window, _HISTORY + 1)[places], settings)
+            rare.append(common.find(keys.ravel())[1])
+    return _tally(np.concatenate(rare))[0]
 
 
 def _tally(values: np.ndarray) -> cc.Tally:
@@ -305,10 +421,11 @@ def _count(
     tallies = (
         cc.summed(keys, counts)
         for batch in batches
-        for rows in tx.slices(tx.byte_lengths(batch["text"]))
+        for rows in tx.slices(tx.byte_lengths(batch["text"]), _COUNTED_AT_ONCE)
         for keys, counts in _counted_keys(_stream(batch["text"][rows])[0], settings)
     )
-    return cc.partial_counts(tallies, shards)
+    yield from cc.partial_counts(tallies, shards)
+    tx.release_memory()
 
 
 def _cut_blocks(
@@ -321,8 +438,7 @@ def _cut_blocks(
     for batch in batches:
         for rows in tx.slices(tx.byte_lengths(batch["text"]), _SORTED_BYTES):
             stream, bounds = _stream(batch["text"][rows], padding=_HISTORY + settings.step_bytes)
-            needed = _counted_keys(stream[: bounds[-1]], settings)
-            rare, _ = _tally(np.concatenate([common.value.find(keys)[1] for keys, _ in needed]))
+            rare = _rare_keys(common.value, stream[: bounds[-1]], settings)
             lists = {
                 "bounds": bounds,
                 "rare": cc.by_shard(shards, rare).to_struct_array(),
@@ -332,6 +448,7 @@ def _cut_blocks(
                 {"stream": [pa.compress(stream, "zstd", asbytes=True)]}
                 | {name: tx.lists_of(of, np.array([0, len(of)])) for name, of in lists.items()}
             )
+    tx.release_memory()
 
 
 def _score_block(
@@ -341,6 +458,7 @@ def _score_block(
     size = int(bounds[-1]) + _HISTORY + settings.step_bytes
     stream = np.frombuffer(pa.decompress(block["stream"][0].as_buffer(), size, "zstd"), np.uint8)
     measured = _measure(cc.with_answers(common.value, rare), settings, stream, bounds)
+    tx.release_memory()
     places = np.arange(len(carried))
     return pa.table(
         [np.full_like(places, block["block"][0].as_py()), places, *measured.flatten(), carried],

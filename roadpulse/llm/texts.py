@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import string
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.session import changed_settings
+
 SLICE_BYTES = 1 << 20
 # What a row is taken to cost besides its text, so that a slice of tiny texts is bounded too.
 _ROW_BYTES = 256
@@ -84,6 +87,18 @@ def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> list[slice]:
     return [slice(*ends) for ends in pairwise([0, *firsts[1:].tolist(), len(sizes)])]
 
 
+def batches_within(spark: SparkSession, limit: int) -> AbstractContextManager:
+    """For a block, have Spark hand tasks batches that as a rule make one slice of ``limit``."""
+    most = limit * 7 // 8
+    return changed_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(most)})
+
+
+def release_memory() -> None:
+    """Give freed memory back, which a reused worker would hold beside that of its later tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
 

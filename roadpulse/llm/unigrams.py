@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm import texts as tx
+from roadpulse.operators.distribution import TASK_BYTES, shuffle_tasks, size_in_bytes
 from roadpulse.sources.sinks import materialize
 
 SMOOTHING = 0.5
@@ -22,7 +23,7 @@ COMMON_WORDS = 1 << 18
 
 _END = ""
 _COMMON_WORD_BYTES = 32
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 12 << 20
 _PARTIAL_SCORE = "n_words bigint, n_common bigint, log_counts double, rare array<string>"
 
 
@@ -71,10 +72,13 @@ class UnigramModel:
         part = tx.map_stateless("text", kernel, _PARTIAL_SCORE, _SLICE_BYTES)
         rows = docs.select(F.struct(*carried).alias("carried"), part.alias("part"))
         rows = rows.select("carried", "part.*", F.monotonically_increasing_id().alias("row"))
-        rows = materialize(rows, "common-word-scores")
+        with tx.batches_within(docs.sparkSession, _SLICE_BYTES):
+            rows = materialize(rows, "common-word-scores")
+        # Hashing a task's share of the vocabulary saves sorting the words, if that share is small.
+        small = size_in_bytes(self.counts) <= shuffle_tasks(docs.sparkSession) * TASK_BYTES // 2
         rare = (
             rows.select("row", F.explode("rare").alias("word"))
-            .join(self.counts, "word")
+            .join(self.counts.hint("shuffle_hash") if small else self.counts, "word")
             .groupBy("row")
             .agg(
                 F.count("*").alias("n_rare"),
@@ -104,7 +108,8 @@ def fit_unigram_model(docs: DataFrame) -> UnigramModel:
         .groupBy("word")
         .agg(F.sum("count").alias("count"))
     )
-    counts = materialize(counts, "word-counts")
+    with tx.batches_within(docs.sparkSession, _SLICE_BYTES):
+        counts = materialize(counts, "word-counts")
     ends = F.sum(F.when(F.col("word") == _END, F.col("count")))
     totals = counts.agg(F.sum("count"), F.count("*"), ends).first()
     return UnigramModel(counts, *(total or 0 for total in totals))

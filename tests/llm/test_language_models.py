@@ -207,3 +207,59 @@ def test_a_logit_table_travels_without_its_empty_rows():
     sent = pickle.dumps(cc.LogitTable.of(keys, ~keys, 1 << 18))
     assert len(sent) < 20 * len(keys)
     assert np.array_equal(pickle.loads(sent).find(keys)[0], ~keys)
+
+
+def test_the_broadcast_holds_every_key_above_one_count(model):
+    table = model.counts.table.toArrow()
+    keys, counts = cc._unpacked(table["keys"]), cc._unpacked(table["counts"])
+    left_out = np.isin(keys, model.counts.commonest(rows=4096).find(keys)[1])
+    assert 0 < np.count_nonzero(~left_out) <= 2048
+    assert counts[left_out].max() < counts[~left_out].min()
+
+
+@pytest.mark.parametrize("orders", [(1, 3, 5), (1,), (2, 7, 8), (8,), (5, 2)])
+def test_one_lookup_per_byte_finds_every_rare_key(orders):
+    settings = MixingSettings(orders=orders)
+    training, _ = context_mixing._stream(pa.array([*ODD_TEXTS, prose(1, 5000)]))
+    counted = map(np.concatenate, zip(*context_mixing._counted_keys(training, settings)))
+    keys, counts = cc.summed(*counted)
+    common = keys[counts > 2]
+    stream, _ = context_mixing._stream(pa.array([*ODD_TEXTS, prose(2, 100_000)]))
+    every_key = context_mixing._keys(stream[None], settings)[0].ravel()
+    rare = context_mixing._rare_keys(cc.LogitTable.of(common, ~common), stream, settings)
+    assert np.array_equal(rare, np.setdiff1d(every_key[every_key & 255 != 0xFE], common))
+
+
+def test_counting_does_not_sort_the_bytes_of_short_words_twice(monkeypatch):
+    sizes, tally = [], context_mixing._tally
+    monkeypatch.setattr(context_mixing, "_tally", lambda of: sizes.append(len(of)) or tally(of))
+    stream, _ = context_mixing._stream(pa.array([prose(1, 5000)]))
+    counted = list(context_mixing._counted_keys(stream, SMALL))
+    assert sum(counts.sum() for _, counts in counted) == 4 * (len(stream) - 8)
+    assert sum(sizes) < 1.5 * len(stream)
+
+
+def test_short_texts_take_turns_beside_a_long_one(model, monkeypatch):
+    texts = [prose(0, 200), *(prose(seed, 3 + seed % 20) for seed in range(600))]
+    alone = [bits_per_byte(model, [text])[0] for text in texts[::61]]
+    steps, refine = [], Mixers._refine
+    monkeypatch.setattr(Mixers, "_refine", lambda *step: steps.append(step) or refine(*step))
+    assert bits_per_byte(model, texts)[::61] == pytest.approx(alone, rel=1e-6)
+    assert len(steps) == math.ceil((len(texts[0]) + 1) / SMALL.step_bytes)
+
+
+def test_the_model_reads_lower_case_words_with_single_spaces():
+    texts = [*ODD_TEXTS, "A\x0b\x0cB\r\n\x1cC\x85 É\t"]
+    read = [b"\xfe" * 8 + b" ".join((t or "").encode().lower().split()) + b"\xff" for t in texts]
+    stream, bounds = context_mixing._stream(pa.array(texts))
+    assert [part.tobytes() for part in np.split(stream, bounds[1:-1])] == read
+
+
+def test_large_tallies_are_added_exactly_and_leave_in_small_batches():
+    rng = np.random.default_rng(3)
+    keys = rng.integers(1, 600_000, 900_000).astype(np.uint64) * cc.GOLDEN
+    tallies = map(tx.tally, np.split(keys, [0, 10, 500_000]))
+    batches = list(cc.partial_counts(tallies, shards=256))
+    found = (cc._unpacked(pa.Table.from_batches(batches)[name]) for name in ("keys", "counts"))
+    assert all(map(np.array_equal, found, tx.tally(keys)))
+    assert max(batch.nbytes for batch in batches) < 3 << 20
