@@ -17,6 +17,7 @@ BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 # Stored bytes per task. Readings compress so well that this is about two million rows.
 TASK_BYTES = 8 * 1024 * 1024
 _FILES_PER_TASK = 32
+_PACKED_FILES_PER_TASK = 256
 
 _COUNTING_BLOCKS = threading.Lock()
 _open_blocks: Counter[SparkSession] = Counter()
@@ -28,6 +29,11 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most bytes that the session gives one task of a scan."""
+    return spark._jconf.filesMaxPartitionBytes()
+
+
 def size_in_bytes(table: DataFrame) -> int:
     """The planner's size of ``table``, which for a scan is the size of its files."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -95,6 +101,19 @@ def short_scans(spark: SparkSession) -> Iterator[None]:
                 _restorers.pop(spark).close()
 
 
+@contextmanager
+def packed_scans(spark: SparkSession) -> Iterator[None]:
+    """Let the actions in the block give a task many small files, up to a split's worth of bytes.
+
+    Spark counts every file as several MB, so small files make many nearly empty tasks, each of
+    which writes another small file. Threads must share one block rather than open their own.
+    """
+    open_cost = split_bytes(spark) // _PACKED_FILES_PER_TASK
+    open_cost = min(open_cost, spark._jconf.filesOpenCostInBytes())
+    with changed_settings(spark, {"spark.sql.files.openCostInBytes": str(open_cost)}):
+        yield
+
+
 def computed_once(value: Column) -> Column:
     """``value``, shielded from being copied into the filters and projections that use it.
 

@@ -12,6 +12,7 @@ from roadpulse.operators import hourly
 from roadpulse.operators.calendar import with_holiday_code
 from roadpulse.operators.cleaning import clean
 from roadpulse.operators.dictionary import encode_segments
+from roadpulse.operators.distribution import packed_scans
 from roadpulse.plans.ingest.csv_files import compact_daily_csv, consolidate_year_csv, land
 from roadpulse.schemas import READING_SCHEMA
 from roadpulse.sources.sinks import materialize, read_parquet, write_parquet, write_report
@@ -38,7 +39,8 @@ def slot_files_to_features(spark: SparkSession, data: Data, output: str | None =
 
     daily_files = Inputs(paths={"daily_files": (folder / "days").path})
     merge = partial(consolidate_year_csv, spark, daily_files, (folder / "years").path)
-    yearly_tables = run_together(spark, [partial(merge, year=row.year) for row in years])
+    with packed_scans(spark):
+        yearly_tables = run_together(spark, [partial(merge, year=row.year) for row in years])
     landed, months = folder / "readings", []
     landed.make_folder()
     for row, table in zip(years, yearly_tables):

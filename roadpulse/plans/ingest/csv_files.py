@@ -141,10 +141,12 @@ def land(readings: DataFrame, source_year: int, table: Location, quarantine: Loc
     writes = [
         lambda: write_parquet(valid, table, [*_MONTH, "source_year"], keep_others=True),
         lambda: write_parquet(timed.where(time.isNull()).select(readings.columns), quarantine),
-        lambda: materialize(summary, "landed-months"),
     ]
     with cached(timed):
-        return run_together(table.spark, writes)[-1]
+        # One action fills the cache. Several that start together would each parse the rows.
+        months = materialize(summary, "landed-months")
+        run_together(table.spark, writes)
+    return months
 
 
 def _compacted_days(source: Location) -> Location | None:

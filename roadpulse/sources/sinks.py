@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadpulse.operators.distribution import split_bytes
 from roadpulse.sources.storage import Location, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -24,6 +25,13 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_READ_BACK = {
+    "lineSep": "\n",
+    "enforceSchema": "false",
+    "mode": "FAILFAST",
+    # The parser would otherwise allocate a million characters for every file.
+    "inputBufferSize": str(64 * 1024),
+}
 
 
 def read_parquet(source: Location, schema: StructType | str) -> DataFrame:
@@ -73,9 +81,18 @@ def export_headers(folders: DataFrame, columns: Sequence[str], target: Location)
 
 
 def read_export(source: Location, schema: StructType | str) -> DataFrame:
-    """Read back what ``export_csv`` wrote. A wrong header or a damaged line fails the job."""
-    reader = source.spark.read.schema(schema).options(**CSV_DIALECT)
-    return reader.csv(source.path, lineSep="\n", enforceSchema=False, mode="FAILFAST")
+    """Read back what ``export_csv`` wrote. A wrong header or a damaged line fails the job.
+
+    Parsing a file as one stream is much cheaper than parsing it line by line, but keeps it in one
+    task. So only the files that are larger than a split are read by line.
+    """
+    reader = source.spark.read.schema(schema).options(**CSV_DIALECT, **_READ_BACK)
+    streamed = reader.csv(source.path, multiLine=True)
+    is_large = F.col("_metadata.file_size") > split_bytes(source.spark)
+    if streamed.where(is_large).isEmpty():
+        return streamed
+    by_line = reader.csv(source.path, multiLine=False)
+    return streamed.where(~is_large).unionByName(by_line.where(is_large))
 
 
 def gather(table: DataFrame, folders: Sequence[str]) -> DataFrame:

@@ -10,8 +10,11 @@ from roadpulse.plans.features.csv_chain import slot_files_to_features
 from roadpulse.plans.features.yearly import hourly_features
 from roadpulse.plans.holidays.datasets import readings_before_holidays
 from roadpulse.plans.ingest.csv_files import compact_daily_csv, consolidate_year_csv, land_readings
-from roadpulse.schemas import READING_COLUMNS
+from roadpulse.schemas import READING_COLUMNS, READING_SCHEMA
+from roadpulse.session import changed_settings
 from roadpulse.sources.lines import judge_lines
+from roadpulse.sources.sinks import export_csv, read_export
+from roadpulse.sources.storage import Location
 from roadpulse.sources.tables import Inputs
 from tests.support import A, B, rows_of, write_files
 
@@ -195,3 +198,45 @@ def test_the_bad_lines_of_many_days_are_written_by_several_tasks(spark, make_dat
     written = list(tmp_path.glob("quarantine/*/*/part-*.parquet"))
     assert len(written) == len({file.parent for file in written}) == 30
     assert len({file.name.split("-")[1] for file in written}) > 4
+
+
+def test_the_chain_merges_many_small_days_into_one_yearly_file(spark, make_data, tmp_path):
+    files = [(f"u/d1/202003{day:02d}/a.csv", line(1) * 2 + ",,,,,\n") for day in range(1, 21)]
+    data = make_data(unpacked_files=[*files, ("u/d1/20200321/empty.csv", "")])
+    splits = {"spark.sql.files.maxPartitionBytes": "2m", "spark.sql.files.minPartitionNum": "1"}
+    with changed_settings(spark, splits):
+        before = spark.conf.getAll
+        features = slot_files_to_features(spark, data, str(tmp_path))
+        assert spark.conf.getAll == before
+    assert len(list(tmp_path.glob("years/readings_2020/*.csv"))) == 1
+    assert rows_of(features, "readings", "volume") == [(40, 40)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "quarantine_2020"))) == [(None,) * 6] * 20
+
+
+def test_a_large_export_is_read_by_many_tasks_beside_a_small_one(spark, tmp_path):
+    # Made-up text with nulls, repeats and the characters that CSV libraries treat specially.
+    odd = [(None,) * 6, (' "a" ', "\r", "\\\0", 31, -0.5, None), ("#", " ", "站", None, None, 1)] * 2
+    rows = [(*row, size) for size in (1, 500) for row in odd * size]
+    schema, target = f"{READING_SCHEMA}, size int", Location(spark, str(tmp_path))
+    table = spark.createDataFrame(rows, schema)
+    export_csv(table.coalesce(1), target, ["size"])
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        saved = read_export(target, schema)
+        assert saved.rdd.getNumPartitions() > 10
+        assert rows_of(saved) == rows_of(table)
+
+
+@pytest.mark.parametrize(
+    "header, damaged",
+    [
+        # These headers and lines are damaged on purpose for the test.
+        (READING_COLUMNS[::-1], ""),
+        (READING_COLUMNS, "a,b,c\n"),
+        (READING_COLUMNS, line("many")),
+        (READING_COLUMNS, '"' + line(2)),
+    ],
+)
+def test_a_damaged_export_fails_the_job(spark, tmp_path, header, damaged):
+    write_files(tmp_path, {"a.csv": ",".join(header) + "\n" + line(1) + damaged + line(4)})
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_export(Location(spark, str(tmp_path)), READING_SCHEMA).collect()
