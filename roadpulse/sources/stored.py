@@ -21,6 +21,8 @@ from roadpulse.sources.storage import Location
 SMALL_PART_BYTES = 256 * 1024 * 1024
 MAX_WAITING_SHARE = 0.1
 MAX_WAITING_BATCHES = 50
+# A part with nothing to combine gains only fewer files from a rewrite, so it may keep a few.
+MAX_APPENDED_FOLDERS = 8
 
 _COMMITS_PER_FOLDER = 1000
 
@@ -78,7 +80,8 @@ class MergeTable(_BatchedTable):
 
     Args:
         combine: reduces any rows of the table's schema to one per key. Combining in steps must give
-            the same result as combining all at once.
+            the same result as combining all at once. None if no key ever arrives twice: batches
+            are then appended, and a part is left alone until its folders become many.
         part: the part, such as the month, that a row belongs to; it may depend only on the key.
     """
 
@@ -86,7 +89,7 @@ class MergeTable(_BatchedTable):
         self,
         folder: Location,
         schema: StructType | str,
-        combine: Callable[[DataFrame], DataFrame],
+        combine: Callable[[DataFrame], DataFrame] | None,
         part: Column,
     ) -> None:
         super().__init__(folder, schema)
@@ -109,7 +112,8 @@ class MergeTable(_BatchedTable):
             parts.setdefault(part, []).append(name)
         due = [name for part in arrived if self._is_due(parts[part]) for name in parts[part]]
         if due:
-            merged = self._write(self._combine(self._read(due)), f"batch-{batch}/merged")
+            whole = self._combine(self._read(due)) if self._combine else self._read(due)
+            merged = self._write(whole, f"batch-{batch}/merged")
             parts |= {part: [name] for part, name in merged.items()}
         self._commit(batch, parts=parts, **notes)
 
@@ -118,6 +122,8 @@ class MergeTable(_BatchedTable):
         stored = self.last_commit().get("parts", {})
         wanted = stored if only is None else {f"part={part}" for part in only}
         parts = [names for part, names in stored.items() if part in wanted]
+        if self._combine is None:
+            return self._read(name for names in parts for name in names)
         settled = self._read(names[0] for names in parts if len(names) == 1)
         unsettled = [name for names in parts if len(names) > 1 for name in names]
         return settled.unionByName(self._combine(self._read(unsettled))) if unsettled else settled
@@ -137,7 +143,7 @@ class MergeTable(_BatchedTable):
 
     def _is_due(self, names: Sequence[str]) -> bool:
         """Whether it is time to rewrite a part that is spread over the folders ``names``."""
-        if len(names) == 1:
+        if len(names) <= (1 if self._combine else MAX_APPENDED_FOLDERS):
             return False
         stored, *waiting = ((self.folder / name).size() for name in names)
         return (

@@ -54,8 +54,8 @@ class ResendFilter(Consumer):
             folder / "readings",
             "reading_time timestamp_ntz, segment string, vehicle_type int, speed double,"
             " volume bigint",
-            lambda distinct_rows: distinct_rows,
-            date_of("reading_time"),
+            combine=None,
+            part=date_of("reading_time"),
         )
 
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:

@@ -45,6 +45,17 @@ def test_a_large_part_is_rewritten_only_when_enough_is_waiting(spark, tmp_path,
     assert [folder.parent.name for folder in tmp_path.glob("*/merged")] == ["batch-3"]
 
 
+def test_appended_rows_are_rewritten_only_when_their_folders_are_many(spark, tmp_path):
+    table = MergeTable(Location(spark, str(tmp_path)), SCHEMA, None, F.floor(F.col("key") / 100))
+    most = stored.MAX_APPENDED_FOLDERS
+    rows = [(key, None) for key in range(most + 2)]
+    for row in rows:
+        table.merge(spark.createDataFrame([row], SCHEMA))
+    assert rows_of(table.read()) == rows_of(table.read(only=[0])) == rows
+    assert rows_of(table.read(only=[1])) == []
+    assert [folder.parent.name for folder in tmp_path.glob("*/merged")] == [f"batch-{most}"]
+
+
 @pytest.mark.parametrize("kind", ["merge", "append"])
 def test_a_stopped_batch_is_invisible_and_a_replayed_one_counts_once(spark, tmp_path, kind):
     appended = AppendTable(Location(spark, str(tmp_path)), SCHEMA)

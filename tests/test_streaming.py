@@ -168,3 +168,15 @@ def test_sliding_windows_span_midnight_and_leave_other_days_alone(deliver, tmp_p
     ]
     assert [part.name for part in tmp_path.glob("out/windows/*/merged/p*")] == ["part=2020-03-09"]
     assert not list(tmp_path.glob("out/checkpoints/*/state"))
+
+
+def test_late_readings_are_appended_without_copying_their_day(deliver, tmp_path):
+    job = feeds.stream_drop_resends
+    first = [reading(), reading(), reading(volume=None), reading(time=None), reading(start=None)]
+    deliver(job, *first)
+    deliver(job)
+    deliver(job, *first, reading("2020-3-9 7:00:00"), reading(volume=11), reading(volume=11))
+    result = deliver(job, reading(volume=None), reading(volume=11), reading(volume=12))
+    assert rows_of(result, "volume") == [(None,), (10,), (11,), (12,)]
+    written = tmp_path.glob("out/readings/*/*/*/*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 4
