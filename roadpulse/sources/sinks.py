@@ -89,7 +89,8 @@ def read_export(source: Location, schema: StructType | str) -> DataFrame:
     reader = source.spark.read.schema(schema).options(**CSV_DIALECT, **_READ_BACK)
     streamed = reader.csv(source.path, multiLine=True)
     is_large = F.col("_metadata.file_size") > split_bytes(source.spark)
-    if streamed.where(is_large).isEmpty():
+    # The planner answers this from its listing, so no file is opened that a later filter skips.
+    if streamed.where(is_large).rdd.getNumPartitions() == 0:
         return streamed
     by_line = reader.csv(source.path, multiLine=False)
     return streamed.where(~is_large).unionByName(by_line.where(is_large))

@@ -215,11 +215,13 @@ def test_the_chain_merges_many_small_days_into_one_yearly_file(spark, make_data,
 
 def test_a_large_export_is_read_by_many_tasks_beside_a_small_one(spark, tmp_path):
     # Made-up text with nulls, repeats and the characters that CSV libraries treat specially.
-    odd = [(None,) * 6, (' "a" ', "\r", "\\\0", 31, -0.5, None), ("#", " ", "站", None, None, 1)] * 2
-    rows = [(*row, size) for size in (1, 500) for row in odd * size]
+    odd = [(None,) * 6, (' "a" ', "\r", "\\\0", 31, -0.5, None), ("#", " ", "站", None, None, 1)]
+    rows = [(*row, size) for size in (2, 1000) for row in odd * size]
     schema, target = f"{READING_SCHEMA}, size int", Location(spark, str(tmp_path))
     table = spark.createDataFrame(rows, schema)
     export_csv(table.coalesce(1), target, ["size"])
+    assert "Union" not in read_export(target, schema)._jdf.queryExecution().toString()
+    assert rows_of(read_export(target, schema)) == rows_of(table)
     with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
         saved = read_export(target, schema)
         assert saved.rdd.getNumPartitions() > 10
@@ -240,3 +242,18 @@ def test_a_damaged_export_fails_the_job(spark, tmp_path, header, damaged):
     write_files(tmp_path, {"a.csv": ",".join(header) + "\n" + line(1) + damaged + line(4)})
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_export(Location(spark, str(tmp_path)), READING_SCHEMA).collect()
+
+
+def test_consolidating_a_year_opens_no_day_of_another(spark, tmp_path):
+    header = ",".join(READING_COLUMNS) + "\n"
+    files = {
+        "archive_date=2020-03-09/a.csv": header + line(1) * 200,
+        "archive_date=2020-03-10/a.csv": header + line(2),
+        # A file that is made unreadable for the test shows whether it is opened.
+        "archive_date=2021-03-09/a.csv": "damaged\n" * 5000,
+    }
+    write_files(tmp_path / "days/district=d1", files)
+    data = Inputs(paths={"daily_files": str(tmp_path / "days")})
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        yearly = consolidate_year_csv(spark, data, str(tmp_path / "years"), year=2020)
+        assert rows_of(yearly, "volume") == [(1,)] * 200 + [(2,)]
